@@ -23,11 +23,12 @@ _PART, _LOCAL, _TIE = "__part", "__local", "__tie"
 
 
 def with_positions(df: DataFrame, order_cols: list[str], position_col: str = "position",
-                   num_partitions: int | None = None, seed: int = 17) -> DataFrame:
+                   num_partitions: int | None = None, seed: int = 17) -> tuple[DataFrame, int]:
     """Add ``position_col`` (long, 0..n-1) following ascending ``order_cols``.
 
-    Rows equal in every order column are interchangeable and receive
-    consecutive positions in an arbitrary but fixed order.
+    Returns the numbered rows and their count n.  Rows equal in every order
+    column are interchangeable and receive consecutive positions in an
+    arbitrary but fixed order.
     """
     spark = df.sparkSession
     checkpoint_root(spark)
@@ -50,11 +51,12 @@ def with_positions(df: DataFrame, order_cols: list[str], position_col: str = "po
         offsets.append((part, running))
         running += n
     offset_df = spark.createDataFrame(offsets or [(0, 0)], f"{_PART} int, __offset long")
-    return (
+    positioned = (
         numbered.join(F.broadcast(offset_df), _PART)
         .withColumn(position_col, (F.col("__offset") + F.col(_LOCAL) - 1).cast("long"))
         .drop(_PART, _LOCAL, _TIE, "__offset")
     )
+    return positioned, running
 
 
 def contiguous_fold(position: F.Column, n: int, k: int) -> F.Column:

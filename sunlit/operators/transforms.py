@@ -82,10 +82,21 @@ def fit_one_hot_levels(df: DataFrame, columns: list[str] = CATEGORIES,
     return out
 
 
+def indicator_column_names(levels) -> list[str]:
+    """Internal column names of the kept indicators, in indicator order.
+
+    Indicator names such as ``installation_type_Fixed`` and
+    ``installation_type_fixed`` differ only in case, which Spark column
+    resolution does not distinguish, so the table columns are positional.
+    """
+    return [f"onehot_{i}" for i, (_c, _l, _n, kept) in enumerate(k for k in levels if k[3])]
+
+
 def indicator_columns(levels) -> dict[str, Column]:
     """0/1 indicators for the kept levels; an unseen level gives all zeros."""
-    return {name: F.when(F.col(c) == F.lit(level), F.lit(1.0)).otherwise(F.lit(0.0))
-            for c, level, name, kept in levels if kept}
+    kept = [entry for entry in levels if entry[3]]
+    return {col: F.when(F.col(c) == F.lit(level), F.lit(1.0)).otherwise(F.lit(0.0))
+            for col, (c, level, _name, _kept) in zip(indicator_column_names(levels), kept)}
 
 
 def fit_scale_stats(df: DataFrame, columns: list[str] = SCALED_COLUMNS,
@@ -130,8 +141,14 @@ class PreprocessingState:
 
     @property
     def feature_order(self) -> list[str]:
+        """Feature names in model order: the 24 scaled columns, then the kept indicators."""
         return [c for c in SCALED_COLUMNS] + self.indicators
 
+    @property
+    def feature_columns(self) -> list[str]:
+        """Table columns holding the features, aligned with ``feature_order``."""
+        return [c for c in SCALED_COLUMNS] + indicator_column_names(self.levels)
+
     # -- application -------------------------------------------------------
     def clean(self, parsed: DataFrame) -> DataFrame:
         """Clamp, correct negatives and fill, for parsed readings."""

@@ -307,3 +307,29 @@ def robust_scale(spark: SparkSession, folder: str) -> DataFrame:
     clipped = _clipped(spark, folder, "percentile")
     stats = transforms.fit_scale_stats(clipped)
     return transforms.scale_columns(clipped, stats).select(*KEYS, *SCALED_COLUMNS)
+
+
+# -- folds -------------------------------------------------------------------
+
+def kfold_assign(spark: SparkSession, folder: str, k: int = 5) -> DataFrame:
+    """Five contiguous, unshuffled folds of the training rows in arrival order.
+
+    Positions come from a range-partitioned numbering (no single-task
+    window); the first n mod k folds take one extra row.
+    """
+    from sunlit.functions.positions import contiguous_fold, with_positions
+
+    _state, _dedup, cleaned = transforms.clean_training_readings(parsed_readings(spark, folder))
+    positioned, n = with_positions(cleaned.select(*KEYS), ["received_at", "id"])
+    return positioned.select(*KEYS, contiguous_fold(F.col("position"), n, k).alias("fold"))
+
+
+def hash_fold(id_col, k: int = 5):
+    """Fold from a seeded 64-bit hash of the reading id: rows sharing an id share a fold."""
+    return F.pmod(F.xxhash64(id_col), F.lit(k)).cast("int")
+
+
+def hash_kfold_assign(spark: SparkSession, folder: str, k: int = 5) -> DataFrame:
+    """Folds as a deterministic hash of the reading id, with no global order needed."""
+    _state, _dedup, cleaned = transforms.clean_training_readings(parsed_readings(spark, folder))
+    return cleaned.select(*KEYS, hash_fold(F.col("id"), k).alias("fold"))
