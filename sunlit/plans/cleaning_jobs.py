@@ -333,3 +333,27 @@ def hash_kfold_assign(spark: SparkSession, folder: str, k: int = 5) -> DataFrame
     """Folds as a deterministic hash of the reading id, with no global order needed."""
     _state, _dedup, cleaned = transforms.clean_training_readings(parsed_readings(spark, folder))
     return cleaned.select(*KEYS, hash_fold(F.col("id"), k).alias("fold"))
+
+
+# -- fitted state ----------------------------------------------------------
+
+STATE_STATISTICS = ["valid_median", "negative_fill", "clip_lower", "clip_upper", "center",
+                    "scale", "feature_order"]
+
+
+def preprocessing_state(spark: SparkSession, folder: str) -> DataFrame:
+    """The fitted preprocessing state as one long table, saved and read back.
+
+    Fits the whole chain on the training readings, saves the state, reloads
+    it, and returns the reloaded statistics: valid medians, negative fills,
+    clip bounds, scaling centres and scales, and the feature order.
+    """
+    fitted = transforms.fit_preprocessing(parsed_readings(spark, folder))
+    path = new_work_dir(spark, "preprocessing-state")
+    fitted.state.save(spark, path)
+    reloaded = transforms.PreprocessingState.load(spark, path)
+    return (
+        reloaded.to_frame(spark)
+        .where(F.col("statistic").isin(*STATE_STATISTICS))
+        .select("statistic", "column_name", "value")
+    )

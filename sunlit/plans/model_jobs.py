@@ -677,3 +677,28 @@ def model_save_reload(spark: SparkSession, folder: str, profile: M.RunProfile =
 
 def model_save_reload_quick(spark: SparkSession, folder: str) -> DataFrame:
     return model_save_reload(spark, folder, M.QUICK)
+
+
+def prepare_training_features(spark: SparkSession, folder: str) -> DataFrame:
+    """The model-ready training table: position, keys, label, the scaled features and fold.
+
+    Feature columns follow the fitted feature order; indicator columns are
+    named ``onehot_<i>`` (see the ``feature_order`` statistics of the state
+    for their indicator names).
+    """
+    ts = prepare_training_set(spark, folder)
+    return _write_and_read(spark, ts.table, "training-features")
+
+
+def apply_fitted_preprocessing(spark: SparkSession, folder: str) -> DataFrame:
+    """Preprocess the readings to score with the state fitted on the training readings.
+
+    Every new reading (copies included) becomes one row of model features:
+    parse, clamp, replace negatives with the fitted medians, fill, derive,
+    clip with the fitted bounds, encode with the fitted levels (an unseen
+    level gives all zeros) and scale.  A single projection; no shuffle.
+    """
+    fitted = fit_preprocessing(parsed_readings(spark, folder))
+    state = fitted.state
+    raw = parsed_readings(spark, folder, "new_readings")
+    return state.apply(raw).select(*KEYS, *state.feature_columns)
