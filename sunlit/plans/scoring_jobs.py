@@ -129,10 +129,13 @@ def score_submission_file_quick(spark: SparkSession, folder: str) -> DataFrame:
 def _score_uploads(spark, folder, profile, history) -> tuple[DataFrame, str]:
     published = publish_model(spark, folder, profile)
     lines = read_upload_lines(spark, folder)
-    parsed = parse_uploads(lines)
+    out = new_work_dir(spark, "scored-uploads")
+    # The typed upload rows are written first: parsing and scoring in one
+    # stage would generate a method past the JVM's 64 KB limit.
+    parse_uploads(lines).write.mode("overwrite").parquet(f"{out}/parsed")
+    parsed = spark.read.parquet(f"{out}/parsed")
     scored = score_table(published, parsed).select(
         "upload_id", "line_no", "id", "predicted_efficiency")
-    out = new_work_dir(spark, "scored-uploads")
     scored.write.mode("overwrite").parquet(f"{out}/table")
     result = spark.read.parquet(f"{out}/table")
     # One predictions CSV folder per upload, each part with a header line.
