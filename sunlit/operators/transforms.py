@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass, field
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -241,20 +242,22 @@ class FittedPreprocessing:
 
 def clean_training_readings(parsed: DataFrame, numeric_strategy: str = "constant",
                             category_strategy: str = "constant",
-                            quantile_method: str = "exact"):
+                            quantile_method: str = "exact", with_valid_medians: bool = True):
     """Deduplicate, clamp, correct negatives and fill the training readings.
 
     Returns (state with the cleaning part fitted, deduplicated rows, cleaned
     training rows).  Medians for negatives are taken over every deduplicated
-    row, including rows later dropped for a missing label.
+    row, including rows later dropped for a missing label.  The deduplicated
+    rows are persisted because every later fit reads them again.
     """
     from sunlit.operators.cleaning import drop_duplicate_readings
 
-    dedup = drop_duplicate_readings(parsed)
+    dedup = drop_duplicate_readings(parsed).persist(StorageLevel.MEMORY_AND_DISK)
     state = PreprocessingState()
     state.negative_fill = fit_negative_fill(dedup, method=quantile_method)
     corrected = replace_negatives(clamp_ranges(dedup), state.negative_fill)
-    state.valid_medians = fit_valid_medians(corrected, method=quantile_method)
+    if with_valid_medians:
+        state.valid_medians = fit_valid_medians(corrected, method=quantile_method)
     if numeric_strategy == "constant":
         state.numeric_fill = zero_numeric_fill()
     elif numeric_strategy == "median":

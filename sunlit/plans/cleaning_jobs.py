@@ -26,6 +26,13 @@ def parsed_readings(spark: SparkSession, folder: str, name: str = "readings") ->
     return parse_measurements(read_readings(spark, folder, name))
 
 
+def _clean_training(spark: SparkSession, folder: str, quantile_method: str = "exact"):
+    """(cleaning state, deduplicated rows, cleaned training rows) without valid medians."""
+    return transforms.clean_training_readings(parsed_readings(spark, folder),
+                                              quantile_method=quantile_method,
+                                              with_valid_medians=False)
+
+
 def _long_stats(spark: SparkSession, rows: list[tuple], schema: str) -> DataFrame:
     return spark.createDataFrame(rows, schema)
 
@@ -123,7 +130,7 @@ def impute_categorical_mode(spark: SparkSession, folder: str) -> DataFrame:
 
 def clean_readings(spark: SparkSession, folder: str) -> DataFrame:
     """Parsed, deduplicated, range-checked, negative-corrected and filled training readings."""
-    _state, _dedup, cleaned = transforms.clean_training_readings(parsed_readings(spark, folder))
+    _state, _dedup, cleaned = _clean_training(spark, folder)
     return cleaned.select(*KEYS, LABEL, *MEASUREMENTS, *CATEGORIES)
 
 
@@ -217,7 +224,7 @@ def cleaning_rule_counts(spark: SparkSession, folder: str) -> DataFrame:
 # -- derived features, clipping, encoding, scaling -------------------------
 
 def _derived_training(spark: SparkSession, folder: str):
-    state, _dedup, cleaned = transforms.clean_training_readings(parsed_readings(spark, folder))
+    state, _dedup, cleaned = _clean_training(spark, folder)
     return state, cleaned, transforms.derive_features(cleaned)
 
 
@@ -243,8 +250,7 @@ def clip_percentile_bounds(spark: SparkSession, folder: str) -> DataFrame:
 
 def approx_clip_bounds(spark: SparkSession, folder: str) -> DataFrame:
     """[p1, p99] clip bounds from one-pass approximate quantiles (rank error 1e-4)."""
-    state, _dedup, cleaned = transforms.clean_training_readings(
-        parsed_readings(spark, folder), quantile_method="approx")
+    state, _dedup, cleaned = _clean_training(spark, folder, "approx")
     derived = transforms.derive_features(cleaned)
     return _bounds_frame(spark, transforms.fit_clip_bounds(derived, method="percentile",
                                                            quantile_method="approx"))
@@ -274,7 +280,7 @@ def clip_iqr(spark: SparkSession, folder: str) -> DataFrame:
 
 def one_hot_levels(spark: SparkSession, folder: str) -> DataFrame:
     """Category levels of the cleaned training readings and whether each indicator is kept."""
-    _state, _dedup, cleaned = transforms.clean_training_readings(parsed_readings(spark, folder))
+    _state, _dedup, cleaned = _clean_training(spark, folder)
     levels = transforms.fit_one_hot_levels(cleaned)
     return spark.createDataFrame(
         levels, "column_name string, level string, indicator_name string, kept boolean")
@@ -294,8 +300,7 @@ def robust_scale_stats(spark: SparkSession, folder: str) -> DataFrame:
 
 def approx_robust_scale_stats(spark: SparkSession, folder: str) -> DataFrame:
     """Median, IQR and scale from one-pass approximate quantiles (rank error 1e-4)."""
-    state, _dedup, cleaned = transforms.clean_training_readings(
-        parsed_readings(spark, folder), quantile_method="approx")
+    state, _dedup, cleaned = _clean_training(spark, folder, "approx")
     derived = transforms.derive_features(cleaned)
     bounds = transforms.fit_clip_bounds(derived, method="percentile", quantile_method="approx")
     clipped = transforms.clip_columns(derived, bounds)
@@ -319,7 +324,7 @@ def kfold_assign(spark: SparkSession, folder: str, k: int = 5) -> DataFrame:
     """
     from sunlit.functions.positions import contiguous_fold, with_positions
 
-    _state, _dedup, cleaned = transforms.clean_training_readings(parsed_readings(spark, folder))
+    _state, _dedup, cleaned = _clean_training(spark, folder)
     positioned, n = with_positions(cleaned.select(*KEYS), ["received_at", "id"])
     return positioned.select(*KEYS, contiguous_fold(F.col("position"), n, k).alias("fold"))
 
@@ -352,7 +357,7 @@ def hash_folds(df: DataFrame, k: int = 5, ids_per_bucket: int = 512) -> DataFram
 
 def hash_kfold_assign(spark: SparkSession, folder: str, k: int = 5) -> DataFrame:
     """Folds as a deterministic, balanced function of the reading id, with no global order."""
-    _state, _dedup, cleaned = transforms.clean_training_readings(parsed_readings(spark, folder))
+    _state, _dedup, cleaned = _clean_training(spark, folder)
     return hash_folds(cleaned.select(*KEYS), k).select(*KEYS, "fold")
 
 
