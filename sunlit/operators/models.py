@@ -98,7 +98,7 @@ class RunProfile:
 
 
 FULL = RunProfile()
-QUICK = RunProfile(max_trees=12, max_depth=6, max_trials=3, parallelism=4)
+QUICK = RunProfile(max_trees=12, max_depth=6, max_trials=3, parallelism=8)
 
 
 def model_pipeline(preset: GbtPreset, feature_cols: list[str]) -> Pipeline:
@@ -135,21 +135,36 @@ def regression_metrics(scored: DataFrame, label_col: str = LABEL,
     }
 
 
-def fold_errors(preset: GbtPreset, data: DataFrame, feature_cols: list[str],
-                fold_col: str = "fold", k: int = 5, parallelism: int = 4) -> list[tuple[int, float, int]]:
-    """(fold, held-out MSE, held-out rows) after refitting on the other folds.
+def fold_errors_many(presets: list[GbtPreset], data: DataFrame, feature_cols: list[str],
+                     fold_col: str = "fold", k: int = 5,
+                     parallelism: int = 4) -> list[list[tuple[int, float, int]]]:
+    """Per preset, (fold, held-out MSE, held-out rows) after refitting on the other folds.
 
-    Fold fits are submitted concurrently; each is a distributed Spark fit.
+    Every (preset, fold) fit is submitted to one pool of concurrent Spark
+    jobs; each fit is itself distributed, so small tables keep the cluster
+    busy and large ones queue fairly.
     """
-    def one(f: int):
-        model = fit_model(preset, data.where(F.col(fold_col) != f), feature_cols)
+    def one(job):
+        i, f = job
+        model = fit_model(presets[i], data.where(F.col(fold_col) != f), feature_cols)
         held = predict(model, data.where(F.col(fold_col) == f))
         e = F.col(LABEL) - F.col(PREDICTION)
         row = held.agg(F.avg(e * e).alias("mse"), F.count(F.lit(1)).alias("n")).first()
-        return f, row["mse"], row["n"]
+        return i, f, row["mse"], row["n"]
+
+    jobs = [(i, f) for i in range(len(presets)) for f in range(k)]
+    with ThreadPoolExecutor(max_workers=max(1, min(parallelism, len(jobs)))) as pool:
+        results = list(pool.map(one, jobs))
+    out: list[list] = [[] for _ in presets]
+    for i, f, mse, n in sorted(results):
+        out[i].append((f, mse, n))
+    return out
 
-    with ThreadPoolExecutor(max_workers=max(1, min(parallelism, k))) as pool:
-        return sorted(pool.map(one, range(k)))
+
+def fold_errors(preset: GbtPreset, data: DataFrame, feature_cols: list[str],
+                fold_col: str = "fold", k: int = 5, parallelism: int = 4) -> list[tuple[int, float, int]]:
+    """(fold, held-out MSE, held-out rows) of one preset."""
+    return fold_errors_many([preset], data, feature_cols, fold_col, k, parallelism)[0]
 
 
 def cv_rmse_pooled(errors) -> float:

@@ -59,18 +59,26 @@ def clip_columns(df: DataFrame, bounds: dict[str, tuple]) -> DataFrame:
 
 
 def fit_one_hot_levels(df: DataFrame, columns: list[str] = CATEGORIES,
-                       dropped: list[str] = DROPPED_FEATURES) -> list[tuple[str, str, str, bool]]:
+                       dropped: list[str] = DROPPED_FEATURES,
+                       max_levels: int = 10_000) -> list[tuple[str, str, str, bool]]:
     """Distinct levels per category: (column, level, indicator name, kept).
 
     The smallest level of each column (code point order) is the dropped
     reference level, and indicators on the drop list are not kept either.
+    Levels come from a distinct aggregate; at most ``max_levels + 1`` rows
+    reach the driver, and more levels than that is an error rather than a
+    silently huge feature vector.
     """
     rows = (
         df.select(F.explode(F.array(*[
             F.struct(F.lit(c).alias("column_name"), F.col(c).alias("level")) for c in columns
         ])).alias("p"))
-        .select("p.*").where(F.col("level").isNotNull()).distinct().collect()
+        .select("p.*").where(F.col("level").isNotNull()).distinct()
+        .limit(max_levels + 1).collect()
     )
+    if len(rows) > max_levels:
+        raise ValueError(f"{len(rows)} distinct category levels exceed {max_levels}; "
+                         "one-hot encoding would not fit a feature vector")
     levels: dict[str, list[str]] = {c: [] for c in columns}
     for r in rows:
         levels[r["column_name"]].append(r["level"])

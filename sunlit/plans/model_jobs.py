@@ -8,9 +8,9 @@ jobs with the quick profile.
 
 The training set is the cleaned, deduplicated training readings run through
 the fitted preprocessing, numbered in arrival order (``received_at``, then
-``id``) with distributed positions, cut into five contiguous folds, and
-hash-partitioned on the position so that every fit sees the same partitions
-in the same order.
+``id``) with distributed positions and cut into five contiguous folds; its
+partitions come from a checkpoint, so every fit sees the same rows in the
+same order.
 """
 
 from __future__ import annotations
@@ -56,13 +56,13 @@ def prepare_training_set(spark: SparkSession, folder: str,
     positioned, n = with_positions(fitted.cleaned, ["received_at", "id"])
     state = fitted.state
     features = state.feature_columns
-    parts = max(int(spark.conf.get("spark.sql.shuffle.partitions")), 1)
+    # The numbered rows come from a checkpoint whose range partitions are
+    # already ordered by position, so every fit sees the same partitions in
+    # the same order without another shuffle.
     table = (
         state.featurize(positioned)
         .withColumn("fold", contiguous_fold(F.col("position"), n, FOLDS))
         .select("position", *KEYS, LABEL, *features, "fold")
-        .repartition(parts, "position")
-        .sortWithinPartitions("position")
         .persist(StorageLevel.MEMORY_AND_DISK)
     )
     return TrainingSet(state, table, features, n)
@@ -314,14 +314,19 @@ def top_features_quick(spark: SparkSession, folder: str) -> DataFrame:
 # -- cross-validation and leaderboards ----------------------------------------
 
 def _fold_errors(ts: TrainingSet, preset: M.GbtPreset, profile: M.RunProfile):
-    return M.fold_errors(_budget(preset, profile), ts.table, ts.features, "fold", FOLDS,
-                         profile.parallelism)
+    return _fold_errors_many(ts, [preset], profile)[0]
+
+
+def _fold_errors_many(ts: TrainingSet, presets: list[M.GbtPreset], profile: M.RunProfile):
+    return M.fold_errors_many([_budget(p, profile) for p in presets], ts.table, ts.features,
+                              "fold", FOLDS, profile.parallelism)
 
 
 def cv_rmse_pooled(spark: SparkSession, folder: str, profile: M.RunProfile = M.FULL) -> DataFrame:
     """Root of the mean held-out MSE over five contiguous folds, per candidate preset."""
     ts = prepare_training_set(spark, folder)
-    rows = [(name, M.cv_rmse_pooled(_fold_errors(ts, p, profile))) for name, p in M.PRESETS.items()]
+    errors = _fold_errors_many(ts, list(M.PRESETS.values()), profile)
+    rows = [(name, M.cv_rmse_pooled(e)) for name, e in zip(M.PRESETS, errors)]
     return spark.createDataFrame(rows, "model_name string, cv_rmse double")
 
 
@@ -333,8 +338,7 @@ def cv_rmse_mean(spark: SparkSession, folder: str, profile: M.RunProfile = M.FUL
     """Mean of the five fold RMSEs per candidate, with the smallest and largest fold RMSE."""
     ts = prepare_training_set(spark, folder)
     rows = []
-    for name, p in M.PRESETS.items():
-        errs = _fold_errors(ts, p, profile)
+    for name, errs in zip(M.PRESETS, _fold_errors_many(ts, list(M.PRESETS.values()), profile)):
         fold_rmse = [math.sqrt(m) for _f, m, _n in errs]
         rows.append((name, M.cv_rmse_mean(errs), min(fold_rmse), max(fold_rmse)))
     return spark.createDataFrame(
@@ -355,16 +359,21 @@ def rank_leaderboard(rows: list[tuple]) -> list[tuple]:
     return [(*r[:5], i) for i, r in enumerate(ordered, start=1)]
 
 
+def preset_from_parameters(name: str, parameters: dict[str, float]) -> M.GbtPreset:
+    ints = ("n_trees", "max_depth", "seed")
+    return M.GbtPreset(name=name, **{k: (int(v) if k in ints else v) for k, v in parameters.items()})
+
+
 def leaderboard_rows(ts: TrainingSet, models: dict, profile: M.RunProfile,
                      cross_validate: bool = True) -> list[tuple]:
+    names = list(models)
+    cvs = [None] * len(names)
+    if cross_validate:
+        presets = [preset_from_parameters(n, models[n].parameters) for n in names]
+        cvs = [M.cv_rmse_pooled(e) for e in _fold_errors_many(ts, presets, profile)]
     rows = []
-    for name, published in models.items():
-        m = M.regression_metrics(M.predict(published.model, ts.table))
-        cv = None
-        if cross_validate:
-            preset = M.GbtPreset(name=name, **{k: (int(v) if k in ("n_trees", "max_depth", "seed") else v)
-                                              for k, v in published.parameters.items()})
-            cv = M.cv_rmse_pooled(_fold_errors(ts, preset, profile))
+    for name, cv in zip(names, cvs):
+        m = M.regression_metrics(M.predict(models[name].model, ts.table))
         rows.append((name, m["rmse"], m["mae"], m["r2"], cv))
     return rank_leaderboard(rows)
 
@@ -439,7 +448,8 @@ BAKEOFF_PRESETS = [
 def default_bakeoff(spark: SparkSession, folder: str, profile: M.RunProfile = M.FULL) -> DataFrame:
     """Mean fold RMSE of two fixed presets, without tuning."""
     ts = prepare_training_set(spark, folder)
-    rows = [(p.name, M.cv_rmse_mean(_fold_errors(ts, p, profile))) for p in BAKEOFF_PRESETS]
+    errors = _fold_errors_many(ts, BAKEOFF_PRESETS, profile)
+    rows = [(p.name, M.cv_rmse_mean(e)) for p, e in zip(BAKEOFF_PRESETS, errors)]
     return spark.createDataFrame(rows, "model_name string, cv_rmse double")
 
 
@@ -497,8 +507,8 @@ def random_search(ts: TrainingSet, family: str, n_trials: int, profile: M.RunPro
     n = n_trials if profile.max_trials is None else min(n_trials, profile.max_trials)
     draws = [replace(DRAWS[family](rng), seed=seed) for _ in range(n)]
     rows = []
-    for i, p in enumerate(draws):
-        cv = M.cv_rmse_mean(_fold_errors(ts, p, profile))
+    for i, (p, errs) in enumerate(zip(draws, _fold_errors_many(ts, draws, profile))):
+        cv = M.cv_rmse_mean(errs)
         rows.append((i, p.n_trees, p.learning_rate, p.max_depth, p.subsample, p.colsample,
                      p.reg_alpha, p.reg_lambda, cv))
     best_i = min(range(n), key=lambda i: (rows[i][8], i))
