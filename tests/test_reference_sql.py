@@ -8,13 +8,13 @@ import os
 
 import pytest
 
-from sunlit.plans import cleaning_jobs, stream_jobs
+from sunlit.plans import cleaning_jobs, model_jobs, stream_jobs
 from sunlit.plans.reference_sql import reference_sql, reference_sql_names
 from sunlit.sources import uploads
 
 from compare import assert_same_rows, duckdb_result
 
-MODULES = [cleaning_jobs, uploads, stream_jobs]
+MODULES = [cleaning_jobs, uploads, stream_jobs, model_jobs]
 
 
 def _job(name):
