@@ -94,8 +94,12 @@ def valid_medians(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def approx_valid_medians(spark: SparkSession, folder: str) -> DataFrame:
-    """The six cleaning medians from one-pass approximate quantiles (rank error 1e-4)."""
-    medians = cleaning.fit_valid_medians(_corrected(spark, folder, "approx"), method="approx")
+    """The six cleaning medians from one-pass approximate quantiles (rank error 1e-4).
+
+    The input is the same as for the exact medians; only the reported
+    statistic is approximate.
+    """
+    medians = cleaning.fit_valid_medians(_corrected(spark, folder), method="approx")
     return _long_stats(spark, [(c, float(medians[c])) for c in VALID_MEDIAN_COLUMNS],
                        "column_name string, median double")
 
@@ -249,8 +253,12 @@ def clip_percentile_bounds(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def approx_clip_bounds(spark: SparkSession, folder: str) -> DataFrame:
-    """[p1, p99] clip bounds from one-pass approximate quantiles (rank error 1e-4)."""
-    state, _dedup, cleaned = _clean_training(spark, folder, "approx")
+    """[p1, p99] clip bounds from one-pass approximate quantiles (rank error 1e-4).
+
+    The cleaned and derived rows are the same as for the exact bounds; only
+    the two quantiles per column are approximate.
+    """
+    _state, _dedup, cleaned = _clean_training(spark, folder)
     derived = transforms.derive_features(cleaned)
     return _bounds_frame(spark, transforms.fit_clip_bounds(derived, method="percentile",
                                                            quantile_method="approx"))
@@ -299,11 +307,12 @@ def robust_scale_stats(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def approx_robust_scale_stats(spark: SparkSession, folder: str) -> DataFrame:
-    """Median, IQR and scale from one-pass approximate quantiles (rank error 1e-4)."""
-    state, _dedup, cleaned = _clean_training(spark, folder, "approx")
-    derived = transforms.derive_features(cleaned)
-    bounds = transforms.fit_clip_bounds(derived, method="percentile", quantile_method="approx")
-    clipped = transforms.clip_columns(derived, bounds)
+    """Median, IQR and scale from one-pass approximate quantiles (rank error 1e-4).
+
+    Rows are those of the exactly clipped features; only the three scaling
+    quantiles are approximate.
+    """
+    clipped = _clipped(spark, folder, "percentile")
     return _scale_frame(spark, transforms.fit_scale_stats(clipped, quantile_method="approx"))
 
 
