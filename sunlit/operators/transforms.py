@@ -158,15 +158,25 @@ class PreprocessingState:
         """Table columns holding the features, aligned with ``feature_order``."""
         return [c for c in SCALED_COLUMNS] + indicator_column_names(self.levels)
 
+    @property
+    def fitted(self) -> bool:
+        return bool(self.scale_stats) and bool(self.numeric_fill)
+
+    def require_fitted(self) -> None:
+        if not self.fitted:
+            raise ValueError("the preprocessing state is not fitted; fit it on training readings first")
+
     # -- application -------------------------------------------------------
     def clean(self, parsed: DataFrame) -> DataFrame:
         """Clamp, correct negatives and fill, for parsed readings."""
+        self.require_fitted()
         out = clamp_ranges(parsed)
         out = replace_negatives(out, self.negative_fill)
         return fill_constants(out, {**self.numeric_fill, **self.category_fill})
 
     def featurize(self, cleaned: DataFrame) -> DataFrame:
         """Derive, clip, encode and scale cleaned readings into model features."""
+        self.require_fitted()
         out = derive_features(cleaned)
         if self.outlier_method is not None:
             out = clip_columns(out, self.clip_bounds)
@@ -199,6 +209,7 @@ class PreprocessingState:
             self.to_rows(), "statistic string, column_name string, value double, text string")
 
     def save(self, spark: SparkSession, path: str) -> None:
+        self.require_fitted()
         self.to_frame(spark).coalesce(1).write.mode("overwrite").parquet(path)
 
     @classmethod

@@ -80,6 +80,24 @@ def score_table(published: PublishedModel, parsed: DataFrame) -> DataFrame:
     return published.score(parsed)
 
 
+def score_csv_file(spark: SparkSession, published: PublishedModel, path: str,
+                   output_path: str | None = None, id_column: str | None = None) -> DataFrame:
+    """Score a CSV file of readings into ``predicted_efficiency``.
+
+    Keeps the named id column when it is present in the file; writes the
+    predictions as CSV with a header when ``output_path`` is given.
+    """
+    from sunlit.sources.readings import read_readings_csv
+
+    parsed = read_readings_csv(spark, path)
+    scored = published.score(parsed)
+    cols = ([id_column] if id_column and id_column in parsed.columns else []) + ["predicted_efficiency"]
+    out = scored.select(*cols)
+    if output_path:
+        out.write.mode("overwrite").option("header", True).csv(output_path)
+    return out
+
+
 def score_readings_table(spark: SparkSession, folder: str, profile: M.RunProfile = M.FULL,
                          history: str | None = None) -> DataFrame:
     """Score every new reading (copies included) and log one history row for the call."""

@@ -70,3 +70,23 @@ def parse_measurements(df: DataFrame) -> DataFrame:
 def label_is_missing(col: F.Column | None = None) -> F.Column:
     """True where the label is null or NaN."""
     return null_nan(F.col(LABEL) if col is None else col).isNull()
+
+
+def read_readings_csv(spark: SparkSession, path: str) -> DataFrame:
+    """Readings from CSV files with a header, every field read as text.
+
+    Missing-value tokens ('', NA, null, None, NaN) become null; measurements
+    are then parsed like any other readings and the categories keep their
+    exact text.  Columns may come in any order; absent ones are simply not
+    there (scoring fills them from the fitted state).
+    """
+    from sunlit.columns import MISSING_TOKENS
+
+    raw = (spark.read.option("header", True).option("inferSchema", False)
+           .option("quote", '"').option("escape", '"').option("mode", "PERMISSIVE").csv(path))
+    raw = raw.toDF(*[c.strip() for c in raw.columns])
+    texts = {c: F.when(~F.col(c).isin(*MISSING_TOKENS), F.col(c)) for c in raw.columns}
+    out = raw.withColumns(texts)
+    if "id" in out.columns:
+        out = out.withColumn("id", F.trim(F.col("id")).try_cast("bigint"))
+    return parse_measurements(out)

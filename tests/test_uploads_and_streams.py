@@ -131,3 +131,33 @@ def test_submission_ids_are_positions(spark, small_folder):
     n = spark.read.parquet(os.path.join(small_folder, "new_readings.parquet")).count()
     ids = sorted(r.id for r in sub.select("id").collect())
     assert ids == list(range(n))
+
+
+def test_csv_file_scoring_keeps_the_id(spark, small_folder, tmp_path):
+    from sunlit.operators import models as M
+    from sunlit.sources.readings import read_readings_csv
+    # A made-up CSV file: reordered columns, missing-value tokens, a quoted note.
+    path = tmp_path / "upload.csv"
+    path.write_text(
+        "id,irradiance,temperature,voltage,current,note,error_code\n"
+        "7,800,25,30,2,\"a, b\",E00\n"
+        "8,NA,None,,null,x,\n")
+    parsed = read_readings_csv(spark, str(path)).orderBy("id").collect()
+    assert parsed[0].irradiance == 800.0 and parsed[1].irradiance is None
+    assert parsed[1].error_code is None and parsed[0].error_code == "E00"
+    published = scoring_jobs.publish_model(spark, small_folder, M.QUICK)
+    out = scoring_jobs.score_csv_file(spark, published, str(path), str(tmp_path / "out"), "id")
+    rows = out.orderBy("id").collect()
+    assert [r.id for r in rows] == [7, 8] and all(r.predicted_efficiency is not None for r in rows)
+    written = spark.read.option("header", True).csv(str(tmp_path / "out"))
+    assert written.columns == ["id", "predicted_efficiency"] and written.count() == 2
+
+
+def test_unfitted_state_is_refused(spark):
+    from sunlit.operators.transforms import PreprocessingState
+    empty = PreprocessingState()
+    df = spark.createDataFrame([(1.0,)], "voltage double")
+    with pytest.raises(ValueError):
+        empty.apply(df)
+    with pytest.raises(ValueError):
+        empty.save(spark, "/nonexistent/never-written")
