@@ -150,15 +150,24 @@ def _interpolate(a: float, b: float, frac: float) -> float:
     return a + frac * (b - a)
 
 
-def exact_quantiles(df: DataFrame, columns: list[str], probs) -> dict[str, list[float | None]]:
+def exact_quantiles(df: DataFrame, columns: list[str], probs,
+                    persist: bool = False) -> dict[str, list[float | None]]:
     """Exact linearly interpolated quantiles of double columns.
 
     ``probs`` is one list of probabilities for every column, or a dict from
     column to its own list.  A column without non-null values gets ``None``.
     Nulls are ignored; NaN must already be null.
+
+    Every pass re-reads ``df``, so it should be cheap to recompute: a scan of
+    a written table plus projections.  Each pass explodes the wanted columns
+    into (column, value) pairs inside the scan's stage and aggregates them
+    map-side, so no raw value is shuffled.  ``persist`` caches the pairs
+    instead, which only pays off when ``df`` is expensive and small.
     """
     wanted = _probs_by_column(columns, probs)
-    data = _long_values(df, columns).persist(StorageLevel.MEMORY_AND_DISK)
+    data = _long_values(df, columns)
+    if persist:
+        data = data.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         stats = _column_stats(data, len(columns))
         plan: dict[str, list] = {}
@@ -215,7 +224,8 @@ def exact_quantiles(df: DataFrame, columns: list[str], probs) -> dict[str, list[
             out[c] = vals
         return out
     finally:
-        data.unpersist()
+        if persist:
+            data.unpersist()
 
 
 def approx_quantiles(df: DataFrame, columns: list[str], probs,

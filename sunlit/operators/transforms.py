@@ -10,7 +10,6 @@ from __future__ import annotations
 
 from dataclasses import dataclass, field
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -266,12 +265,19 @@ def clean_training_readings(parsed: DataFrame, numeric_strategy: str = "constant
 
     Returns (state with the cleaning part fitted, deduplicated rows, cleaned
     training rows).  Medians for negatives are taken over every deduplicated
-    row, including rows later dropped for a missing label.  The deduplicated
-    rows are persisted because every later fit reads them again.
+    row, including rows later dropped for a missing label.
+
+    The deduplicated rows are written once to the shared checkpoint folder
+    and read back: every later fit scans them again (only the columns it
+    needs), and a written table survives the loss of an executor.
     """
     from sunlit.operators.cleaning import drop_duplicate_readings
+    from sunlit.session import new_work_dir
 
-    dedup = drop_duplicate_readings(parsed).persist(StorageLevel.MEMORY_AND_DISK)
+    spark = parsed.sparkSession
+    path = new_work_dir(spark, "deduplicated-readings")
+    drop_duplicate_readings(parsed).write.mode("overwrite").parquet(path)
+    dedup = spark.read.parquet(path)
     state = PreprocessingState()
     state.negative_fill = fit_negative_fill(dedup, method=quantile_method)
     corrected = replace_negatives(clamp_ranges(dedup), state.negative_fill)

@@ -392,3 +392,44 @@ def preprocessing_state(spark: SparkSession, folder: str) -> DataFrame:
         .where(F.col("statistic").isin(*STATE_STATISTICS))
         .select("statistic", "column_name", "value")
     )
+
+
+# -- panel consistency -------------------------------------------------------
+
+DRIFT_ATTRIBUTES = ["string_id", "installation_type"]
+
+
+def panel_attribute_drift(spark: SparkSession, folder: str) -> DataFrame:
+    """Per panel: its dominant string and mount type, and how many readings disagree.
+
+    A panel keeps its string and mount type except for rare noise; this
+    report finds that noise.  Over the deduplicated readings, for each panel
+    and attribute the dominant value is the most frequent non-null value
+    (ties to the smallest in code point order) and ``*_mismatches`` counts
+    non-null readings with another value.  Only grouped aggregates: a panel
+    holding a large share of all rows is combined map-side.
+    """
+    dedup = cleaning.drop_duplicate_readings(parsed_readings(spark, folder))
+    pairs = dedup.select("panel_id", F.explode(F.array(*[
+        F.struct(F.lit(a).alias("attribute"), F.col(a).alias("value")) for a in DRIFT_ATTRIBUTES
+    ])).alias("p")).select("panel_id", "p.*").where(F.col("value").isNotNull())
+    best = (
+        pairs.groupBy("panel_id", "attribute", "value").agg(F.count(F.lit(1)).alias("n"))
+        .groupBy("panel_id", "attribute")
+        .agg(F.min(F.struct((-F.col("n")).alias("neg"), F.col("value").alias("value"))).alias("b"),
+             F.sum("n").alias("total"))
+    )
+    per_panel = best.groupBy("panel_id").agg(*[
+        expr for a in DRIFT_ATTRIBUTES for expr in (
+            F.max(F.when(F.col("attribute") == a, F.col("b.value"))).alias(f"dominant_{a}"),
+            F.max(F.when(F.col("attribute") == a, F.col("total") + F.col("b.neg"))).alias(f"{a}_mismatches"),
+        )
+    ])
+    counts = dedup.groupBy("panel_id").agg(F.count(F.lit(1)).alias("readings"))
+    out = counts.join(per_panel, counts["panel_id"].eqNullSafe(per_panel["panel_id"]), "left").drop(
+        per_panel["panel_id"])
+    return out.select(
+        "panel_id", "readings",
+        *[c for a in DRIFT_ATTRIBUTES for c in (
+            F.col(f"dominant_{a}"),
+            F.coalesce(F.col(f"{a}_mismatches"), F.lit(0)).cast("long").alias(f"{a}_mismatches"))])

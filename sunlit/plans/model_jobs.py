@@ -58,12 +58,13 @@ def prepare_training_set(spark: SparkSession, folder: str,
     features = state.feature_columns
     # The numbered rows come from a checkpoint whose range partitions are
     # already ordered by position, so every fit sees the same partitions in
-    # the same order without another shuffle.
+    # the same order without another shuffle.  Featurizing is a projection of
+    # literals over that checkpoint, cheap to recompute; each GBT fit caches
+    # its own input.
     table = (
         state.featurize(positioned)
         .withColumn("fold", contiguous_fold(F.col("position"), n, FOLDS))
         .select("position", *KEYS, LABEL, *features, "fold")
-        .persist(StorageLevel.MEMORY_AND_DISK)
     )
     return TrainingSet(state, table, features, n)
 

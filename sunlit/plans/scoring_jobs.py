@@ -45,7 +45,6 @@ def publish_model(spark: SparkSession, folder: str, profile: M.RunProfile = M.FU
         model = M.fit_model(used, ts.table, ts.features)
         registry = ModelRegistry(spark, new_work_dir(spark, "published"))
         path = registry.save(PublishedModel(preset.name, ts.state, model, None, used.parameters()))
-        ts.table.unpersist()
         _PUBLISHED[key] = path
     return PublishedModel.load(spark, path)
 
