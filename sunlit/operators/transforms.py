@@ -13,11 +13,10 @@ from dataclasses import dataclass, field
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sunlit.columns import (CATEGORIES, CLIPPED_COLUMNS, DERIVED_FEATURES, DROPPED_FEATURES,
-                            LABEL, MEASUREMENTS, SCALED_COLUMNS)
+from sunlit.columns import CATEGORIES, CLIPPED_COLUMNS, DROPPED_FEATURES, SCALED_COLUMNS
 from sunlit.functions.features import derived_feature_columns
 from sunlit.functions.quantiles import quantiles
-from sunlit.operators.cleaning import (clamp, clamp_ranges, column_medians,
+from sunlit.operators.cleaning import (clamp, clamp_ranges,
                                        empty_category_fill, fill_constants, fit_category_modes,
                                        fit_median_fill, fit_negative_fill, fit_valid_medians,
                                        replace_negatives, training_rows, zero_numeric_fill)
@@ -319,11 +318,3 @@ def fit_preprocessing(parsed: DataFrame, outlier_method: str | None = "percentil
     state.levels = fit_one_hot_levels(cleaned)
     state.scale_stats = fit_scale_stats(clipped, quantile_method=quantile_method)
     return FittedPreprocessing(state, dedup, cleaned)
-
-
-__all__ = [
-    "PreprocessingState", "FittedPreprocessing", "fit_preprocessing", "clean_training_readings",
-    "derive_features", "fit_clip_bounds", "clip_columns", "fit_one_hot_levels",
-    "indicator_columns", "fit_scale_stats", "scale_columns", "column_medians",
-    "MEASUREMENTS", "DERIVED_FEATURES", "LABEL",
-]

@@ -8,9 +8,9 @@ jobs with the quick profile.
 
 The training set is the cleaned, deduplicated training readings run through
 the fitted preprocessing, numbered in arrival order (``received_at``, then
-``id``) with distributed positions and cut into five contiguous folds; its
-partitions come from a checkpoint, so every fit sees the same rows in the
-same order.
+``id``) with distributed positions and cut into five contiguous folds, then
+hash-partitioned on the position and sorted, so every fit and every run sees
+the same partitions in the same order.
 """
 
 from __future__ import annotations
@@ -56,15 +56,19 @@ def prepare_training_set(spark: SparkSession, folder: str,
     positioned, n = with_positions(fitted.cleaned, ["received_at", "id"])
     state = fitted.state
     features = state.feature_columns
-    # The numbered rows come from a checkpoint whose range partitions are
-    # already ordered by position, so every fit sees the same partitions in
-    # the same order without another shuffle.  Featurizing is a projection of
-    # literals over that checkpoint, cheap to recompute; each GBT fit caches
-    # its own input.
+    # Spark's GBT samples rows and split candidates per partition, so the
+    # same seed gives the same model only on the same partitions in the same
+    # order.  Range-partition bounds are sampled anew on every run; a hash
+    # partitioning on the unique position, sorted within partitions, is the
+    # same every time.  Featurizing is a projection of literals, cheap to
+    # recompute; each GBT fit caches its own input.
+    parts = max(int(spark.conf.get("spark.sql.shuffle.partitions")), 1)
     table = (
         state.featurize(positioned)
         .withColumn("fold", contiguous_fold(F.col("position"), n, FOLDS))
         .select("position", *KEYS, LABEL, *features, "fold")
+        .repartition(parts, "position")
+        .sortWithinPartitions("position")
     )
     return TrainingSet(state, table, features, n)
 

@@ -96,3 +96,14 @@ def test_importances_follow_the_laws(spark, small_folder):
     values = [r.importance for r in split]
     assert values == sorted(values, reverse=True)
     assert not math.isnan(sum(values))
+
+
+def test_same_seed_same_model_across_runs(spark, small_folder):
+    first = model_jobs.prepare_training_set(spark, small_folder)
+    second = model_jobs.prepare_training_set(spark, small_folder)
+    preset = M.GBT_SHALLOW.with_budget(5)
+    a = M.predict(M.fit_model(preset, first.table, first.features), first.table)
+    b = M.predict(M.fit_model(preset, second.table, second.features), second.table)
+    pa = {r.position: r.prediction for r in a.select("position", "prediction").collect()}
+    pb = {r.position: r.prediction for r in b.select("position", "prediction").collect()}
+    assert pa == pb
