@@ -433,3 +433,29 @@ def panel_attribute_drift(spark: SparkSession, folder: str) -> DataFrame:
         *[c for a in DRIFT_ATTRIBUTES for c in (
             F.col(f"dominant_{a}"),
             F.coalesce(F.col(f"{a}_mismatches"), F.lit(0)).cast("long").alias(f"{a}_mismatches"))])
+
+
+def resent_reading_versions(spark: SparkSession, folder: str) -> DataFrame:
+    """Reading ids delivered with more than one content, and what changed.
+
+    Over the deduplicated training readings (exact copies already merged),
+    one row per id with two or more versions: how many versions, the first
+    and last arrival, and whether the label or any measurement differs
+    between versions.  The deduplicated table keeps every version; this
+    report shows how many training rows are re-sent corrections.
+    """
+    dedup = cleaning.drop_duplicate_readings(parsed_readings(spark, folder))
+
+    def changed(c: str) -> F.Column:
+        return F.count_distinct(F.coalesce(F.col(c).cast("string"), F.lit("<null>"))) > 1
+
+    return (
+        dedup.groupBy("id")
+        .agg(F.count(F.lit(1)).alias("versions"),
+             F.min("received_at").alias("first_received_at"),
+             F.max("received_at").alias("last_received_at"),
+             changed(LABEL).alias("label_changed"),
+             (F.greatest(*[changed(m).cast("int") for m in MEASUREMENTS]) == 1)
+             .alias("measurement_changed"))
+        .where(F.col("versions") > 1)
+    )
