@@ -26,6 +26,19 @@ def parsed_readings(spark: SparkSession, folder: str, name: str = "readings") ->
     return parse_measurements(read_readings(spark, folder, name))
 
 
+def deduplicated_readings(spark: SparkSession, folder: str) -> DataFrame:
+    """The deduplicated training readings, written once to the shared folder and read back.
+
+    Fits scan this table several times (one pass per quantile refinement);
+    reading a written table is cheaper than repeating the deduplicating
+    shuffle, and it survives the loss of an executor.
+    """
+    path = new_work_dir(spark, "deduplicated-readings")
+    cleaning.drop_duplicate_readings(parsed_readings(spark, folder)).write.mode(
+        "overwrite").parquet(path)
+    return spark.read.parquet(path)
+
+
 def _clean_training(spark: SparkSession, folder: str, quantile_method: str = "exact"):
     """(cleaning state, deduplicated rows, cleaned training rows) without valid medians."""
     return transforms.clean_training_readings(parsed_readings(spark, folder),
@@ -75,13 +88,13 @@ def clamp_ranges(spark: SparkSession, folder: str) -> DataFrame:
 
 def negative_to_median(spark: SparkSession, folder: str) -> DataFrame:
     """Deduplicated readings with negative voltage and current replaced by the column median."""
-    dedup = cleaning.drop_duplicate_readings(parsed_readings(spark, folder))
+    dedup = deduplicated_readings(spark, folder)
     fills = cleaning.fit_negative_fill(dedup)
     return cleaning.replace_negatives(dedup, fills).select(*KEYS, *NEGATIVE_TO_MEDIAN)
 
 
 def _corrected(spark: SparkSession, folder: str, method: str = "exact") -> DataFrame:
-    dedup = cleaning.drop_duplicate_readings(parsed_readings(spark, folder))
+    dedup = deduplicated_readings(spark, folder)
     fills = cleaning.fit_negative_fill(dedup, method=method)
     return cleaning.replace_negatives(cleaning.clamp_ranges(dedup), fills)
 
@@ -127,7 +140,7 @@ def impute_categorical_constant(spark: SparkSession, folder: str) -> DataFrame:
 
 def impute_categorical_mode(spark: SparkSession, folder: str) -> DataFrame:
     """Deduplicated readings with missing categories filled with the most frequent value."""
-    dedup = cleaning.drop_duplicate_readings(parsed_readings(spark, folder))
+    dedup = deduplicated_readings(spark, folder)
     modes = cleaning.fit_category_modes(dedup)
     return cleaning.fill_constants(dedup, modes).select(*KEYS, *CATEGORIES)
 
