@@ -82,3 +82,24 @@ def test_cleaning_rule_counts_are_consistent(spark, small_folder):
     assert counts.get(("irradiance", "filled"), 0) == dedup.where(F.col("irradiance").isNull()).count()
     assert counts.get(("voltage", "negative_replaced"), 0) == dedup.where(F.col("voltage") < 0).count()
     assert all(v > 0 for v in counts.values())
+
+
+def test_training_readings_quarantine_unlabelled_rows(spark, small_folder):
+    import glob
+    import os
+    typed = cleaning_jobs.load_training_readings(spark, small_folder)
+    raw = spark.read.parquet(os.path.join(small_folder, "readings.parquet"))
+    unlabelled = raw.where(F.col("efficiency").isNull() | F.isnan("efficiency")).count()
+    assert typed.count() + unlabelled == raw.count()
+    assert typed.where(F.col("efficiency").isNull()).count() == 0
+    root = spark.sparkContext.getCheckpointDir().replace("file:", "")
+    quarantine = [p for p in glob.glob(f"{root}/training-readings-*/quarantine")]
+    reasons = spark.read.parquet(*quarantine).select("reason").distinct().collect()
+    assert {r.reason for r in reasons} <= {"missing_label"}
+
+
+def test_schema_is_enforced(spark):
+    from sunlit.sources.readings import READINGS_SCHEMA, enforce_schema
+    bad = spark.createDataFrame([(1, "x")], "id long, panel_id string")
+    with pytest.raises(ValueError):
+        enforce_schema(bad, READINGS_SCHEMA)
