@@ -36,6 +36,7 @@ from pyspark.sql import functions as F
 BUCKETS = 1024
 COLLECT_BUDGET = 2_000_000   # values gathered on the driver per collect pass, all targets together
 MAX_PASSES = 200
+CACHE_VALUES = 200_000_000   # cache the (column, value) pairs between passes up to this many
 
 _INF = float("inf")
 
@@ -151,25 +152,29 @@ def _interpolate(a: float, b: float, frac: float) -> float:
 
 
 def exact_quantiles(df: DataFrame, columns: list[str], probs,
-                    persist: bool = False) -> dict[str, list[float | None]]:
+                    persist: bool | None = None) -> dict[str, list[float | None]]:
     """Exact linearly interpolated quantiles of double columns.
 
     ``probs`` is one list of probabilities for every column, or a dict from
     column to its own list.  A column without non-null values gets ``None``.
     Nulls are ignored; NaN must already be null.
 
-    Every pass re-reads ``df``, so it should be cheap to recompute: a scan of
-    a written table plus projections.  Each pass explodes the wanted columns
-    into (column, value) pairs inside the scan's stage and aggregates them
-    map-side, so no raw value is shuffled.  ``persist`` caches the pairs
-    instead, which only pays off when ``df`` is expensive and small.
+    Each pass explodes the wanted columns into (column, value) pairs inside
+    the scan's stage and aggregates them map-side, so no raw value is
+    shuffled.  After the first pass counts the values, the pairs are cached
+    for the remaining passes only if there are at most ``CACHE_VALUES`` of
+    them (``persist=None``); beyond that every pass re-reads ``df``, which
+    should then be a written table plus cheap projections.
     """
     wanted = _probs_by_column(columns, probs)
     data = _long_values(df, columns)
-    if persist:
-        data = data.persist(StorageLevel.MEMORY_AND_DISK)
+    cached = False
     try:
         stats = _column_stats(data, len(columns))
+        total = sum(st[0] for st in stats.values())
+        if persist or (persist is None and total <= CACHE_VALUES):
+            data = data.persist(StorageLevel.MEMORY_AND_DISK)
+            cached = True
         plan: dict[str, list] = {}
         targets: dict[tuple[int, int], _Target] = {}
         fixed: dict[tuple[int, int], float] = {}
@@ -224,7 +229,7 @@ def exact_quantiles(df: DataFrame, columns: list[str], probs,
             out[c] = vals
         return out
     finally:
-        if persist:
+        if cached:
             data.unpersist()
 
 

@@ -98,7 +98,7 @@ class RunProfile:
 
 
 FULL = RunProfile()
-QUICK = RunProfile(max_trees=12, max_depth=6, max_trials=3, parallelism=8)
+QUICK = RunProfile(max_trees=8, max_depth=5, max_trials=3, parallelism=8)
 
 
 def model_pipeline(preset: GbtPreset, feature_cols: list[str]) -> Pipeline:
