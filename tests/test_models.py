@@ -81,7 +81,7 @@ def test_folds_and_hash_folds(spark, small_folder):
 
 def test_trees_beat_the_mean_and_reload_identically(spark, small_folder):
     row = model_jobs.train_gbt_shallow(spark, small_folder, M.QUICK).first()
-    assert row.n_trees == 12 and row.train_rmse < row.rmse_mean
+    assert row.n_trees == M.QUICK.max_trees and row.train_rmse < row.rmse_mean
     same = model_jobs.model_save_reload(spark, small_folder, M.QUICK)
     assert same.where(F.col("before") != F.col("after")).count() == 0
     assert same.count() == cleaning_jobs.clean_readings(spark, small_folder).count()
