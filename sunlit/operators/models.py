@@ -202,3 +202,47 @@ def split_counts(spark, model_path: str, feature_cols: list[str]) -> dict[str, f
     for r in rows:
         counts[feature_cols[r["fi"]]] = float(r["n"])
     return counts
+
+
+def fit_estimator(estimator, train: DataFrame, feature_cols: list[str]) -> PipelineModel:
+    """Fit any Spark ML regressor that reads ``features`` and ``efficiency``.
+
+    The caller's estimator is placed behind the same feature assembler as the
+    presets, so it trains, cross-validates, scores and saves like them.
+    """
+    estimator = estimator.copy()
+    estimator.setFeaturesCol(FEATURES_VECTOR)
+    estimator.setLabelCol(LABEL)
+    estimator.setPredictionCol(PREDICTION)
+    assembler = VectorAssembler(inputCols=feature_cols, outputCol=FEATURES_VECTOR,
+                                handleInvalid="keep")
+    return Pipeline(stages=[assembler, estimator]).fit(train)
+
+
+def model_importances(model: PipelineModel, feature_cols: list[str]) -> tuple[str, dict[str, float]]:
+    """(kind, importance per feature) of any fitted model.
+
+    Tree models report their normalised gain, linear models the absolute
+    value of their coefficients, and other models nothing.
+    """
+    stage = model.stages[-1]
+    if hasattr(stage, "featureImportances"):
+        imp = stage.featureImportances.toArray()
+        return "gain", {c: float(imp[i]) for i, c in enumerate(feature_cols)}
+    if hasattr(stage, "coefficients"):
+        coef = stage.coefficients.toArray()
+        return "abs_coefficient", {c: abs(float(coef[i])) for i, c in enumerate(feature_cols)}
+    return "none", {}
+
+
+def fold_errors_for_estimator(estimator, data: DataFrame, feature_cols: list[str],
+                              fold_col: str = "fold", k: int = 5) -> list[tuple[int, float, int]]:
+    """(fold, held-out MSE, held-out rows) of a caller-supplied estimator."""
+    out = []
+    for f in range(k):
+        model = fit_estimator(estimator, data.where(F.col(fold_col) != f), feature_cols)
+        held = predict(model, data.where(F.col(fold_col) == f))
+        e = F.col(LABEL) - F.col(PREDICTION)
+        row = held.agg(F.avg(e * e).alias("mse"), F.count(F.lit(1)).alias("n")).first()
+        out.append((f, row["mse"], row["n"]))
+    return out

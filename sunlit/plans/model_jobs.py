@@ -154,6 +154,24 @@ def train_candidates(spark: SparkSession, features: DataFrame, feature_cols: lis
     return rows
 
 
+def evaluate_estimator(ts: TrainingSet, name: str, estimator,
+                       cross_validate: bool = True) -> tuple[tuple, object, tuple[str, dict]]:
+    """Fit a caller-supplied Spark ML regressor like a preset and evaluate it.
+
+    Returns (leaderboard row without rank, fitted model, (importance kind,
+    importances)); the row's cross-validated RMSE is pooled over the same
+    contiguous folds as the presets'.
+    """
+    model = M.fit_estimator(estimator, ts.table, ts.features)
+    m = M.regression_metrics(M.predict(model, ts.table))
+    cv = None
+    if cross_validate:
+        cv = M.cv_rmse_pooled(M.fold_errors_for_estimator(estimator, ts.table, ts.features))
+    kind, values = M.model_importances(model, ts.features)
+    names = dict(zip(ts.features, ts.feature_names))
+    return (name, m["rmse"], m["mae"], m["r2"], cv), model, (kind, {names[k]: v for k, v in values.items()})
+
+
 def train_candidate_models(spark: SparkSession, folder: str, profile: M.RunProfile = M.FULL,
                            names: list[str] | None = None) -> DataFrame:
     """Write the feature and label tables, read them back paired, fit and save every candidate."""

@@ -107,3 +107,15 @@ def test_same_seed_same_model_across_runs(spark, small_folder):
     pa = {r.position: r.prediction for r in a.select("position", "prediction").collect()}
     pb = {r.position: r.prediction for r in b.select("position", "prediction").collect()}
     assert pa == pb
+
+
+def test_caller_supplied_linear_model(spark, small_folder):
+    from pyspark.ml.regression import LinearRegression
+    ts = model_jobs.prepare_training_set(spark, small_folder)
+    row, _model, (kind, values) = model_jobs.evaluate_estimator(
+        ts, "linear", LinearRegression(solver="normal"))
+    assert row[0] == "linear" and row[2] <= row[1] and row[4] is not None
+    assert kind == "abs_coefficient" and set(values) == set(ts.feature_names)
+    assert all(v >= 0 for v in values.values())
+    ranked = model_jobs.rank_leaderboard([row, ("other", 1.0, 1.0, 0.0, row[4] + 1.0)])
+    assert ranked[0][0] == "linear" and ranked[0][5] == 1
