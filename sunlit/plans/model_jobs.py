@@ -124,10 +124,12 @@ def train_gbt_shallow(spark: SparkSession, folder: str, profile: M.RunProfile =
 
 
 def train_gbt_deep_quick(spark: SparkSession, folder: str) -> DataFrame:
+    """``train_gbt_deep`` with the quick profile: trees, depth and search trials capped."""
     return train_gbt_deep(spark, folder, M.QUICK)
 
 
 def train_gbt_shallow_quick(spark: SparkSession, folder: str) -> DataFrame:
+    """``train_gbt_shallow`` with the quick profile: trees, depth and search trials capped."""
     return train_gbt_shallow(spark, folder, M.QUICK)
 
 
@@ -186,6 +188,7 @@ def train_candidate_models(spark: SparkSession, folder: str, profile: M.RunProfi
 
 
 def train_candidate_models_quick(spark: SparkSession, folder: str) -> DataFrame:
+    """``train_candidate_models`` with the quick profile: trees, depth and search trials capped."""
     return train_candidate_models(spark, folder, M.QUICK)
 
 
@@ -206,6 +209,7 @@ def regression_metrics(spark: SparkSession, folder: str, profile: M.RunProfile =
 
 
 def regression_metrics_quick(spark: SparkSession, folder: str) -> DataFrame:
+    """``regression_metrics`` with the quick profile: trees, depth and search trials capped."""
     return regression_metrics(spark, folder, M.QUICK)
 
 
@@ -228,6 +232,7 @@ def residuals(spark: SparkSession, folder: str, profile: M.RunProfile = M.FULL)
 
 
 def residuals_quick(spark: SparkSession, folder: str) -> DataFrame:
+    """``residuals`` with the quick profile: trees, depth and search trials capped."""
     return residuals(spark, folder, M.QUICK)
 
 
@@ -265,6 +270,7 @@ def residual_histogram(spark: SparkSession, folder: str, profile: M.RunProfile =
 
 
 def residual_histogram_quick(spark: SparkSession, folder: str) -> DataFrame:
+    """``residual_histogram`` with the quick profile: trees, depth and search trials capped."""
     return residual_histogram(spark, folder, M.QUICK)
 
 
@@ -289,6 +295,7 @@ def prediction_sample(spark: SparkSession, folder: str, profile: M.RunProfile =
 
 
 def prediction_sample_quick(spark: SparkSession, folder: str) -> DataFrame:
+    """``prediction_sample`` with the quick profile: trees, depth and search trials capped."""
     return prediction_sample(spark, folder, M.QUICK)
 
 
@@ -315,6 +322,7 @@ def feature_importance(spark: SparkSession, folder: str, profile: M.RunProfile =
 
 
 def feature_importance_quick(spark: SparkSession, folder: str) -> DataFrame:
+    """``feature_importance`` with the quick profile: trees, depth and search trials capped."""
     return feature_importance(spark, folder, M.QUICK)
 
 
@@ -331,6 +339,7 @@ def top_features(spark: SparkSession, folder: str, profile: M.RunProfile = M.FUL
 
 
 def top_features_quick(spark: SparkSession, folder: str) -> DataFrame:
+    """``top_features`` with the quick profile: trees, depth and search trials capped."""
     return top_features(spark, folder, M.QUICK)
 
 
@@ -354,6 +363,7 @@ def cv_rmse_pooled(spark: SparkSession, folder: str, profile: M.RunProfile = M.F
 
 
 def cv_rmse_pooled_quick(spark: SparkSession, folder: str) -> DataFrame:
+    """``cv_rmse_pooled`` with the quick profile: trees, depth and search trials capped."""
     return cv_rmse_pooled(spark, folder, M.QUICK)
 
 
@@ -369,6 +379,7 @@ def cv_rmse_mean(spark: SparkSession, folder: str, profile: M.RunProfile = M.FUL
 
 
 def cv_rmse_mean_quick(spark: SparkSession, folder: str) -> DataFrame:
+    """``cv_rmse_mean`` with the quick profile: trees, depth and search trials capped."""
     return cv_rmse_mean(spark, folder, M.QUICK)
 
 
@@ -418,6 +429,7 @@ def model_leaderboard(spark: SparkSession, folder: str, profile: M.RunProfile =
 
 
 def model_leaderboard_quick(spark: SparkSession, folder: str) -> DataFrame:
+    """``model_leaderboard`` with the quick profile: trees, depth and search trials capped."""
     return model_leaderboard(spark, folder, M.QUICK)
 
 
@@ -453,6 +465,7 @@ def evaluate_candidate_models(spark: SparkSession, folder: str, profile: M.RunPr
 
 
 def evaluate_candidate_models_quick(spark: SparkSession, folder: str) -> DataFrame:
+    """``evaluate_candidate_models`` with the quick profile: trees, depth and search trials capped."""
     return evaluate_candidate_models(spark, folder, M.QUICK)
 
 
@@ -477,6 +490,7 @@ def default_bakeoff(spark: SparkSession, folder: str, profile: M.RunProfile = M.
 
 
 def default_bakeoff_quick(spark: SparkSession, folder: str) -> DataFrame:
+    """``default_bakeoff`` with the quick profile: trees, depth and search trials capped."""
     return default_bakeoff(spark, folder, M.QUICK)
 
 
@@ -564,10 +578,12 @@ def tune_gbt_shallow(spark: SparkSession, folder: str, profile: M.RunProfile = M
 
 
 def tune_gbt_deep_quick(spark: SparkSession, folder: str) -> DataFrame:
+    """``tune_gbt_deep`` with the quick profile: trees, depth and search trials capped."""
     return tune_gbt_deep(spark, folder, M.QUICK)
 
 
 def tune_gbt_shallow_quick(spark: SparkSession, folder: str) -> DataFrame:
+    """``tune_gbt_shallow`` with the quick profile: trees, depth and search trials capped."""
     return tune_gbt_shallow(spark, folder, M.QUICK)
 
 
@@ -585,6 +601,7 @@ def tuned_leaderboard(spark: SparkSession, folder: str, profile: M.RunProfile =
 
 
 def tuned_leaderboard_quick(spark: SparkSession, folder: str) -> DataFrame:
+    """``tuned_leaderboard`` with the quick profile: trees, depth and search trials capped."""
     return tuned_leaderboard(spark, folder, M.QUICK)
 
 
@@ -614,6 +631,7 @@ def select_best_model(spark: SparkSession, folder: str, profile: M.RunProfile =
 
 
 def select_best_model_quick(spark: SparkSession, folder: str) -> DataFrame:
+    """``select_best_model`` with the quick profile: trees, depth and search trials capped."""
     return select_best_model(spark, folder, M.QUICK)
 
 
@@ -648,6 +666,7 @@ def tune_and_publish_best(spark: SparkSession, folder: str, profile: M.RunProfil
 
 
 def tune_and_publish_best_quick(spark: SparkSession, folder: str) -> DataFrame:
+    """``tune_and_publish_best`` with the quick profile: trees, depth and search trials capped."""
     return tune_and_publish_best(spark, folder, M.QUICK)
 
 
@@ -692,6 +711,7 @@ def train_and_select_all(spark: SparkSession, folder: str, profile: M.RunProfile
 
 
 def train_and_select_all_quick(spark: SparkSession, folder: str) -> DataFrame:
+    """``train_and_select_all`` with the quick profile: trees, depth and search trials capped."""
     return train_and_select_all(spark, folder, M.QUICK)
 
 
@@ -709,6 +729,7 @@ def model_save_reload(spark: SparkSession, folder: str, profile: M.RunProfile =
 
 
 def model_save_reload_quick(spark: SparkSession, folder: str) -> DataFrame:
+    """``model_save_reload`` with the quick profile: trees, depth and search trials capped."""
     return model_save_reload(spark, folder, M.QUICK)
 
 

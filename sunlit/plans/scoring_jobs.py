@@ -112,6 +112,7 @@ def score_readings_table(spark: SparkSession, folder: str, profile: M.RunProfile
 
 
 def score_readings_table_quick(spark: SparkSession, folder: str) -> DataFrame:
+    """``score_readings_table`` with the quick profile: trees, depth and search trials capped."""
     return score_readings_table(spark, folder, M.QUICK)
 
 
@@ -140,6 +141,7 @@ def score_submission_file(spark: SparkSession, folder: str, profile: M.RunProfil
 
 
 def score_submission_file_quick(spark: SparkSession, folder: str) -> DataFrame:
+    """``score_submission_file`` with the quick profile: trees, depth and search trials capped."""
     return score_submission_file(spark, folder, M.QUICK)
 
 
@@ -186,6 +188,7 @@ def score_uploaded_csv(spark: SparkSession, folder: str, profile: M.RunProfile =
 
 
 def score_uploaded_csv_quick(spark: SparkSession, folder: str) -> DataFrame:
+    """``score_uploaded_csv`` with the quick profile: trees, depth and search trials capped."""
     return score_uploaded_csv(spark, folder, M.QUICK)
 
 
@@ -202,5 +205,6 @@ def prediction_history(spark: SparkSession, folder: str, profile: M.RunProfile =
 
 
 def prediction_history_quick(spark: SparkSession, folder: str) -> DataFrame:
+    """``prediction_history`` with the quick profile: trees, depth and search trials capped."""
     return prediction_history(spark, folder, M.QUICK)
 

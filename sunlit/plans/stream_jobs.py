@@ -33,6 +33,7 @@ def score_record_stream(spark: SparkSession, folder: str, profile: M.RunProfile
 
 
 def score_record_stream_quick(spark: SparkSession, folder: str) -> DataFrame:
+    """``score_record_stream`` with the quick profile: trees, depth and search trials capped."""
     return score_record_stream(spark, folder, M.QUICK)
 
 
