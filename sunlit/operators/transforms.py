@@ -302,19 +302,35 @@ def clean_training_readings(parsed: DataFrame, numeric_strategy: str = "constant
 def fit_preprocessing(parsed: DataFrame, outlier_method: str | None = "percentile",
                       numeric_strategy: str = "constant", category_strategy: str = "constant",
                       quantile_method: str = "exact") -> FittedPreprocessing:
-    """Fit the whole preprocessing chain on parsed training readings."""
+    """Fit the whole preprocessing chain on parsed training readings.
+
+    After the negative fills, three fits are independent: the recorded
+    valid medians, the category levels, and the clip bounds followed by the
+    scaling statistics.  They are submitted as concurrent Spark jobs.
+    """
+    from concurrent.futures import ThreadPoolExecutor
+
     if outlier_method not in OUTLIER_METHODS:
         raise ValueError(f"unknown outlier method {outlier_method!r}")
     state, dedup, cleaned = clean_training_readings(
-        parsed, numeric_strategy, category_strategy, quantile_method)
+        parsed, numeric_strategy, category_strategy, quantile_method, with_valid_medians=False)
     state.outlier_method = outlier_method
-    derived = derive_features(cleaned)
-    if outlier_method is not None:
-        state.clip_bounds = fit_clip_bounds(derived, method=outlier_method,
-                                            quantile_method=quantile_method)
-        clipped = clip_columns(derived, state.clip_bounds)
-    else:
+    corrected = replace_negatives(clamp_ranges(dedup), state.negative_fill)
+
+    def clip_and_scale():
+        derived = derive_features(cleaned)
+        bounds = {}
         clipped = derived
-    state.levels = fit_one_hot_levels(cleaned)
-    state.scale_stats = fit_scale_stats(clipped, quantile_method=quantile_method)
+        if outlier_method is not None:
+            bounds = fit_clip_bounds(derived, method=outlier_method, quantile_method=quantile_method)
+            clipped = clip_columns(derived, bounds)
+        return bounds, fit_scale_stats(clipped, quantile_method=quantile_method)
+
+    with ThreadPoolExecutor(max_workers=3) as pool:
+        medians = pool.submit(fit_valid_medians, corrected, method=quantile_method)
+        levels = pool.submit(fit_one_hot_levels, cleaned)
+        scaling = pool.submit(clip_and_scale)
+        state.valid_medians = medians.result()
+        state.levels = levels.result()
+        state.clip_bounds, state.scale_stats = scaling.result()
     return FittedPreprocessing(state, dedup, cleaned)
