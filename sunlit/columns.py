@@ -1,6 +1,6 @@
 """Column roles and the fixed rules of the readings data model.
 
-These lists are the data contract of the cleaning and feature code: the
+These lists fix what the cleaning and feature code expects: the
 measurement and category names, the physical ranges readings are clamped
 to, and the indicator names removed after one-hot encoding.
 """
