@@ -670,43 +670,75 @@ def tune_and_publish_best_quick(spark: SparkSession, folder: str) -> DataFrame:
     return tune_and_publish_best(spark, folder, M.QUICK)
 
 
+def training_set_from_tables(spark: SparkSession, work: str) -> TrainingSet:
+    """Rebuild the training set from the tables and state a preprocessing step wrote."""
+    state = PreprocessingState.load(spark, f"{work}/state")
+    parts = max(int(spark.conf.get("spark.sql.shuffle.partitions")), 1)
+    table = (read_training_tables(spark, f"{work}/tables")
+             .repartition(parts, "position").sortWithinPartitions("position"))
+    n = spark.read.parquet(f"{work}/tables/labels").count()
+    return TrainingSet(state, table, state.feature_columns, n)
+
+
+ALL_STEPS = ("preprocess", "train", "evaluate", "tune", "publish")
+
+
 def train_and_select_all(spark: SparkSession, folder: str, profile: M.RunProfile = M.FULL,
-                         steps: tuple[str, ...] = ("preprocess", "train", "evaluate", "tune",
-                                                   "publish")) -> DataFrame:
+                         steps: tuple[str, ...] = ALL_STEPS, work: str | None = None) -> DataFrame:
     """Run preprocessing, training, evaluation, tuning and publication in order.
 
-    Each step can run alone: later steps read what earlier ones wrote in the
-    same work folder.  Returns one row per step with its duration and result.
+    Every step reads only what earlier steps wrote in the work folder, so a
+    step can run alone against the folder of an earlier run: ``preprocess``
+    writes the feature and label tables and the state; ``train`` fits and
+    saves every candidate; ``evaluate`` writes the leaderboard; ``tune``
+    searches the leaderboard winner's family; ``publish`` saves the best
+    tuned model with its metadata.  Returns one row per step run.
     """
-    work = new_work_dir(spark, "train-and-select")
+    work = work or new_work_dir(spark, "train-and-select")
     log = []
-    t0 = time.time()
-    ts = prepare_training_set(spark, folder)
-    if "preprocess" in steps:
+
+    def step(name, fn):
+        if name in steps:
+            t0 = time.time()
+            detail = fn()
+            log.append((name, time.time() - t0, detail))
+
+    def preprocess():
+        ts = prepare_training_set(spark, folder)
         write_training_tables(ts, f"{work}/tables")
         ts.state.save(spark, f"{work}/state")
-        log.append(("preprocess", time.time() - t0, f"{ts.n} rows, {len(ts.features)} features"))
-    registry = ModelRegistry(spark, f"{work}/models")
-    if "train" in steps:
-        t0 = time.time()
-        paired = read_training_tables(spark, f"{work}/tables")
-        rows = train_candidates(spark, paired, ts.features, ts.state, registry, None, profile)
-        log.append(("train", time.time() - t0, ", ".join(f"{r[0]} rmse={r[3]:.5f}" for r in rows)))
-    board = None
-    if "evaluate" in steps:
-        t0 = time.time()
-        models = registry.load(list(M.PRESETS))
+        return f"{ts.n} rows, {len(ts.features)} features"
+
+    def train():
+        ts = training_set_from_tables(spark, work)
+        rows = train_candidates(spark, ts.table, ts.features, ts.state,
+                                ModelRegistry(spark, f"{work}/models"), None, profile)
+        return ", ".join(f"{r[0]} rmse={r[3]:.5f}" for r in rows)
+
+    def evaluate():
+        ts = training_set_from_tables(spark, work)
+        models = ModelRegistry(spark, f"{work}/models").load(list(M.PRESETS))
         board = spark.createDataFrame(leaderboard_rows(ts, models, profile), LEADERBOARD_SCHEMA)
         board.write.mode("overwrite").parquet(f"{work}/leaderboard")
+        top = spark.read.parquet(f"{work}/leaderboard").orderBy("rank").first()
+        return f"winner {top['model_name']} cv_rmse={top['cv_rmse']:.5f}"
+
+    def tune():
+        ts = training_set_from_tables(spark, work)
+        board = spark.read.parquet(f"{work}/leaderboard")
+        tuned = tune_and_publish(spark, ts, board, profile, f"{work}/tuned")
+        return f"{tuned.name} cv_rmse={tuned.cv_rmse:.5f}"
+
+    def publish():
         board = spark.read.parquet(f"{work}/leaderboard")
-        top = board.orderBy("rank").first()
-        log.append(("evaluate", time.time() - t0, f"winner {top['model_name']} cv_rmse={top['cv_rmse']:.5f}"))
-    if "tune" in steps and board is not None:
-        t0 = time.time()
-        published = tune_and_publish(spark, ts, board, profile, f"{work}/best")
-        log.append(("tune", time.time() - t0, f"{published.name} cv_rmse={published.cv_rmse:.5f}"))
-        if "publish" in steps:
-            log.append(("publish", 0.0, f"{work}/best/{published.name}"))
+        family = board.orderBy("rank").first()["model_name"]
+        tuned = PublishedModel.load(spark, f"{work}/tuned/{family}")
+        ModelRegistry(spark, f"{work}/best").save(tuned)
+        return f"{work}/best/{tuned.name}"
+
+    for name, fn in (("preprocess", preprocess), ("train", train), ("evaluate", evaluate),
+                     ("tune", tune), ("publish", publish)):
+        step(name, fn)
     return spark.createDataFrame(log, "step string, seconds double, detail string")
 
 

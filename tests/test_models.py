@@ -119,3 +119,17 @@ def test_caller_supplied_linear_model(spark, small_folder):
     assert all(v >= 0 for v in values.values())
     ranked = model_jobs.rank_leaderboard([row, ("other", 1.0, 1.0, 0.0, row[4] + 1.0)])
     assert ranked[0][0] == "linear" and ranked[0][5] == 1
+
+
+def test_train_and_select_steps_run_alone(spark, small_folder):
+    from sunlit.operators.publish import PublishedModel
+    from sunlit.session import new_work_dir
+    work = new_work_dir(spark, "steps-test")
+    first = model_jobs.train_and_select_all(spark, small_folder, M.QUICK, ("preprocess", "train"), work)
+    assert [r.step for r in first.collect()] == ["preprocess", "train"]
+    rest = model_jobs.train_and_select_all(spark, small_folder, M.QUICK,
+                                           ("evaluate", "tune", "publish"), work)
+    assert [r.step for r in rest.collect()] == ["evaluate", "tune", "publish"]
+    board = spark.read.parquet(f"{work}/leaderboard").orderBy("rank").first()
+    best = PublishedModel.load(spark, f"{work}/best/{board.model_name}")
+    assert best.name == board.model_name and best.cv_rmse is not None
