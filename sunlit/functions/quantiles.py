@@ -6,8 +6,10 @@ doubles.  ``exact_quantiles`` instead finds the order statistics it needs by
 repeated histogram refinement:
 
 1. one aggregate pass counts the values, the infinities and the finite range
-   of every column;
-2. each wanted rank starts with the finite range as its bracket; a pass
+   of every column, and builds a mergeable quantile sketch of each;
+2. each wanted rank starts with a bracket of sketch quantiles a few rank
+   errors around it (or the finite range); a first pass checks these
+   brackets by counting the values below, inside and above them; a pass
    splits every open bracket into equal-width buckets and counts values,
    minimum and maximum per bucket (a plain grouped aggregate with map-side
    combine, so hot values cost nothing extra);
@@ -36,6 +38,8 @@ from pyspark.sql import functions as F
 BUCKETS = 1024
 COLLECT_BUDGET = 2_000_000   # values gathered on the driver per collect pass, all targets together
 MAX_PASSES = 200
+SKETCH_ACCURACY = 10_000      # relative rank error 1e-4 of the seeding sketch
+SKETCH_MARGIN = 3.0 / SKETCH_ACCURACY
 CACHE_VALUES = 200_000_000   # cache the (column, value) pairs between passes up to this many
 
 _INF = float("inf")
@@ -50,6 +54,7 @@ class _Target:
     below: int         # finite values strictly below lo
     count: int         # values inside the bracket
     value: float | None = None
+    seeded: bool = False   # bracket taken from the sketch, not yet checked by counting
 
 
 def _probs_by_column(columns, probs):
@@ -70,21 +75,25 @@ def _long_values(df: DataFrame, columns: list[str]) -> DataFrame:
     )
 
 
-def _column_stats(data: DataFrame, n_columns: int) -> dict[int, tuple]:
+def _column_stats(data: DataFrame, n_columns: int,
+                  sketch_probs: list[float]) -> tuple[dict[int, tuple], dict[int, list]]:
+    """Counts, infinities, finite range and sketch quantiles per column, in one aggregate."""
     v = F.col("v")
     finite = F.when(~v.isin(_INF, -_INF), v)
-    rows = (
-        data.groupBy("ci")
-        .agg(F.count(F.lit(1)).alias("n"),
-             F.sum(F.when(v == -_INF, 1).otherwise(0)).alias("n_neg"),
-             F.sum(F.when(v == _INF, 1).otherwise(0)).alias("n_pos"),
-             F.min(finite).alias("lo"), F.max(finite).alias("hi"))
-        .collect()
-    )
+    aggs = [F.count(F.lit(1)).alias("n"),
+            F.sum(F.when(v == -_INF, 1).otherwise(0)).alias("n_neg"),
+            F.sum(F.when(v == _INF, 1).otherwise(0)).alias("n_pos"),
+            F.min(finite).alias("lo"), F.max(finite).alias("hi")]
+    if sketch_probs:
+        aggs.append(F.percentile_approx(finite, sketch_probs, SKETCH_ACCURACY).alias("q"))
+    rows = data.groupBy("ci").agg(*aggs).collect()
     out = {i: (0, 0, 0, None, None) for i in range(n_columns)}
+    sketches: dict[int, list] = {}
     for r in rows:
         out[r["ci"]] = (r["n"], r["n_neg"], r["n_pos"], r["lo"], r["hi"])
-    return out
+        if sketch_probs and r["q"] is not None:
+            sketches[r["ci"]] = list(r["q"])
+    return out, sketches
 
 
 def _targets_frame(spark, targets: list[_Target]) -> DataFrame:
@@ -101,18 +110,29 @@ def _in_brackets(data: DataFrame, targets: list[_Target]) -> DataFrame:
                   & (F.col("d.v") >= F.col("tg.lo")) & (F.col("d.v") <= F.col("tg.hi")))
 
 
-def _refine(data: DataFrame, targets: list[_Target]) -> None:
-    """One histogram pass over every open bracket."""
-    v, lo, half = F.col("d.v"), F.col("tg.lo"), F.col("tg.half")
+def _refine(data: DataFrame, targets: list[_Target], seeded: bool = False) -> None:
+    """One histogram pass over every open bracket.
+
+    A seeded pass checks brackets taken from the sketch: it reads every
+    finite value of the column and also counts the values below the bracket
+    (bucket -1) and above it (bucket BUCKETS), so the rank is always found.
+    """
+    v, lo, hi, half = F.col("d.v"), F.col("tg.lo"), F.col("tg.hi"), F.col("tg.half")
     bucket = (
         F.when(half > 0, F.least(F.floor((v * 0.5 - lo * 0.5) / half * F.lit(float(BUCKETS))),
                                  F.lit(BUCKETS - 1)))
         .when(v > lo, F.lit(BUCKETS - 1)).otherwise(F.lit(0))
-        .cast("int")
     )
+    if seeded:
+        tf = F.broadcast(_targets_frame(data.sparkSession, targets)).alias("tg")
+        joined = data.alias("d").join(
+            tf, (F.col("d.ci") == F.col("tg.ci")) & ~F.col("d.v").isin(_INF, -_INF))
+        bucket = (F.when(v < lo, F.lit(-1)).when(v > hi, F.lit(BUCKETS)).otherwise(bucket))
+    else:
+        joined = _in_brackets(data, targets)
     rows = (
-        _in_brackets(data, targets)
-        .groupBy(F.col("tg.t").alias("t"), bucket.alias("b"))
+        joined
+        .groupBy(F.col("tg.t").alias("t"), bucket.cast("int").alias("b"))
         .agg(F.count(F.lit(1)).alias("n"), F.min(v).alias("lo"), F.max(v).alias("hi"))
         .collect()
     )
@@ -124,6 +144,7 @@ def _refine(data: DataFrame, targets: list[_Target]) -> None:
         for r in sorted(by_target.get(i, []), key=lambda r: r["b"]):
             if t.rank < acc + r["n"]:
                 t.lo, t.hi, t.below, t.count = r["lo"], r["hi"], acc, r["n"]
+                t.seeded = False
                 break
             acc += r["n"]
         else:
@@ -143,6 +164,27 @@ def _collect(data: DataFrame, targets: list[_Target]) -> None:
         t.value = r["vs"][t.rank - t.below]
 
 
+def _seed(t: _Target, sketch_probs: list[float], sketch: list | None) -> None:
+    """Narrow a target's bracket to sketch quantiles around its rank, to be checked by counting.
+
+    The sketch places each value within a rank error of 1e-4 of its
+    probability, so the values at probabilities a few errors below and above
+    the rank's own fraction bracket it; the seeded pass verifies this.
+    """
+    if not sketch or t.count < 2:
+        return
+    n_f = t.count
+    q = t.rank / n_f
+    margin = 2.0 / SKETCH_ACCURACY
+    below = [v for p, v in zip(sketch_probs, sketch) if p <= q - margin and v is not None]
+    above = [v for p, v in zip(sketch_probs, sketch) if p >= q + margin and v is not None]
+    lo = max(below) if below else t.lo
+    hi = min(above) if above else t.hi
+    lo, hi = max(lo, t.lo), min(hi, t.hi)
+    if lo <= hi:
+        t.lo, t.hi, t.seeded = lo, hi, True
+
+
 def _interpolate(a: float, b: float, frac: float) -> float:
     if frac == 0 or a == b:
         return a
@@ -168,9 +210,11 @@ def exact_quantiles(df: DataFrame, columns: list[str], probs,
     """
     wanted = _probs_by_column(columns, probs)
     data = _long_values(df, columns)
+    sketch_probs = sorted({min(1.0, max(0.0, p + d)) for c in columns for p in wanted[c]
+                           for d in (-SKETCH_MARGIN, SKETCH_MARGIN)})
     cached = False
     try:
-        stats = _column_stats(data, len(columns))
+        stats, sketches = _column_stats(data, len(columns), sketch_probs)
         total = sum(st[0] for st in stats.values())
         if persist or (persist is None and total <= CACHE_VALUES):
             data = data.persist(StorageLevel.MEMORY_AND_DISK)
@@ -196,8 +240,13 @@ def exact_quantiles(df: DataFrame, columns: list[str], probs,
                     elif r >= n - n_pos:
                         fixed[(ci, r)] = _INF
                     elif (ci, r) not in targets:
-                        targets[(ci, r)] = _Target(ci, r - n_neg, lo, hi, 0, n - n_neg - n_pos)
+                        t = _Target(ci, r - n_neg, lo, hi, 0, n - n_neg - n_pos)
+                        _seed(t, sketch_probs, sketches.get(ci))
+                        targets[(ci, r)] = t
         open_targets = list(targets.values())
+        seeded = [t for t in open_targets if t.seeded]
+        if seeded:
+            _refine(data, seeded, seeded=True)
         for _ in range(MAX_PASSES):
             for t in open_targets:
                 if t.lo == t.hi:

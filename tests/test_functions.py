@@ -130,3 +130,18 @@ def test_contiguous_fold_sizes(spark):
     assert [s for _f, s in sizes] == [3, 3, 2, 2, 2]
     few = spark.range(3).select(contiguous_fold(F.col("id"), 3, 5).alias("fold")).collect()
     assert [r["fold"] for r in few] == [0, 1, 2]
+
+
+def test_wrong_seed_brackets_are_corrected(spark, monkeypatch):
+    # Seed every bracket far from its rank; the counting pass must still find it.
+    def bad_seed(t, _probs, _sketch):
+        t.lo, t.hi, t.seeded = t.hi, t.hi, True
+    monkeypatch.setattr(Q, "_seed", bad_seed)
+    monkeypatch.setattr(Q, "COLLECT_BUDGET", 50)
+    rng = np.random.default_rng(11)
+    values = rng.exponential(5, 3000).tolist()
+    df = spark.createDataFrame([(v,) for v in values], "x double")
+    probs = [0.01, 0.3, 0.5, 0.99]
+    got = Q.exact_quantiles(df, ["x"], probs)["x"]
+    for p, g in zip(probs, got):
+        assert g == pytest.approx(_numpy_quantile(values, p), rel=1e-12)
