@@ -50,26 +50,43 @@ class TrainingSet:
 
 
 def prepare_training_set(spark: SparkSession, folder: str,
-                         outlier_method: str | None = "percentile") -> TrainingSet:
-    """Fit preprocessing on the training readings and build the numbered feature table."""
+                         outlier_method: str | None = "percentile",
+                         numbered: bool = True) -> TrainingSet:
+    """Fit preprocessing on the training readings and build the feature table.
+
+    ``numbered`` adds arrival-order positions and contiguous folds (needed
+    for cross-validation and row pairing).  Without it the table skips the
+    range shuffle and checkpoint and is ordered by (id, received_at, row
+    hash) instead, which is equally deterministic for single fits.
+    """
     fitted = fit_preprocessing(parsed_readings(spark, folder), outlier_method=outlier_method)
-    positioned, n = with_positions(fitted.cleaned, ["received_at", "id"])
     state = fitted.state
     features = state.feature_columns
+    parts = max(int(spark.conf.get("spark.sql.shuffle.partitions")), 1)
     # Spark's GBT samples rows and split candidates per partition, so the
     # same seed gives the same model only on the same partitions in the same
     # order.  Range-partition bounds are sampled anew on every run; a hash
-    # partitioning on the unique position, sorted within partitions, is the
+    # partitioning on a total row order, sorted within partitions, is the
     # same every time.  Featurizing is a projection of literals, cheap to
     # recompute; each GBT fit caches its own input.
-    parts = max(int(spark.conf.get("spark.sql.shuffle.partitions")), 1)
-    table = (
-        state.featurize(positioned)
-        .withColumn("fold", contiguous_fold(F.col("position"), n, FOLDS))
-        .select("position", *KEYS, LABEL, *features, "fold")
-        .repartition(parts, "position")
-        .sortWithinPartitions("position")
-    )
+    if numbered:
+        positioned, n = with_positions(fitted.cleaned, ["received_at", "id"])
+        table = (
+            state.featurize(positioned)
+            .withColumn("fold", contiguous_fold(F.col("position"), n, FOLDS))
+            .select("position", *KEYS, LABEL, *features, "fold")
+            .repartition(parts, "position")
+            .sortWithinPartitions("position")
+        )
+    else:
+        row_hash = F.xxhash64(*[F.col(c) for c in fitted.cleaned.columns])
+        table = (
+            state.featurize(fitted.cleaned.withColumn("row_hash", row_hash))
+            .select(*KEYS, "row_hash", LABEL, *features)
+            .repartition(parts, "id", "received_at", "row_hash")
+            .sortWithinPartitions("id", "received_at", "row_hash")
+        )
+        n = None
     return TrainingSet(state, table, features, n)
 
 
@@ -100,7 +117,7 @@ def _rmse_mean(ts: TrainingSet) -> float:
 
 def _train_preset(spark, folder, preset: M.GbtPreset, profile: M.RunProfile,
                   registry: str | None = None) -> DataFrame:
-    ts = prepare_training_set(spark, folder)
+    ts = prepare_training_set(spark, folder, numbered=False)
     used = _budget(preset, profile)
     model = M.fit_model(used, ts.table, ts.features)
     reg = ModelRegistry(spark, registry or new_work_dir(spark, "models"))
@@ -194,8 +211,8 @@ def train_candidate_models_quick(spark: SparkSession, folder: str) -> DataFrame:
 
 # -- metrics and diagnostics of one model ------------------------------------
 
-def _one_model(spark, folder, profile, preset=M.GBT_SHALLOW):
-    ts = prepare_training_set(spark, folder)
+def _one_model(spark, folder, profile, preset=M.GBT_SHALLOW, numbered=False):
+    ts = prepare_training_set(spark, folder, numbered=numbered)
     used = _budget(preset, profile)
     return ts, used, M.fit_model(used, ts.table, ts.features)
 
@@ -749,7 +766,7 @@ def train_and_select_all_quick(spark: SparkSession, folder: str) -> DataFrame:
 
 def model_save_reload(spark: SparkSession, folder: str, profile: M.RunProfile = M.FULL) -> DataFrame:
     """Save the shallow model with its preprocessing as one unit, reload it, score with both."""
-    ts, used, model = _one_model(spark, folder, profile)
+    ts, used, model = _one_model(spark, folder, profile, numbered=True)
     registry = ModelRegistry(spark, new_work_dir(spark, "models"))
     registry.save(PublishedModel(used.name, ts.state, model, None, used.parameters()))
     reloaded = registry.load([used.name, "never_saved"])[used.name]

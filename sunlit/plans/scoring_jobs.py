@@ -40,7 +40,7 @@ def publish_model(spark: SparkSession, folder: str, profile: M.RunProfile = M.FU
     key = (checkpoint_root(spark), folder, profile, preset)
     path = _PUBLISHED.get(key)
     if path is None:
-        ts = prepare_training_set(spark, folder)
+        ts = prepare_training_set(spark, folder, numbered=False)
         used = _budget(preset, profile)
         model = M.fit_model(used, ts.table, ts.features)
         registry = ModelRegistry(spark, new_work_dir(spark, "published"))
