@@ -161,3 +161,15 @@ def test_unfitted_state_is_refused(spark):
         empty.apply(df)
     with pytest.raises(ValueError):
         empty.save(spark, "/nonexistent/never-written")
+
+
+def test_hourly_counts_survive_a_restart(spark, small_folder):
+    out = tempfile.mkdtemp(prefix="sunlit-hourly-")
+    first = {(r.gateway, r.window_start): (r.events, r.invalid, r.distinct_readings)
+             for r in stream_jobs.stream_event_counts_hourly(spark, small_folder, out=out).collect()}
+    again = {(r.gateway, r.window_start): (r.events, r.invalid, r.distinct_readings)
+             for r in stream_jobs.stream_event_counts_hourly(spark, small_folder, out=out).collect()}
+    assert first == again
+    total = spark.read.parquet(os.path.join(small_folder, "record_events.parquet")).count()
+    assert sum(v[0] for v in first.values()) == total
+    shutil.rmtree(out)
