@@ -49,6 +49,15 @@ class TrainingSet:
         return self.state.feature_order
 
 
+ROWS_PER_TRAINING_PARTITION = 100_000
+
+
+def training_partitions(spark: SparkSession, n: int) -> int:
+    """Partitions for a training table of n rows: about 100k rows each, at most the shuffle setting."""
+    cap = max(int(spark.conf.get("spark.sql.shuffle.partitions")), 1)
+    return max(1, min(cap, -(-n // ROWS_PER_TRAINING_PARTITION)))
+
+
 def prepare_training_set(spark: SparkSession, folder: str,
                          outlier_method: str | None = "percentile",
                          numbered: bool = True) -> TrainingSet:
@@ -62,7 +71,6 @@ def prepare_training_set(spark: SparkSession, folder: str,
     fitted = fit_preprocessing(parsed_readings(spark, folder), outlier_method=outlier_method)
     state = fitted.state
     features = state.feature_columns
-    parts = max(int(spark.conf.get("spark.sql.shuffle.partitions")), 1)
     # Spark's GBT samples rows and split candidates per partition, so the
     # same seed gives the same model only on the same partitions in the same
     # order.  Range-partition bounds are sampled anew on every run; a hash
@@ -71,6 +79,7 @@ def prepare_training_set(spark: SparkSession, folder: str,
     # recompute; each GBT fit caches its own input.
     if numbered:
         positioned, n = with_positions(fitted.cleaned, ["received_at", "id"])
+        parts = training_partitions(spark, n)
         table = (
             state.featurize(positioned)
             .withColumn("fold", contiguous_fold(F.col("position"), n, FOLDS))
@@ -80,13 +89,14 @@ def prepare_training_set(spark: SparkSession, folder: str,
         )
     else:
         row_hash = F.xxhash64(*[F.col(c) for c in fitted.cleaned.columns])
+        n = fitted.cleaned.count()
+        parts = training_partitions(spark, n)
         table = (
             state.featurize(fitted.cleaned.withColumn("row_hash", row_hash))
             .select(*KEYS, "row_hash", LABEL, *features)
             .repartition(parts, "id", "received_at", "row_hash")
             .sortWithinPartitions("id", "received_at", "row_hash")
         )
-        n = None
     return TrainingSet(state, table, features, n)
 
 
@@ -690,10 +700,9 @@ def tune_and_publish_best_quick(spark: SparkSession, folder: str) -> DataFrame:
 def training_set_from_tables(spark: SparkSession, work: str) -> TrainingSet:
     """Rebuild the training set from the tables and state a preprocessing step wrote."""
     state = PreprocessingState.load(spark, f"{work}/state")
-    parts = max(int(spark.conf.get("spark.sql.shuffle.partitions")), 1)
-    table = (read_training_tables(spark, f"{work}/tables")
-             .repartition(parts, "position").sortWithinPartitions("position"))
     n = spark.read.parquet(f"{work}/tables/labels").count()
+    table = (read_training_tables(spark, f"{work}/tables")
+             .repartition(training_partitions(spark, n), "position").sortWithinPartitions("position"))
     return TrainingSet(state, table, state.feature_columns, n)
 
 
