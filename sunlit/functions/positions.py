@@ -32,12 +32,14 @@ def with_positions(df: DataFrame, order_cols: list[str], position_col: str = "po
     """
     spark = df.sparkSession
     checkpoint_root(spark)
-    if num_partitions is None:
-        num_partitions = max(int(spark.conf.get("spark.sql.shuffle.partitions")), 1)
     keys = [F.col(c).asc_nulls_first() for c in order_cols] + [F.col(_TIE)]
+    ranged = df.withColumn(_TIE, F.rand(seed))
+    # Without an explicit count, AQE sizes the range partitions from the data;
+    # merged partitions stay contiguous ranges, so the numbering holds.
+    ranged = (ranged.repartitionByRange(num_partitions, *keys) if num_partitions
+              else ranged.repartitionByRange(*keys))
     numbered = (
-        df.withColumn(_TIE, F.rand(seed))
-        .repartitionByRange(num_partitions, *keys)
+        ranged
         .withColumn(_PART, F.spark_partition_id())
         .withColumn(_LOCAL, F.row_number().over(Window.partitionBy(_PART).orderBy(*keys)))
         .checkpoint(eager=True)
