@@ -142,7 +142,7 @@ def read_documents(files: DataFrame) -> DataFrame:
                 })
 
     n_files = max(1, files.count())
-    return files.repartition(n_files).mapInArrow(
+    return files.repartitionByRange(n_files, "path").mapInArrow(
         read, "doc_id long, start long, n_tokens long, ids_crc32 long")
 
 
