@@ -94,7 +94,7 @@ def usable_vectors(table: DataFrame, id_col: str, vector_col: str) -> DataFrame:
 
 def calibrate(places: DataFrame, nodes: DataFrame, searched: DataFrame, k: int) -> int:
     """The reach on the curves that finds the wanted share of a sample's true neighbours."""
-    sample = searched.orderBy(F.xxhash64("node")).limit(SAMPLE).join(nodes, "node").toPandas()
+    sample = searched.orderBy(F.xxhash64("node")).limit(SAMPLE).join(nodes, "node").toArrow().to_pandas()
     if sample.empty:
         return 0
     queries, names = unit(sample["vector"]), sample["node"].to_numpy()
@@ -110,7 +110,7 @@ def calibrate(places: DataFrame, nodes: DataFrame, searched: DataFrame, k: int)
     here = places.select("curve", F.col("node").alias("query"), F.col("position").alias("here"))
     there = places.select("curve", F.col("node").alias("found"), F.col("position").alias("there"))
     apart = (F.broadcast(truth).join(here, "query").join(there, ["curve", "found"])
-             .groupBy("query", "found").agg(F.min(F.abs(F.col("here") - F.col("there"))).alias("apart")).toPandas())
+             .groupBy("query", "found").agg(F.min(F.abs(F.col("here") - F.col("there"))).alias("apart")).toArrow().to_pandas())
     return int(np.ceil(np.quantile(apart["apart"], REACHED)))
 
 

@@ -80,7 +80,7 @@ def group_bits(nodes: DataFrame) -> dict[int, list[list[int]]]:
             total += bits.T @ bits
         yield pd.DataFrame({"cell": np.arange(total.size), "n": total.ravel()})
 
-    cells = nodes.mapInPandas(count, "cell long, n double").groupBy("cell").agg(F.sum("n").alias("n")).toPandas()
+    cells = nodes.mapInPandas(count, "cell long, n double").groupBy("cell").agg(F.sum("n").alias("n")).toArrow().to_pandas()
     both = np.zeros((BITS + 1) ** 2)
     both[cells["cell"]] = cells["n"]
     both = both.reshape(BITS + 1, -1) / max(1.0, both[-1])

@@ -99,7 +99,7 @@ def count_sequences(labelled: DataFrame) -> np.ndarray:
         yield pd.DataFrame({"slot": found, "n": total[found]})
 
     # At most 4 * SLOTS rows reach the driver, however many URLs there are.
-    sums = labelled.mapInPandas(count, "slot long, n long").groupBy("slot").agg(F.sum("n").alias("n")).toPandas()
+    sums = labelled.mapInPandas(count, "slot long, n long").groupBy("slot").agg(F.sum("n").alias("n")).toArrow().to_pandas()
     table = np.zeros(4 * SLOTS, np.float32)
     table[sums["slot"]] = sums["n"]
     return table.reshape(2, 2, SLOTS)
@@ -132,7 +132,7 @@ def choose_threshold(labelled: DataFrame, counts) -> float:
 
     bins = (labelled.mapInPandas(judge, "bin long, blocked boolean").groupBy("bin")
             .agg(F.sum(F.col("blocked").cast("long")).alias("blocked"),
-                 F.sum((~F.col("blocked")).cast("long")).alias("allowed")).toPandas().sort_values("bin"))
+                 F.sum((~F.col("blocked")).cast("long")).alias("allowed")).toArrow().to_pandas().sort_values("bin"))
     if bins["blocked"].sum() == 0 or bins["allowed"].sum() == 0:
         return 0.0
     passed = 1 - np.concatenate([[0], np.cumsum(bins["blocked"]) / bins["blocked"].sum()])
