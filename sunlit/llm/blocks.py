@@ -17,7 +17,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from sunlit.llm.storage import open_read
@@ -44,9 +44,9 @@ def write_blocks(docs: DataFrame, folder: str) -> tuple[DataFrame, int]:
     return blocks.repartitionByRange(max(1, len(paths)), "block"), len(paths)
 
 
-def read_block(path: str, columns: list[str] | None = None) -> Iterator[pa.RecordBatch]:
+def read_block(path: str, columns: list[str] | None = None, rows: int = ROWS) -> Iterator[pa.RecordBatch]:
     with open_read(path) as source:
-        yield from pq.ParquetFile(source).iter_batches(ROWS, columns=columns, use_threads=False)
+        yield from pq.ParquetFile(source).iter_batches(rows, columns=columns, use_threads=False)
 
 
 def bucket_slices(keys: np.ndarray, n_buckets: int) -> Iterator[tuple[int, slice]]:
@@ -64,21 +64,42 @@ def sent_rows(block: str, keys: np.ndarray, numbers: np.ndarray, n_buckets: int)
     return pd.DataFrame(rows, columns=["block", "bucket", "keys", "numbers"])
 
 
-def total_by_key(sent: DataFrame) -> DataFrame:
+def add_up(frame: pd.DataFrame) -> tuple[list[np.ndarray], np.ndarray, np.ndarray]:
+    """The keys that each row sends, their totals over all rows, and the totals of the distinct keys."""
+    keys = [np.cumsum(unpack(k), dtype=np.uint64) for k in frame["keys"]]
+    distinct, at = np.unique(np.concatenate(keys), return_inverse=True)
+    totals = np.bincount(at, weights=np.concatenate([unpack(n) for n in frame["numbers"]]), minlength=len(distinct))
+    return keys, np.split(totals[at].astype(np.uint64), np.cumsum([len(k) for k in keys])[:-1]), totals
+
+
+def by_bucket(sent: DataFrame, n_blocks: int) -> GroupedData:
+    """Group by bucket in as many tasks as there are blocks, however small the packed rows are."""
+    return sent.repartition(max(1, n_blocks), "bucket").groupBy("bucket")
+
+
+def total_by_key(sent: DataFrame, n_blocks: int) -> DataFrame:
     """Reply to each block and bucket with its keys' totals over all blocks.
 
     ``n_keys`` is the number of the bucket's keys with a total above zero.
     """
 
-    def add_up(frame: pd.DataFrame) -> pd.DataFrame:
-        keys = [np.cumsum(unpack(k), dtype=np.uint64) for k in frame["keys"]]
-        distinct, at = np.unique(np.concatenate(keys), return_inverse=True)
-        totals = np.bincount(at, weights=np.concatenate([unpack(n) for n in frame["numbers"]]), minlength=len(distinct))
-        replies = np.split(totals[at].astype(np.uint64), np.cumsum([len(k) for k in keys])[:-1])
+    def reply(frame: pd.DataFrame) -> pd.DataFrame:
+        _, replies, totals = add_up(frame)
         return pd.DataFrame({"block": frame["block"], "bucket": frame["bucket"], "totals": [pack(r) for r in replies],
                              "n_keys": int((totals > 0).sum())})
 
-    return sent.groupBy("bucket").applyInPandas(add_up, "block string, bucket long, totals binary, n_keys long")
+    return by_bucket(sent, n_blocks).applyInPandas(reply, "block string, bucket long, totals binary, n_keys long")
+
+
+def keys_above_one(sent: DataFrame, n_blocks: int) -> DataFrame:
+    """Reply to each block and bucket with those of its keys whose total over all blocks is above one."""
+
+    def reply(frame: pd.DataFrame) -> pd.DataFrame:
+        keys, totals, _ = add_up(frame)
+        return pd.DataFrame({"block": frame["block"], "bucket": frame["bucket"],
+                             "shared": [pack(k[t > 1]) for k, t in zip(keys, totals, strict=True)]})
+
+    return by_bucket(sent, n_blocks).applyInPandas(reply, "block string, bucket long, shared binary")
 
 
 def with_replies(blocks: DataFrame, n_blocks: int, replies: DataFrame, column: str) -> DataFrame:

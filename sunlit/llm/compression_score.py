@@ -194,7 +194,7 @@ def score_documents(docs: DataFrame, trains, id_col: str = "doc_id", text_col: s
 
     each_block(blocks, count, SENT).write.parquet(f"{folder}/counts")
     sent = spark.read.parquet(f"{folder}/counts")
-    total_by_key(sent.where("bucket >= 0")).write.parquet(f"{folder}/totals")
+    total_by_key(sent.where("bucket >= 0"), n_blocks).write.parquet(f"{folder}/totals")
     totals = spark.read.parquet(f"{folder}/totals")
     n_distinct = totals.groupBy("bucket").agg(F.first("n_keys").alias("n")).agg(F.sum("n")).first()[0] or 0
     learnt = learn_trie(sent.where("bucket = -1"), f"{folder}/entries")

@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from sunlit.llm.blocks import (SENT, bucket_slices, each_block, pack, read_block, sent_rows, total_by_key, unpack,
+from sunlit.llm.blocks import (SENT, bucket_slices, by_bucket, each_block, keys_above_one, pack, read_block, sent_rows,
                                unpack_replies, with_replies, write_blocks)
 from sunlit.session import new_work_dir
 
@@ -30,8 +30,8 @@ from sunlit.session import new_work_dir
 WINDOW, RUN = 50, 20
 #: Windows in a stretch at most: one bit of a 32-bit reply each.
 STRETCH = WINDOW - RUN + 1
-#: Bytes of text taken from a block at a time.
-PART_BYTES = 4 << 20
+#: Documents taken from a block at a time: few, so that their arrays stay in the processor's cache.
+ROWS = 100
 #: Documents without an id come last.
 NO_ID = 2**63 - 1
 
@@ -60,7 +60,7 @@ def stretches(text: np.ndarray, doc_ends: np.ndarray) -> tuple[np.ndarray, np.nd
     low ^= four[16:n + 16] * np.uint64(0x165667B19E3779F9)
     low ^= low >> np.uint64(32)
     low *= np.uint64(0xD6E8FEB86659FD93)
-    low >>= np.uint64(16)
+    low &= ~np.uint64(0xFFFF)  # 48 bits tell keys apart well enough, and pack smaller
     reach = 1
     while reach < STRETCH:  # smallest hash of the next 2, 4, 8 ... runs
         more = min(reach, STRETCH - reach)
@@ -85,31 +85,20 @@ def stretches(text: np.ndarray, doc_ends: np.ndarray) -> tuple[np.ndarray, np.nd
     return first, sizes, low[first], np.searchsorted(doc_ends, first, side="right")
 
 
-def text_parts(block: str, id_col: str, text_col: str) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-    """Bytes of a block's texts, the end of each text and its id, some megabytes at a time."""
-    texts, ids, held = [], [], 0
-    for batch in read_block(block, [id_col, text_col]):
-        for key, text in zip(batch[id_col].to_pylist(), batch[text_col].to_pylist(), strict=True):
-            raw = (text or "").encode()
-            texts.append(raw)
-            ids.append(NO_ID if key is None else key)
-            held += len(raw)
-            if held >= PART_BYTES:
-                yield join_texts(texts, ids)
-                texts, ids, held = [], [], 0
-    if texts:
-        yield join_texts(texts, ids)
-
-
-def join_texts(texts: list[bytes], ids: list[int]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    ends = np.cumsum(np.fromiter(map(len, texts), np.int64, len(texts)))
-    return np.frombuffer(b"".join(texts), np.uint8), ends, np.array(ids, np.int64)
+def text_parts(block: str, id_col: str, text_col: str, columns: list[str] | None = None,
+               ) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray, np.ndarray]]:
+    """Rows of a block, the bytes of their texts in a row, the end of each text, and its id."""
+    for rows in read_block(block, columns, ROWS):
+        texts = [(t or "").encode() for t in rows[text_col].to_pylist()]
+        ids = [NO_ID if i is None else i for i in rows[id_col].to_pylist()]
+        ends = np.cumsum(np.fromiter(map(len, texts), np.int64, len(texts)))
+        yield rows, np.frombuffer(b"".join(texts), np.uint8), ends, np.array(ids, np.int64)
 
 
 def shared_keys(block: str, id_col: str, text_col: str) -> tuple[np.ndarray, np.ndarray]:
     """Distinct keys of a block in order, with 1 if one document has it and 2 if several do."""
     keys, ids = [], []
-    for text, ends, names in text_parts(block, id_col, text_col):
+    for _, text, ends, names in text_parts(block, id_col, text_col, [id_col, text_col]):
         _, _, key, doc = stretches(text, ends)
         keys.append(key)
         ids.append(names[doc])
@@ -194,66 +183,81 @@ def remove_repeats(docs: DataFrame, finish: Callable[[pa.RecordBatch, list[bytes
         keys, several = shared_keys(block, id_col, text_col)
         yield sent_rows(block, keys, several, n_blocks)
 
-    total_by_key(each_block(blocks, send_keys, SENT)).write.parquet(f"{folder}/keys")
-    keys = with_replies(blocks, n_blocks, spark.read.parquet(f"{folder}/keys"), "totals")
-
-    def gather(block: str, totals) -> tuple[np.ndarray, dict[bytes, list[int]]]:
-        """The keys that several documents share, and each distinct stretch's key and smallest document."""
-        found, _ = shared_keys(block, id_col, text_col)
-        shared = found[unpack_replies(totals) > 1]
-        texts: dict[bytes, list[int]] = {}
-        for text, ends, ids in text_parts(block, id_col, text_col):
-            for _, _, piece, doc, key in shared_stretches(text, ends, shared):
-                known = texts.setdefault(piece, [key, int(ids[doc])])
-                known[1] = min(known[1], int(ids[doc]))
-        return shared, texts
-
-    def in_order(texts: dict[bytes, list[int]]) -> tuple[list[bytes], np.ndarray, np.ndarray]:
-        pieces = list(texts)
-        figures = np.array(list(texts.values()), np.int64).reshape(-1, 2)
-        order = np.argsort(figures[:, 0], kind="stable")
-        return [pieces[i] for i in order], figures[order, 0].astype(np.uint64), figures[order, 1]
-
-    def send_stretches(block: str, totals) -> Iterator[pd.DataFrame]:
-        pieces, keys, firsts = in_order(gather(block, totals)[1])
+    keys_above_one(each_block(blocks, send_keys, SENT), n_blocks).write.parquet(f"{folder}/keys")
+    keys = with_replies(blocks, n_blocks, spark.read.parquet(f"{folder}/keys"), "shared")
+
+    def send_stretches(block: str, shared) -> Iterator[pd.DataFrame]:
+        known: dict[bytes, tuple[int, int]] = {}
+        shared = unpack_replies(shared)
+        for _, text, ends, ids in text_parts(block, id_col, text_col, [id_col, text_col]):
+            note_firsts(known, shared_stretches(text, ends, shared), ids)
+        pieces, keys, firsts = in_order(known)
         sizes = np.fromiter(map(len, pieces), np.int64, len(pieces)) - WINDOW + 1
-        for bucket, part in bucket_slices(keys << np.uint64(16), 4 * n_blocks):
+        for bucket, part in bucket_slices(keys, 4 * n_blocks):
             yield pd.DataFrame({"block": [block], "bucket": [bucket], "firsts": [firsts[part].tobytes()],
                                 "sizes": [sizes[part].astype(np.uint8).tobytes()], "text": [b"".join(pieces[part])],
                                 "n": [part.stop - part.start]})
 
-    (each_block(keys, send_stretches, STRETCHES).groupBy("bucket")
+    (by_bucket(each_block(keys, send_stretches, STRETCHES), 4 * n_blocks)
      .applyInPandas(judge_stretches, "block string, bucket long, bits binary").write.parquet(f"{folder}/bits"))
     bits = with_replies(keys, n_blocks, spark.read.parquet(f"{folder}/bits"), "bits")
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for block, totals, judged in zip(*(c.to_pylist() for c in batch.columns), strict=True):
-                shared, texts = gather(block, totals)
-                pieces, _, firsts = in_order(texts)
-                verdict = dict(zip(pieces, zip(unpack_replies(judged).tolist(), firsts.tolist(), strict=True), strict=True))
-                for rows in read_block(block):
-                    names = [NO_ID if i is None else i for i in rows[id_col].to_pylist()]
-                    text, ends, ids = join_texts([(t or "").encode() for t in rows[text_col].to_pylist()], names)
-                    marks = np.zeros(len(text) + 1, np.int32)
-                    for a, n, piece, doc, _ in shared_stretches(text, ends, shared):
-                        found, first = verdict[piece]
-                        found = (1 << n) - 1 if names[doc] > first else found
-                        while found:
-                            low = (found & -found).bit_length() - 1
-                            run = (~(found >> low) & (found >> low) + 1).bit_length() - 1
-                            marks[a + low] += 1
-                            marks[a + low + run + WINDOW - 1] -= 1
-                            found &= ~((1 << run) - 1 << low)
-                    gone = np.cumsum(marks[:-1]) > 0
-                    begins = ends - np.diff(ends, prepend=0)
-                    opens = gone & ~np.append(False, gone[:-1])[:len(gone)]
-                    opens[begins[begins < len(gone)]] |= gone[begins[begins < len(gone)]]
-                    runs = np.append(0, np.cumsum(opens))
-                    kept = [text[a:b][~gone[a:b]].tobytes() for a, b in zip(begins, ends, strict=True)]
-                    yield finish(rows, kept, (runs[ends] - runs[begins]).tolist())
-
-    return bits.select("block", "totals", "bits").mapInArrow(cut, schema)
+            for block, shared, judged in zip(*(c.to_pylist() for c in batch.columns), strict=True):
+                known: dict[bytes, tuple[int, int]] = {}
+                shared, parts = unpack_replies(shared), []
+                for rows, text, ends, ids in text_parts(block, id_col, text_col):
+                    found = list(shared_stretches(text, ends, shared))
+                    note_firsts(known, found, ids)
+                    parts.append((rows, text, ends, ids, found))
+                pieces, _, _ = in_order(known)
+                bits_of = dict(zip(pieces, unpack_replies(judged).tolist(), strict=True))
+                for rows, text, ends, ids, found in parts:
+                    # A later document of the block repeats all windows of the first one's stretch.
+                    judged_here = [(a, bits_of[piece] if ids[doc] <= known[piece][1] else (1 << n) - 1)
+                                   for a, n, piece, doc, _ in found]
+                    yield finish(rows, *keep_rest(text, ends, judged_here))
+
+    return bits.select("block", "shared", "bits").mapInArrow(cut, schema)
+
+
+def note_firsts(known: dict[bytes, tuple[int, int]], found, ids: np.ndarray) -> None:
+    """Keep each distinct stretch's key and the smallest id of a document that has it."""
+    for _, _, piece, doc, key in found:
+        name = int(ids[doc])
+        if piece not in known or name < known[piece][1]:
+            known[piece] = key, name
+
+
+def in_order(known: dict[bytes, tuple[int, int]]) -> tuple[list[bytes], np.ndarray, np.ndarray]:
+    """Distinct stretches in order of their keys, with the keys and first documents."""
+    pieces = list(known)
+    keys = np.fromiter((key for key, _ in known.values()), np.uint64, len(known))
+    firsts = np.fromiter((first for _, first in known.values()), np.int64, len(known))
+    order = np.argsort(keys, kind="stable")
+    return [pieces[i] for i in order], keys[order], firsts[order]
+
+
+def keep_rest(text: np.ndarray, ends: np.ndarray, judged: list[tuple[int, int]]) -> tuple[list[bytes], list[int]]:
+    """Each text without its repeated windows, and the number of runs that this removes.
+
+    ``judged`` has the start of each stretch and a bit for every repeated window.
+    """
+    starts, bits = np.array(judged, np.int64).reshape(-1, 2).T
+    marks = np.zeros(len(text) + 1, np.int32)
+    for window in range(STRETCH):
+        here = starts[bits >> window & 1 == 1] + window
+        np.add.at(marks, here, 1)
+        np.add.at(marks, here + WINDOW, -1)
+    gone = np.append(np.cumsum(marks[:-1]) > 0, False)
+    begins = np.append(0, ends[:-1])
+    opens = gone & ~np.append(False, gone[:-1])
+    opens[begins] |= gone[begins]
+    opens[-1] = False
+    runs = np.append(0, np.cumsum(opens))
+    kept = [text[a:b][~gone[a:b]].tobytes() for a, b in zip(begins.tolist(), ends.tolist(), strict=True)]
+    return kept, (runs[ends] - runs[begins]).tolist()
 
 
 def without_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
