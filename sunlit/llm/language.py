@@ -198,6 +198,14 @@ def fold(docs_id: str, folds: int):
     return F.pmod(F.crc32(F.coalesce(F.col(docs_id).cast("string"), F.lit("")).cast("binary")), F.lit(folds))
 
 
+def labelled_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
+                   lang_col: str = "lang") -> DataFrame:
+    """The documents to train on: those with a text and label, but for the held-out fifth."""
+    rows = docs.select(F.coalesce(F.col(id_col).cast("string"), F.lit("")).alias("key"),
+                       F.col(text_col).alias("text"), F.col(lang_col).alias("lang"), fold(id_col, 5).alias("fold"))
+    return rows.where("fold != 0 and lang is not null and text is not null").drop("fold")
+
+
 def identify_languages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                        lang_col: str = "lang") -> DataFrame:
     """Predict every document's language with a model trained on four fifths of the labelled ones.
@@ -208,11 +216,8 @@ def identify_languages(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     Repeated rows are judged each time; other columns are ignored.
     """
     rows = docs.select(F.col(id_col).alias("doc_id"), (fold(id_col, 5) == 0).alias("held_out"),
-                       F.col(text_col).alias("text"), F.col(lang_col).alias("lang"))
-    labelled = (rows.where("not held_out and lang is not null and text is not null")
-                .select(F.col("doc_id").cast("string").alias("key"), "text", "lang")
-                .withColumn("key", F.coalesce("key", F.lit(""))))
-    return predict(rows.drop("lang"), train(labelled)).drop("text")
+                       F.col(text_col).alias("text"))
+    return predict(rows, train(labelled_texts(docs, id_col, text_col, lang_col))).drop("text")
 
 
 def document_languages(spark: SparkSession, folder: str) -> DataFrame:
