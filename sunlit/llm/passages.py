@@ -60,7 +60,6 @@ def stretches(text: np.ndarray, doc_ends: np.ndarray) -> tuple[np.ndarray, np.nd
     low ^= four[16:n + 16] * np.uint64(0x165667B19E3779F9)
     low ^= low >> np.uint64(32)
     low *= np.uint64(0xD6E8FEB86659FD93)
-    low &= ~np.uint64(0xFFFF)  # 48 bits tell keys apart well enough, and pack smaller
     reach = 1
     while reach < STRETCH:  # smallest hash of the next 2, 4, 8 ... runs
         more = min(reach, STRETCH - reach)
@@ -82,7 +81,9 @@ def stretches(text: np.ndarray, doc_ends: np.ndarray) -> tuple[np.ndarray, np.nd
         within = np.arange(int(pieces.sum())) - np.repeat(np.cumsum(pieces) - pieces, pieces)
         rest = np.repeat(sizes, pieces) - within * STRETCH
         first, sizes = np.repeat(first, pieces) + within * STRETCH, np.minimum(rest, STRETCH)
-    return first, sizes, low[first], np.searchsorted(doc_ends, first, side="right")
+    # Smallest hashes crowd near zero: spread them evenly, and keep the 48 bits that tell them apart.
+    keys = low[first] * np.uint64(0x9FB21C651E98DF25) & ~np.uint64(0xFFFF)
+    return first, sizes, keys, np.searchsorted(doc_ends, first, side="right")
 
 
 def text_parts(block: str, id_col: str, text_col: str, columns: list[str] | None = None,
