@@ -351,30 +351,12 @@ def kfold_assign(spark: SparkSession, folder: str, k: int = 5) -> DataFrame:
     return positioned.select(*KEYS, contiguous_fold(F.col("position"), n, k).alias("fold"))
 
 
-def hash_folds(df: DataFrame, k: int = 5, ids_per_bucket: int = 512) -> DataFrame:
-    """Add ``fold``: a deterministic function of ``id`` balanced across folds.
-
-    Distinct ids (a grouped aggregate, so a hot id collapses map-side) are
-    spread over hash buckets of about ``ids_per_bucket`` ids; within a bucket
-    the ids take folds round-robin in id order, starting at a bucket-specific
-    offset.  Each bucket therefore gives every fold the same number of ids
-    give or take one, and the id-to-fold table joins back to the rows.  Rows
-    sharing an id share a fold, and the same table always gives the same
-    folds, with no global ordering of the rows.
+def hash_folds(df: DataFrame, k: int = 5, run: int = 6) -> DataFrame:
+    """Add ``fold``, a function of ``id`` alone: runs of ``run`` neighbouring ids take folds in turn.
+
+    Other rows never change an id's fold, and no row is shuffled.
     """
-    from pyspark.sql import Window
-
-    ids = df.select("id").distinct()
-    n_ids = ids.agg(F.approx_count_distinct("id").alias("n")).first()["n"] or 1
-    buckets = max(1, -(-n_ids // ids_per_bucket))
-    bucket = F.pmod(F.xxhash64(F.col("id")), F.lit(buckets))
-    rank = F.row_number().over(Window.partitionBy("bucket").orderBy("id")) - 1
-    id_folds = (
-        ids.withColumn("bucket", bucket)
-        .withColumn("fold", F.pmod(rank + F.pmod(F.col("bucket"), F.lit(k)), F.lit(k)).cast("int"))
-        .select("id", "fold")
-    )
-    return df.join(id_folds, "id", "left")
+    return df.withColumn("fold", F.pmod(F.floor(F.col("id") / run), F.lit(k)).cast("int"))
 
 
 def hash_kfold_assign(spark: SparkSession, folder: str, k: int = 5) -> DataFrame:

@@ -17,8 +17,6 @@ from sunlit.columns import CATEGORIES, INPUT_SCHEMA, MEASUREMENTS, MISSING_TOKEN
 from sunlit.functions.parsing import parse_number_text, trimmed
 from sunlit.sources.readings import read_table
 
-MAX_FIELDS = 64
-_FIELDS_SCHEMA = ", ".join(f"_c{i} string" for i in range(MAX_FIELDS))
 _CSV_OPTIONS = {"quote": '"', "escape": '"', "mode": "PERMISSIVE",
                 "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false",
                 "nullValue": "\u0000"}
@@ -43,12 +41,13 @@ def headers(lines: DataFrame) -> DataFrame:
 
 
 def data_lines(lines: DataFrame) -> DataFrame:
-    """Non-empty lines after the header, with their fields split as CSV."""
-    parsed = F.from_csv(F.col("text"), _FIELDS_SCHEMA, _CSV_OPTIONS)
+    """Non-empty lines after the header, with as many CSV fields as the widest header has."""
+    width = headers(lines).agg(F.max(F.size("header"))).first()[0] or 1
+    parsed = F.from_csv(F.col("text"), ", ".join(f"_c{i} string" for i in range(width)), _CSV_OPTIONS)
     return (
         strip_line(lines).where((F.col("line_no") > 1) & (F.col("text") != ""))
         .select("upload_id", "line_no",
-                F.array(*[parsed.getField(f"_c{i}") for i in range(MAX_FIELDS)]).alias("fields"))
+                F.array(*[parsed.getField(f"_c{i}") for i in range(width)]).alias("fields"))
     )
 
 

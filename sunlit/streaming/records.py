@@ -42,13 +42,11 @@ RECORD_COLUMNS = (["event_id", "arrived_at", "reading_id", "panel_id", "measured
                   + MEASUREMENTS + CATEGORIES)
 
 
-def record_event_stream(spark: SparkSession, folder: str, max_files_per_trigger: int = 1) -> DataFrame:
-    """The ``record_events`` table of a folder read as a file stream."""
+def record_event_stream(spark: SparkSession, folder: str) -> DataFrame:
+    """The ``record_events`` table of a folder, one file or many, read as a file stream."""
     return (
         spark.readStream.schema(RECORD_EVENTS_SCHEMA)
-        .option("pathGlobFilter", "record_events.parquet")
-        .option("maxFilesPerTrigger", max_files_per_trigger)
-        .parquet(folder)
+        .parquet(f"{folder}/record_events.parque[t]")  # a pattern fits a file as well as a folder
     )
 
 

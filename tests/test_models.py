@@ -79,6 +79,14 @@ def test_folds_and_hash_folds(spark, small_folder):
         assert abs(r["count"] - n / 5) <= 0.02 * n / 5 + biggest + 20
 
 
+def test_an_id_keeps_its_fold_when_others_leave(spark):
+    ids = spark.range(1000)
+    every = dict(cleaning_jobs.hash_folds(ids).collect())
+    fewer = dict(cleaning_jobs.hash_folds(ids.where("id % 7 != 0")).collect())
+    assert fewer == {i: fold for i, fold in every.items() if i % 7}
+    assert set(every.values()) == set(range(5))
+
+
 def test_trees_beat_the_mean_and_reload_identically(spark, small_folder):
     row = model_jobs.train_gbt_shallow(spark, small_folder, M.QUICK).first()
     assert row.n_trees == M.QUICK.max_trees and row.train_rmse < row.rmse_mean

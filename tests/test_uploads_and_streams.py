@@ -173,3 +173,18 @@ def test_hourly_counts_survive_a_restart(spark, small_folder):
     total = spark.read.parquet(os.path.join(small_folder, "record_events.parquet")).count()
     assert sum(v[0] for v in first.values()) == total
     shutil.rmtree(out)
+
+
+def test_columns_past_the_sixty_fourth_are_parsed(spark):
+    header = ",".join([f"extra_{i}" for i in range(69)] + ["voltage"])
+    lines = spark.createDataFrame([(1, 1, header), (1, 2, "," * 69 + "31.5")],
+                                  "upload_id long, line_no int, line string")
+    assert uploads.data_lines(lines).first()["fields"][69] == "31.5"
+
+
+def test_a_table_of_several_files_is_streamed_whole(spark, small_folder, tmp_path):
+    events = spark.read.parquet(f"{small_folder}/record_events.parquet")
+    events.repartition(3).write.parquet(f"{tmp_path}/record_events.parquet")
+    records.parse_record_stream(spark, str(tmp_path), f"{tmp_path}/out")
+    found = sum(spark.read.parquet(f"{tmp_path}/out/{part}").count() for part in ("records", "quarantine"))
+    assert found == events.count()
