@@ -1,6 +1,6 @@
-"""Gradient-boosted tree regressors, their presets, metrics and cross-validation.
+"""Regressors: boosted-tree presets, quick candidates, metrics and cross-validation.
 
-Models are Spark ML ``GBTRegressor`` fits: every tree level is a distributed
+The presets are Spark ML ``GBTRegressor`` fits: every tree level is a distributed
 aggregation of split statistics, so training scales with the cluster, not
 with one machine's memory.  Two presets mirror the deep and the shallow
 boosted-tree configurations; parameters Spark's learner has no equivalent
@@ -19,7 +19,7 @@ from dataclasses import asdict, dataclass, replace
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.regression import GBTRegressor
+from pyspark.ml.regression import DecisionTreeRegressor, GBTRegressor, LinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -51,15 +51,6 @@ class GbtPreset:
         return {k: float(v) for k, v in asdict(self).items()
                 if k != "name" and v is not None}
 
-    def with_budget(self, max_trees: int | None = None, max_depth: int | None = None) -> "GbtPreset":
-        """The same preset with the tree count and depth capped."""
-        out = self
-        if max_trees is not None and out.n_trees > max_trees:
-            out = replace(out, n_trees=max_trees)
-        if max_depth is not None and out.max_depth > max_depth:
-            out = replace(out, max_depth=max_depth)
-        return out
-
     def estimator(self, features_col: str = FEATURES_VECTOR, label_col: str = LABEL) -> GBTRegressor:
         est = GBTRegressor(
             featuresCol=features_col, labelCol=label_col, predictionCol=PREDICTION,
@@ -81,35 +72,62 @@ GBT_SHALLOW = GbtPreset("gbt_shallow", n_trees=6509, learning_rate=0.007786, max
                         subsample=0.7412, colsample=0.8643, reg_alpha=1.4622,
                         reg_lambda=3.9630, num_leaves=39)
 
-PRESETS = {GBT_DEEP.name: GBT_DEEP, GBT_SHALLOW.name: GBT_SHALLOW}
+PRESETS = [GBT_DEEP, GBT_SHALLOW]
+
+
+@dataclass(frozen=True)
+class TreeCandidate:
+    """One regression tree."""
+
+    name: str = "tree"
+    max_depth: int = 5
+    seed: int = 42
+
+    def parameters(self) -> dict[str, float]:
+        return {"max_depth": float(self.max_depth), "seed": float(self.seed)}
 
-# Importance kind reported per preset: split counts for the shallow model, gain for the deep one.
-IMPORTANCE_KIND = {"gbt_deep": "gain", "gbt_shallow": "split"}
+    def estimator(self) -> DecisionTreeRegressor:
+        return DecisionTreeRegressor(featuresCol=FEATURES_VECTOR, labelCol=LABEL, predictionCol=PREDICTION,
+                                     maxDepth=self.max_depth, maxBins=64, seed=self.seed)
 
 
 @dataclass(frozen=True)
-class RunProfile:
-    """How much work a model job may spend: caps on trees, depth and trials."""
+class LinearCandidate:
+    """Least squares, solved from one pass over the rows."""
+
+    name: str = "linear"
+
+    def parameters(self) -> dict[str, float]:
+        return {}
+
+    def estimator(self) -> LinearRegression:
+        return LinearRegression(featuresCol=FEATURES_VECTOR, labelCol=LABEL, predictionCol=PREDICTION,
+                                solver="normal")
+
 
-    max_trees: int | None = None
-    max_depth: int | None = None
-    max_trials: int | None = None
-    parallelism: int = 4
+Candidate = GbtPreset | TreeCandidate | LinearCandidate
 
+# Candidates that train in full within a few passes over the table.
+TREE, LINEAR = TreeCandidate(), LinearCandidate()
+CANDIDATES = [LINEAR, TREE]
 
-FULL = RunProfile()
-QUICK = RunProfile(max_trees=8, max_depth=5, max_trials=3, parallelism=8)
 
+def candidate_from_parameters(name: str, parameters: dict[str, float]) -> Candidate:
+    """The candidate of this name with the parameters that were saved with its model."""
+    known = {c.name: c for c in [*PRESETS, *CANDIDATES]}
+    whole = ("n_trees", "max_depth", "seed")
+    return replace(known[name], **{k: int(v) if k in whole else v for k, v in parameters.items()})
 
-def model_pipeline(preset: GbtPreset, feature_cols: list[str]) -> Pipeline:
-    """Assemble the named feature columns and fit the preset's regressor."""
+
+def model_pipeline(candidate: Candidate, feature_cols: list[str]) -> Pipeline:
+    """Assemble the named feature columns and fit the candidate's regressor."""
     assembler = VectorAssembler(inputCols=feature_cols, outputCol=FEATURES_VECTOR,
                                 handleInvalid="keep")
-    return Pipeline(stages=[assembler, preset.estimator()])
+    return Pipeline(stages=[assembler, candidate.estimator()])
 
 
-def fit_model(preset: GbtPreset, train: DataFrame, feature_cols: list[str]) -> PipelineModel:
-    return model_pipeline(preset, feature_cols).fit(train)
+def fit_model(candidate: Candidate, train: DataFrame, feature_cols: list[str]) -> PipelineModel:
+    return model_pipeline(candidate, feature_cols).fit(train)
 
 
 def predict(model: PipelineModel, df: DataFrame) -> DataFrame:
@@ -135,38 +153,32 @@ def regression_metrics(scored: DataFrame, label_col: str = LABEL,
     }
 
 
-def fold_errors_many(presets: list[GbtPreset], data: DataFrame, feature_cols: list[str],
+def fold_errors_many(candidates: list[Candidate], data: DataFrame, feature_cols: list[str],
                      fold_col: str = "fold", k: int = 5,
                      parallelism: int = 4) -> list[list[tuple[int, float, int]]]:
-    """Per preset, (fold, held-out MSE, held-out rows) after refitting on the other folds.
+    """Per candidate, (fold, held-out MSE, held-out rows) after refitting on the other folds.
 
-    Every (preset, fold) fit is submitted to one pool of concurrent Spark
+    Every (candidate, fold) fit is submitted to one pool of concurrent Spark
     jobs; each fit is itself distributed, so small tables keep the cluster
     busy and large ones queue fairly.
     """
     def one(job):
         i, f = job
-        model = fit_model(presets[i], data.where(F.col(fold_col) != f), feature_cols)
+        model = fit_model(candidates[i], data.where(F.col(fold_col) != f), feature_cols)
         held = predict(model, data.where(F.col(fold_col) == f))
         e = F.col(LABEL) - F.col(PREDICTION)
         row = held.agg(F.avg(e * e).alias("mse"), F.count(F.lit(1)).alias("n")).first()
         return i, f, row["mse"], row["n"]
 
-    jobs = [(i, f) for i in range(len(presets)) for f in range(k)]
+    jobs = [(i, f) for i in range(len(candidates)) for f in range(k)]
     with ThreadPoolExecutor(max_workers=max(1, min(parallelism, len(jobs)))) as pool:
         results = list(pool.map(one, jobs))
-    out: list[list] = [[] for _ in presets]
+    out: list[list] = [[] for _ in candidates]
     for i, f, mse, n in sorted(results):
         out[i].append((f, mse, n))
     return out
 
 
-def fold_errors(preset: GbtPreset, data: DataFrame, feature_cols: list[str],
-                fold_col: str = "fold", k: int = 5, parallelism: int = 4) -> list[tuple[int, float, int]]:
-    """(fold, held-out MSE, held-out rows) of one preset."""
-    return fold_errors_many([preset], data, feature_cols, fold_col, k, parallelism)[0]
-
-
 def cv_rmse_pooled(errors) -> float:
     """Root of the mean fold MSE."""
     mses = [m for _f, m, _n in errors if m is not None]
@@ -179,16 +191,6 @@ def cv_rmse_mean(errors) -> float:
     return sum(rmses) / len(rmses)
 
 
-def gbt_stage(model: PipelineModel):
-    return model.stages[-1]
-
-
-def gain_importances(model: PipelineModel, feature_cols: list[str]) -> dict[str, float]:
-    """Normalised total gain per feature (sums to 1 when the model has a split)."""
-    imp = gbt_stage(model).featureImportances.toArray()
-    return {c: float(imp[i]) for i, c in enumerate(feature_cols)}
-
-
 def split_counts(spark, model_path: str, feature_cols: list[str]) -> dict[str, float]:
     """Number of splits on each feature over all trees, read from the saved node table."""
     nodes = spark.read.parquet(f"{model_path.rstrip('/')}/stages/1_*/data")

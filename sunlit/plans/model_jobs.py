@@ -1,16 +1,14 @@
 """Training, evaluation, tuning and publication jobs.
 
-Each public job takes ``(spark, folder)`` plus an optional ``profile``: the
-default ``FULL`` profile honours every preset (800 or 6509 trees, 50 or 100
-search trials); ``QUICK`` caps trees, depth and trials so the same job runs
-in seconds on a small cluster or in CI.  The ``*_quick`` functions are those
-jobs with the quick profile.
+Each public job takes ``(spark, folder)``.  Evaluation and selection compare
+the candidates of ``models.CANDIDATES`` unless others are given; the boosted
+presets and their searches take hours on large tables, so they run only when
+asked for.
 
 The training set is the cleaned, deduplicated training readings run through
 the fitted preprocessing, numbered in arrival order (``received_at``, then
-``id``) with distributed positions and cut into five contiguous folds, then
-hash-partitioned on the position and sorted, so every fit and every run sees
-the same partitions in the same order.
+``id``) with distributed positions and cut into five contiguous folds.  It is
+written once in a fixed order, and every fit reads that table.
 """
 
 from __future__ import annotations
@@ -18,6 +16,7 @@ from __future__ import annotations
 import math
 import random
 import time
+from collections.abc import Callable
 from dataclasses import dataclass, replace
 
 from pyspark import StorageLevel
@@ -49,13 +48,15 @@ class TrainingSet:
         return self.state.feature_order
 
 
-ROWS_PER_TRAINING_PARTITION = 100_000
+def settled(table: DataFrame, *order: str) -> DataFrame:
+    """Write a table hash-partitioned and sorted on a total row order, and read it back.
 
-
-def training_partitions(spark: SparkSession, n: int) -> int:
-    """Partitions for a training table of n rows: about 100k rows each, at most the shuffle setting."""
-    cap = max(int(spark.conf.get("spark.sql.shuffle.partitions")), 1)
-    return max(1, min(cap, -(-n // ROWS_PER_TRAINING_PARTITION)))
+    Tree learners sample rows and split candidates per partition, so the same
+    seed gives the same model only on the same partitions in the same order.
+    """
+    spark = table.sparkSession
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return _write_and_read(spark, table.repartition(parts, *order).sortWithinPartitions(*order), "training-table")
 
 
 def prepare_training_set(spark: SparkSession, folder: str,
@@ -71,32 +72,18 @@ def prepare_training_set(spark: SparkSession, folder: str,
     fitted = fit_preprocessing(parsed_readings(spark, folder), outlier_method=outlier_method)
     state = fitted.state
     features = state.feature_columns
-    # Spark's GBT samples rows and split candidates per partition, so the
-    # same seed gives the same model only on the same partitions in the same
-    # order.  Range-partition bounds are sampled anew on every run; a hash
-    # partitioning on a total row order, sorted within partitions, is the
-    # same every time.  Featurizing is a projection of literals, cheap to
-    # recompute; each GBT fit caches its own input.
     if numbered:
         positioned, n = with_positions(fitted.cleaned, ["received_at", "id"])
-        parts = training_partitions(spark, n)
-        table = (
+        table = settled(
             state.featurize(positioned)
             .withColumn("fold", contiguous_fold(F.col("position"), n, FOLDS))
-            .select("position", *KEYS, LABEL, *features, "fold")
-            .repartition(parts, "position")
-            .sortWithinPartitions("position")
-        )
+            .select("position", *KEYS, LABEL, *features, "fold"), "position")
     else:
         row_hash = F.xxhash64(*[F.col(c) for c in fitted.cleaned.columns])
-        n = fitted.cleaned.count()
-        parts = training_partitions(spark, n)
-        table = (
+        table = settled(
             state.featurize(fitted.cleaned.withColumn("row_hash", row_hash))
-            .select(*KEYS, "row_hash", LABEL, *features)
-            .repartition(parts, "id", "received_at", "row_hash")
-            .sortWithinPartitions("id", "received_at", "row_hash")
-        )
+            .select(*KEYS, "row_hash", LABEL, *features), "id", "received_at", "row_hash")
+        n = table.count()
     return TrainingSet(state, table, features, n)
 
 
@@ -114,10 +101,6 @@ def read_training_tables(spark: SparkSession, out: str) -> DataFrame:
     return x.join(y, "position", "inner")
 
 
-def _budget(preset: M.GbtPreset, profile: M.RunProfile) -> M.GbtPreset:
-    return preset.with_budget(profile.max_trees, profile.max_depth)
-
-
 def _rmse_mean(ts: TrainingSet) -> float:
     var = ts.table.agg(F.var_pop(LABEL).alias("v")).first()["v"]
     return math.sqrt(var) if var is not None else None
@@ -125,61 +108,44 @@ def _rmse_mean(ts: TrainingSet) -> float:
 
 # -- single presets ----------------------------------------------------------
 
-def _train_preset(spark, folder, preset: M.GbtPreset, profile: M.RunProfile,
-                  registry: str | None = None) -> DataFrame:
+def train_preset(spark: SparkSession, folder: str, preset: M.GbtPreset,
+                 registry: str | None = None) -> DataFrame:
+    """Fit a boosted-tree preset, or one with a caller's parameters, and save it under its name."""
     ts = prepare_training_set(spark, folder, numbered=False)
-    used = _budget(preset, profile)
-    model = M.fit_model(used, ts.table, ts.features)
+    model = M.fit_model(preset, ts.table, ts.features)
     reg = ModelRegistry(spark, registry or new_work_dir(spark, "models"))
-    reg.save(PublishedModel(preset.name, ts.state, model, None, used.parameters()))
+    reg.save(PublishedModel(preset.name, ts.state, model, None, preset.parameters()))
     metrics = M.regression_metrics(M.predict(model, ts.table))
     return spark.createDataFrame(
-        [(preset.name, used.n_trees, used.max_depth, metrics["rmse"], _rmse_mean(ts))],
+        [(preset.name, preset.n_trees, preset.max_depth, metrics["rmse"], _rmse_mean(ts))],
         "model_name string, n_trees int, max_depth int, train_rmse double, rmse_mean double")
 
 
-def train_gbt_deep(spark: SparkSession, folder: str, profile: M.RunProfile = M.FULL,
+def train_gbt_deep(spark: SparkSession, folder: str,
                    registry: str | None = None) -> DataFrame:
     """Fit the deep preset (800 depth-5 trees) and save it under its name."""
-    return _train_preset(spark, folder, M.GBT_DEEP, profile, registry)
+    return train_preset(spark, folder, M.GBT_DEEP, registry)
 
 
-def train_gbt_shallow(spark: SparkSession, folder: str, profile: M.RunProfile = M.FULL,
+def train_gbt_shallow(spark: SparkSession, folder: str,
                       registry: str | None = None) -> DataFrame:
     """Fit the shallow preset (6509 depth-2 trees) and save it under its name."""
-    return _train_preset(spark, folder, M.GBT_SHALLOW, profile, registry)
-
-
-def train_gbt_deep_quick(spark: SparkSession, folder: str) -> DataFrame:
-    """``train_gbt_deep`` with the quick profile: trees, depth and search trials capped."""
-    return train_gbt_deep(spark, folder, M.QUICK)
-
-
-def train_gbt_shallow_quick(spark: SparkSession, folder: str) -> DataFrame:
-    """``train_gbt_shallow`` with the quick profile: trees, depth and search trials capped."""
-    return train_gbt_shallow(spark, folder, M.QUICK)
+    return train_preset(spark, folder, M.GBT_SHALLOW, registry)
 
 
 # -- all candidates ----------------------------------------------------------
 
 def train_candidates(spark: SparkSession, features: DataFrame, feature_cols: list[str],
                      state: PreprocessingState, registry: ModelRegistry,
-                     names: list[str] | None = None,
-                     profile: M.RunProfile = M.FULL) -> list[tuple]:
-    """Fit the named (or all registered) presets, save each, return summary rows."""
-    names = list(M.PRESETS) if names is None else list(names)
-    if not names:
+                     candidates: list[M.Candidate]) -> list[tuple[str, float]]:
+    """Fit and save every candidate; return its name and training RMSE."""
+    if not candidates:
         raise ValueError("no candidate models to train")
-    unknown = [n for n in names if n not in M.PRESETS]
-    if unknown:
-        raise ValueError(f"unknown model name(s): {unknown}; known: {sorted(M.PRESETS)}")
     rows = []
-    for name in names:
-        used = _budget(M.PRESETS[name], profile)
-        model = M.fit_model(used, features, feature_cols)
-        registry.save(PublishedModel(name, state, model, None, used.parameters()))
-        rmse = M.regression_metrics(M.predict(model, features))["rmse"]
-        rows.append((name, used.max_depth, used.n_trees, rmse))
+    for candidate in candidates:
+        model = M.fit_model(candidate, features, feature_cols)
+        registry.save(PublishedModel(candidate.name, state, model, None, candidate.parameters()))
+        rows.append((candidate.name, M.regression_metrics(M.predict(model, features))["rmse"]))
     return rows
 
 
@@ -201,45 +167,36 @@ def evaluate_estimator(ts: TrainingSet, name: str, estimator,
     return (name, m["rmse"], m["mae"], m["r2"], cv), model, (kind, {names[k]: v for k, v in values.items()})
 
 
-def train_candidate_models(spark: SparkSession, folder: str, profile: M.RunProfile = M.FULL,
-                           names: list[str] | None = None) -> DataFrame:
-    """Write the feature and label tables, read them back paired, fit and save every candidate."""
+def train_candidate_models(spark: SparkSession, folder: str,
+                           presets: list[M.GbtPreset] = M.PRESETS) -> DataFrame:
+    """Write the feature and label tables, read them back paired, fit and save every preset."""
     ts = prepare_training_set(spark, folder)
     work = new_work_dir(spark, "training")
     write_training_tables(ts, work)
     paired = read_training_tables(spark, work).persist(StorageLevel.MEMORY_AND_DISK)
     registry = ModelRegistry(spark, f"{work}/models")
-    rows = train_candidates(spark, paired, ts.features, ts.state, registry, names, profile)
+    trained = train_candidates(spark, paired, ts.features, ts.state, registry, presets)
+    paired.unpersist()
+    rows = [(p.name, p.max_depth, p.n_trees, rmse) for p, (_, rmse) in zip(presets, trained)]
     return spark.createDataFrame(
         rows, "model_name string, max_depth int, n_trees int, train_rmse double")
 
 
-def train_candidate_models_quick(spark: SparkSession, folder: str) -> DataFrame:
-    """``train_candidate_models`` with the quick profile: trees, depth and search trials capped."""
-    return train_candidate_models(spark, folder, M.QUICK)
-
-
 # -- metrics and diagnostics of one model ------------------------------------
 
-def _one_model(spark, folder, profile, preset=M.GBT_SHALLOW, numbered=False):
-    ts = prepare_training_set(spark, folder, numbered=numbered)
-    used = _budget(preset, profile)
-    return ts, used, M.fit_model(used, ts.table, ts.features)
+def _fitted(spark: SparkSession, folder: str, candidate: M.Candidate):
+    ts = prepare_training_set(spark, folder, numbered=False)
+    return ts, M.fit_model(candidate, ts.table, ts.features)
 
 
-def regression_metrics(spark: SparkSession, folder: str, profile: M.RunProfile = M.FULL) -> DataFrame:
-    """In-sample RMSE, MAE and R squared of the shallow preset on the training features."""
-    ts, used, model = _one_model(spark, folder, profile)
+def regression_metrics(spark: SparkSession, folder: str, candidate: M.Candidate = M.TREE) -> DataFrame:
+    """In-sample RMSE, MAE and R squared of one candidate on the training features."""
+    ts, model = _fitted(spark, folder, candidate)
     m = M.regression_metrics(M.predict(model, ts.table))
-    return spark.createDataFrame([(used.name, m["rmse"], m["mae"], m["r2"], m["n"])],
+    return spark.createDataFrame([(candidate.name, m["rmse"], m["mae"], m["r2"], m["n"])],
                                  "model_name string, rmse double, mae double, r2 double, n long")
 
 
-def regression_metrics_quick(spark: SparkSession, folder: str) -> DataFrame:
-    """``regression_metrics`` with the quick profile: trees, depth and search trials capped."""
-    return regression_metrics(spark, folder, M.QUICK)
-
-
 def residual_table(model, ts: TrainingSet) -> DataFrame:
     scored = M.predict(model, ts.table)
     return scored.select(*KEYS, F.col(LABEL).alias("actual"), F.col(M.PREDICTION).alias("predicted"),
@@ -252,17 +209,12 @@ def _write_and_read(spark, df: DataFrame, purpose: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
-def residuals(spark: SparkSession, folder: str, profile: M.RunProfile = M.FULL) -> DataFrame:
+def residuals(spark: SparkSession, folder: str, candidate: M.Candidate = M.TREE) -> DataFrame:
     """Actual, in-sample prediction and residual per training row; written as a table."""
-    ts, _used, model = _one_model(spark, folder, profile)
+    ts, model = _fitted(spark, folder, candidate)
     return _write_and_read(spark, residual_table(model, ts), "residuals")
 
 
-def residuals_quick(spark: SparkSession, folder: str) -> DataFrame:
-    """``residuals`` with the quick profile: trees, depth and search trials capped."""
-    return residuals(spark, folder, M.QUICK)
-
-
 def histogram(values: DataFrame, col: str, bins: int = 30) -> DataFrame:
     """Equal-width bin counts from min to max; the last bin includes the max; empty bins kept."""
     spark = values.sparkSession
@@ -290,17 +242,12 @@ def histogram(values: DataFrame, col: str, bins: int = 30) -> DataFrame:
     )
 
 
-def residual_histogram(spark: SparkSession, folder: str, profile: M.RunProfile = M.FULL) -> DataFrame:
-    """Thirty equal-width bin counts of the shallow model's training residuals."""
-    ts, _used, model = _one_model(spark, folder, profile)
+def residual_histogram(spark: SparkSession, folder: str, candidate: M.Candidate = M.TREE) -> DataFrame:
+    """Thirty equal-width bin counts of one model's training residuals."""
+    ts, model = _fitted(spark, folder, candidate)
     return histogram(residual_table(model, ts), "residual")
 
 
-def residual_histogram_quick(spark: SparkSession, folder: str) -> DataFrame:
-    """``residual_histogram`` with the quick profile: trees, depth and search trials capped."""
-    return residual_histogram(spark, folder, M.QUICK)
-
-
 def sample_pairs(resid: DataFrame, n: int = 100, seed: int = 42) -> DataFrame:
     """A seeded uniform sample of up to n rows without replacement, with the joint axis range.
 
@@ -315,44 +262,33 @@ def sample_pairs(resid: DataFrame, n: int = 100, seed: int = 42) -> DataFrame:
     return picked.select(*KEYS, "actual", "predicted", lo.alias("axis_min"), hi.alias("axis_max"))
 
 
-def prediction_sample(spark: SparkSession, folder: str, profile: M.RunProfile = M.FULL) -> DataFrame:
+def prediction_sample(spark: SparkSession, folder: str, candidate: M.Candidate = M.TREE) -> DataFrame:
     """Seeded sample of up to 100 actual/predicted pairs with their joint range."""
-    ts, _used, model = _one_model(spark, folder, profile)
+    ts, model = _fitted(spark, folder, candidate)
     return sample_pairs(residual_table(model, ts).select(*KEYS, "actual", "predicted"))
 
 
-def prediction_sample_quick(spark: SparkSession, folder: str) -> DataFrame:
-    """``prediction_sample`` with the quick profile: trees, depth and search trials capped."""
-    return prediction_sample(spark, folder, M.QUICK)
-
-
 def importance_table(spark, name: str, model, features: list[str], model_path: str | None) -> DataFrame:
-    kind = M.IMPORTANCE_KIND.get(name, "gain")
-    if kind == "split":
+    if name == M.GBT_SHALLOW.name:
+        kind = "split"
         if model_path is None:
             model_path = new_work_dir(spark, "importance-model")
             model.write().overwrite().save(model_path)
         values = M.split_counts(spark, model_path, features)
     else:
-        values = M.gain_importances(model, features)
+        kind, values = M.model_importances(model, features)
     rows = sorted(values.items(), key=lambda kv: (-kv[1], kv[0]))
     return spark.createDataFrame([(f, float(v), kind) for f, v in rows],
                                  "feature string, importance double, kind string")
 
 
-def feature_importance(spark: SparkSession, folder: str, profile: M.RunProfile = M.FULL,
-                       preset: M.GbtPreset = M.GBT_SHALLOW) -> DataFrame:
+def feature_importance(spark: SparkSession, folder: str, candidate: M.Candidate = M.TREE) -> DataFrame:
     """Importance of every feature of one fitted model, written as a table, sorted descending."""
-    ts, used, model = _one_model(spark, folder, profile, preset)
-    table = importance_table(spark, preset.name, model, ts.feature_names, None)
+    ts, model = _fitted(spark, folder, candidate)
+    table = importance_table(spark, candidate.name, model, ts.feature_names, None)
     return _write_and_read(spark, table, "importance").orderBy(F.desc("importance"), "feature")
 
 
-def feature_importance_quick(spark: SparkSession, folder: str) -> DataFrame:
-    """``feature_importance`` with the quick profile: trees, depth and search trials capped."""
-    return feature_importance(spark, folder, M.QUICK)
-
-
 def top_k_features(importances: DataFrame, k: int = 20) -> DataFrame:
     order = Window.orderBy(F.desc("importance"), F.asc("feature"))
     return (importances.orderBy(F.desc("importance"), F.asc("feature")).limit(k)
@@ -360,56 +296,37 @@ def top_k_features(importances: DataFrame, k: int = 20) -> DataFrame:
             .select("feature", "importance", "position"))
 
 
-def top_features(spark: SparkSession, folder: str, profile: M.RunProfile = M.FULL) -> DataFrame:
-    """The twenty most important features of the shallow model, with their position."""
-    return top_k_features(feature_importance(spark, folder, profile))
-
-
-def top_features_quick(spark: SparkSession, folder: str) -> DataFrame:
-    """``top_features`` with the quick profile: trees, depth and search trials capped."""
-    return top_features(spark, folder, M.QUICK)
+def top_features(spark: SparkSession, folder: str, candidate: M.Candidate = M.TREE) -> DataFrame:
+    """The twenty most important features of one model, with their position."""
+    return top_k_features(feature_importance(spark, folder, candidate))
 
 
 # -- cross-validation and leaderboards ----------------------------------------
 
-def _fold_errors(ts: TrainingSet, preset: M.GbtPreset, profile: M.RunProfile):
-    return _fold_errors_many(ts, [preset], profile)[0]
+def _fold_errors(ts: TrainingSet, candidates: list[M.Candidate]):
+    return M.fold_errors_many(candidates, ts.table, ts.features, "fold", FOLDS)
 
 
-def _fold_errors_many(ts: TrainingSet, presets: list[M.GbtPreset], profile: M.RunProfile):
-    return M.fold_errors_many([_budget(p, profile) for p in presets], ts.table, ts.features,
-                              "fold", FOLDS, profile.parallelism)
-
-
-def cv_rmse_pooled(spark: SparkSession, folder: str, profile: M.RunProfile = M.FULL) -> DataFrame:
-    """Root of the mean held-out MSE over five contiguous folds, per candidate preset."""
+def cv_rmse_pooled(spark: SparkSession, folder: str,
+                   candidates: list[M.Candidate] = M.CANDIDATES) -> DataFrame:
+    """Root of the mean held-out MSE over five contiguous folds, per candidate."""
     ts = prepare_training_set(spark, folder)
-    errors = _fold_errors_many(ts, list(M.PRESETS.values()), profile)
-    rows = [(name, M.cv_rmse_pooled(e)) for name, e in zip(M.PRESETS, errors)]
+    rows = [(c.name, M.cv_rmse_pooled(e)) for c, e in zip(candidates, _fold_errors(ts, candidates))]
     return spark.createDataFrame(rows, "model_name string, cv_rmse double")
 
 
-def cv_rmse_pooled_quick(spark: SparkSession, folder: str) -> DataFrame:
-    """``cv_rmse_pooled`` with the quick profile: trees, depth and search trials capped."""
-    return cv_rmse_pooled(spark, folder, M.QUICK)
-
-
-def cv_rmse_mean(spark: SparkSession, folder: str, profile: M.RunProfile = M.FULL) -> DataFrame:
+def cv_rmse_mean(spark: SparkSession, folder: str,
+                 candidates: list[M.Candidate] = M.CANDIDATES) -> DataFrame:
     """Mean of the five fold RMSEs per candidate, with the smallest and largest fold RMSE."""
     ts = prepare_training_set(spark, folder)
     rows = []
-    for name, errs in zip(M.PRESETS, _fold_errors_many(ts, list(M.PRESETS.values()), profile)):
+    for candidate, errs in zip(candidates, _fold_errors(ts, candidates)):
         fold_rmse = [math.sqrt(m) for _f, m, _n in errs]
-        rows.append((name, M.cv_rmse_mean(errs), min(fold_rmse), max(fold_rmse)))
+        rows.append((candidate.name, M.cv_rmse_mean(errs), min(fold_rmse), max(fold_rmse)))
     return spark.createDataFrame(
         rows, "model_name string, cv_rmse double, fold_rmse_min double, fold_rmse_max double")
 
 
-def cv_rmse_mean_quick(spark: SparkSession, folder: str) -> DataFrame:
-    """``cv_rmse_mean`` with the quick profile: trees, depth and search trials capped."""
-    return cv_rmse_mean(spark, folder, M.QUICK)
-
-
 LEADERBOARD_SCHEMA = ("model_name string, train_rmse double, train_mae double, train_r2 double, "
                       "cv_rmse double, rank int")
 
@@ -420,18 +337,14 @@ def rank_leaderboard(rows: list[tuple]) -> list[tuple]:
     return [(*r[:5], i) for i, r in enumerate(ordered, start=1)]
 
 
-def preset_from_parameters(name: str, parameters: dict[str, float]) -> M.GbtPreset:
-    ints = ("n_trees", "max_depth", "seed")
-    return M.GbtPreset(name=name, **{k: (int(v) if k in ints else v) for k, v in parameters.items()})
-
-
-def leaderboard_rows(ts: TrainingSet, models: dict, profile: M.RunProfile,
+def leaderboard_rows(ts: TrainingSet, models: dict[str, PublishedModel],
                      cross_validate: bool = True) -> list[tuple]:
+    """Evaluate saved models; each is refitted per fold with the parameters saved with it."""
     names = list(models)
     cvs = [None] * len(names)
     if cross_validate:
-        presets = [preset_from_parameters(n, models[n].parameters) for n in names]
-        cvs = [M.cv_rmse_pooled(e) for e in _fold_errors_many(ts, presets, profile)]
+        candidates = [M.candidate_from_parameters(n, models[n].parameters) for n in names]
+        cvs = [M.cv_rmse_pooled(e) for e in _fold_errors(ts, candidates)]
     rows = []
     for name, cv in zip(names, cvs):
         m = M.regression_metrics(M.predict(models[name].model, ts.table))
@@ -439,29 +352,24 @@ def leaderboard_rows(ts: TrainingSet, models: dict, profile: M.RunProfile,
     return rank_leaderboard(rows)
 
 
-def _train_all(spark, ts: TrainingSet, profile, registry: ModelRegistry) -> dict:
-    train_candidates(spark, ts.table, ts.features, ts.state, registry, None, profile)
-    return registry.load(list(M.PRESETS))
+def _train_all(spark, ts: TrainingSet, registry: ModelRegistry, candidates: list[M.Candidate]) -> dict:
+    train_candidates(spark, ts.table, ts.features, ts.state, registry, candidates)
+    return registry.load([c.name for c in candidates])
 
 
-def model_leaderboard(spark: SparkSession, folder: str, profile: M.RunProfile = M.FULL,
-                      cross_validate: bool = True) -> DataFrame:
+def model_leaderboard(spark: SparkSession, folder: str, cross_validate: bool = True,
+                      candidates: list[M.Candidate] = M.CANDIDATES) -> DataFrame:
     """Evaluate every saved candidate and rank them by pooled CV RMSE; written as a table."""
     ts = prepare_training_set(spark, folder)
     registry = ModelRegistry(spark, new_work_dir(spark, "models"))
-    models = _train_all(spark, ts, profile, registry)
-    board = spark.createDataFrame(leaderboard_rows(ts, models, profile, cross_validate),
+    models = _train_all(spark, ts, registry, candidates)
+    board = spark.createDataFrame(leaderboard_rows(ts, models, cross_validate),
                                   LEADERBOARD_SCHEMA)
     return _write_and_read(spark, board, "leaderboard")
 
 
-def model_leaderboard_quick(spark: SparkSession, folder: str) -> DataFrame:
-    """``model_leaderboard`` with the quick profile: trees, depth and search trials capped."""
-    return model_leaderboard(spark, folder, M.QUICK)
-
-
-def evaluate_candidate_models(spark: SparkSession, folder: str, profile: M.RunProfile = M.FULL,
-                              names: list[str] | None = None) -> DataFrame:
+def evaluate_candidate_models(spark: SparkSession, folder: str, names: list[str] | None = None,
+                              candidates: list[M.Candidate] = M.CANDIDATES) -> DataFrame:
     """Whole evaluation job over saved candidates.
 
     Trains and saves the candidates, loads them back by name (a name that
@@ -472,9 +380,9 @@ def evaluate_candidate_models(spark: SparkSession, folder: str, profile: M.RunPr
     ts = prepare_training_set(spark, folder)
     work = new_work_dir(spark, "evaluation")
     registry = ModelRegistry(spark, f"{work}/models")
-    train_candidates(spark, ts.table, ts.features, ts.state, registry, None, profile)
-    models = registry.load(list(names) if names is not None else list(M.PRESETS))
-    board = spark.createDataFrame(leaderboard_rows(ts, models, profile), LEADERBOARD_SCHEMA)
+    train_candidates(spark, ts.table, ts.features, ts.state, registry, candidates)
+    models = registry.load(names if names is not None else [c.name for c in candidates])
+    board = spark.createDataFrame(leaderboard_rows(ts, models), LEADERBOARD_SCHEMA)
     board.write.mode("overwrite").parquet(f"{work}/leaderboard")
     winner = board.where(F.col("rank") == 1).first()
     if winner is not None:
@@ -491,11 +399,6 @@ def evaluate_candidate_models(spark: SparkSession, folder: str, profile: M.RunPr
     return spark.read.parquet(f"{work}/leaderboard")
 
 
-def evaluate_candidate_models_quick(spark: SparkSession, folder: str) -> DataFrame:
-    """``evaluate_candidate_models`` with the quick profile: trees, depth and search trials capped."""
-    return evaluate_candidate_models(spark, folder, M.QUICK)
-
-
 # -- fixed presets, random search and selection --------------------------------
 
 # Fixed presets compared without tuning.
@@ -508,19 +411,14 @@ BAKEOFF_PRESETS = [
 ]
 
 
-def default_bakeoff(spark: SparkSession, folder: str, profile: M.RunProfile = M.FULL) -> DataFrame:
+def default_bakeoff(spark: SparkSession, folder: str) -> DataFrame:
     """Mean fold RMSE of two fixed presets, without tuning."""
     ts = prepare_training_set(spark, folder)
-    errors = _fold_errors_many(ts, BAKEOFF_PRESETS, profile)
+    errors = _fold_errors(ts, BAKEOFF_PRESETS)
     rows = [(p.name, M.cv_rmse_mean(e)) for p, e in zip(BAKEOFF_PRESETS, errors)]
     return spark.createDataFrame(rows, "model_name string, cv_rmse double")
 
 
-def default_bakeoff_quick(spark: SparkSession, folder: str) -> DataFrame:
-    """``default_bakeoff`` with the quick profile: trees, depth and search trials capped."""
-    return default_bakeoff(spark, folder, M.QUICK)
-
-
 def _log_uniform(rng: random.Random, lo: float, hi: float) -> float:
     return math.exp(rng.uniform(math.log(lo), math.log(hi)))
 
@@ -558,32 +456,35 @@ class SearchResult:
     model: object             # refit PipelineModel
 
 
-def random_search(ts: TrainingSet, family: str, n_trials: int, profile: M.RunProfile,
-                  seed: int = 42) -> SearchResult:
-    """Seeded random search minimising the mean fold RMSE, then a refit of the best on all rows.
+SEARCH_TRIALS = {"gbt_deep": 50, "gbt_shallow": 100}
 
-    Parameters are drawn reproducibly from ``seed``; the trials table reports
-    the drawn values, including those Spark's learner cannot honour (L1/L2
-    penalties, leaf counts, split penalty) and, under a capped profile, the
-    tree count and depth beyond the cap.
-    """
+
+def random_trials(family: str, n: int | None = None, seed: int = 42) -> list[M.GbtPreset]:
+    """Parameters of one search, drawn reproducibly from ``seed``."""
     rng = random.Random(seed)
-    n = n_trials if profile.max_trials is None else min(n_trials, profile.max_trials)
-    draws = [replace(DRAWS[family](rng), seed=seed) for _ in range(n)]
+    return [replace(DRAWS[family](rng), seed=seed) for _ in range(n or SEARCH_TRIALS[family])]
+
+
+def search(ts: TrainingSet, draws: list[M.GbtPreset]) -> SearchResult:
+    """Fit every trial, then refit the one with the lowest mean fold RMSE on all rows.
+
+    The trials table reports all drawn values, including the penalties that
+    Spark's learner cannot honour.
+    """
     rows = []
-    for i, (p, errs) in enumerate(zip(draws, _fold_errors_many(ts, draws, profile))):
+    for i, (p, errs) in enumerate(zip(draws, _fold_errors(ts, draws))):
         cv = M.cv_rmse_mean(errs)
         rows.append((i, p.n_trees, p.learning_rate, p.max_depth, p.subsample, p.colsample,
                      p.reg_alpha, p.reg_lambda, cv))
-    best_i = min(range(n), key=lambda i: (rows[i][8], i))
+    best_i = min(range(len(rows)), key=lambda i: (rows[i][8], i))
     best = draws[best_i]
-    model = M.fit_model(_budget(best, profile), ts.table, ts.features)
-    return SearchResult(family, rows, best, rows[best_i][8], model)
+    model = M.fit_model(best, ts.table, ts.features)
+    return SearchResult(best.name, rows, best, rows[best_i][8], model)
 
 
-def _tune(spark, folder, family, n_trials, profile) -> DataFrame:
+def _tune(spark, folder, family, n_trials) -> DataFrame:
     ts = prepare_training_set(spark, folder)
-    result = random_search(ts, family, n_trials, profile)
+    result = search(ts, random_trials(family, n_trials))
     work = new_work_dir(spark, f"tuning-{family}")
     trials = spark.createDataFrame(result.trials, TRIALS_SCHEMA)
     trials.write.mode("overwrite").parquet(f"{work}/trials")
@@ -592,34 +493,22 @@ def _tune(spark, folder, family, n_trials, profile) -> DataFrame:
     return spark.read.parquet(f"{work}/trials")
 
 
-def tune_gbt_deep(spark: SparkSession, folder: str, profile: M.RunProfile = M.FULL,
-                  n_trials: int = 50) -> DataFrame:
+def tune_gbt_deep(spark: SparkSession, folder: str, n_trials: int = 50) -> DataFrame:
     """Random search over the deep family; keeps the trials table and refits the best."""
-    return _tune(spark, folder, "gbt_deep", n_trials, profile)
+    return _tune(spark, folder, "gbt_deep", n_trials)
 
 
-def tune_gbt_shallow(spark: SparkSession, folder: str, profile: M.RunProfile = M.FULL,
-                     n_trials: int = 50) -> DataFrame:
+def tune_gbt_shallow(spark: SparkSession, folder: str, n_trials: int = 100) -> DataFrame:
     """Random search over the shallow family; keeps the trials table and refits the best."""
-    return _tune(spark, folder, "gbt_shallow", n_trials, profile)
-
-
-def tune_gbt_deep_quick(spark: SparkSession, folder: str) -> DataFrame:
-    """``tune_gbt_deep`` with the quick profile: trees, depth and search trials capped."""
-    return tune_gbt_deep(spark, folder, M.QUICK)
-
+    return _tune(spark, folder, "gbt_shallow", n_trials)
 
-def tune_gbt_shallow_quick(spark: SparkSession, folder: str) -> DataFrame:
-    """``tune_gbt_shallow`` with the quick profile: trees, depth and search trials capped."""
-    return tune_gbt_shallow(spark, folder, M.QUICK)
 
-
-def tuned_leaderboard(spark: SparkSession, folder: str, profile: M.RunProfile = M.FULL) -> DataFrame:
+def tuned_leaderboard(spark: SparkSession, folder: str) -> DataFrame:
     """Best mean fold RMSE per tuned family, ranked ascending (ties by family name)."""
     ts = prepare_training_set(spark, folder)
     trials = None
     for family in ("gbt_deep", "gbt_shallow"):
-        result = random_search(ts, family, 50, profile)
+        result = search(ts, random_trials(family))
         t = spark.createDataFrame(result.trials, TRIALS_SCHEMA).withColumn("model", F.lit(family))
         trials = t if trials is None else trials.unionByName(t)
     best = trials.groupBy("model").agg(F.min("cv_rmse").alias("cv_rmse"))
@@ -627,11 +516,6 @@ def tuned_leaderboard(spark: SparkSession, folder: str, profile: M.RunProfile =
         "rank", F.row_number().over(Window.orderBy("cv_rmse", "model")).cast("int"))
 
 
-def tuned_leaderboard_quick(spark: SparkSession, folder: str) -> DataFrame:
-    """``tuned_leaderboard`` with the quick profile: trees, depth and search trials capped."""
-    return tuned_leaderboard(spark, folder, M.QUICK)
-
-
 def choose_best(candidates: list[tuple[str, float, dict]]) -> tuple[str, float, dict]:
     """Lowest cv_rmse; the first registered candidate wins ties; none is an error."""
     if not candidates:
@@ -640,77 +524,66 @@ def choose_best(candidates: list[tuple[str, float, dict]]) -> tuple[str, float,
     return candidates[best_i]
 
 
-def select_best_model(spark: SparkSession, folder: str, profile: M.RunProfile = M.FULL) -> DataFrame:
-    """Pick the leaderboard candidate with the lowest CV RMSE and publish it with its metadata."""
+def select_best_model(spark: SparkSession, folder: str, publish_to: str | None = None,
+                      candidates: list[M.Candidate] = M.CANDIDATES) -> DataFrame:
+    """Pick the candidate with the lowest CV RMSE and publish it with its metadata.
+
+    Scoring jobs load it from ``<publish_to>/<its name>``.
+    """
     ts = prepare_training_set(spark, folder)
     work = new_work_dir(spark, "selection")
     registry = ModelRegistry(spark, f"{work}/candidates")
-    models = _train_all(spark, ts, profile, registry)
-    board = leaderboard_rows(ts, models, profile)
+    models = _train_all(spark, ts, registry, candidates)
+    board = leaderboard_rows(ts, models)
     by_name = {r[0]: r for r in board}
-    candidates = [(name, by_name[name][4], models[name].parameters) for name in M.PRESETS
-                  if name in models]
-    name, cv, params = choose_best(candidates)
+    name, cv, params = choose_best([(n, by_name[n][4], m.parameters) for n, m in models.items()])
     best = models[name]
     published = PublishedModel(name, best.state, best.model, cv, params)
-    ModelRegistry(spark, f"{work}/best").save(published)
+    ModelRegistry(spark, publish_to or f"{work}/best").save(published)
     return published.metadata(spark)
 
 
-def select_best_model_quick(spark: SparkSession, folder: str) -> DataFrame:
-    """``select_best_model`` with the quick profile: trees, depth and search trials capped."""
-    return select_best_model(spark, folder, M.QUICK)
-
-
-SEARCH_TRIALS = {"gbt_deep": 50, "gbt_shallow": 100}
-
-
-def tune_and_publish(spark: SparkSession, ts: TrainingSet, leaderboard: DataFrame,
-                     profile: M.RunProfile, publish_to: str) -> PublishedModel:
+def tune_and_publish(spark: SparkSession, ts: TrainingSet, leaderboard: DataFrame, publish_to: str,
+                     trials: Callable[[str], list[M.GbtPreset]] = random_trials) -> PublishedModel:
     """Tune only the leaderboard winner's family and publish the best trial's refit."""
     winner = leaderboard.orderBy("rank").first()
     if winner is None:
         raise ValueError("the leaderboard is empty")
     family = winner["model_name"]
-    result = random_search(ts, family, SEARCH_TRIALS[family], profile)
+    result = search(ts, trials(family))
     published = PublishedModel(family, ts.state, result.model, result.best_cv_rmse,
                                result.best.parameters())
     ModelRegistry(spark, publish_to).save(published)
     return published
 
 
-def tune_and_publish_best(spark: SparkSession, folder: str, profile: M.RunProfile = M.FULL,
-                          leaderboard: DataFrame | None = None) -> DataFrame:
+def tune_and_publish_best(spark: SparkSession, folder: str, leaderboard: DataFrame | None = None,
+                          presets: list[M.GbtPreset] = M.PRESETS) -> DataFrame:
     """Rank candidates (or take the given leaderboard), tune the winning family, publish the best."""
     ts = prepare_training_set(spark, folder)
     work = new_work_dir(spark, "publish")
     if leaderboard is None:
         registry = ModelRegistry(spark, f"{work}/candidates")
-        models = _train_all(spark, ts, profile, registry)
-        leaderboard = spark.createDataFrame(leaderboard_rows(ts, models, profile), LEADERBOARD_SCHEMA)
-    published = tune_and_publish(spark, ts, leaderboard, profile, f"{work}/best")
+        models = _train_all(spark, ts, registry, presets)
+        leaderboard = spark.createDataFrame(leaderboard_rows(ts, models), LEADERBOARD_SCHEMA)
+    published = tune_and_publish(spark, ts, leaderboard, f"{work}/best")
     return published.metadata(spark)
 
 
-def tune_and_publish_best_quick(spark: SparkSession, folder: str) -> DataFrame:
-    """``tune_and_publish_best`` with the quick profile: trees, depth and search trials capped."""
-    return tune_and_publish_best(spark, folder, M.QUICK)
-
-
 def training_set_from_tables(spark: SparkSession, work: str) -> TrainingSet:
     """Rebuild the training set from the tables and state a preprocessing step wrote."""
     state = PreprocessingState.load(spark, f"{work}/state")
-    n = spark.read.parquet(f"{work}/tables/labels").count()
-    table = (read_training_tables(spark, f"{work}/tables")
-             .repartition(training_partitions(spark, n), "position").sortWithinPartitions("position"))
-    return TrainingSet(state, table, state.feature_columns, n)
+    table = settled(read_training_tables(spark, f"{work}/tables"), "position")
+    return TrainingSet(state, table, state.feature_columns, table.count())
 
 
 ALL_STEPS = ("preprocess", "train", "evaluate", "tune", "publish")
 
 
-def train_and_select_all(spark: SparkSession, folder: str, profile: M.RunProfile = M.FULL,
-                         steps: tuple[str, ...] = ALL_STEPS, work: str | None = None) -> DataFrame:
+def train_and_select_all(spark: SparkSession, folder: str,
+                         steps: tuple[str, ...] = ALL_STEPS, work: str | None = None,
+                         presets: list[M.GbtPreset] = M.PRESETS,
+                         trials: Callable[[str], list[M.GbtPreset]] = random_trials) -> DataFrame:
     """Run preprocessing, training, evaluation, tuning and publication in order.
 
     Every step reads only what earlier steps wrote in the work folder, so a
@@ -738,13 +611,13 @@ def train_and_select_all(spark: SparkSession, folder: str, profile: M.RunProfile
     def train():
         ts = training_set_from_tables(spark, work)
         rows = train_candidates(spark, ts.table, ts.features, ts.state,
-                                ModelRegistry(spark, f"{work}/models"), None, profile)
-        return ", ".join(f"{r[0]} rmse={r[3]:.5f}" for r in rows)
+                                ModelRegistry(spark, f"{work}/models"), presets)
+        return ", ".join(f"{name} rmse={rmse:.5f}" for name, rmse in rows)
 
     def evaluate():
         ts = training_set_from_tables(spark, work)
-        models = ModelRegistry(spark, f"{work}/models").load(list(M.PRESETS))
-        board = spark.createDataFrame(leaderboard_rows(ts, models, profile), LEADERBOARD_SCHEMA)
+        models = ModelRegistry(spark, f"{work}/models").load([p.name for p in presets])
+        board = spark.createDataFrame(leaderboard_rows(ts, models), LEADERBOARD_SCHEMA)
         board.write.mode("overwrite").parquet(f"{work}/leaderboard")
         top = spark.read.parquet(f"{work}/leaderboard").orderBy("rank").first()
         return f"winner {top['model_name']} cv_rmse={top['cv_rmse']:.5f}"
@@ -752,7 +625,7 @@ def train_and_select_all(spark: SparkSession, folder: str, profile: M.RunProfile
     def tune():
         ts = training_set_from_tables(spark, work)
         board = spark.read.parquet(f"{work}/leaderboard")
-        tuned = tune_and_publish(spark, ts, board, profile, f"{work}/tuned")
+        tuned = tune_and_publish(spark, ts, board, f"{work}/tuned", trials)
         return f"{tuned.name} cv_rmse={tuned.cv_rmse:.5f}"
 
     def publish():
@@ -768,27 +641,19 @@ def train_and_select_all(spark: SparkSession, folder: str, profile: M.RunProfile
     return spark.createDataFrame(log, "step string, seconds double, detail string")
 
 
-def train_and_select_all_quick(spark: SparkSession, folder: str) -> DataFrame:
-    """``train_and_select_all`` with the quick profile: trees, depth and search trials capped."""
-    return train_and_select_all(spark, folder, M.QUICK)
-
-
-def model_save_reload(spark: SparkSession, folder: str, profile: M.RunProfile = M.FULL) -> DataFrame:
-    """Save the shallow model with its preprocessing as one unit, reload it, score with both."""
-    ts, used, model = _one_model(spark, folder, profile, numbered=True)
+def model_save_reload(spark: SparkSession, folder: str, candidate: M.Candidate = M.TREE) -> DataFrame:
+    """Save a model with its preprocessing as one unit, reload it, and score the cleaned rows with both."""
+    fitted = fit_preprocessing(parsed_readings(spark, folder))
+    features = fitted.state.feature_columns
+    cleaned = fitted.cleaned
+    model = M.fit_model(candidate, fitted.state.featurize(cleaned).select(LABEL, *features), features)
     registry = ModelRegistry(spark, new_work_dir(spark, "models"))
-    registry.save(PublishedModel(used.name, ts.state, model, None, used.parameters()))
-    reloaded = registry.load([used.name, "never_saved"])[used.name]
-    before = M.predict(model, ts.table).select("position", *KEYS, F.col(M.PREDICTION).alias("before"))
-    features = reloaded.state.feature_columns
-    after = M.predict(reloaded.model, ts.table.select("position", *features)).select(
-        "position", F.col(M.PREDICTION).alias("after"))
-    return before.join(after, "position").select(*KEYS, "before", "after")
-
-
-def model_save_reload_quick(spark: SparkSession, folder: str) -> DataFrame:
-    """``model_save_reload`` with the quick profile: trees, depth and search trials capped."""
-    return model_save_reload(spark, folder, M.QUICK)
+    registry.save(PublishedModel(candidate.name, fitted.state, model, None, candidate.parameters()))
+    reloaded = registry.load([candidate.name])[candidate.name]
+    scored = M.predict(model, fitted.state.featurize(cleaned.withColumn("row", F.struct(*cleaned.columns))))
+    scored = scored.select("row.*", F.col(M.PREDICTION).alias("before"))
+    return M.predict(reloaded.model, reloaded.state.featurize(scored)).select(
+        *KEYS, "before", F.col(M.PREDICTION).alias("after"))
 
 
 def prepare_training_features(spark: SparkSession, folder: str) -> DataFrame:

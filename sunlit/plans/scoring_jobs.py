@@ -18,7 +18,7 @@ from sunlit.functions.positions import with_positions
 from sunlit.operators import models as M
 from sunlit.operators.publish import ModelRegistry, PublishedModel
 from sunlit.plans.cleaning_jobs import parsed_readings
-from sunlit.plans.model_jobs import _budget, prepare_training_set
+from sunlit.plans.model_jobs import prepare_training_set
 from sunlit.session import checkpoint_root, new_work_dir
 from sunlit.sources.uploads import header_report, parse_uploads, read_upload_lines
 
@@ -27,26 +27,19 @@ HISTORY_SCHEMA = (
     "input_columns int, prediction_count long, prediction_mean double, prediction_min double, "
     "prediction_max double")
 
-_PUBLISHED: dict[tuple, str] = {}
 
+def publish_model(spark: SparkSession, folder: str, candidate: M.Candidate = M.TREE,
+                  publish_to: str | None = None) -> str:
+    """Fit preprocessing and a candidate on the training readings; return where both were published."""
+    ts = prepare_training_set(spark, folder, numbered=False)
+    model = M.fit_model(candidate, ts.table, ts.features)
+    registry = ModelRegistry(spark, publish_to or new_work_dir(spark, "published"))
+    return registry.save(PublishedModel(candidate.name, ts.state, model, None, candidate.parameters()))
 
-def publish_model(spark: SparkSession, folder: str, profile: M.RunProfile = M.FULL,
-                  preset: M.GbtPreset = M.GBT_SHALLOW) -> PublishedModel:
-    """Fit preprocessing and a preset on the training readings and publish them as one unit.
 
-    Within one session the published folder is reused for the same training
-    folder and profile, so several scoring jobs share one model.
-    """
-    key = (checkpoint_root(spark), folder, profile, preset)
-    path = _PUBLISHED.get(key)
-    if path is None:
-        ts = prepare_training_set(spark, folder, numbered=False)
-        used = _budget(preset, profile)
-        model = M.fit_model(used, ts.table, ts.features)
-        registry = ModelRegistry(spark, new_work_dir(spark, "published"))
-        path = registry.save(PublishedModel(preset.name, ts.state, model, None, used.parameters()))
-        _PUBLISHED[key] = path
-    return PublishedModel.load(spark, path)
+def published_model(spark: SparkSession, folder: str, model_path: str | None) -> PublishedModel:
+    """The model published at ``model_path``; without a path, one is trained and published first."""
+    return PublishedModel.load(spark, model_path or publish_model(spark, folder))
 
 
 def history_path(spark: SparkSession) -> str:
@@ -97,10 +90,10 @@ def score_csv_file(spark: SparkSession, published: PublishedModel, path: str,
     return out
 
 
-def score_readings_table(spark: SparkSession, folder: str, profile: M.RunProfile = M.FULL,
+def score_readings_table(spark: SparkSession, folder: str, model_path: str | None = None,
                          history: str | None = None) -> DataFrame:
     """Score every new reading (copies included) and log one history row for the call."""
-    published = publish_model(spark, folder, profile)
+    published = published_model(spark, folder, model_path)
     raw = parsed_readings(spark, folder, "new_readings")
     out = new_work_dir(spark, "scored-readings")
     score_table(published, raw).select("id", "received_at", "predicted_efficiency").write.mode(
@@ -111,12 +104,7 @@ def score_readings_table(spark: SparkSession, folder: str, profile: M.RunProfile
     return scored
 
 
-def score_readings_table_quick(spark: SparkSession, folder: str) -> DataFrame:
-    """``score_readings_table`` with the quick profile: trees, depth and search trials capped."""
-    return score_readings_table(spark, folder, M.QUICK)
-
-
-def score_submission_file(spark: SparkSession, folder: str, profile: M.RunProfile = M.FULL,
+def score_submission_file(spark: SparkSession, folder: str, model_path: str | None = None,
                           history: str | None = None) -> DataFrame:
     """Score the new readings and write the submission: ids renumbered 0..n-1 in arrival order.
 
@@ -124,7 +112,7 @@ def score_submission_file(spark: SparkSession, folder: str, profile: M.RunProfil
     (received_at, id) with distributed positions, writes a CSV with header
     ``id,efficiency`` and logs one history row.
     """
-    published = publish_model(spark, folder, profile)
+    published = published_model(spark, folder, model_path)
     raw = parsed_readings(spark, folder, "new_readings")
     scored = score_table(published, raw).select("id", "received_at", "predicted_efficiency")
     positioned, _n = with_positions(scored, ["received_at", "id"])
@@ -140,13 +128,8 @@ def score_submission_file(spark: SparkSession, folder: str, profile: M.RunProfil
     return result
 
 
-def score_submission_file_quick(spark: SparkSession, folder: str) -> DataFrame:
-    """``score_submission_file`` with the quick profile: trees, depth and search trials capped."""
-    return score_submission_file(spark, folder, M.QUICK)
-
-
-def _score_uploads(spark, folder, profile, history) -> tuple[DataFrame, str]:
-    published = publish_model(spark, folder, profile)
+def _score_uploads(spark, folder, model_path, history) -> tuple[DataFrame, str]:
+    published = published_model(spark, folder, model_path)
     lines = read_upload_lines(spark, folder)
     out = new_work_dir(spark, "scored-uploads")
     # The typed upload rows are written first: parsing and scoring in one
@@ -157,9 +140,9 @@ def _score_uploads(spark, folder, profile, history) -> tuple[DataFrame, str]:
         "upload_id", "line_no", "id", "predicted_efficiency")
     scored.write.mode("overwrite").parquet(f"{out}/table")
     result = spark.read.parquet(f"{out}/table")
-    # One predictions CSV folder per upload, each part with a header line.
-    result.select("upload_id", "id", "predicted_efficiency").write.mode("overwrite") \
-        .partitionBy("upload_id").option("header", True).csv(f"{out}/csv")
+    # One predictions CSV folder per upload, in line order; a large upload has several parts, each with a header.
+    (result.repartitionByRange("upload_id", "line_no").sortWithinPartitions("upload_id", "line_no")
+     .write.partitionBy("upload_id").option("header", True).csv(f"{out}/csv"))
     run_id = uuid.uuid4().hex
     col = F.col("predicted_efficiency")
     per_upload = result.groupBy("upload_id").agg(
@@ -180,31 +163,20 @@ def _score_uploads(spark, folder, profile, history) -> tuple[DataFrame, str]:
     return result, run_id
 
 
-def score_uploaded_csv(spark: SparkSession, folder: str, profile: M.RunProfile = M.FULL,
+def score_uploaded_csv(spark: SparkSession, folder: str, model_path: str | None = None,
                        history: str | None = None) -> DataFrame:
     """Score every data line of every uploaded file, keeping the file's id column when present."""
-    result, _run = _score_uploads(spark, folder, profile, history)
+    result, _run = _score_uploads(spark, folder, model_path, history)
     return result
 
 
-def score_uploaded_csv_quick(spark: SparkSession, folder: str) -> DataFrame:
-    """``score_uploaded_csv`` with the quick profile: trees, depth and search trials capped."""
-    return score_uploaded_csv(spark, folder, M.QUICK)
-
-
-def prediction_history(spark: SparkSession, folder: str, profile: M.RunProfile = M.FULL,
+def prediction_history(spark: SparkSession, folder: str, model_path: str | None = None,
                        history: str | None = None) -> DataFrame:
     """Score the uploaded files and return the history rows appended by those calls."""
-    _result, run_id = _score_uploads(spark, folder, profile, history)
+    _result, run_id = _score_uploads(spark, folder, model_path, history)
     path = history or history_path(spark)
     return (
         spark.read.parquet(path).where(F.col("run_id") == run_id)
         .select("upload_id", "scored_at", "input_rows", "input_columns", "prediction_count",
                 "prediction_mean", "prediction_min", "prediction_max")
     )
-
-
-def prediction_history_quick(spark: SparkSession, folder: str) -> DataFrame:
-    """``prediction_history`` with the quick profile: trees, depth and search trials capped."""
-    return prediction_history(spark, folder, M.QUICK)
-

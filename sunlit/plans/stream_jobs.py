@@ -10,8 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from sunlit.operators import models as M
-from sunlit.plans.scoring_jobs import publish_model
+from sunlit.plans.scoring_jobs import published_model
 from sunlit.session import new_work_dir
 from sunlit.streaming import records
 
@@ -23,20 +22,15 @@ def parse_record_events(spark: SparkSession, folder: str, out: str | None = None
     return records.read_batches(spark, f"{out}/records")
 
 
-def score_record_stream(spark: SparkSession, folder: str, profile: M.RunProfile = M.FULL,
+def score_record_stream(spark: SparkSession, folder: str, model_path: str | None = None,
                         out: str | None = None) -> DataFrame:
     """Score each valid posted record with the published model as the stream arrives."""
-    published = publish_model(spark, folder, profile)
+    published = published_model(spark, folder, model_path)
     out = out or new_work_dir(spark, "record-scores")
     records.score_record_stream_into(spark, folder, published, out, f"{out}/history")
     return records.read_batches(spark, f"{out}/predictions")
 
 
-def score_record_stream_quick(spark: SparkSession, folder: str) -> DataFrame:
-    """``score_record_stream`` with the quick profile: trees, depth and search trials capped."""
-    return score_record_stream(spark, folder, M.QUICK)
-
-
 def stream_event_counts_hourly(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """Per gateway and arrival hour: events, invalid payloads and distinct readings."""
     out = out or new_work_dir(spark, "record-counts")

@@ -1,12 +1,19 @@
 """Metrics, folds, leaderboards, selection and model persistence."""
 
 import math
+from dataclasses import replace
+from functools import partial
 
 import pytest
 from pyspark.sql import functions as F
 
 from sunlit.operators import models as M
+from sunlit.operators.publish import PublishedModel
 from sunlit.plans import cleaning_jobs, model_jobs
+from sunlit.session import new_work_dir
+
+FEW_DEEP_TREES = replace(M.GBT_DEEP, n_trees=3, max_depth=3, learning_rate=0.3)
+FEW_SHALLOW_TREES = replace(M.GBT_SHALLOW, n_trees=3, learning_rate=0.3)
 
 
 def test_regression_metrics_example(spark):
@@ -45,11 +52,9 @@ def test_leaderboard_ranking_and_selection():
         model_jobs.choose_best([])
 
 
-def test_unknown_or_empty_candidates_fail(spark):
-    with pytest.raises(ValueError):
-        model_jobs.train_candidates(spark, None, [], None, None, names=["nope"])
+def test_no_candidates_fail(spark):
     with pytest.raises(ValueError):
-        model_jobs.train_candidates(spark, None, [], None, None, names=[])
+        model_jobs.train_candidates(spark, None, [], None, None, [])
 
 
 def test_search_draws_are_reproducible_and_in_range():
@@ -87,31 +92,61 @@ def test_an_id_keeps_its_fold_when_others_leave(spark):
     assert set(every.values()) == set(range(5))
 
 
-def test_trees_beat_the_mean_and_reload_identically(spark, small_folder):
-    row = model_jobs.train_gbt_shallow(spark, small_folder, M.QUICK).first()
-    assert row.n_trees == M.QUICK.max_trees and row.train_rmse < row.rmse_mean
-    same = model_jobs.model_save_reload(spark, small_folder, M.QUICK)
-    assert same.where(F.col("before") != F.col("after")).count() == 0
+def test_a_preset_beats_the_mean(spark, small_folder):
+    row = model_jobs.train_preset(spark, small_folder, FEW_DEEP_TREES).first()
+    assert row.n_trees == 3 and row.train_rmse < row.rmse_mean
+
+
+def test_a_reloaded_model_predicts_the_same(spark, small_folder):
+    same = model_jobs.model_save_reload(spark, small_folder)
+    assert same.where(~F.col("before").eqNullSafe(F.col("after"))).count() == 0
+    assert same.select("before").distinct().count() > 2
     assert same.count() == cleaning_jobs.clean_readings(spark, small_folder).count()
 
 
+def test_diagnostics_agree_with_each_other(spark, small_folder):
+    metrics = model_jobs.regression_metrics(spark, small_folder).first()
+    rows = model_jobs.residuals(spark, small_folder).collect()
+    assert metrics.n == len(rows) and metrics.mae <= metrics.rmse
+    assert metrics.rmse == pytest.approx(math.sqrt(sum((r.actual - r.predicted) ** 2 for r in rows) / len(rows)))
+    assert sum(r.n for r in model_jobs.residual_histogram(spark, small_folder).collect()) == len(rows)
+    pairs = {(r.id, r.received_at, r.actual, r.predicted) for r in rows}
+    sample = model_jobs.prediction_sample(spark, small_folder).collect()
+    assert len(sample) == min(100, len(rows))
+    assert all((r.id, r.received_at, r.actual, r.predicted) in pairs for r in sample)
+    assert sample[0].axis_min == min(min(r.actual, r.predicted) for r in sample)
+
+
 def test_importances_follow_the_laws(spark, small_folder):
-    gain = model_jobs.feature_importance(spark, small_folder, M.QUICK, M.GBT_DEEP).collect()
+    gain = model_jobs.feature_importance(spark, small_folder).collect()
     assert sum(r.importance for r in gain) == pytest.approx(1.0)
-    split = model_jobs.feature_importance(spark, small_folder, M.QUICK).collect()
+    split = model_jobs.feature_importance(spark, small_folder, FEW_SHALLOW_TREES).collect()
     assert all(r.kind == "split" and r.importance >= 0 for r in split)
+    assert sum(r.importance for r in split) <= 3 * FEW_SHALLOW_TREES.n_trees
     assert len(split) == len(gain)
     values = [r.importance for r in split]
     assert values == sorted(values, reverse=True)
-    assert not math.isnan(sum(values))
+    top = model_jobs.top_features(spark, small_folder).orderBy("position").collect()
+    assert [(r.feature, r.importance) for r in top] == [(r.feature, r.importance) for r in gain[:20]]
+
+
+def test_the_best_candidate_is_published(spark, small_folder, tmp_path):
+    board = {r.model_name: r for r in model_jobs.evaluate_candidate_models(spark, small_folder).collect()}
+    assert set(board) == {c.name for c in M.CANDIDATES}
+    pooled = {r.model_name: r.cv_rmse for r in model_jobs.cv_rmse_pooled(spark, small_folder).collect()}
+    for r in model_jobs.cv_rmse_mean(spark, small_folder).collect():
+        assert r.fold_rmse_min <= r.cv_rmse <= r.fold_rmse_max and r.cv_rmse <= pooled[r.model_name] + 1e-12
+        assert board[r.model_name].cv_rmse == pytest.approx(pooled[r.model_name])
+    best = model_jobs.select_best_model(spark, small_folder, str(tmp_path)).first()
+    assert board[best.model_name].rank == 1 and best.cv_rmse == pytest.approx(min(pooled.values()))
+    assert PublishedModel.load(spark, f"{tmp_path}/{best.model_name}").parameters == best.parameters
 
 
 def test_same_seed_same_model_across_runs(spark, small_folder):
     first = model_jobs.prepare_training_set(spark, small_folder)
     second = model_jobs.prepare_training_set(spark, small_folder)
-    preset = M.GBT_SHALLOW.with_budget(5)
-    a = M.predict(M.fit_model(preset, first.table, first.features), first.table)
-    b = M.predict(M.fit_model(preset, second.table, second.features), second.table)
+    a = M.predict(M.fit_model(FEW_SHALLOW_TREES, first.table, first.features), first.table)
+    b = M.predict(M.fit_model(FEW_SHALLOW_TREES, second.table, second.features), second.table)
     pa = {r.position: r.prediction for r in a.select("position", "prediction").collect()}
     pb = {r.position: r.prediction for r in b.select("position", "prediction").collect()}
     assert pa == pb
@@ -130,14 +165,14 @@ def test_caller_supplied_linear_model(spark, small_folder):
 
 
 def test_train_and_select_steps_run_alone(spark, small_folder):
-    from sunlit.operators.publish import PublishedModel
-    from sunlit.session import new_work_dir
     work = new_work_dir(spark, "steps-test")
-    first = model_jobs.train_and_select_all(spark, small_folder, M.QUICK, ("preprocess", "train"), work)
-    assert [r.step for r in first.collect()] == ["preprocess", "train"]
-    rest = model_jobs.train_and_select_all(spark, small_folder, M.QUICK,
-                                           ("evaluate", "tune", "publish"), work)
-    assert [r.step for r in rest.collect()] == ["evaluate", "tune", "publish"]
+    presets = [FEW_DEEP_TREES, FEW_SHALLOW_TREES]
+    trials = {p.name: [p, replace(p, max_depth=1)] for p in presets}
+    run = partial(model_jobs.train_and_select_all, spark, small_folder, work=work, presets=presets, trials=trials.get)
+    assert [r.step for r in run(("preprocess", "train")).collect()] == ["preprocess", "train"]
+    assert [r.step for r in run(("evaluate", "tune", "publish")).collect()] == ["evaluate", "tune", "publish"]
     board = spark.read.parquet(f"{work}/leaderboard").orderBy("rank").first()
     best = PublishedModel.load(spark, f"{work}/best/{board.model_name}")
     assert best.name == board.model_name and best.cv_rmse is not None
+    assert best.parameters in [t.parameters() for t in trials[best.name]]
+    assert best.model.stages[-1].getNumTrees == 3

@@ -10,7 +10,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from sunlit.columns import CATEGORIES, MEASUREMENTS
+from sunlit.operators import models as M
+from sunlit.operators.publish import PublishedModel
 from sunlit.plans import scoring_jobs, stream_jobs
+from sunlit.plans.cleaning_jobs import parsed_readings
 from sunlit.sources import uploads
 from sunlit.streaming import records
 
@@ -103,9 +106,8 @@ def test_record_stream_restarts_without_duplicates(spark, small_folder):
 
 
 def test_stream_scores_equal_batch_scores(spark, small_folder):
-    from sunlit.operators import models as M
-    streamed = stream_jobs.score_record_stream(spark, small_folder, M.QUICK)
-    published = scoring_jobs.publish_model(spark, small_folder, M.QUICK)
+    path = scoring_jobs.publish_model(spark, small_folder)
+    streamed, published = stream_jobs.score_record_stream(spark, small_folder, path), PublishedModel.load(spark, path)
     events = spark.read.parquet(os.path.join(small_folder, "record_events.parquet"))
     batch = published.score(records.valid_records(records.with_parsed_payload(events)))
     joined = streamed.alias("s").join(batch.alias("b"), "event_id")
@@ -114,27 +116,21 @@ def test_stream_scores_equal_batch_scores(spark, small_folder):
 
 
 def test_scoring_plan_has_no_shuffle_and_no_python(spark, small_folder):
-    from sunlit.operators import models as M
-    from sunlit.plans.cleaning_jobs import parsed_readings
-    published = scoring_jobs.publish_model(spark, small_folder, M.QUICK)
+    published = PublishedModel.load(spark, scoring_jobs.publish_model(spark, small_folder))
     scored = published.score(parsed_readings(spark, small_folder, "new_readings"))
     plan = scored._jdf.queryExecution().executedPlan().toString()
     assert "Exchange" not in plan
     assert "PythonUDF" not in plan and "ArrowEvalPython" not in plan and "BatchEvalPython" not in plan
-    one = scored.where(F.col("id") == scored.first()["id"]).select("predicted_efficiency").collect()
-    assert len({r[0] for r in one}) == 1 or len(one) > 1
 
 
 def test_submission_ids_are_positions(spark, small_folder):
-    from sunlit.operators import models as M
-    sub = scoring_jobs.score_submission_file(spark, small_folder, M.QUICK)
+    sub = scoring_jobs.score_submission_file(spark, small_folder)
     n = spark.read.parquet(os.path.join(small_folder, "new_readings.parquet")).count()
     ids = sorted(r.id for r in sub.select("id").collect())
     assert ids == list(range(n))
 
 
 def test_csv_file_scoring_keeps_the_id(spark, small_folder, tmp_path):
-    from sunlit.operators import models as M
     from sunlit.sources.readings import read_readings_csv
     # A made-up CSV file: reordered columns, missing-value tokens, a quoted note.
     path = tmp_path / "upload.csv"
@@ -145,7 +141,7 @@ def test_csv_file_scoring_keeps_the_id(spark, small_folder, tmp_path):
     parsed = read_readings_csv(spark, str(path)).orderBy("id").collect()
     assert parsed[0].irradiance == 800.0 and parsed[1].irradiance is None
     assert parsed[1].error_code is None and parsed[0].error_code == "E00"
-    published = scoring_jobs.publish_model(spark, small_folder, M.QUICK)
+    published = PublishedModel.load(spark, scoring_jobs.publish_model(spark, small_folder))
     out = scoring_jobs.score_csv_file(spark, published, str(path), str(tmp_path / "out"), "id")
     rows = out.orderBy("id").collect()
     assert [r.id for r in rows] == [7, 8] and all(r.predicted_efficiency is not None for r in rows)
@@ -188,3 +184,19 @@ def test_a_table_of_several_files_is_streamed_whole(spark, small_folder, tmp_pat
     records.parse_record_stream(spark, str(tmp_path), f"{tmp_path}/out")
     found = sum(spark.read.parquet(f"{tmp_path}/out/{part}").count() for part in ("records", "quarantine"))
     assert found == events.count()
+
+
+def test_scoring_follows_the_chosen_model(spark, small_folder):
+    new = spark.read.parquet(f"{small_folder}/new_readings.parquet").count()
+    sums = {}
+    for candidate in M.CANDIDATES:
+        path = scoring_jobs.publish_model(spark, small_folder, candidate)
+        expected = PublishedModel.load(spark, path).score(parsed_readings(spark, small_folder, "new_readings"))
+        scored = scoring_jobs.score_readings_table(spark, small_folder, path)
+        assert scored.count() == new
+        total = F.sum("predicted_efficiency")
+        sums[candidate.name] = scored.agg(total).first()[0]
+        assert sums[candidate.name] == pytest.approx(expected.agg(total).first()[0])
+        submitted = scoring_jobs.score_submission_file(spark, small_folder, path)
+        assert submitted.agg(F.sum("efficiency")).first()[0] == pytest.approx(sums[candidate.name])
+    assert abs(sums["linear"] - sums["tree"]) > 1e-6
