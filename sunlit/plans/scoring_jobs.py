@@ -128,10 +128,10 @@ def score_submission_file(spark: SparkSession, folder: str, model_path: str | No
     return result
 
 
-def _score_uploads(spark, folder, model_path, history) -> tuple[DataFrame, str]:
+def _score_uploads(spark, folder, model_path, history, out=None) -> tuple[DataFrame, str]:
     published = published_model(spark, folder, model_path)
     lines = read_upload_lines(spark, folder)
-    out = new_work_dir(spark, "scored-uploads")
+    out = out or new_work_dir(spark, "scored-uploads")
     # The typed upload rows are written first: parsing and scoring in one
     # stage would generate a method past the JVM's 64 KB limit.
     parse_uploads(lines).write.mode("overwrite").parquet(f"{out}/parsed")
@@ -164,9 +164,12 @@ def _score_uploads(spark, folder, model_path, history) -> tuple[DataFrame, str]:
 
 
 def score_uploaded_csv(spark: SparkSession, folder: str, model_path: str | None = None,
-                       history: str | None = None) -> DataFrame:
-    """Score every data line of every uploaded file, keeping the file's id column when present."""
-    result, _run = _score_uploads(spark, folder, model_path, history)
+                       history: str | None = None, out: str | None = None) -> DataFrame:
+    """Score every data line of every uploaded file, keeping the file's id column when present.
+
+    Also writes one folder of CSV files per upload to ``<out>/csv``.
+    """
+    result, _run = _score_uploads(spark, folder, model_path, history, out)
     return result
 
 

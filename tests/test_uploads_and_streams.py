@@ -200,3 +200,20 @@ def test_scoring_follows_the_chosen_model(spark, small_folder):
         submitted = scoring_jobs.score_submission_file(spark, small_folder, path)
         assert submitted.agg(F.sum("efficiency")).first()[0] == pytest.approx(sums[candidate.name])
     assert abs(sums["linear"] - sums["tree"]) > 1e-6
+
+
+def test_each_upload_gets_its_predictions_in_line_order(spark, small_folder, tmp_path):
+    path, history = scoring_jobs.publish_model(spark, small_folder), f"{tmp_path}/history"
+    scored = scoring_jobs.score_uploaded_csv(spark, small_folder, path, history, f"{tmp_path}/out").collect()
+    written = {}
+    for part in sorted((tmp_path / "out" / "csv").glob("upload_id=*/*.csv")):
+        with part.open() as lines:
+            written.setdefault(int(part.parent.name.split("=")[1]), []).extend(csv.DictReader(lines))
+    for rows in written.values():
+        numbers = [int(r["line_no"]) for r in rows]
+        assert numbers == sorted(numbers)
+    found = {(u, int(r["line_no"])): float(r["predicted_efficiency"]) for u, rows in written.items() for r in rows}
+    assert found == {(r.upload_id, r.line_no): r.predicted_efficiency for r in scored} and len(found) == len(scored)
+    calls = {r.upload_id: r for r in scoring_jobs.prediction_history(spark, small_folder, path, history).collect()}
+    assert sum(c.prediction_count for c in calls.values()) == len(scored)
+    assert spark.read.parquet(history).count() == 2 * len(calls)
