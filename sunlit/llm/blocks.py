@@ -49,24 +49,37 @@ def read_block(path: str, columns: list[str] | None = None, rows: int = ROWS) ->
         yield from pq.ParquetFile(source).iter_batches(rows, columns=columns, use_threads=False)
 
 
-def bucket_slices(keys: np.ndarray, n_buckets: int) -> Iterator[tuple[int, slice]]:
-    """Ranges of sorted 64-bit keys, each with the number of its bucket."""
-    edges = np.linspace(0, 2.0**64, n_buckets + 1)[1:-1].astype(np.uint64)
+def even_edges(n_buckets: int) -> np.ndarray:
+    """The smallest keys of all buckets but the first, for keys that are spread evenly."""
+    return np.linspace(0, 2.0**64, n_buckets + 1)[1:-1].astype(np.uint64)
+
+
+def bucket_slices(keys: np.ndarray, buckets: int | np.ndarray) -> Iterator[tuple[int, slice]]:
+    """Ranges of sorted 64-bit keys, each with the number of its bucket.
+
+    ``buckets`` is the number of even buckets or the edges between them.
+    """
+    edges = even_edges(buckets) if isinstance(buckets, int) else buckets
     cuts = np.concatenate([[0], np.searchsorted(keys, edges), [len(keys)]])
     for bucket in np.flatnonzero(np.diff(cuts)).tolist():
         yield bucket, slice(int(cuts[bucket]), int(cuts[bucket + 1]))
 
 
-def sent_rows(block: str, keys: np.ndarray, numbers: np.ndarray, n_buckets: int) -> pd.DataFrame:
+def sent_rows(block: str, keys: np.ndarray, numbers: np.ndarray, buckets: int | np.ndarray) -> pd.DataFrame:
     """A block's distinct sorted keys and their numbers, packed by bucket."""
     rows = [(block, bucket, pack(np.diff(keys[part], prepend=np.uint64(0))), pack(numbers[part]))
-            for bucket, part in bucket_slices(keys, n_buckets)]
+            for bucket, part in bucket_slices(keys, buckets)]
     return pd.DataFrame(rows, columns=["block", "bucket", "keys", "numbers"])
 
 
+def unpack_keys(raw: bytes) -> np.ndarray:
+    """The sorted keys of a sent row."""
+    return np.cumsum(unpack(raw), dtype=np.uint64)
+
+
 def add_up(frame: pd.DataFrame) -> tuple[list[np.ndarray], np.ndarray, np.ndarray]:
     """The keys that each row sends, their totals over all rows, and the totals of the distinct keys."""
-    keys = [np.cumsum(unpack(k), dtype=np.uint64) for k in frame["keys"]]
+    keys = [unpack_keys(k) for k in frame["keys"]]
     distinct, at = np.unique(np.concatenate(keys), return_inverse=True)
     totals = np.bincount(at, weights=np.concatenate([unpack(n) for n in frame["numbers"]]), minlength=len(distinct))
     return keys, np.split(totals[at].astype(np.uint64), np.cumsum([len(k) for k in keys])[:-1]), totals

@@ -1,17 +1,22 @@
 """Language-model scores by prediction by partial matching.
 
-A trie of byte contexts, each up to ``ORDER`` bytes back to the start of the
-word, predicts the next byte.  A byte that the longest known context has not
-seen costs an escape to the next shorter one, where the bytes already ruled
-out are excluded.  Half an occurrence of every byte that a context has seen is
-set aside for the escape.  A text's score is the sum over its words, so each distinct
-word of a block is scored once.
+The up to ``ORDER`` bytes before each byte, back to the start of the word, are
+its context and predict it.  A byte that the longest known context has not seen
+costs an escape to the next shorter one, where the bytes already ruled out are
+excluded.  Half an occurrence of every byte that a context has seen is set
+aside for the escape.
+
+The model is never in one place.  A context and its next byte make one number,
+the code, with the nearest byte of the context on top, so that in the order of
+codes everything about a context lies together, as do the contexts that end
+like it.  Blocks send their distinct codes to the task for that range, which
+adds up the counts, scores each code and replies.  Only the contexts that lie
+across the edge of a range are shared among the tasks.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
@@ -19,17 +24,21 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
-from sunlit.llm.blocks import (SENT, each_block, pack, read_block, sent_rows, total_by_key, unpack, unpack_replies,
-                               with_replies, write_blocks)
+from sunlit.llm.blocks import (SENT, by_bucket, each_block, pack, read_block, sent_rows, total_by_key, unpack, unpack_keys,
+                               unpack_replies, with_replies, write_blocks)
 from sunlit.llm.language import fold
 from sunlit.session import new_work_dir
 
-#: Longest context in bytes, and trie entries kept in memory: the most frequent ones.
-ORDER, MAX_ENTRIES = 6, 2_000_000
+#: Longest context in bytes.
+ORDER = 6
 #: Ends a text; white space, so never part of a word.
 END = b"\n"
+#: Comes before every text, as if another had just ended.
+START = END * ORDER + b" "
 #: Added to every token count of the base score.
 ADDED = 0.1
+#: Texts of a block whose codes are in memory at a time, and codes of each block that set the ranges.
+ROWS, SAMPLE = 500, 256
 
 SCORES = ("doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long, "
           "base_score double, score double")
@@ -48,108 +57,126 @@ def tokens(text: str | None) -> list[bytes]:
     return [*(text or "").encode().lower().split(), END]
 
 
-def context_codes(words: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """For each byte of the words and the space after each: its context and itself as one
-    number, the context's length, and the word's number.
+def text_codes(texts: list[list[bytes]]) -> tuple[np.ndarray, np.ndarray]:
+    """The code of each byte of the texts, whose tokens are each followed by a space, and where each text begins.
 
-    A context begins with the space before the word.
+    From the top, a code has the six bytes before a byte, the nearest first, a
+    zero and the byte itself.
     """
-    text = np.frombuffer(b" " + b" ".join(words) + b" ", np.uint8).astype(np.uint64)
-    lengths = np.fromiter(map(len, words), np.int64, len(words)) + 1
-    ends = np.cumsum(lengths)
-    word = np.repeat(np.arange(len(words)), lengths)
-    depth = np.minimum(np.arange(len(text) - 1) - (ends - lengths)[word] + 1, ORDER)
-    code = text[1:].copy()
-    for back in range(1, ORDER + 1):
-        here = np.flatnonzero(depth >= back)
-        code[here] |= text[here + 1 - back] << np.uint64(8 * back)
-    return code, depth, word
-
-
-def tagged(code: np.ndarray, depth) -> np.ndarray:
-    """The code cut to a context of ``depth`` bytes, with the depth on top."""
-    return code & np.uint64((1 << 8 * (depth + 1)) - 1) | np.uint64(depth << 56)
-
-
-@dataclass(frozen=True)
-class ContextTrie:
-    """Entries (context and next byte) in ascending order, and figures of their contexts."""
-
-    entries: np.ndarray
-    counts: np.ndarray
-    contexts: np.ndarray
-    #: Of each context: its count, its number of next bytes, and how often the next
-    #: shorter context has seen those same bytes.
-    totals: np.ndarray
-    kinds: np.ndarray
-    excluded: np.ndarray
-
-    @staticmethod
-    def build(entries: np.ndarray, counts: np.ndarray) -> ContextTrie:
-        order = np.argsort(entries)
-        entries, counts = entries[order], counts[order].astype(np.float64)
-        contexts, first, kinds = np.unique(entries >> np.uint64(8), return_index=True, return_counts=True)
-        shorter = np.zeros(len(entries))
-        for depth in range(1, ORDER + 1):
-            here = np.flatnonzero(entries >> np.uint64(56) == depth)
-            at, known = find(entries, tagged(entries[here], depth - 1))
-            shorter[here] = np.where(known, counts[at], 0)
-        sums = lambda x: np.add.reduceat(x, first) if len(first) else np.zeros(0)
-        return ContextTrie(entries, counts, contexts, sums(counts), kinds.astype(np.float64), sums(shorter))
-
-    def n_tokens(self) -> int:
-        """How many tokens were learnt: each is followed by a space, which occurs nowhere else."""
-        return int(self.counts[self.entries == ord(" ")].sum())
-
-    def log10(self, code: np.ndarray, depth: np.ndarray) -> np.ndarray:
-        """Log10 probability of each coded byte after its context of the given depth."""
-        result = np.zeros(len(code))
-        left = np.ones(len(code), bool)
-        ruled_count, ruled_kinds = np.zeros(len(code)), np.zeros(len(code))
-        for level in range(ORDER, -1, -1):
-            here = np.flatnonzero(left & (depth >= level))
-            entry = tagged(code[here], level)
-            context, known = find(self.contexts, entry >> np.uint64(8))
-            here, entry, context = here[known], entry[known], context[known]
-            count = self.totals[context] - ruled_count[here]
-            kinds = self.kinds[context] - ruled_kinds[here]
-            at, seen = find(self.entries, entry)
-            result[here[seen]] += np.log10((self.counts[at[seen]] - 0.5) / count[seen])
-            left[here[seen]] = False
-            escaped = ~seen & (kinds > 0)  # with every byte ruled out, the escape is certain
-            result[here[escaped]] += np.log10(kinds[escaped] / 2 / count[escaped])
-            ruled_count[here], ruled_kinds[here] = self.excluded[context], self.kinds[context]
-        result[left] -= np.log10(256 - ruled_kinds[left])
-        return result
-
-
-def find(ordered: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Places of the wanted numbers in an ascending array, and which of them it holds."""
-    if not len(ordered):
-        return np.zeros(len(wanted), np.int64), np.zeros(len(wanted), bool)
-    at = np.minimum(np.searchsorted(ordered, wanted), len(ordered) - 1)
-    return at, ordered[at] == wanted
-
-
-def score_words(words: list[bytes], trie: ContextTrie) -> np.ndarray:
-    """Log10 probability of each word with the space after it."""
-    code, depth, word = context_codes(words)
-    distinct, at = np.unique(code | depth.astype(np.uint64) << np.uint64(56), return_inverse=True)
-    scores = trie.log10(distinct & np.uint64((1 << 56) - 1), (distinct >> np.uint64(56)).astype(np.int64))
-    return np.bincount(word, weights=scores[at], minlength=len(words))
-
-
-def count_entries(words: list[bytes], counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Trie entries of the words, at every depth, and how often they occur."""
-    code, depth, word = context_codes(words)
-    entries, sums = [], []
-    weight = counts[word].astype(np.float64)
-    for level in range(ORDER, -1, -1):
-        here = depth >= level
-        found, at = np.unique(tagged(code[here], level), return_inverse=True)
-        entries.append(found)
-        sums.append(np.bincount(at, weights=weight[here], minlength=len(found)))
-    return np.concatenate(entries), np.concatenate(sums).astype(np.uint64)
+    parts = [b"".join((START, b" ".join(text), b" ")) for text in texts]
+    raw = np.frombuffer(b"".join(parts), np.uint8)
+    if not parts:
+        return np.zeros(0, np.uint64), np.zeros(0, np.int64)
+    ends = np.cumsum(np.fromiter(map(len, parts), np.int64, len(parts)))
+    eight = np.ndarray(len(raw) - len(START), "<u8", raw, strides=(1,))
+    codes = eight >> np.uint64(8) << np.uint64(16) | eight >> np.uint64(56)
+    # A context begins with the space before the word.
+    place = np.arange(len(raw))
+    space = np.maximum.accumulate(np.where(raw == ord(" "), place, 0))[len(START) - 1:-1]
+    depth = np.minimum(place[len(START):] - space, ORDER)
+    codes &= np.array([(1 << 64) - (1 << 64 - 8 * d) | 0xFF for d in range(ORDER + 1)], np.uint64)[depth]
+    inside = np.ones(len(codes), bool)
+    inside[ends[:-1, None] - np.arange(1, len(START) + 1)] = False
+    return codes[inside], np.append(0, ends[:-1] - len(START) * np.arange(1, len(parts)))
+
+
+def cut(codes: np.ndarray, depth: int) -> np.ndarray:
+    """The codes with only the nearest ``depth`` bytes of their contexts."""
+    return codes & np.uint64((1 << 64) - (1 << 64 - 8 * depth) | 0xFF)
+
+
+def merge(parts: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct codes in order and the sums of their counts."""
+    if not parts:
+        return np.zeros(0, np.uint64), np.zeros(0)
+    codes, at = np.unique(np.concatenate([c for c, _ in parts]), return_inverse=True)
+    return codes, np.bincount(at, np.concatenate([n for _, n in parts]), len(codes))
+
+
+def count_codes(texts: list[list[bytes]], weight: int) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct codes of the texts in order, each occurrence counted as ``weight``."""
+    codes, n = np.unique(text_codes(texts)[0], return_counts=True)
+    return codes, n * float(weight)
+
+
+def range_edges(blocks: DataFrame, n_ranges: int) -> np.ndarray:
+    """Codes that split the blocks' distinct codes into about equal ranges, by the first texts of each block.
+
+    No context of full length lies across an edge.
+    """
+
+    def sample(block: str) -> Iterator[pd.DataFrame]:
+        for batch in read_block(block, ["text"], ROWS // 5):
+            codes, _ = count_codes([tokens(t) for t in batch.column(0).to_pylist()], 1)
+            yield pd.DataFrame({"codes": [pack(codes[np.linspace(0, len(codes) - 1, SAMPLE).astype(int)])]})
+            return
+
+    found = [unpack(r["codes"]) for r in each_block(blocks, sample, "codes binary").toLocalIterator()]
+    codes = np.sort(np.concatenate([np.zeros(1, np.uint64), *found]))
+    edges = codes[np.arange(1, n_ranges) * len(codes) // n_ranges]
+    return np.unique(edges >> np.uint64(16) << np.uint64(16))
+
+
+def count_across(codes: np.ndarray, counts: np.ndarray, edges: list[np.uint64]) -> tuple[np.ndarray, np.ndarray]:
+    """Cut codes and counts of the contexts that hold an edge, with the context's length in place of the zero."""
+    found, sums = [], []
+    for depth in range(ORDER):
+        for context in {int(cut(edge, depth)) >> 8 << 8 for edge in edges}:
+            here = cut(codes, depth) >> np.uint64(8) == np.uint64(context >> 8)
+            n = np.bincount((codes[here] & np.uint64(0xFF)).astype(np.int64), counts[here], 256)
+            seen = np.flatnonzero(n)
+            found.append(seen.astype(np.uint64) | np.uint64(context | depth << 8))
+            sums.append(n[seen])
+    return np.concatenate(found), np.concatenate(sums)
+
+
+def score_codes(codes: np.ndarray, counts: np.ndarray, across: tuple[np.ndarray, np.ndarray]) -> np.ndarray:
+    """Log10 probability of each code's byte after its context.
+
+    ``codes`` are all distinct codes of a range in order, ``counts`` how often
+    each was learnt, and ``across`` the same for the contexts that other ranges
+    share, from ``count_across``.
+    """
+    result, left, place = np.zeros(len(codes)), np.ones(len(codes), bool), np.arange(len(codes))
+    ruled_count, ruled_kinds = np.zeros(len(codes)), np.zeros(len(codes))
+    lengths = across[0] >> np.uint64(8) & np.uint64(0xFF)
+    for depth in range(ORDER, -1, -1):
+        shorter, shorter_counts, at = codes[:0], np.zeros(1), np.zeros(len(codes), np.int64)
+        if depth:
+            shared = lengths == depth - 1
+            shorter, at = np.unique(np.concatenate([cut(codes, depth - 1), cut(across[0][shared], depth - 1)]),
+                                    return_inverse=True)
+            at, others = at[:len(codes)], at[len(codes):]
+            shorter_counts = np.bincount(at, counts, len(shorter))
+            shorter_counts[others] = across[1][shared]
+        context = codes >> np.uint64(8)
+        new = np.append(True, context[1:] != context[:-1])[:len(codes)]
+        first, context = np.flatnonzero(new), np.cumsum(new) - 1
+        if not len(first):
+            return result
+        totals, kinds = np.add.reduceat(counts, first), np.add.reduceat((counts > 0).astype(float), first)
+        excluded = np.add.reduceat(np.where(counts > 0, shorter_counts[at], 0), first)
+        here = np.flatnonzero(left & (totals[context[place]] > 0))
+        own, mine = counts[place[here]], context[place[here]]
+        total, n_new = totals[mine] - ruled_count[here], kinds[mine] - ruled_kinds[here]
+        seen = own > 0
+        result[here[seen]] += np.log10((own[seen] - 0.5) / total[seen])
+        left[here[seen]] = False
+        escaped = ~seen & (n_new > 0)  # with every byte ruled out, the escape is certain
+        result[here[escaped]] += np.log10(n_new[escaped] / 2 / total[escaped])
+        ruled_count[here], ruled_kinds[here] = excluded[mine], kinds[mine]
+        codes, counts, place = shorter, shorter_counts, at[place]
+    result[left] -= np.log10(256 - ruled_kinds[left])
+    return result
+
+
+def score_texts(texts: list[list[bytes]], codes: np.ndarray, scores: np.ndarray) -> np.ndarray:
+    """Sum of the scores of each text's codes, all of which are among the sorted ``codes``."""
+    wanted, begins = text_codes(texts)
+    order = np.argsort(wanted)
+    found = np.empty(len(wanted))
+    found[order] = scores[np.searchsorted(codes, wanted[order])]
+    return np.add.reduceat(found, begins)
 
 
 def sorted_keys(words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
@@ -162,7 +189,7 @@ def sorted_keys(words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
 def score_documents(docs: DataFrame, trains, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Score every text with a model learnt from the documents where ``trains`` holds.
 
-    ``base_score`` is that of single token counts, ``score`` the trie's.  Words
+    ``base_score`` is that of single token counts, ``score`` the contexts'.  Words
     are known apart by 64-bit hashes.  A null text has only its end token.
     Null and repeated ids are scored like any other.  Without training
     documents no token is known and every byte is equally likely.  Other
@@ -172,81 +199,89 @@ def score_documents(docs: DataFrame, trains, id_col: str = "doc_id", text_col: s
     rows = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"),
                        F.coalesce(trains, F.lit(False)).alias("trains"))
     blocks, n_blocks = write_blocks(rows, f"{folder}/blocks")
+    edges = range_edges(blocks, n_blocks)
 
     def count(block: str) -> Iterator[pd.DataFrame]:
-        numbered, counts = _Numbered(), np.zeros(0, np.int64)
-        for batch in read_block(block, ["text", "trains"]):
-            found = []
+        numbered, counts, parts = _Numbered(), np.zeros(0, np.int64), []
+        for batch in read_block(block, ["text", "trains"], ROWS):
+            found, texts = [], ([], [])
             for text, learns in zip(*(c.to_pylist() for c in batch.columns), strict=True):
-                numbers = [numbered[t] for t in tokens(text)]
+                words = tokens(text)
+                texts[learns].append(words)
+                numbers = [numbered[t] for t in words]
                 if learns:
                     found += numbers
             counts = np.pad(counts, (0, len(numbered) - len(counts)))
             counts += np.bincount(np.array(found, np.int64), minlength=len(counts))
-        words = list(numbered)
-        if words:
-            keys, order = sorted_keys(words)
-            yield sent_rows(block, keys, counts[order], n_blocks)
-            learnt = np.flatnonzero(counts)
-            if len(learnt):
-                entries, sums = count_entries([words[i] for i in learnt], counts[learnt])
-                yield pd.DataFrame({"block": [block], "bucket": [-1], "keys": [pack(entries)], "numbers": [pack(sums)]})
-
-    each_block(blocks, count, SENT).write.parquet(f"{folder}/counts")
-    sent = spark.read.parquet(f"{folder}/counts")
-    total_by_key(sent.where("bucket >= 0"), n_blocks).write.parquet(f"{folder}/totals")
+            parts += [count_codes(t, learns) for learns, t in enumerate(texts)]
+            if sum(len(c) for c, _ in parts[1:]) > 2 * len(parts[0][0]) + (1 << 21):
+                parts = [merge(parts)]
+        if numbered:
+            keys, order = sorted_keys(list(numbered))
+            yield sent_rows(block, keys, counts[order], n_blocks).assign(kind="word")
+            yield sent_rows(block, *merge(parts), edges).assign(kind="code")
+
+    each_block(blocks, count, f"{SENT}, kind string").write.partitionBy("kind").parquet(f"{folder}/counts")
+    sent = spark.read.schema(f"{SENT}, kind string").parquet(f"{folder}/counts")
+    words, codes = (sent.where(F.col("kind") == kind).drop("kind") for kind in ("word", "code"))
+    total_by_key(words, n_blocks).write.parquet(f"{folder}/totals")
     totals = spark.read.parquet(f"{folder}/totals")
     n_distinct = totals.groupBy("bucket").agg(F.first("n_keys").alias("n")).agg(F.sum("n")).first()[0] or 0
-    learnt = learn_trie(sent.where("bucket = -1"), f"{folder}/entries")
-    trie, n_tokens = spark.sparkContext.broadcast(learnt), learnt.n_tokens()
+    across = score_ranges(codes, n_blocks, edges, f"{folder}/scores")
+    # Each token is followed by a space, which occurs nowhere else.
+    n_tokens = int(across[1][across[0] == ord(" ")].sum())
+    replies = with_replies(with_replies(blocks, n_blocks, totals, "totals"), n_blocks, codes, "keys")
 
-    def score(block: str, replies) -> Iterator[pd.DataFrame]:
+    def score(block: str, replies, keys, scores) -> Iterator[pd.DataFrame]:
         numbered, held = _Numbered(), []
-        for batch in read_block(block):
-            for key, text, learns in zip(*(c.to_pylist() for c in batch.columns), strict=True):
-                found = tokens(text)
-                held.append((key, not learns, np.fromiter(map(numbered.__getitem__, found), np.int32, len(found))))
+        codes = np.concatenate([unpack_keys(k) for k in keys]) if keys is not None else np.zeros(0, np.uint64)
+        scores = unpack_replies(scores).astype(np.uint32).view(np.float32)
+        for batch in read_block(block, rows=ROWS):
+            ids, texts, learns = (c.to_pylist() for c in batch.columns)
+            texts = [tokens(t) for t in texts]
+            for key, found, learnt, model in zip(ids, texts, learns, score_texts(texts, codes, scores), strict=True):
+                held.append((key, not learnt, np.fromiter(map(numbered.__getitem__, found), np.int32, len(found)), model))
         if not held:
             return
-        words = list(numbered)
-        _, order = sorted_keys(words)
-        counts = np.zeros(len(words))
+        _, order = sorted_keys(list(numbered))
+        counts = np.zeros(len(numbered))
         counts[order] = unpack_replies(replies)
         base = np.log10((counts + ADDED) / (n_tokens + ADDED * (n_distinct + 1)))
-        model = score_words(words, trie.value)
         yield pd.DataFrame(
-            [(key, out, len(at), int((counts[at] > 0).sum()), n_tokens, base[at].sum(), model[at].sum())
-             for key, out, at in held],
+            [(key, out, len(at), int((counts[at] > 0).sum()), n_tokens, base[at].sum(), model)
+             for key, out, at, model in held],
             columns=["doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score"],
         ).astype({"doc_id": "Int64"})
 
-    return each_block(with_replies(blocks, n_blocks, totals, "totals"), score, SCORES)
+    return each_block(with_replies(replies, n_blocks, spark.read.parquet(f"{folder}/scores"), "scores"), score, SCORES)
 
 
-def learn_trie(packed: DataFrame, folder: str) -> ContextTrie:
-    """Add up all blocks' trie entries and keep the most frequent that fit ``MAX_ENTRIES``.
+def score_ranges(sent: DataFrame, n_blocks: int, edges: np.ndarray, folder: str) -> tuple[np.ndarray, np.ndarray]:
+    """Write each block's scores in the order of its codes; returns the counts of contexts across edges.
 
-    An entry is at most as frequent as that of its shorter context, so what is
-    kept is a whole trie.
+    Those always include the counts of single bytes.
     """
-
-    def spread(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for frame in frames:
-            for keys, numbers in zip(frame["keys"], frame["numbers"], strict=True):
-                yield pd.DataFrame({"entry": unpack(keys).view(np.int64), "n": unpack(numbers).view(np.int64)})
-
-    (packed.select("keys", "numbers").mapInPandas(spread, "entry long, n long").groupBy("entry").agg(F.sum("n").alias("n"))
-     .write.parquet(folder))
-    entries = packed.sparkSession.read.schema("entry long, n long").parquet(folder)
-    sizes = entries.groupBy(F.floor(F.log2("n")).alias("size")).count().orderBy(F.desc("size")).collect()
-    least, kept = 0, 0
-    for size, n in sizes:
-        kept += n
-        if kept > MAX_ENTRIES:
-            least = 2 ** (size + 1)
-            break
-    table = entries.where(F.col("n") >= least).toArrow()
-    return ContextTrie.build(table["entry"].to_numpy().view(np.uint64), table["n"].to_numpy())
+    lowest = [np.uint64(0), *edges]
+
+    def count(frame: pd.DataFrame) -> pd.DataFrame:
+        bucket = int(frame["bucket"].iloc[0])
+        codes, counts = merge([(unpack_keys(k), unpack(n)) for k, n in zip(frame["keys"], frame["numbers"], strict=True)])
+        found, sums = count_across(codes, counts, lowest[bucket:bucket + 2])
+        return pd.DataFrame({"codes": [pack(found)], "counts": [pack(sums)]})
+
+    # A few contexts of each range reach the driver.
+    counted = by_bucket(sent, n_blocks).applyInPandas(count, "codes binary, counts binary").collect()
+    across = merge([(unpack(r["codes"]), unpack(r["counts"])) for r in counted])
+
+    def reply(frame: pd.DataFrame) -> pd.DataFrame:
+        keys = [unpack_keys(k) for k in frame["keys"]]
+        codes, counts = merge(list(zip(keys, map(unpack, frame["numbers"]), strict=True)))
+        scores = score_codes(codes, counts, across).astype(np.float32).view(np.uint32)
+        return pd.DataFrame({"block": frame["block"], "bucket": frame["bucket"],
+                             "scores": [pack(scores[np.searchsorted(codes, k)]) for k in keys]})
+
+    by_bucket(sent, n_blocks).applyInPandas(reply, "block string, bucket long, scores binary").write.parquet(folder)
+    return across
 
 
 def document_scores(spark: SparkSession, folder: str) -> DataFrame:
