@@ -1,7 +1,7 @@
 """Language-model scores by prediction by partial matching.
 
-The up to ``ORDER`` bytes before each byte, back to the start of the word, are
-its context and predict it.  A byte that the longest known context has not seen
+The ``ORDER`` bytes before each byte of the running text, across words, are its
+context and predict it.  A byte that the longest known context has not seen
 costs an escape to the next shorter one, where the bytes already ruled out are
 excluded.  Half an occurrence of every byte that a context has seen is set
 aside for the escape.
@@ -70,11 +70,6 @@ def text_codes(texts: list[list[bytes]]) -> tuple[np.ndarray, np.ndarray]:
     ends = np.cumsum(np.fromiter(map(len, parts), np.int64, len(parts)))
     eight = np.ndarray(len(raw) - len(START), "<u8", raw, strides=(1,))
     codes = eight >> np.uint64(8) << np.uint64(16) | eight >> np.uint64(56)
-    # A context begins with the space before the word.
-    place = np.arange(len(raw))
-    space = np.maximum.accumulate(np.where(raw == ord(" "), place, 0))[len(START) - 1:-1]
-    depth = np.minimum(place[len(START):] - space, ORDER)
-    codes &= np.array([(1 << 64) - (1 << 64 - 8 * d) | 0xFF for d in range(ORDER + 1)], np.uint64)[depth]
     inside = np.ones(len(codes), bool)
     inside[ends[:-1, None] - np.arange(1, len(START) + 1)] = False
     return codes[inside], np.append(0, ends[:-1] - len(START) * np.arange(1, len(parts)))

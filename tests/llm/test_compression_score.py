@@ -21,11 +21,7 @@ def _contexts(text):
     start = b"\n\n\n\n\n\n "
     raw = start + b" ".join([*text.lower().encode().split(), b"\n", b""])
     for at in range(len(start), len(raw)):
-        yield raw[at], [_context(raw, at, depth) for depth in range(6, -1, -1)]
-
-
-def _context(raw, at, depth):
-    return raw[max(at - depth, raw.rindex(b" ", 0, at)):at]
+        yield raw[at], [raw[at - depth:at] for depth in range(6, -1, -1)]
 
 
 def _direct(learnt, text):
@@ -66,3 +62,10 @@ def test_contexts_seen_once_are_kept(spark):
              for _ in range(100)]
     found = _scores(spark.createDataFrame([(i, t, True) for i, t in enumerate(texts)], SCHEMA))
     assert all(score / len(texts[i]) > -0.5 for i, score in found.items())
+
+
+def test_word_order_counts(spark):
+    docs = spark.createDataFrame([(1, "one two six ten " * 20, True), (2, "one two six ten", False), (3, "ten six two one", False)],
+                                 SCHEMA)
+    found = _scores(docs)
+    assert found[2] > found[3] + 1
