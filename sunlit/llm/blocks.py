@@ -104,17 +104,6 @@ def total_by_key(sent: DataFrame, n_blocks: int) -> DataFrame:
     return by_bucket(sent, n_blocks).applyInPandas(reply, "block string, bucket long, totals binary, n_keys long")
 
 
-def keys_above_one(sent: DataFrame, n_blocks: int) -> DataFrame:
-    """Reply to each block and bucket with those of its keys whose total over all blocks is above one."""
-
-    def reply(frame: pd.DataFrame) -> pd.DataFrame:
-        keys, totals, _ = add_up(frame)
-        return pd.DataFrame({"block": frame["block"], "bucket": frame["bucket"],
-                             "shared": [pack(k[t > 1]) for k, t in zip(keys, totals, strict=True)]})
-
-    return by_bucket(sent, n_blocks).applyInPandas(reply, "block string, bucket long, shared binary")
-
-
 def with_replies(blocks: DataFrame, n_blocks: int, replies: DataFrame, column: str) -> DataFrame:
     """The table of blocks with each block's replies, in the order of its keys."""
     ordered = F.transform(F.array_sort(F.collect_list(F.struct("bucket", column))), lambda r: r[column])

@@ -4,7 +4,9 @@ Every window of ``WINDOW`` bytes is a suffix cut off at that length.  Windows
 are dealt out by the smallest hash of the short byte runs within them, which
 equal windows share, so neighbouring windows travel together as one stretch
 of text.  Only stretches whose smallest hash occurs in several documents are
-sent at all, once from each block.  Each task then orders its windows by
+sent at all, once from each block.  Where very many stretches have the same
+smallest hash, as around a common phrase, their windows travel alone and are
+dealt out by a hash of all their bytes.  Each task then orders its windows by
 most-significant-digit radix passes of eight bytes and drops those that are
 alone after a pass; what is left after the last pass are exactly the repeated
 windows.
@@ -21,8 +23,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from xxhash import xxh64_intdigest
 
-from sunlit.llm.blocks import (SENT, bucket_slices, by_bucket, each_block, keys_above_one, pack, read_block, sent_rows,
+from sunlit.llm.blocks import (SENT, add_up, bucket_slices, by_bucket, each_block, pack, read_block, sent_rows,
                                unpack_replies, with_replies, write_blocks)
 from sunlit.session import new_work_dir
 
@@ -30,6 +33,12 @@ from sunlit.session import new_work_dir
 WINDOW, RUN = 50, 20
 #: Windows in a stretch at most: one bit of a 32-bit reply each.
 STRETCH = WINDOW - RUN + 1
+#: Stretches with one key that travel together at most; the windows of a more common key travel alone.
+CROWD = 20_000
+#: Keys have this bit clear; it marks the crowded ones.
+CROWDED = np.uint64(1)
+#: A block's number for a key is so many times its stretches, plus 1 or 2 for one or several documents.
+PER_STRETCH = 1 << 24
 #: Documents taken from a block at a time: few, so that their arrays stay in the processor's cache.
 ROWS = 100
 #: Documents without an id come last.
@@ -97,7 +106,7 @@ def text_parts(block: str, id_col: str, text_col: str, columns: list[str] | None
 
 
 def shared_keys(block: str, id_col: str, text_col: str) -> tuple[np.ndarray, np.ndarray]:
-    """Distinct keys of a block in order, with 1 if one document has it and 2 if several do."""
+    """Distinct keys of a block in order, with the number of their stretches and whether several documents have them."""
     keys, ids = [], []
     for _, text, ends, names in text_parts(block, id_col, text_col, [id_col, text_col]):
         _, _, key, doc = stretches(text, ends)
@@ -112,7 +121,16 @@ def shared_keys(block: str, id_col: str, text_col: str) -> tuple[np.ndarray, np.
     if not len(first):
         return keys, np.zeros(0, np.uint64)
     several = np.minimum.reduceat(ids, first) != np.maximum.reduceat(ids, first)
-    return keys[first], several.astype(np.uint64) + np.uint64(1)
+    n = np.diff(np.append(first, len(keys)))
+    return keys[first], (n * PER_STRETCH + several + 1).astype(np.uint64)
+
+
+def choose_shared(frame: pd.DataFrame) -> pd.DataFrame:
+    """Reply to each block with those of its keys that several documents have, the crowded ones marked."""
+    keys, totals, _ = add_up(frame)
+    unit = np.uint64(PER_STRETCH)
+    shared = [(k | np.where(t // unit > CROWD, CROWDED, np.uint64(0)))[t % unit > 1] for k, t in zip(keys, totals, strict=True)]
+    return pd.DataFrame({"block": frame["block"], "bucket": frame["bucket"], "shared": [pack(k) for k in shared]})
 
 
 def repeated_windows(text: np.ndarray, starts: np.ndarray, firsts: np.ndarray) -> np.ndarray:
@@ -157,14 +175,23 @@ def judge_stretches(frame: pd.DataFrame) -> pd.DataFrame:
 
 
 def shared_stretches(text: np.ndarray, ends: np.ndarray, shared: np.ndarray) -> Iterator[tuple[int, int, bytes, int, int]]:
-    """Start, number of windows, bytes, document and key of each stretch with a shared key."""
+    """Start, number of windows, bytes, document and key of each stretch with a shared key.
+
+    With a crowded key, each window is a stretch of its own and its key a hash of its bytes.
+    """
     first, sizes, keys, doc = stretches(text, ends)
     if not len(shared):
         return
-    kept = np.flatnonzero(shared[np.minimum(np.searchsorted(shared, keys), len(shared) - 1)] == keys)
+    found = shared[np.minimum(np.searchsorted(shared, keys), len(shared) - 1)]
+    kept = np.flatnonzero(found & ~CROWDED == keys)
     raw = text.tobytes()
-    for a, n, d, k in zip(*(x[kept].tolist() for x in (first, sizes, doc, keys)), strict=True):
-        yield a, n, raw[a:a + n + WINDOW - 1], d, k
+    for a, n, d, k, crowded in zip(*(x[kept].tolist() for x in (first, sizes, doc, keys, found & CROWDED)), strict=True):
+        if crowded:
+            for at in range(a, a + n):
+                window = raw[at:at + WINDOW]
+                yield at, 1, window, d, xxh64_intdigest(window)
+        else:
+            yield a, n, raw[a:a + n + WINDOW - 1], d, k
 
 
 def remove_repeats(docs: DataFrame, finish: Callable[[pa.RecordBatch, list[bytes], list[int]], pa.RecordBatch],
@@ -184,7 +211,8 @@ def remove_repeats(docs: DataFrame, finish: Callable[[pa.RecordBatch, list[bytes
         keys, several = shared_keys(block, id_col, text_col)
         yield sent_rows(block, keys, several, n_blocks)
 
-    keys_above_one(each_block(blocks, send_keys, SENT), n_blocks).write.parquet(f"{folder}/keys")
+    (by_bucket(each_block(blocks, send_keys, SENT), n_blocks)
+     .applyInPandas(choose_shared, "block string, bucket long, shared binary").write.parquet(f"{folder}/keys"))
     keys = with_replies(blocks, n_blocks, spark.read.parquet(f"{folder}/keys"), "shared")
 
     def send_stretches(block: str, shared) -> Iterator[pd.DataFrame]:

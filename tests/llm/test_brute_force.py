@@ -7,6 +7,7 @@ import numpy as np
 from tokenizers import Tokenizer
 
 from sunlit.llm import id_files, neighbours, passages, simhash
+from sunlit.llm.blocks import sent_rows, unpack
 from sunlit.llm.packing import choose_cuts
 from sunlit.llm.token_ids import default_tokenizer, encoder
 
@@ -71,6 +72,10 @@ def test_repeated_bytes_are_removed(spark):
              for _ in range(40)]
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(3)
     found = {r["doc_id"]: (r["n_removed"], r["n_spans"]) for r in passages.removal_report(docs).collect()}
+    _check_removed(texts, found)
+
+
+def _check_removed(texts, found):
     first: dict[bytes, int] = {}
     for i, raw in enumerate(t.encode() for t in texts):
         gone = np.zeros(len(raw) + 1, int)
@@ -80,6 +85,25 @@ def test_repeated_bytes_are_removed(spark):
         assert found[i] == (gone.sum(), (np.diff(gone, prepend=0) == 1).sum())
 
 
+def test_windows_around_a_common_phrase_are_spread(spark):
+    draw = random.Random(6)
+    phrase = "this made-up line stands in every one of the texts"[:45]
+    ends = ["".join(draw.choices("abcdefgh", k=30)) for _ in range(9000)]
+    texts = ["".join((*draw.choices("abcdefgh", k=30), phrase, draw.choice(ends))) for _ in range(24_000)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(3)
+    found = {r["doc_id"]: (r["n_removed"], r["n_spans"]) for r in passages.removal_report(docs).collect()}
+    _check_removed(texts, found)
+
+    raw = [t.encode() for t in texts]
+    text, stops = np.frombuffer(b"".join(raw), np.uint8), np.cumsum([len(t) for t in raw])
+    keys, n = np.unique(passages.stretches(text, stops)[2], return_counts=True)
+    assert n.max() > passages.CROWD
+    sent = sent_rows("x", keys, (n * passages.PER_STRETCH + 2).astype(np.uint64), 1)
+    shared = unpack(passages.choose_shared(sent)["shared"][0])
+    dealt = {piece: key for _, _, piece, _, key in passages.shared_stretches(text, stops, shared)}
+    assert np.unique(np.array(list(dealt.values()), np.uint64), return_counts=True)[1].max() <= passages.CROWD
+
+
 def test_curve_steps_to_a_neighbour():
     cells = np.array(list(itertools.product(range(8), repeat=3)))
     path = cells[np.argsort(neighbours.hilbert_keys(cells, 3))]
