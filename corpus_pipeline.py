@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sunlit.llm.decontamination import find_contained, sent_if_small
-from sunlit.llm.language import UNKNOWN, labelled_texts, predict, train
+from sunlit.llm.language import UNKNOWN, has_letter, labelled_texts, predict, train
 from sunlit.llm.packing import pack_documents
 from sunlit.llm.passages import without_repeats
 from sunlit.llm.simhash import near_duplicates
@@ -24,8 +24,15 @@ END_ID = 2
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents without letters or without a likely language."""
-    judged = predict(docs, train(labelled_texts(docs)))
+    """Drop documents without letters or without a likely language.
+
+    Where no document has a label to learn from, no language can be told, and
+    only documents without letters are dropped.
+    """
+    model = train(labelled_texts(docs))
+    if not model.languages:
+        return docs.where(F.udf(has_letter, "boolean")("text"))
+    judged = predict(docs, model)
     return judged.where((F.col("lang_pred") != UNKNOWN) & (F.col("score") >= LEAST_PROBABILITY)).select(docs.columns)
 
 
