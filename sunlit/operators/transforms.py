@@ -56,6 +56,27 @@ def clip_columns(df: DataFrame, bounds: dict[str, tuple]) -> DataFrame:
                            if c in df.columns})
 
 
+def distinct_levels(df: DataFrame, columns: list[str] = CATEGORIES) -> DataFrame:
+    """Each column's distinct non-null levels: (column_name, level)."""
+    return (
+        df.select(F.explode(F.array(*[
+            F.struct(F.lit(c).alias("column_name"), F.col(c).alias("level")) for c in columns
+        ])).alias("p"))
+        .select("p.*").where(F.col("level").isNotNull()).distinct()
+    )
+
+
+def one_hot_level_table(df: DataFrame, columns: list[str] = CATEGORIES,
+                        dropped: list[str] = DROPPED_FEATURES) -> DataFrame:
+    """The levels of ``fit_one_hot_levels`` as a distributed table, however many there are."""
+    levels = distinct_levels(df, columns)
+    smallest = levels.groupBy("column_name").agg(F.min("level").alias("smallest"))
+    name = F.concat("column_name", F.lit("_"), "level")
+    return levels.join(F.broadcast(smallest), "column_name").select(
+        "column_name", "level", name.alias("indicator_name"),
+        ((F.col("level") != F.col("smallest")) & ~name.isin(dropped)).alias("kept"))
+
+
 def fit_one_hot_levels(df: DataFrame, columns: list[str] = CATEGORIES,
                        dropped: list[str] = DROPPED_FEATURES,
                        max_levels: int = 10_000) -> list[tuple[str, str, str, bool]]:
@@ -67,13 +88,7 @@ def fit_one_hot_levels(df: DataFrame, columns: list[str] = CATEGORIES,
     reach the driver, and more levels than that is an error rather than a
     silently huge feature vector.
     """
-    rows = (
-        df.select(F.explode(F.array(*[
-            F.struct(F.lit(c).alias("column_name"), F.col(c).alias("level")) for c in columns
-        ])).alias("p"))
-        .select("p.*").where(F.col("level").isNotNull()).distinct()
-        .limit(max_levels + 1).collect()
-    )
+    rows = distinct_levels(df, columns).limit(max_levels + 1).collect()
     if len(rows) > max_levels:
         raise ValueError(f"{len(rows)} distinct category levels exceed {max_levels}; "
                          "one-hot encoding would not fit a feature vector")

@@ -302,9 +302,7 @@ def clip_iqr(spark: SparkSession, folder: str) -> DataFrame:
 def one_hot_levels(spark: SparkSession, folder: str) -> DataFrame:
     """Category levels of the cleaned training readings and whether each indicator is kept."""
     _state, _dedup, cleaned = _clean_training(spark, folder)
-    levels = transforms.fit_one_hot_levels(cleaned)
-    return spark.createDataFrame(
-        levels, "column_name string, level string, indicator_name string, kept boolean")
+    return transforms.one_hot_level_table(cleaned)
 
 
 def _scale_frame(spark, stats) -> DataFrame:

@@ -47,6 +47,13 @@ def test_deduplication_keeps_earliest_arrival(spark):
         (1, 2.0, t0), (1, 3.0, t0 + dt.timedelta(hours=1)), (2, None, t0)]
 
 
+def test_level_table_holds_every_level(spark):
+    df = spark.range(20_000).select(F.format_string("L%05d", "id").alias("error_code"))
+    table = transforms.one_hot_level_table(df, ["error_code"], ["error_code_L00007"])
+    assert table.count() == 20_000
+    assert sorted(r["level"] for r in table.where("not kept").collect()) == ["L00000", "L00007"]
+
+
 def test_one_hot_levels_drop_rules(spark):
     df = spark.createDataFrame([("",), ("E00",), ("E01",)], "error_code string")
     levels = transforms.fit_one_hot_levels(df, ["error_code"])
