@@ -14,6 +14,7 @@ common neighbours, which finds the same links in linear work.
 
 from __future__ import annotations
 
+import functools
 import itertools
 import math
 from collections.abc import Iterator
@@ -151,20 +152,20 @@ def link_fingerprints(nodes: DataFrame, distance: int) -> DataFrame:
     """Links (a, b) that connect all distinct fingerprints within ``distance`` (1 or 2) of each other."""
     if distance not in (1, 2):
         raise ValueError("fingerprints are linked at a distance of 1 or 2 bits")
-    probes = []
+    plain, probes = [], []
     for part, (bits, t) in enumerate(choose_parts(nodes, distance)):
-        key = F.explode(changed(F.col("fp").bitwiseAND(F.lit(part_mask(bits))), bits, t))
-        probes.append(nodes.select(F.lit(part).alias("part"), key.alias("key"), "fp"))
-    rows = probes[0]
-    for more in probes[1:]:
-        rows = rows.unionByName(more)
-    sizes = rows.groupBy("part", "key").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
-    rows = rows.join(sizes, ["part", "key"])
-    few = rows.where(F.col("n") <= PAIRWISE_LIMIT)
-    pairs = (few.select("part", "key", F.col("fp").alias("a")).join(
-        few.select("part", "key", F.col("fp").alias("b")), ["part", "key"]).where("a < b")
-        .where(F.bit_count(F.col("a").bitwiseXOR(F.col("b"))) <= distance).select("a", "b"))
-    many = rows.where(F.col("n") > PAIRWISE_LIMIT).select("fp").distinct()
+        own = F.col("fp").bitwiseAND(F.lit(part_mask(bits)))
+        plain.append(nodes.select(F.lit(part).alias("part"), own.alias("key"), F.col("fp").alias("b")))
+        probes.append(nodes.select(F.lit(part).alias("part"), F.explode(changed(own, bits, t)).alias("key"),
+                                   F.col("fp").alias("a")))
+    plain, probes = (functools.reduce(DataFrame.unionByName, rows) for rows in (plain, probes))
+    sizes = plain.groupBy("part", "key").agg(F.count(F.lit(1)).alias("n"))
+    # Only one side of a pair changes its bits, so a part never pairs fingerprints beyond its distance.
+    pairs = (probes.join(plain.join(sizes.where(F.col("n") <= PAIRWISE_LIMIT), ["part", "key"]), ["part", "key"])
+             .where("a < b").where(F.bit_count(F.col("a").bitwiseXOR(F.col("b"))) <= distance).select("a", "b"))
+    # A probe may leave all bits as they are, so this includes the crowd itself.
+    many = (probes.join(sizes.where(F.col("n") > PAIRWISE_LIMIT), ["part", "key"], "left_semi")
+            .select(F.col("a").alias("fp")).distinct())
     if distance == 2:  # within two bits of each other: one bit from a common neighbour
         meeting = F.explode(changed(F.col("fp"), list(range(BITS)), 1))
     else:  # equal but for one known bit
