@@ -10,8 +10,8 @@ The model is never in one place.  A context and its next byte make one number,
 the code, with the nearest byte of the context on top, so that in the order of
 codes everything about a context lies together, as do the contexts that end
 like it.  Blocks send their distinct codes to the task for that range, which
-adds up the counts, scores each code and replies.  Only the contexts that lie
-across the edge of a range are shared among the tasks.
+adds up the counts, scores each code and replies.  A context that lies across
+the edge of a range is added up for the ranges that it reaches into.
 """
 
 from __future__ import annotations
@@ -39,6 +39,8 @@ START = END * ORDER + b" "
 ADDED = 0.1
 #: Texts of a block whose codes are in memory at a time, and codes of each block that set the ranges.
 ROWS, SAMPLE = 500, 256
+#: Ranges of codes for each block, so that a task holds few enough codes of the whole corpus.
+RANGES = 4
 
 SCORES = ("doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long, "
           "base_score double, score double")
@@ -194,7 +196,7 @@ def score_documents(docs: DataFrame, trains, id_col: str = "doc_id", text_col: s
     rows = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"),
                        F.coalesce(trains, F.lit(False)).alias("trains"))
     blocks, n_blocks = write_blocks(rows, f"{folder}/blocks")
-    edges = range_edges(blocks, n_blocks)
+    edges = range_edges(blocks, RANGES * n_blocks)
 
     def count(block: str) -> Iterator[pd.DataFrame]:
         numbered, counts, parts = _Numbered(), np.zeros(0, np.int64), []
@@ -222,9 +224,7 @@ def score_documents(docs: DataFrame, trains, id_col: str = "doc_id", text_col: s
     total_by_key(words, n_blocks).write.parquet(f"{folder}/totals")
     totals = spark.read.parquet(f"{folder}/totals")
     n_distinct = totals.groupBy("bucket").agg(F.first("n_keys").alias("n")).agg(F.sum("n")).first()[0] or 0
-    across = score_ranges(codes, n_blocks, edges, f"{folder}/scores")
-    # Each token is followed by a space, which occurs nowhere else.
-    n_tokens = int(across[1][across[0] == ord(" ")].sum())
+    n_tokens = score_ranges(codes, RANGES * n_blocks, edges, folder)
     replies = with_replies(with_replies(blocks, n_blocks, totals, "totals"), n_blocks, codes, "keys")
 
     def score(block: str, replies, keys, scores) -> Iterator[pd.DataFrame]:
@@ -251,32 +251,37 @@ def score_documents(docs: DataFrame, trains, id_col: str = "doc_id", text_col: s
     return each_block(with_replies(replies, n_blocks, spark.read.parquet(f"{folder}/scores"), "scores"), score, SCORES)
 
 
-def score_ranges(sent: DataFrame, n_blocks: int, edges: np.ndarray, folder: str) -> tuple[np.ndarray, np.ndarray]:
-    """Write each block's scores in the order of its codes; returns the counts of contexts across edges.
-
-    Those always include the counts of single bytes.
-    """
-    lowest = [np.uint64(0), *edges]
+def score_ranges(sent: DataFrame, n_ranges: int, edges: np.ndarray, folder: str) -> int:
+    """Write each block's scores in the order of its codes, as ``scores``; returns the number of tokens learnt from."""
+    spark, lowest = sent.sparkSession, [np.uint64(0), *edges]
 
     def count(frame: pd.DataFrame) -> pd.DataFrame:
         bucket = int(frame["bucket"].iloc[0])
         codes, counts = merge([(unpack_keys(k), unpack(n)) for k, n in zip(frame["keys"], frame["numbers"], strict=True)])
         found, sums = count_across(codes, counts, lowest[bucket:bucket + 2])
-        return pd.DataFrame({"codes": [pack(found)], "counts": [pack(sums)]})
+        return pd.DataFrame({"bucket": bucket, "code": found.view(np.int64), "n": sums.astype(np.int64)})
 
-    # A few contexts of each range reach the driver.
-    counted = by_bucket(sent, n_blocks).applyInPandas(count, "codes binary, counts binary").collect()
-    across = merge([(unpack(r["codes"]), unpack(r["counts"])) for r in counted])
+    by_bucket(sent, n_ranges).applyInPandas(count, "bucket long, code long, n long").write.parquet(f"{folder}/across")
+    across = spark.read.schema("bucket long, code long, n long").parquet(f"{folder}/across")
+    context = F.col("code").bitwiseAND(F.lit(~0xFF)).alias("context")
+    totals = across.groupBy("code").agg(F.sum("n").alias("n"))
+    # A range needs the few contexts that hold its edges, with all bytes that any range has seen after them.
+    needed = across.select("bucket", context).distinct().join(totals.select(context, "code", "n"), "context").drop("context")
 
-    def reply(frame: pd.DataFrame) -> pd.DataFrame:
+    def reply(frame: pd.DataFrame, shared: pd.DataFrame) -> pd.DataFrame:
         keys = [unpack_keys(k) for k in frame["keys"]]
         codes, counts = merge(list(zip(keys, map(unpack, frame["numbers"]), strict=True)))
-        scores = score_codes(codes, counts, across).astype(np.float32).view(np.uint32)
+        shared = shared.sort_values("code")
+        scores = score_codes(codes, counts, (shared["code"].to_numpy(np.int64).view(np.uint64), shared["n"].to_numpy(float)))
+        scores = scores.astype(np.float32).view(np.uint32)
         return pd.DataFrame({"block": frame["block"], "bucket": frame["bucket"],
                              "scores": [pack(scores[np.searchsorted(codes, k)]) for k in keys]})
 
-    by_bucket(sent, n_blocks).applyInPandas(reply, "block string, bucket long, scores binary").write.parquet(folder)
-    return across
+    (by_bucket(sent, n_ranges).cogroup(by_bucket(needed, n_ranges))
+     .applyInPandas(reply, "block string, bucket long, scores binary").write.parquet(f"{folder}/scores"))
+    # Each token is followed by a space, which occurs nowhere else.
+    found = totals.where(F.col("code") == ord(" ")).first()
+    return int(found["n"]) if found else 0
 
 
 def document_scores(spark: SparkSession, folder: str) -> DataFrame:

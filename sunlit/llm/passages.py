@@ -15,6 +15,7 @@ windows.
 from __future__ import annotations
 
 import hashlib
+from array import array
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -216,11 +217,11 @@ def remove_repeats(docs: DataFrame, finish: Callable[[pa.RecordBatch, list[bytes
     keys = with_replies(blocks, n_blocks, spark.read.parquet(f"{folder}/keys"), "shared")
 
     def send_stretches(block: str, shared) -> Iterator[pd.DataFrame]:
-        known: dict[bytes, tuple[int, int]] = {}
-        shared = unpack_replies(shared)
+        known, shared = Pieces(), unpack_replies(shared)
         for _, text, ends, ids in text_parts(block, id_col, text_col, [id_col, text_col]):
-            note_firsts(known, shared_stretches(text, ends, shared), ids)
-        pieces, keys, firsts = in_order(known)
+            known.note(shared_stretches(text, ends, shared), ids)
+        order, names = known.order(), list(known.numbers)
+        pieces, keys, firsts = [names[i] for i in order], known.keys()[order], known.firsts()[order]
         sizes = np.fromiter(map(len, pieces), np.int64, len(pieces)) - WINDOW + 1
         for bucket, part in bucket_slices(keys, 4 * n_blocks):
             yield pd.DataFrame({"block": [block], "bucket": [bucket], "firsts": [firsts[part].tobytes()],
@@ -234,46 +235,58 @@ def remove_repeats(docs: DataFrame, finish: Callable[[pa.RecordBatch, list[bytes
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for block, shared, judged in zip(*(c.to_pylist() for c in batch.columns), strict=True):
-                known: dict[bytes, tuple[int, int]] = {}
-                shared, parts = unpack_replies(shared), []
-                for rows, text, ends, ids in text_parts(block, id_col, text_col):
-                    found = list(shared_stretches(text, ends, shared))
-                    note_firsts(known, found, ids)
-                    parts.append((rows, text, ends, ids, found))
-                pieces, _, _ = in_order(known)
-                bits_of = dict(zip(pieces, unpack_replies(judged).tolist(), strict=True))
-                for rows, text, ends, ids, found in parts:
+                known, shared = Pieces(), unpack_replies(shared)
+                places = [known.note(shared_stretches(text, ends, shared), ids)
+                          for _, text, ends, ids in text_parts(block, id_col, text_col, [id_col, text_col])]
+                firsts, order = known.firsts(), known.order()
+                del known
+                bits = np.empty(len(order), np.int64)
+                bits[order] = unpack_replies(judged)
+                for found, (rows, text, ends, ids) in zip(places, text_parts(block, id_col, text_col), strict=True):
+                    starts, sizes, docs, pieces = found.astype(np.int64).T
                     # A later document of the block repeats all windows of the first one's stretch.
-                    judged_here = [(a, bits_of[piece] if ids[doc] <= known[piece][1] else (1 << n) - 1)
-                                   for a, n, piece, doc, _ in found]
-                    yield finish(rows, *keep_rest(text, ends, judged_here))
+                    repeats = np.where(ids[docs] <= firsts[pieces], bits[pieces], (1 << sizes) - 1)
+                    yield finish(rows, *keep_rest(text, ends, starts, repeats))
 
     return bits.select("block", "shared", "bits").mapInArrow(cut, schema)
 
 
-def note_firsts(known: dict[bytes, tuple[int, int]], found, ids: np.ndarray) -> None:
-    """Keep each distinct stretch's key and the smallest id of a document that has it."""
-    for _, _, piece, doc, key in found:
-        name = int(ids[doc])
-        if piece not in known or name < known[piece][1]:
-            known[piece] = key, name
+class Pieces:
+    """Distinct stretches of a block, numbered as they come, with their keys and the smallest ids of their documents."""
 
+    def __init__(self):
+        self.numbers: dict[bytes, int] = {}
+        self._keys, self._firsts = array("Q"), array("q")
 
-def in_order(known: dict[bytes, tuple[int, int]]) -> tuple[list[bytes], np.ndarray, np.ndarray]:
-    """Distinct stretches in order of their keys, with the keys and first documents."""
-    pieces = list(known)
-    keys = np.fromiter((key for key, _ in known.values()), np.uint64, len(known))
-    firsts = np.fromiter((first for _, first in known.values()), np.int64, len(known))
-    order = np.argsort(keys, kind="stable")
-    return [pieces[i] for i in order], keys[order], firsts[order]
+    def note(self, found: Iterator[tuple[int, int, bytes, int, int]], ids: np.ndarray) -> np.ndarray:
+        """Add stretches; returns a row for each with its start, number of windows, document and number."""
+        ids, rows = ids.tolist(), array("i")
+        for start, n, piece, doc, key in found:
+            number = self.numbers.setdefault(piece, len(self.numbers))
+            if number == len(self._keys):
+                self._keys.append(key)
+                self._firsts.append(ids[doc])
+            elif ids[doc] < self._firsts[number]:
+                self._firsts[number] = ids[doc]
+            rows.extend((start, n, doc, number))
+        return np.array(rows, np.int32).reshape(-1, 4)
+
+    def keys(self) -> np.ndarray:
+        return np.array(self._keys, np.uint64)
+
+    def firsts(self) -> np.ndarray:
+        return np.array(self._firsts, np.int64)
+
+    def order(self) -> np.ndarray:
+        """The stretches' numbers in order of their keys."""
+        return np.argsort(self.keys(), kind="stable")
 
 
-def keep_rest(text: np.ndarray, ends: np.ndarray, judged: list[tuple[int, int]]) -> tuple[list[bytes], list[int]]:
+def keep_rest(text: np.ndarray, ends: np.ndarray, starts: np.ndarray, bits: np.ndarray) -> tuple[list[bytes], list[int]]:
     """Each text without its repeated windows, and the number of runs that this removes.
 
-    ``judged`` has the start of each stretch and a bit for every repeated window.
+    ``starts`` are those of the stretches, and ``bits`` have one for every repeated window.
     """
-    starts, bits = np.array(judged, np.int64).reshape(-1, 2).T
     marks = np.zeros(len(text) + 1, np.int32)
     for window in range(STRETCH):
         here = starts[bits >> window & 1 == 1] + window
