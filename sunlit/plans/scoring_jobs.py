@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -67,6 +68,19 @@ def _call_summary(spark, run_id: str, call: str, scored: DataFrame, input_column
         "prediction_count", "prediction_mean", "prediction_min", "prediction_max")
 
 
+def log_call(spark: SparkSession, run_id: str, call: str, scored: DataFrame, input_columns: int,
+             history: str | None = None) -> None:
+    """Append a scoring call's summary to the history, unless a replayed call has done so already."""
+    path = history or history_path(spark)
+    try:
+        if not spark.read.schema(HISTORY_SCHEMA).parquet(path).where(F.col("run_id") == run_id).isEmpty():
+            return
+    except AnalysisException as missing:
+        if missing.getCondition() != "PATH_NOT_FOUND":
+            raise
+    append_history(spark, _call_summary(spark, run_id, call, scored, input_columns), path)
+
+
 def score_table(published: PublishedModel, parsed: DataFrame) -> DataFrame:
     """Predicted efficiency for every parsed reading (not clamped)."""
     return published.score(parsed)

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from sunlit.plans.scoring_jobs import published_model
+from sunlit.plans.scoring_jobs import log_call, published_model
 from sunlit.session import new_work_dir
 from sunlit.streaming import records
 
@@ -23,11 +23,18 @@ def parse_record_events(spark: SparkSession, folder: str, out: str | None = None
 
 
 def score_record_stream(spark: SparkSession, folder: str, model_path: str | None = None,
-                        out: str | None = None) -> DataFrame:
-    """Score each valid posted record with the published model as the stream arrives."""
+                        out: str | None = None, history: str | None = None) -> DataFrame:
+    """Score each valid posted record with the published model as the stream arrives.
+
+    Appends one row per micro-batch to the prediction history.
+    """
     published = published_model(spark, folder, model_path)
     out = out or new_work_dir(spark, "record-scores")
-    records.score_record_stream_into(spark, folder, published, out, f"{out}/history")
+
+    def log(scored: DataFrame, batch_id: int) -> None:
+        log_call(spark, f"{out}#{batch_id}", "record_stream", scored, len(records.RECORD_COLUMNS), history)
+
+    records.score_record_stream_into(spark, folder, published, out, log)
     return records.read_batches(spark, f"{out}/predictions")
 
 

@@ -20,6 +20,9 @@ from sunlit.sources.readings import read_table
 _CSV_OPTIONS = {"quote": '"', "escape": '"', "mode": "PERMISSIVE",
                 "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false",
                 "nullValue": "\u0000"}
+# A comma with an even number of quotes after it is outside quotes.
+_COMMA = r',(?=(?:[^"]*"[^"]*")*[^"]*$)'
+_QUOTED = r'(?s)^\s*"(.*)"\s*$'
 
 
 def read_upload_lines(spark: SparkSession, folder: str) -> DataFrame:
@@ -31,12 +34,17 @@ def strip_line(lines: DataFrame) -> DataFrame:
     return lines.withColumn("text", F.regexp_replace(F.col("line"), "\r$", ""))
 
 
+def header_name(text: Column) -> Column:
+    """A header field without its quotes and surrounding space; a doubled quote inside quotes counts once."""
+    unquoted = F.replace(F.regexp_replace(text, _QUOTED, "$1"), F.lit('""'), F.lit('"'))
+    return trimmed(F.when(text.rlike(_QUOTED), unquoted).otherwise(text))
+
+
 def headers(lines: DataFrame) -> DataFrame:
     """One row per file: upload_id and its trimmed header names."""
     return (
         strip_line(lines).where(F.col("line_no") == 1)
-        .select("upload_id", F.transform(F.split(F.col("text"), ",", -1), lambda s: trimmed(s))
-                .alias("header"))
+        .select("upload_id", F.transform(F.split(F.col("text"), _COMMA, -1), header_name).alias("header"))
     )
 
 

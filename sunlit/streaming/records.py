@@ -1,8 +1,8 @@
 """Structured Streaming over posted JSON records (``record_events``).
 
-A record is valid when its payload parses as a JSON object; fields are read
-by name with a declared schema, so absent fields are null and extra fields
-(such as ``firmware``) are ignored.  Invalid payloads are quarantined with
+A record is valid when its payload is a JSON object and nothing else; fields
+are read by name as text and then typed, so absent and unreadable fields are
+null and extra fields (such as ``firmware``) are ignored.  Invalid payloads are quarantined with
 their event id.
 
 Every stream writes through ``foreachBatch`` into folders keyed by the
@@ -14,6 +14,8 @@ but not committed is rewritten in place, never duplicated.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampType
@@ -30,13 +32,11 @@ RECORD_EVENTS_SCHEMA = StructType([
 
 _CORRUPT = "_corrupt_record"
 PAYLOAD_SCHEMA = StructType(
-    [StructField("reading_id", LongType()), StructField("panel_id", StringType()),
-     StructField("measured_at", StringType())]
-    + [StructField(m, StringType()) for m in MEASUREMENTS]
-    + [StructField(c, StringType()) for c in CATEGORIES]
-    + [StructField(_CORRUPT, StringType())]
-)
-_JSON_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": _CORRUPT}
+    [StructField(c, StringType()) for c in ["reading_id", "panel_id", "measured_at", *MEASUREMENTS, *CATEGORIES]])
+# The payload is read as a field between others, so that text after the object is an error too.
+_ENVELOPE = StructType([StructField("record", PAYLOAD_SCHEMA), StructField("end", LongType()), StructField(_CORRUPT, StringType())])
+_JSON_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": _CORRUPT, "allowSingleQuotes": "false",
+                 "allowNonNumericNumbers": "false"}
 
 RECORD_COLUMNS = (["event_id", "arrived_at", "reading_id", "panel_id", "measured_at"]
                   + MEASUREMENTS + CATEGORIES)
@@ -52,18 +52,19 @@ def record_event_stream(spark: SparkSession, folder: str) -> DataFrame:
 
 def with_parsed_payload(events: DataFrame) -> DataFrame:
     """Add ``valid`` and the typed record fields (null for invalid payloads)."""
-    j = F.from_json(F.col("payload"), PAYLOAD_SCHEMA, _JSON_OPTIONS)
-    parsed = events.withColumn("__j", j)
-    valid = F.col("__j").isNotNull() & F.col(f"__j.{_CORRUPT}").isNull()
+    enveloped = F.concat(F.lit('{"record":'), F.col("payload"), F.lit(',"end":1}'))
+    read = F.from_json(enveloped, _ENVELOPE, _JSON_OPTIONS)
+    parsed = events.withColumn("__e", read).withColumn("__j", F.col("__e.record"))
+    valid = F.col("__j").isNotNull() & F.col("__e.end").isNotNull() & F.col(f"__e.{_CORRUPT}").isNull()
     cols = {
         "valid": valid,
-        "reading_id": F.col("__j.reading_id"),
+        "reading_id": F.col("__j.reading_id").try_cast("bigint"),
         "panel_id": F.col("__j.panel_id"),
         "measured_at": F.try_to_timestamp(F.col("__j.measured_at")),
     }
     cols.update({m: parse_number_text(F.col(f"__j.{m}")) for m in MEASUREMENTS})
     cols.update({c: F.col(f"__j.{c}") for c in CATEGORIES})
-    return parsed.withColumns(cols).drop("__j")
+    return parsed.withColumns(cols).drop("__e", "__j")
 
 
 def valid_records(parsed: DataFrame) -> DataFrame:
@@ -114,8 +115,8 @@ def read_batches(spark: SparkSession, path: str, schema: str | None = None) -> D
 
 
 def score_record_stream_into(spark: SparkSession, folder: str, published, out: str,
-                             history: str) -> None:
-    """Score each valid record as it arrives; append predictions and one history row per batch."""
+                             log: Callable[[DataFrame, int], None]) -> None:
+    """Score each valid record as it arrives and append predictions; ``log`` gets each batch's."""
     def sink(batch: DataFrame, batch_id: int) -> None:
         parsed = with_parsed_payload(batch).persist()
         records = valid_records(parsed)
@@ -123,17 +124,7 @@ def score_record_stream_into(spark: SparkSession, folder: str, published, out: s
             "event_id", "reading_id", "arrived_at", "predicted_efficiency").persist()
         _write_batch(scored, f"{out}/predictions", batch_id)
         _write_batch(quarantined(parsed), f"{out}/quarantine", batch_id)
-        col = F.col("predicted_efficiency")
-        summary = scored.agg(
-            F.count(F.lit(1)).alias("input_rows"), F.count(col).alias("prediction_count"),
-            F.avg(col).alias("prediction_mean"), F.min(col).alias("prediction_min"),
-            F.max(col).alias("prediction_max"),
-        ).select(
-            F.lit(f"stream-batch-{batch_id}").alias("call"), F.lit(batch_id).cast("long").alias("batch"),
-            F.current_timestamp().alias("scored_at"), "input_rows",
-            F.lit(len(RECORD_COLUMNS)).cast("int").alias("input_columns"),
-            "prediction_count", "prediction_mean", "prediction_min", "prediction_max")
-        _write_batch(summary, history, batch_id)
+        log(scored, batch_id)
         scored.unpersist()
         parsed.unpersist()
 

@@ -217,3 +217,27 @@ def test_each_upload_gets_its_predictions_in_line_order(spark, small_folder, tmp
     calls = {r.upload_id: r for r in scoring_jobs.prediction_history(spark, small_folder, path, history).collect()}
     assert sum(c.prediction_count for c in calls.values()) == len(scored)
     assert spark.read.parquet(history).count() == 2 * len(calls)
+
+
+def test_quoted_header_names(spark):
+    # A made-up upload whose header has quotes, a comma in a name and a doubled quote.
+    lines = ['"id","note, x", "say ""hi""" ,temperature,"panel_id"', '7,"a, b",c,21.5,P1']
+    table = spark.createDataFrame([(1, i + 1, t) for i, t in enumerate(lines)], "upload_id long, line_no int, line string")
+    assert uploads.headers(table).first()["header"] == ["id", "note, x", 'say "hi"', "temperature", "panel_id"]
+    row = uploads.parse_uploads(table).first()
+    assert (row["id"], row["temperature"], row["panel_id"]) == (7, 21.5, "P1")
+
+
+@pytest.mark.parametrize(("payload", "reading_id"), [
+    # Made-up payloads: the first are JSON objects, the others are not.
+    ('{"reading_id":12}', 12), ('{"reading_id":"12"}', 12), (' {"reading_id":12, "firmware":{"a":[1]}} \n', 12), ("{}", "absent"),
+    ('{"reading_id":"x"}', "absent"),
+    ("{'reading_id':12}", None), ('{"reading_id":12} tail', None), ('{"reading_id":12}]', None), ('{"reading_id":12', None),
+    ('[{"reading_id":12}]', None), ("12", None), ("null", None), ('"text"', None), ("", None), ('{"temperature":NaN}', None),
+    ('{"reading_id":12}{"reading_id":12}', None),
+])
+def test_a_payload_is_one_json_object(spark, payload, reading_id):
+    events = spark.createDataFrame([(1, "g", payload)], "event_id long, gateway string, payload string")
+    row = records.with_parsed_payload(events).first()
+    assert row["valid"] == (reading_id is not None)
+    assert row["reading_id"] == (reading_id if isinstance(reading_id, int) else None)
