@@ -17,7 +17,7 @@ import math
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import asdict, dataclass, replace
 
-from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml import Estimator, Pipeline, PipelineModel
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import DecisionTreeRegressor, GBTRegressor, LinearRegression
 from pyspark.sql import DataFrame
@@ -105,7 +105,27 @@ class LinearCandidate:
                                 solver="normal")
 
 
-Candidate = GbtPreset | TreeCandidate | LinearCandidate
+@dataclass(frozen=True)
+class SuppliedCandidate:
+    """Any Spark ML regressor under a name of the caller's choice."""
+
+    name: str
+    regressor: Estimator
+
+    def parameters(self) -> dict[str, float]:
+        """The regressor's numeric parameters that were set."""
+        return {p.name: float(v) for p, v in self.regressor.extractParamMap().items()
+                if self.regressor.isSet(p) and isinstance(v, int | float)}
+
+    def estimator(self) -> Estimator:
+        own = self.regressor.copy()
+        own.setFeaturesCol(FEATURES_VECTOR)
+        own.setLabelCol(LABEL)
+        own.setPredictionCol(PREDICTION)
+        return own
+
+
+Candidate = GbtPreset | TreeCandidate | LinearCandidate | SuppliedCandidate
 
 # Candidates that train in full within a few passes over the table.
 TREE, LINEAR = TreeCandidate(), LinearCandidate()
@@ -212,13 +232,7 @@ def fit_estimator(estimator, train: DataFrame, feature_cols: list[str]) -> Pipel
     The caller's estimator is placed behind the same feature assembler as the
     presets, so it trains, cross-validates, scores and saves like them.
     """
-    estimator = estimator.copy()
-    estimator.setFeaturesCol(FEATURES_VECTOR)
-    estimator.setLabelCol(LABEL)
-    estimator.setPredictionCol(PREDICTION)
-    assembler = VectorAssembler(inputCols=feature_cols, outputCol=FEATURES_VECTOR,
-                                handleInvalid="keep")
-    return Pipeline(stages=[assembler, estimator]).fit(train)
+    return fit_model(SuppliedCandidate("supplied", estimator), train, feature_cols)
 
 
 def model_importances(model: PipelineModel, feature_cols: list[str]) -> tuple[str, dict[str, float]]:

@@ -5,21 +5,26 @@ Layout of a published folder::
     <folder>/state/   the preprocessing statistics (a small Parquet table)
     <folder>/model/   the Spark ML PipelineModel (assembler + boosted trees)
     <folder>/meta/    one JSON row: name, cross-validated RMSE, parameters
+    <folder>/estimator/   the unfitted regressor, if a caller supplied it
 
-A registry is a folder of published models keyed by name.
+A registry is a folder of candidates keyed by name.  One model at a time is
+published: each release has a folder of its own, and a table lists them, so
+that publishing is one appended row and readers never see half a model.
 """
 
 from __future__ import annotations
 
+import uuid
 import warnings
 from dataclasses import dataclass, field
 
-from pyspark.ml import PipelineModel
+from pyspark.ml import Estimator, PipelineModel
+from pyspark.ml.util import DefaultParamsReader
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, MapType, StringType, StructField, StructType
 
-from sunlit.operators.models import PREDICTION, predict
+from sunlit.operators.models import PREDICTION, Candidate, SuppliedCandidate, candidate_from_parameters, predict
 from sunlit.operators.transforms import PreprocessingState
 
 META_SCHEMA = StructType([
@@ -29,6 +34,14 @@ META_SCHEMA = StructType([
 ])
 
 
+RELEASES_SCHEMA = "release long, folder string"
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)
+
+
 @dataclass
 class PublishedModel:
     name: str
@@ -36,6 +49,15 @@ class PublishedModel:
     model: PipelineModel
     cv_rmse: float | None = None
     parameters: dict[str, float] = field(default_factory=dict)
+    #: An unfitted regressor that refits this model, where its name and parameters do not say how.
+    estimator: Estimator | None = None
+
+    @property
+    def candidate(self) -> Candidate:
+        """What to fit again, as in cross-validation."""
+        if self.estimator is not None:
+            return SuppliedCandidate(self.name, self.estimator)
+        return candidate_from_parameters(self.name, self.parameters)
 
     def metadata(self, spark: SparkSession) -> DataFrame:
         return spark.createDataFrame(
@@ -46,6 +68,8 @@ class PublishedModel:
         folder = folder.rstrip("/")
         self.state.save(spark, f"{folder}/state")
         self.model.write().overwrite().save(f"{folder}/model")
+        if self.estimator is not None:
+            self.estimator.write().overwrite().save(f"{folder}/estimator")
         self.metadata(spark).coalesce(1).write.mode("overwrite").json(f"{folder}/meta")
 
     @classmethod
@@ -58,6 +82,8 @@ class PublishedModel:
             model=PipelineModel.load(f"{folder}/model"),
             cv_rmse=meta["cv_rmse"],
             parameters=dict(meta["parameters"] or {}),
+            estimator=(DefaultParamsReader.loadParamsInstance(f"{folder}/estimator", spark)
+                       if path_exists(spark, f"{folder}/estimator") else None),
         )
 
     def score(self, parsed: DataFrame, output_col: str = "predicted_efficiency") -> DataFrame:
@@ -82,10 +108,34 @@ class ModelRegistry:
         return path
 
     def exists(self, name: str) -> bool:
-        jvm = self.spark.sparkContext._jvm
-        hpath = jvm.org.apache.hadoop.fs.Path(self.path(name) + "/meta")
-        fs = hpath.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
-        return fs.exists(hpath)
+        return path_exists(self.spark, f"{self.path(name)}/meta")
+
+    def _last_release(self):
+        path = f"{self.root}/releases/list"
+        if path_exists(self.spark, path):
+            return self.spark.read.schema(RELEASES_SCHEMA).json(path).orderBy(F.desc("release"), "folder").first()
+        return None
+
+    def publish(self, published: PublishedModel) -> str:
+        """Make a model the published one, in place of the last."""
+        last, folder = self._last_release(), f"releases/{uuid.uuid4().hex}"
+        published.save(self.spark, f"{self.root}/{folder}")
+        row = [(last["release"] + 1 if last else 1, folder)]
+        self.spark.createDataFrame(row, RELEASES_SCHEMA).coalesce(1).write.mode("append").json(f"{self.root}/releases/list")
+        return f"{self.root}/{folder}"
+
+    def published(self) -> PublishedModel:
+        """The model that was published last; an error if none was."""
+        last = self._last_release()
+        if last is None:
+            raise LookupError(f"no model is published in {self.root}")
+        return PublishedModel.load(self.spark, f"{self.root}/{last['folder']}")
+
+    def load_one(self, name: str) -> PublishedModel:
+        """The saved candidate of this name; an error if there is none."""
+        if not self.exists(name):
+            raise LookupError(f"no candidate named {name!r} is saved in {self.root}")
+        return PublishedModel.load(self.spark, self.path(name))
 
     def load(self, names: list[str]) -> dict[str, PublishedModel]:
         """Load the named models; a name that was never saved warns and is skipped."""

@@ -8,6 +8,7 @@ so scoring a table or a stream never shuffles and never calls Python.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -16,10 +17,11 @@ from pyspark.sql import functions as F
 from sunlit.columns import CATEGORIES, CLIPPED_COLUMNS, DROPPED_FEATURES, SCALED_COLUMNS
 from sunlit.functions.features import derived_feature_columns
 from sunlit.functions.quantiles import quantiles
-from sunlit.operators.cleaning import (clamp, clamp_ranges,
+from sunlit.operators.cleaning import (clamp, clamp_ranges, drop_duplicate_readings,
                                        empty_category_fill, fill_constants, fit_category_modes,
                                        fit_median_fill, fit_negative_fill, fit_valid_medians,
                                        replace_negatives, training_rows, zero_numeric_fill)
+from sunlit.session import new_work_dir
 
 OUTLIER_METHODS = ("percentile", "iqr", None)
 
@@ -272,26 +274,33 @@ class FittedPreprocessing:
     cleaned: DataFrame
 
 
+def write_deduplicated(parsed: DataFrame) -> DataFrame:
+    """The deduplicated readings, written once to the shared checkpoint folder and read back.
+
+    Every later fit scans them again (only the columns it needs), and a written
+    table survives the loss of an executor.
+    """
+    path = new_work_dir(parsed.sparkSession, "deduplicated-readings")
+    drop_duplicate_readings(parsed).write.mode("overwrite").parquet(path)
+    return parsed.sparkSession.read.parquet(path)
+
+
 def clean_training_readings(parsed: DataFrame, numeric_strategy: str = "constant",
                             category_strategy: str = "constant",
                             quantile_method: str = "exact", with_valid_medians: bool = True):
-    """Deduplicate, clamp, correct negatives and fill the training readings.
+    """Deduplicate, clamp, correct negatives and fill the training readings; see ``clean_deduplicated``."""
+    return clean_deduplicated(write_deduplicated(parsed), numeric_strategy, category_strategy, quantile_method,
+                              with_valid_medians)
+
+
+def clean_deduplicated(dedup: DataFrame, numeric_strategy: str = "constant", category_strategy: str = "constant",
+                       quantile_method: str = "exact", with_valid_medians: bool = True):
+    """Clamp, correct negatives and fill deduplicated readings.
 
     Returns (state with the cleaning part fitted, deduplicated rows, cleaned
     training rows).  Medians for negatives are taken over every deduplicated
     row, including rows later dropped for a missing label.
-
-    The deduplicated rows are written once to the shared checkpoint folder
-    and read back: every later fit scans them again (only the columns it
-    needs), and a written table survives the loss of an executor.
     """
-    from sunlit.operators.cleaning import drop_duplicate_readings
-    from sunlit.session import new_work_dir
-
-    spark = parsed.sparkSession
-    path = new_work_dir(spark, "deduplicated-readings")
-    drop_duplicate_readings(parsed).write.mode("overwrite").parquet(path)
-    dedup = spark.read.parquet(path)
     state = PreprocessingState()
     state.negative_fill = fit_negative_fill(dedup, method=quantile_method)
     corrected = replace_negatives(clamp_ranges(dedup), state.negative_fill)
@@ -317,18 +326,22 @@ def clean_training_readings(parsed: DataFrame, numeric_strategy: str = "constant
 def fit_preprocessing(parsed: DataFrame, outlier_method: str | None = "percentile",
                       numeric_strategy: str = "constant", category_strategy: str = "constant",
                       quantile_method: str = "exact") -> FittedPreprocessing:
-    """Fit the whole preprocessing chain on parsed training readings.
+    """Fit the whole preprocessing chain on parsed training readings."""
+    return fit_deduplicated(write_deduplicated(parsed), outlier_method, numeric_strategy, category_strategy, quantile_method)
+
+
+def fit_deduplicated(dedup: DataFrame, outlier_method: str | None = "percentile", numeric_strategy: str = "constant",
+                     category_strategy: str = "constant", quantile_method: str = "exact") -> FittedPreprocessing:
+    """Fit the whole preprocessing chain on deduplicated training readings.
 
     After the negative fills, three fits are independent: the recorded
     valid medians, the category levels, and the clip bounds followed by the
     scaling statistics.  They are submitted as concurrent Spark jobs.
     """
-    from concurrent.futures import ThreadPoolExecutor
-
     if outlier_method not in OUTLIER_METHODS:
         raise ValueError(f"unknown outlier method {outlier_method!r}")
-    state, dedup, cleaned = clean_training_readings(
-        parsed, numeric_strategy, category_strategy, quantile_method, with_valid_medians=False)
+    state, dedup, cleaned = clean_deduplicated(
+        dedup, numeric_strategy, category_strategy, quantile_method, with_valid_medians=False)
     state.outlier_method = outlier_method
     corrected = replace_negatives(clamp_ranges(dedup), state.negative_fill)
 

@@ -144,7 +144,8 @@ def train_candidates(spark: SparkSession, features: DataFrame, feature_cols: lis
     rows = []
     for candidate in candidates:
         model = M.fit_model(candidate, features, feature_cols)
-        registry.save(PublishedModel(candidate.name, state, model, None, candidate.parameters()))
+        own = candidate.regressor if isinstance(candidate, M.SuppliedCandidate) else None
+        registry.save(PublishedModel(candidate.name, state, model, None, candidate.parameters(), own))
         rows.append((candidate.name, M.regression_metrics(M.predict(model, features))["rmse"]))
     return rows
 
@@ -343,7 +344,7 @@ def leaderboard_rows(ts: TrainingSet, models: dict[str, PublishedModel],
     names = list(models)
     cvs = [None] * len(names)
     if cross_validate:
-        candidates = [M.candidate_from_parameters(n, models[n].parameters) for n in names]
+        candidates = [models[n].candidate for n in names]
         cvs = [M.cv_rmse_pooled(e) for e in _fold_errors(ts, candidates)]
     rows = []
     for name, cv in zip(names, cvs):

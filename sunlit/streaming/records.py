@@ -42,10 +42,11 @@ RECORD_COLUMNS = (["event_id", "arrived_at", "reading_id", "panel_id", "measured
                   + MEASUREMENTS + CATEGORIES)
 
 
-def record_event_stream(spark: SparkSession, folder: str) -> DataFrame:
+def record_event_stream(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
     """The ``record_events`` table of a folder, one file or many, read as a file stream."""
     return (
         spark.readStream.schema(RECORD_EVENTS_SCHEMA)
+        .options(**({"maxFilesPerTrigger": files_per_batch} if files_per_batch else {}))
         .parquet(f"{folder}/record_events.parque[t]")  # a pattern fits a file as well as a folder
     )
 
@@ -187,3 +188,49 @@ def hourly_counts_result(spark: SparkSession, out: str) -> DataFrame:
                 F.col("invalid").cast("long"),
                 F.coalesce("distinct_readings", F.lit(0)).cast("long").alias("distinct_readings"))
     )
+
+
+STATUS_SCHEMA = ("panel_id string, event_id long, reading_id long, measured_at timestamp, arrived_at timestamp, "
+                 "predicted_efficiency double")
+
+
+def latest_per_panel(records: DataFrame) -> DataFrame:
+    """Each panel's record with the latest measurement, then arrival, then event id; no measurement time is earliest."""
+    order = F.struct("measured_at", "arrived_at", "event_id")
+    return (records.where("panel_id is not null").groupBy("panel_id")
+            .agg(F.max_by(F.struct(*records.columns), order).alias("latest")).select("latest.*"))
+
+
+def panel_status(spark: SparkSession, out: str, before: int | None = None) -> DataFrame:
+    """The current table of the panels' latest records, or that of the last batch before a given one.
+
+    Every batch writes the whole table anew under its number, so a replayed
+    batch starts from what the one before it left.
+    """
+    versions = spark.read.schema(f"{STATUS_SCHEMA}, batch_id long").parquet(f"{out}/status")
+    if before is not None:
+        versions = versions.where(F.col("batch_id") < before)
+    last = versions.agg(F.max("batch_id")).first()[0]
+    return versions.where(F.col("batch_id") == F.lit(last)).drop("batch_id")
+
+
+def panel_status_into(spark: SparkSession, folder: str, published, out: str, files_per_batch: int | None = None) -> None:
+    """Keep one row per panel in ``out/status`` as records arrive, in whatever order; quarantine invalid payloads."""
+    def sink(batch: DataFrame, batch_id: int) -> None:
+        parsed = with_parsed_payload(batch).persist()
+        _write_batch(quarantined(parsed), f"{out}/quarantine", batch_id)
+        # Only a batch's latest record of each panel is scored.
+        status = published.score(latest_per_panel(valid_records(parsed))).select(*(f.split()[0] for f in STATUS_SCHEMA.split(", ")))
+        if batch_id:
+            status = latest_per_panel(status.unionByName(panel_status(spark, out, batch_id)))
+        _write_batch(status, f"{out}/status", batch_id)
+        parsed.unpersist()
+
+    query = (
+        record_event_stream(spark, folder, files_per_batch).writeStream
+        .foreachBatch(sink)
+        .option("checkpointLocation", f"{out}/_checkpoint")
+        .trigger(availableNow=True)
+        .start()
+    )
+    run_to_completion(query)
