@@ -14,7 +14,7 @@ materialisation, even if an executor is lost midway.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sunlit.session import checkpoint_root
@@ -22,6 +22,20 @@ from sunlit.session import checkpoint_root
 _PART, _LOCAL, _TIE = "__part", "__local", "__tie"
 
 
+def number_within_ranges(df: DataFrame, order_cols: list[str], num_partitions: int | None, seed: int) -> DataFrame:
+    """Rows in ordered ranges, one a partition, with the partition's number and each row's place in it, from 0."""
+    keys = [F.col(c).asc_nulls_first() for c in order_cols] + [F.col(_TIE)]
+    ranged = df.withColumn(_TIE, F.rand(seed))
+    # Without an explicit count, AQE sizes the range partitions from the data;
+    # merged partitions stay contiguous ranges, so the numbering holds.
+    ranged = (ranged.repartitionByRange(num_partitions, *keys) if num_partitions
+              else ranged.repartitionByRange(*keys))
+    # The number that a row gets here has the partition in its upper 31 bits and counts up within it.
+    numbered = ranged.sortWithinPartitions(*keys).withColumn(_LOCAL, F.monotonically_increasing_id())
+    return (numbered.withColumn(_PART, F.shiftright(_LOCAL, 33).cast("int"))
+            .withColumn(_LOCAL, F.col(_LOCAL).bitwiseAND(F.lit((1 << 33) - 1))))
+
+
 def with_positions(df: DataFrame, order_cols: list[str], position_col: str = "position",
                    num_partitions: int | None = None, seed: int = 17) -> tuple[DataFrame, int]:
     """Add ``position_col`` (long, 0..n-1) following ascending ``order_cols``.
@@ -32,18 +46,7 @@ def with_positions(df: DataFrame, order_cols: list[str], position_col: str = "po
     """
     spark = df.sparkSession
     checkpoint_root(spark)
-    keys = [F.col(c).asc_nulls_first() for c in order_cols] + [F.col(_TIE)]
-    ranged = df.withColumn(_TIE, F.rand(seed))
-    # Without an explicit count, AQE sizes the range partitions from the data;
-    # merged partitions stay contiguous ranges, so the numbering holds.
-    ranged = (ranged.repartitionByRange(num_partitions, *keys) if num_partitions
-              else ranged.repartitionByRange(*keys))
-    numbered = (
-        ranged
-        .withColumn(_PART, F.spark_partition_id())
-        .withColumn(_LOCAL, F.row_number().over(Window.partitionBy(_PART).orderBy(*keys)))
-        .checkpoint(eager=True)
-    )
+    numbered = number_within_ranges(df, order_cols, num_partitions, seed).checkpoint(eager=True)
     counts = sorted(
         (r[_PART], r["n"])
         for r in numbered.groupBy(_PART).agg(F.count(F.lit(1)).alias("n")).collect()
@@ -55,7 +58,7 @@ def with_positions(df: DataFrame, order_cols: list[str], position_col: str = "po
     offset_df = spark.createDataFrame(offsets or [(0, 0)], f"{_PART} int, __offset long")
     positioned = (
         numbered.join(F.broadcast(offset_df), _PART)
-        .withColumn(position_col, (F.col("__offset") + F.col(_LOCAL) - 1).cast("long"))
+        .withColumn(position_col, (F.col("__offset") + F.col(_LOCAL)).cast("long"))
         .drop(_PART, _LOCAL, _TIE, "__offset")
     )
     return positioned, running

@@ -452,3 +452,14 @@ def resent_reading_versions(spark: SparkSession, folder: str) -> DataFrame:
              .alias("measurement_changed"))
         .where(F.col("versions") > 1)
     )
+
+
+def latest_reading_versions(spark: SparkSession, folder: str) -> DataFrame:
+    """One whole row per reading id: the version that first arrived last.
+
+    Versions that arrived together are compared column by column, null lowest.
+    The running maximum combines map-side, however often an id was sent.
+    """
+    dedup = cleaning.drop_duplicate_readings(parsed_readings(spark, folder))
+    latest = dedup.groupBy("id").agg(F.max(F.struct("received_at", F.struct(*dedup.columns).alias("row"))).alias("last"))
+    return latest.select("last.row.*")

@@ -61,9 +61,11 @@ def settled(table: DataFrame, *order: str) -> DataFrame:
 
 def prepare_training_set(spark: SparkSession, folder: str,
                          outlier_method: str | None = "percentile",
-                         numbered: bool = True) -> TrainingSet:
+                         numbered: bool = True, carried: tuple[str, ...] = ()) -> TrainingSet:
     """Fit preprocessing on the training readings and build the feature table.
 
+    ``carried`` names columns of the readings that a numbered table keeps too.
+
     ``numbered`` adds arrival-order positions and contiguous folds (needed
     for cross-validation and row pairing).  Without it the table skips the
     range shuffle and checkpoint and is ordered by (id, received_at, row
@@ -77,7 +79,7 @@ def prepare_training_set(spark: SparkSession, folder: str,
         table = settled(
             state.featurize(positioned)
             .withColumn("fold", contiguous_fold(F.col("position"), n, FOLDS))
-            .select("position", *KEYS, LABEL, *features, "fold"), "position")
+            .select("position", *KEYS, *carried, LABEL, *features, "fold"), "position")
     else:
         row_hash = F.xxhash64(*[F.col(c) for c in fitted.cleaned.columns])
         table = settled(

@@ -17,12 +17,14 @@ from pyspark.ml import Estimator
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sunlit.columns import LABEL
+from sunlit.columns import CATEGORIES, CLIPPED_COLUMNS, LABEL, MEASUREMENTS, SCALED_COLUMNS
+from sunlit.functions.positions import with_positions
+from sunlit.functions.quantiles import quantiles
 from sunlit.operators import models as M
 from sunlit.operators import ridge
 from sunlit.operators.cleaning import training_rows
 from sunlit.operators.publish import ModelRegistry, PublishedModel
-from sunlit.operators.transforms import fit_deduplicated, write_deduplicated
+from sunlit.operators.transforms import derive_features, fit_deduplicated, write_deduplicated
 from sunlit.plans.cleaning_jobs import parsed_readings
 from sunlit.plans.model_jobs import KEYS, TrainingSet, prepare_training_set, train_candidates
 from sunlit.plans.scoring_jobs import log_call
@@ -35,11 +37,15 @@ PENALTIES = [10 ** (-8 + 10 * i / 49) for i in range(50)]
 MONTHS_AT_ONCE = 3
 
 
+def try_penalties(by_fold: dict[int, np.ndarray], penalties: list[float]) -> tuple[list[float], int]:
+    """Mean fold RMSE of each penalty, and the number of the best, the first on ties."""
+    scores = [sum(errors) / len(errors) for errors in (ridge.cross_validate(by_fold, p) for p in penalties)]
+    return scores, min(range(len(penalties)), key=lambda i: (scores[i], i))
+
+
 def tune_ridge(ts: TrainingSet, penalties: list[float], registry: ModelRegistry) -> list[tuple[int, float, float, bool]]:
     """Cross-validate the penalties, publish the best refitted on all rows, and return a row per trial."""
-    by_fold = ridge.product_sums(ts.table, ts.features, LABEL, "fold")
-    scores = [sum(errors) / len(errors) for errors in (ridge.cross_validate(by_fold, p) for p in penalties)]
-    best = min(range(len(penalties)), key=lambda i: (scores[i], i))
+    scores, best = try_penalties(ridge.product_sums(ts.table, ts.features, LABEL, "fold"), penalties)
     winner = M.SuppliedCandidate("ridge", ridge.RidgeRegression(penalty=penalties[best]))
     model = M.fit_model(winner, ts.table, ts.features)
     registry.publish(PublishedModel("ridge", ts.state, model, scores[best], winner.parameters(), winner.regressor))
@@ -151,3 +157,51 @@ def latest_panel_status(spark: SparkSession, folder: str, registry: str | None =
     out = out or new_work_dir(spark, "panel-status")
     records.panel_status_into(spark, folder, ModelRegistry(spark, root).published(), out)
     return records.panel_status(spark, out)
+
+
+def panel_efficiency_gap(spark: SparkSession, folder: str) -> DataFrame:
+    """Panels ranked by how far their measured efficiency falls short of what a model expects.
+
+    Each reading's expectation comes from the ridge model of the four folds that
+    do not hold it, so no panel is judged by a model that learnt the reading.
+    """
+    ts = prepare_training_set(spark, folder, carried=("panel_id",))
+    by_fold = ridge.product_sums(ts.table, ts.features, LABEL, "fold")
+    penalty = PENALTIES[try_penalties(by_fold, PENALTIES)[1]]
+    expected = F.lit(None).cast("double")
+    for fold in by_fold:
+        intercept, *weights = ridge.solve(sum(s for f, s in by_fold.items() if f != fold), penalty).tolist()
+        model = sum((F.lit(w) * F.col(c) for c, w in zip(ts.features, weights, strict=True)), F.lit(intercept))
+        expected = F.when(F.col("fold") == fold, model).otherwise(expected)
+    panels = (ts.table.select("panel_id", LABEL, expected.alias("expected")).groupBy("panel_id")
+              .agg(F.count(F.lit(1)).alias("readings"), F.avg(LABEL).alias("mean_efficiency"),
+                   F.avg("expected").alias("mean_expected"))
+              .withColumn("gap", F.col("mean_efficiency") - F.col("mean_expected"))
+              .withColumn("unnamed", F.col("panel_id").isNull()))
+    ranked, _ = with_positions(panels, ["gap", "unnamed", "panel_id"])
+    return ranked.select("panel_id", "readings", "mean_efficiency", "mean_expected", "gap",
+                         (F.col("position") + 1).cast("int").alias("rank"))
+
+
+def scoring_drift_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Per column, how far the new readings have moved from those that the preprocessing was fitted on.
+
+    Shares of missing cells in both tables, the share of new values outside the
+    fitted bounds or levels, and the median of the scaled new values, which is
+    zero where nothing has moved.
+    """
+    fitted = fit_deduplicated(write_deduplicated(parsed_readings(spark, folder)))
+    state, new = fitted.state, parsed_readings(spark, folder, "new_readings")
+    share = lambda condition: F.avg(F.coalesce(condition, F.lit(False)).cast("double"))
+    given = [*MEASUREMENTS, *CATEGORIES]
+    missing = [rows.agg(*(share(F.col(c).isNull()).alias(c) for c in given)).first() for rows in (fitted.deduplicated, new)]
+    prepared = derive_features(state.clean(new))
+    known = {c: [level for column, level, *_ in state.levels if column == c] for c in CATEGORIES}
+    beyond = {c: (F.col(c) < lower) | (F.col(c) > upper) for c, (lower, upper) in state.clip_bounds.items() if lower is not None}
+    beyond |= {c: ~F.col(c).isin(levels) for c, levels in known.items()}
+    outside = prepared.agg(*(share(condition).alias(c) for c, condition in beyond.items())).first().asDict()
+    shifts = quantiles(state.apply(new), SCALED_COLUMNS, [0.5])
+    rows = [(c, *((m[c] if c in given else None) for m in missing), outside.get(c, 0.0), shifts[c][0] if c in shifts else None)
+            for c in [*CLIPPED_COLUMNS, *CATEGORIES]]
+    return spark.createDataFrame(rows, "column_name string, train_missing double, new_missing double, outside double, "
+                                       "median_shift double")

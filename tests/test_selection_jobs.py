@@ -122,3 +122,34 @@ def test_panel_status_in_any_order(spark, small_folder, registry, tmp_path):
         assert {r["panel_id"]: tuple(r) for r in found.select(*names).collect()} == {p: row for p, (_, row) in best.items()}
         assert found.count() == len(best)
         assert found.where("predicted_efficiency is null").isEmpty()
+
+
+def test_panels_are_judged_by_other_readings(spark, small_folder):
+    found = selection_jobs.panel_efficiency_gap(spark, small_folder).toPandas().sort_values("rank")
+    ts = prepare_training_set(spark, small_folder, carried=("panel_id",))
+    rows = ts.table.select("panel_id", *ts.features, LABEL, "fold").toPandas()
+    x, y, fold = rows[ts.features].to_numpy(float), rows[LABEL].to_numpy(), rows["fold"].to_numpy()
+    errors = lambda p: np.mean([math.sqrt(np.mean((y[fold == f] - predict(p, f)) ** 2)) for f in range(5)])
+    predict = lambda p, f: (lambda w: w[0] + x[fold == f] @ w[1:])(plain_ridge(x[fold != f], y[fold != f], p))
+    penalty = min(selection_jobs.PENALTIES, key=errors)
+    for f in range(5):
+        rows.loc[fold == f, "expected"] = predict(penalty, f)
+    panels = rows.fillna({"panel_id": "none"}).groupby("panel_id").agg(n=(LABEL, "size"), mean=(LABEL, "mean"), expected=("expected", "mean"))
+    assert len(found) == len(panels) and found["readings"].sum() == ts.n and found["rank"].tolist() == [*range(1, len(panels) + 1)]
+    assert (np.diff(found["gap"]) >= 0).all()
+    wanted = panels.reindex(found["panel_id"].fillna("none"))
+    assert (wanted["n"].to_numpy() == found["readings"].to_numpy()).all()
+    assert np.allclose(wanted["mean"] - wanted["expected"], found["gap"], atol=1e-5)
+
+
+def test_drift_of_equal_and_moved_readings(spark, small_folder, tmp_path):
+    readings = spark.read.parquet(f"{small_folder}/readings.parquet")
+    readings.write.parquet(f"{tmp_path}/readings.parquet")
+    moved = readings.drop("efficiency").withColumn("temperature", F.lit(1000.0)).withColumn("string_id", F.lit("Z9"))
+    moved.withColumn("voltage", F.lit(None).cast("double")).write.parquet(f"{tmp_path}/new_readings.parquet")
+    found = {r["column_name"]: r for r in selection_jobs.scoring_drift_report(spark, str(tmp_path)).collect()}
+    assert len(found) == 28
+    assert found["temperature"]["outside"] == found["string_id"]["outside"] == found["voltage"]["new_missing"] == 1
+    assert found["temperature"]["median_shift"] > 0.5 and abs(found["humidity"]["median_shift"]) < 0.1
+    assert found["irradiance"]["outside"] < 0.03 and 0 < found["irradiance"]["train_missing"] < 0.1
+    assert found["power"]["train_missing"] is None and found["maintenance_count"]["median_shift"] is None

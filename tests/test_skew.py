@@ -74,3 +74,10 @@ def test_hash_folds_with_a_hot_id(spark, skewed):
     pdf = folds.toPandas()
     assert set(pdf["fold"].unique()) <= set(range(5))
     assert isinstance(pdf, pd.DataFrame)
+
+
+def test_numbering_shuffles_once(spark):
+    from sunlit.functions.positions import number_within_ranges
+
+    plan = number_within_ranges(spark.range(100), ["id"], None, 1)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange") == 1
