@@ -86,8 +86,13 @@ def merge(parts: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.nd
     """Distinct codes in order and the sums of their counts."""
     if not parts:
         return np.zeros(0, np.uint64), np.zeros(0)
-    codes, at = np.unique(np.concatenate([c for c, _ in parts]), return_inverse=True)
-    return codes, np.bincount(at, np.concatenate([n for _, n in parts]), len(codes))
+    codes = np.concatenate([c for c, _ in parts])
+    order = np.argsort(codes, kind="stable")  # quick, as each part is in order already
+    codes = codes[order]
+    first = np.flatnonzero(np.append(True, codes[1:] != codes[:-1])[:len(codes)])
+    if not len(first):
+        return codes, np.zeros(0)
+    return codes[first], np.add.reduceat(np.concatenate([n for _, n in parts])[order], first).astype(float)
 
 
 def count_codes(texts: list[list[bytes]], weight: int) -> tuple[np.ndarray, np.ndarray]:
@@ -211,7 +216,7 @@ def score_documents(docs: DataFrame, trains, id_col: str = "doc_id", text_col: s
             counts = np.pad(counts, (0, len(numbered) - len(counts)))
             counts += np.bincount(np.array(found, np.int64), minlength=len(counts))
             parts += [count_codes(t, learns) for learns, t in enumerate(texts)]
-            if sum(len(c) for c, _ in parts[1:]) > 2 * len(parts[0][0]) + (1 << 21):
+            if sum(len(c) for c, _ in parts[1:]) > len(parts[0][0]) // 2 + (1 << 20):
                 parts = [merge(parts)]
         if numbered:
             keys, order = sorted_keys(list(numbered))

@@ -74,10 +74,14 @@ def unit(vectors: pd.Series) -> np.ndarray:
 
 
 def best(queries: np.ndarray, query_ids: np.ndarray, vectors: np.ndarray, ids: np.ndarray, k: int) -> pd.DataFrame:
-    """The k nearest of the vectors for each query, by exact cosine."""
-    score = queries @ vectors.T
+    """The k nearest of the vectors for each query, by exact cosine, the smaller ids on ties."""
+    order = np.argsort(ids, kind="stable")
+    ids, score = ids[order], queries @ vectors[order].T
     k = min(k, len(ids))
     at = np.argpartition(-score, k - 1, axis=1)[:, :k]
+    last = np.take_along_axis(score, at, axis=1).min(axis=1, keepdims=True)
+    tied = (score >= last).sum(axis=1) > k  # more than k reach the last place
+    at[tied] = np.argsort(-score[tied], axis=1, kind="stable")[:, :k]
     return pd.DataFrame({"query": np.repeat(query_ids, k), "found": ids[at].ravel(),
                          "score": np.take_along_axis(score, at, axis=1).ravel()})
 

@@ -4,6 +4,7 @@ import itertools
 import random
 
 import numpy as np
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from sunlit.llm import id_files, neighbours, passages, simhash
@@ -108,3 +109,23 @@ def test_curve_steps_to_a_neighbour():
     cells = np.array(list(itertools.product(range(8), repeat=3)))
     path = cells[np.argsort(neighbours.hilbert_keys(cells, 3))]
     assert (np.abs(np.diff(path, axis=0)).sum(axis=1) == 1).all()
+
+
+def test_equal_cosines_go_to_smaller_ids(spark):
+    # One query and 40 vectors at the same angle to it, each along another axis.
+    rows = [(0, [1.0] * 40), *((i, [float(i == axis) for axis in range(1, 41)]) for i in range(40, 0, -1))]
+    table = spark.createDataFrame(rows, "vec_id long, embedding array<double>").repartition(4)
+    found = neighbours.nearest_neighbours(table, F.col("id") == 0).orderBy("rank").collect()
+    assert [(r["rank"], r["vec_id"]) for r in found] == [(i, i) for i in range(1, 6)]
+
+
+def test_most_neighbours_are_found_in_many_blocks(spark):
+    draw = np.random.default_rng(9)
+    vectors = (draw.normal(size=(60, 16))[draw.integers(0, 60, 9000)] + 0.3 * draw.normal(size=(9000, 16))).tolist()
+    table = spark.createDataFrame(list(enumerate(vectors)), "vec_id long, embedding array<double>").repartition(4)
+    found = {(r["query_id"], r["vec_id"]) for r in neighbours.nearest_neighbours(table, F.col("id") % 50 == 0).collect()}
+    units = np.array(vectors) / np.linalg.norm(vectors, axis=1, keepdims=True)
+    cosine = units[::50] @ units.T
+    cosine[np.arange(180), np.arange(0, 9000, 50)] = -2
+    wanted = {(q * 50, v) for q, near in enumerate(np.argsort(-cosine, axis=1)[:, :5].tolist()) for v in near}
+    assert len(found) == 900 and len(found & wanted) >= 0.9 * 900
