@@ -27,13 +27,14 @@ SENT = "block string, bucket long, keys binary, numbers binary"
 ROWS = 2000
 
 
-def pack(numbers: np.ndarray) -> bytes:
-    """Bytes of unsigned 64-bit numbers, the highest bytes of all first, so that zeros lie together."""
-    return numbers.astype(">u8").view(np.uint8).reshape(-1, 8).T.tobytes()
+def pack(numbers: np.ndarray, size: int = 8) -> bytes:
+    """Unsigned numbers of ``size`` bytes each, the highest bytes of all first, so that zeros lie together."""
+    return numbers.astype(f">u{size}").view(np.uint8).reshape(-1, size).T.tobytes()
 
 
-def unpack(raw: bytes) -> np.ndarray:
-    return np.ascontiguousarray(np.frombuffer(raw, np.uint8).reshape(8, -1).T).view(">u8").ravel().astype(np.uint64)
+def unpack(raw: bytes, size: int = 8) -> np.ndarray:
+    raw = np.ascontiguousarray(np.frombuffer(raw, np.uint8).reshape(size, -1).T)
+    return raw.view(f">u{size}").ravel().astype(f"u{size}")
 
 
 def write_blocks(docs: DataFrame, folder: str) -> tuple[DataFrame, int]:
@@ -120,7 +121,9 @@ def each_block(blocks: DataFrame, work: Callable[..., Iterator[pd.DataFrame]], s
 
     def run(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
-            for row in frame.itertuples(index=False):
-                yield from work(*row)
+            rows = list(frame.itertuples(index=False, name=None))
+            del frame  # so that the work can let go of large columns that it has read
+            while rows:
+                yield from work(*rows.pop(0))
 
     return blocks.mapInPandas(run, schema)

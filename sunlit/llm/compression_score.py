@@ -38,7 +38,7 @@ START = END * ORDER + b" "
 #: Added to every token count of the base score.
 ADDED = 0.1
 #: Texts of a block whose codes are in memory at a time, and codes of each block that set the ranges.
-ROWS, SAMPLE = 500, 256
+ROWS, SAMPLE = 200, 256
 #: Ranges of codes for each block, so that a task holds few enough codes of the whole corpus.
 RANGES = 4
 
@@ -108,7 +108,7 @@ def range_edges(blocks: DataFrame, n_ranges: int) -> np.ndarray:
     """
 
     def sample(block: str) -> Iterator[pd.DataFrame]:
-        for batch in read_block(block, ["text"], ROWS // 5):
+        for batch in read_block(block, ["text"], ROWS // 2):
             codes, _ = count_codes([tokens(t) for t in batch.column(0).to_pylist()], 1)
             yield pd.DataFrame({"codes": [pack(codes[np.linspace(0, len(codes) - 1, SAMPLE).astype(int)])]})
             return
@@ -234,13 +234,18 @@ def score_documents(docs: DataFrame, trains, id_col: str = "doc_id", text_col: s
 
     def score(block: str, replies, keys, scores) -> Iterator[pd.DataFrame]:
         numbered, held = _Numbered(), []
-        codes = np.concatenate([unpack_keys(k) for k in keys]) if keys is not None else np.zeros(0, np.uint64)
-        scores = unpack_replies(scores).astype(np.uint32).view(np.float32)
+        n_codes = [len(k) // 8 for k in keys] if keys is not None else []
+        codes, found, end = np.empty(sum(n_codes), np.uint64), np.empty(sum(n_codes), np.float32), 0
+        for i, n in enumerate(n_codes):
+            codes[end:end + n], found[end:end + n] = unpack_keys(keys[i]), unpack(scores[i], 4).view(np.float32)
+            end += n
+        scores = found
+        del keys
         for batch in read_block(block, rows=ROWS):
             ids, texts, learns = (c.to_pylist() for c in batch.columns)
             texts = [tokens(t) for t in texts]
-            for key, found, learnt, model in zip(ids, texts, learns, score_texts(texts, codes, scores), strict=True):
-                held.append((key, not learnt, np.fromiter(map(numbered.__getitem__, found), np.int32, len(found)), model))
+            for key, words, learnt, model in zip(ids, texts, learns, score_texts(texts, codes, scores), strict=True):
+                held.append((key, not learnt, np.fromiter(map(numbered.__getitem__, words), np.int32, len(words)), model))
         if not held:
             return
         _, order = sorted_keys(list(numbered))
@@ -280,7 +285,7 @@ def score_ranges(sent: DataFrame, n_ranges: int, edges: np.ndarray, folder: str)
         scores = score_codes(codes, counts, (shared["code"].to_numpy(np.int64).view(np.uint64), shared["n"].to_numpy(float)))
         scores = scores.astype(np.float32).view(np.uint32)
         return pd.DataFrame({"block": frame["block"], "bucket": frame["bucket"],
-                             "scores": [pack(scores[np.searchsorted(codes, k)]) for k in keys]})
+                             "scores": [pack(scores[np.searchsorted(codes, k)], 4) for k in keys]})
 
     (by_bucket(sent, n_ranges).cogroup(by_bucket(needed, n_ranges))
      .applyInPandas(reply, "block string, bucket long, scores binary").write.parquet(f"{folder}/scores"))
