@@ -25,6 +25,8 @@ from sunlit.llm.storage import open_read
 SENT = "block string, bucket long, keys binary, numbers binary"
 #: Rows read from a block at a time.
 ROWS = 2000
+#: Keys that are sent at a time, but for those of one bucket.
+KEYS = 1 << 18
 
 
 def pack(numbers: np.ndarray, size: int = 8) -> bytes:
@@ -66,11 +68,21 @@ def bucket_slices(keys: np.ndarray, buckets: int | np.ndarray) -> Iterator[tuple
         yield bucket, slice(int(cuts[bucket]), int(cuts[bucket + 1]))
 
 
+def sent_frames(block: str, keys: np.ndarray, numbers: np.ndarray, buckets: int | np.ndarray) -> Iterator[pd.DataFrame]:
+    """A block's distinct sorted keys and their numbers, packed by bucket, a few buckets at a time."""
+    rows, n = [], 0
+    for bucket, part in bucket_slices(keys, buckets):
+        rows.append((block, bucket, pack(np.diff(keys[part], prepend=np.uint64(0))), pack(numbers[part])))
+        n += part.stop - part.start
+        if n >= KEYS:
+            yield pd.DataFrame(rows, columns=["block", "bucket", "keys", "numbers"])
+            rows, n = [], 0
+    yield pd.DataFrame(rows, columns=["block", "bucket", "keys", "numbers"])
+
+
 def sent_rows(block: str, keys: np.ndarray, numbers: np.ndarray, buckets: int | np.ndarray) -> pd.DataFrame:
-    """A block's distinct sorted keys and their numbers, packed by bucket."""
-    rows = [(block, bucket, pack(np.diff(keys[part], prepend=np.uint64(0))), pack(numbers[part]))
-            for bucket, part in bucket_slices(keys, buckets)]
-    return pd.DataFrame(rows, columns=["block", "bucket", "keys", "numbers"])
+    """The same in one frame."""
+    return pd.concat(list(sent_frames(block, keys, numbers, buckets)), ignore_index=True)
 
 
 def unpack_keys(raw: bytes) -> np.ndarray:

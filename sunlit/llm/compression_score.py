@@ -24,8 +24,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
-from sunlit.llm.blocks import (SENT, by_bucket, each_block, pack, read_block, sent_rows, total_by_key, unpack, unpack_keys,
-                               unpack_replies, with_replies, write_blocks)
+from sunlit.llm.blocks import (SENT, by_bucket, each_block, pack, read_block, sent_frames, sent_rows, total_by_key, unpack,
+                               unpack_keys, unpack_replies, with_replies, write_blocks)
 from sunlit.llm.language import fold
 from sunlit.session import new_work_dir
 
@@ -83,22 +83,23 @@ def cut(codes: np.ndarray, depth: int) -> np.ndarray:
 
 
 def merge(parts: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
-    """Distinct codes in order and the sums of their counts."""
+    """Distinct codes in order and the sums of their counts; empties the list to save memory."""
     if not parts:
-        return np.zeros(0, np.uint64), np.zeros(0)
-    codes = np.concatenate([c for c, _ in parts])
+        return np.zeros(0, np.uint64), np.zeros(0, np.uint64)
+    codes, counts = (np.concatenate([part[i] for part in parts]) for i in (0, 1))
+    parts.clear()
     order = np.argsort(codes, kind="stable")  # quick, as each part is in order already
     codes = codes[order]
+    counts = counts[order]
+    del order
     first = np.flatnonzero(np.append(True, codes[1:] != codes[:-1])[:len(codes)])
-    if not len(first):
-        return codes, np.zeros(0)
-    return codes[first], np.add.reduceat(np.concatenate([n for _, n in parts])[order], first).astype(float)
+    return codes[first], np.add.reduceat(counts, first) if len(first) else counts
 
 
 def count_codes(texts: list[list[bytes]], weight: int) -> tuple[np.ndarray, np.ndarray]:
     """Distinct codes of the texts in order, each occurrence counted as ``weight``."""
     codes, n = np.unique(text_codes(texts)[0], return_counts=True)
-    return codes, n * float(weight)
+    return codes, n.astype(np.uint32) * np.uint32(weight)
 
 
 def range_edges(blocks: DataFrame, n_ranges: int) -> np.ndarray:
@@ -216,12 +217,15 @@ def score_documents(docs: DataFrame, trains, id_col: str = "doc_id", text_col: s
             counts = np.pad(counts, (0, len(numbered) - len(counts)))
             counts += np.bincount(np.array(found, np.int64), minlength=len(counts))
             parts += [count_codes(t, learns) for learns, t in enumerate(texts)]
+            del texts, found
             if sum(len(c) for c, _ in parts[1:]) > len(parts[0][0]) // 2 + (1 << 20):
                 parts = [merge(parts)]
         if numbered:
             keys, order = sorted_keys(list(numbered))
             yield sent_rows(block, keys, counts[order], n_blocks).assign(kind="word")
-            yield sent_rows(block, *merge(parts), edges).assign(kind="code")
+            del numbered, keys, order, counts
+            for frame in sent_frames(block, *merge(parts), edges):
+                yield frame.assign(kind="code")
 
     each_block(blocks, count, f"{SENT}, kind string").write.partitionBy("kind").parquet(f"{folder}/counts")
     sent = spark.read.schema(f"{SENT}, kind string").parquet(f"{folder}/counts")
@@ -282,7 +286,8 @@ def score_ranges(sent: DataFrame, n_ranges: int, edges: np.ndarray, folder: str)
         keys = [unpack_keys(k) for k in frame["keys"]]
         codes, counts = merge(list(zip(keys, map(unpack, frame["numbers"]), strict=True)))
         shared = shared.sort_values("code")
-        scores = score_codes(codes, counts, (shared["code"].to_numpy(np.int64).view(np.uint64), shared["n"].to_numpy(float)))
+        across = shared["code"].to_numpy(np.int64).view(np.uint64), shared["n"].to_numpy(float)
+        scores = score_codes(codes, counts.astype(float), across)
         scores = scores.astype(np.float32).view(np.uint32)
         return pd.DataFrame({"block": frame["block"], "bucket": frame["bucket"],
                              "scores": [pack(scores[np.searchsorted(codes, k)], 4) for k in keys]})
