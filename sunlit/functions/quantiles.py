@@ -185,7 +185,7 @@ def _seed(t: _Target, sketch_probs: list[float], sketch: list | None) -> None:
         t.lo, t.hi, t.seeded = lo, hi, True
 
 
-def _interpolate(a: float, b: float, frac: float) -> float:
+def interpolate(a: float, b: float, frac: float) -> float:
     if frac == 0 or a == b:
         return a
     if math.isinf(a) or math.isinf(b):
@@ -193,9 +193,9 @@ def _interpolate(a: float, b: float, frac: float) -> float:
     return a + frac * (b - a)
 
 
-def exact_quantiles(df: DataFrame, columns: list[str], probs,
-                    persist: bool | None = None) -> dict[str, list[float | None]]:
-    """Exact linearly interpolated quantiles of double columns.
+def exact_order_statistics(df: DataFrame, columns: list[str], probs,
+                           persist: bool | None = None) -> dict[str, list[tuple[float, float, float] | None]]:
+    """The two neighbouring values behind each quantile, and how far it lies from the first to the second.
 
     ``probs`` is one list of probabilities for every column, or a dict from
     column to its own list.  A column without non-null values gets ``None``.
@@ -274,7 +274,7 @@ def exact_quantiles(df: DataFrame, columns: list[str], probs,
                 ranks, frac = entry
                 got = [fixed[(ci, r)] if (ci, r) in fixed else targets[(ci, r)].value
                        for r in ranks]
-                vals.append(got[0] if len(got) == 1 else _interpolate(got[0], got[1], frac))
+                vals.append((got[0], got[-1], frac))
             out[c] = vals
         return out
     finally:
@@ -282,6 +282,13 @@ def exact_quantiles(df: DataFrame, columns: list[str], probs,
             data.unpersist()
 
 
+def exact_quantiles(df: DataFrame, columns: list[str], probs,
+                    persist: bool | None = None) -> dict[str, list[float | None]]:
+    """Exact linearly interpolated quantiles of double columns; see ``exact_order_statistics``."""
+    found = exact_order_statistics(df, columns, probs, persist)
+    return {c: [v and interpolate(*v) for v in values] for c, values in found.items()}
+
+
 def approx_quantiles(df: DataFrame, columns: list[str], probs,
                      relative_error: float = 1e-4) -> dict[str, list[float | None]]:
     """One-pass approximate quantiles (Greenwald-Khanna summaries merged across tasks).

@@ -51,6 +51,15 @@ class GbtPreset:
         return {k: float(v) for k, v in asdict(self).items()
                 if k != "name" and v is not None}
 
+    @property
+    def not_applied(self) -> list[str]:
+        """The parameters that were given but that Spark's learner cannot honour.
+
+        A tree of limited depth never has more than 2^depth leaves, so a limit from there on holds by itself.
+        """
+        given = [name for name in ("gamma", "reg_alpha", "reg_lambda") if getattr(self, name)]
+        return given + (["num_leaves"] if self.num_leaves and self.num_leaves < 2**self.max_depth else [])
+
     def estimator(self, features_col: str = FEATURES_VECTOR, label_col: str = LABEL) -> GBTRegressor:
         est = GBTRegressor(
             featuresCol=features_col, labelCol=label_col, predictionCol=PREDICTION,
@@ -74,6 +83,10 @@ GBT_SHALLOW = GbtPreset("gbt_shallow", n_trees=6509, learning_rate=0.007786, max
 
 PRESETS = [GBT_DEEP, GBT_SHALLOW]
 
+# A set of parameters found by an earlier search: 1041 depth-3 trees.
+GBT_GIVEN = GbtPreset("gbt_given", n_trees=1041, learning_rate=0.013712273, max_depth=3, subsample=0.656434248,
+                      colsample=0.665553645, reg_alpha=0.856642778, reg_lambda=6.650067201, num_leaves=35)
+
 
 @dataclass(frozen=True)
 class TreeCandidate:
@@ -133,10 +146,14 @@ CANDIDATES = [LINEAR, TREE]
 
 
 def candidate_from_parameters(name: str, parameters: dict[str, float]) -> Candidate:
-    """The candidate of this name with the parameters that were saved with its model."""
+    """The candidate of this name with the parameters that were saved with its model.
+
+    Other names than those of presets and quick candidates are boosted trees.
+    """
     known = {c.name: c for c in [*PRESETS, *CANDIDATES]}
     whole = ("n_trees", "max_depth", "seed")
-    return replace(known[name], **{k: int(v) if k in whole else v for k, v in parameters.items()})
+    values = {k: int(v) if k in whole else v for k, v in parameters.items()}
+    return replace(known[name], **values) if name in known else GbtPreset(name, **values)
 
 
 def model_pipeline(candidate: Candidate, feature_cols: list[str]) -> Pipeline:

@@ -4,8 +4,9 @@ Layout of a published folder::
 
     <folder>/state/   the preprocessing statistics (a small Parquet table)
     <folder>/model/   the Spark ML PipelineModel (assembler + boosted trees)
-    <folder>/meta/    one JSON row: name, cross-validated RMSE, parameters
+    <folder>/meta/    one JSON row: name, cross-validated RMSE, parameters, and those of them that were not applied
     <folder>/estimator/   the unfitted regressor, if a caller supplied it
+    <folder>/effects/     what each value of a column adds to the prediction, if the model has that
 
 A registry is a folder of candidates keyed by name.  One model at a time is
 published: each release has a folder of its own, and a table lists them, so
@@ -22,7 +23,7 @@ from pyspark.ml import Estimator, PipelineModel
 from pyspark.ml.util import DefaultParamsReader
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, MapType, StringType, StructField, StructType
+from pyspark.sql.types import ArrayType, DoubleType, MapType, StringType, StructField, StructType
 
 from sunlit.operators.models import PREDICTION, Candidate, SuppliedCandidate, candidate_from_parameters, predict
 from sunlit.operators.transforms import PreprocessingState
@@ -32,6 +33,7 @@ META_SCHEMA = StructType([
     StructField("cv_rmse", DoubleType()),
     StructField("parameters", MapType(StringType(), DoubleType())),
 ])
+SAVED_SCHEMA = StructType([*META_SCHEMA, StructField("not_applied", ArrayType(StringType()))])
 
 
 RELEASES_SCHEMA = "release long, folder string"
@@ -51,6 +53,10 @@ class PublishedModel:
     parameters: dict[str, float] = field(default_factory=dict)
     #: An unfitted regressor that refits this model, where its name and parameters do not say how.
     estimator: Estimator | None = None
+    #: A column of the readings and ``effect``: what each of its values adds to the prediction.  Other values add nothing.
+    effects: DataFrame | None = None
+    #: Parameters that were given but that the learner cannot honour.
+    not_applied: list[str] = field(default_factory=list)
 
     @property
     def candidate(self) -> Candidate:
@@ -70,12 +76,15 @@ class PublishedModel:
         self.model.write().overwrite().save(f"{folder}/model")
         if self.estimator is not None:
             self.estimator.write().overwrite().save(f"{folder}/estimator")
-        self.metadata(spark).coalesce(1).write.mode("overwrite").json(f"{folder}/meta")
+        if self.effects is not None:
+            self.effects.write.mode("overwrite").parquet(f"{folder}/effects")
+        row = (*self.metadata(spark).first(), self.not_applied)
+        spark.createDataFrame([row], SAVED_SCHEMA).coalesce(1).write.mode("overwrite").json(f"{folder}/meta")
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> "PublishedModel":
         folder = folder.rstrip("/")
-        meta = spark.read.schema(META_SCHEMA).json(f"{folder}/meta").first()
+        meta = spark.read.schema(SAVED_SCHEMA).json(f"{folder}/meta").first()
         return cls(
             name=meta["model_name"],
             state=PreprocessingState.load(spark, f"{folder}/state"),
@@ -84,12 +93,20 @@ class PublishedModel:
             parameters=dict(meta["parameters"] or {}),
             estimator=(DefaultParamsReader.loadParamsInstance(f"{folder}/estimator", spark)
                        if path_exists(spark, f"{folder}/estimator") else None),
+            not_applied=list(meta["not_applied"] or []),
+            effects=spark.read.parquet(f"{folder}/effects") if path_exists(spark, f"{folder}/effects") else None,
         )
 
     def score(self, parsed: DataFrame, output_col: str = "predicted_efficiency") -> DataFrame:
         """Preprocess parsed readings with the stored state and predict; never clamps."""
         features = self.state.apply(parsed)
-        return predict(self.model, features).withColumnRenamed(PREDICTION, output_col)
+        scored = predict(self.model, features).withColumnRenamed(PREDICTION, output_col)
+        if self.effects is None:
+            return scored
+        column = self.effects.columns[0]
+        added = self.effects.select(F.col(column).alias("__value"), F.col("effect").alias("__effect"))
+        return (scored.join(added, F.col(column) == F.col("__value"), "left")
+                .withColumn(output_col, F.col(output_col) + F.coalesce("__effect", F.lit(0.0))).drop("__value", "__effect"))
 
 
 class ModelRegistry:

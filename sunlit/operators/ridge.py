@@ -59,12 +59,14 @@ def product_sums(rows: DataFrame, features: list[str] | Column, label: str, grou
     return {int(g): part["total"].to_numpy().reshape(math.isqrt(len(part)), -1) for g, part in cells.groupby("group")}
 
 
-def solve(sums: np.ndarray, penalty: float) -> np.ndarray:
+def solve(sums: np.ndarray, penalty: float, n: float | None = None) -> np.ndarray:
     """Intercept and coefficients that minimise the mean squared error plus ``penalty`` times the squared coefficients.
 
     Where several coefficients fit equally well, as for equal features, the
-    weight is shared out evenly among them.
+    weight is shared out evenly among them.  ``n`` is the number of rows where
+    the first sum does not count them, as after ``group_effects.eliminated``.
     """
+    penalty = penalty * n / sums[0, 0] if n else penalty
     mean = sums[0, 1:] / sums[0, 0]
     spread = sums[1:, 1:] / sums[0, 0] - np.outer(mean, mean)
     size = np.sqrt(np.clip(np.diag(spread)[:-1], 0, None))
@@ -75,10 +77,10 @@ def solve(sums: np.ndarray, penalty: float) -> np.ndarray:
     return np.append(mean[-1] - found @ mean[:-1], found)
 
 
-def squared_error(sums: np.ndarray, weights: np.ndarray) -> float:
+def squared_error(sums: np.ndarray, weights: np.ndarray, n: float | None = None) -> float:
     """Mean squared error of a linear model, given as by ``solve``, over the rows behind the sums."""
     errors = np.append(-weights, 1.0)
-    return max(0.0, float(errors @ sums @ errors / sums[0, 0]))
+    return max(0.0, float(errors @ sums @ errors / (n or sums[0, 0])))
 
 
 def cross_validate(by_fold: dict[int, np.ndarray], penalty: float) -> list[float]:
@@ -87,6 +89,35 @@ def cross_validate(by_fold: dict[int, np.ndarray], penalty: float) -> list[float
             for fold, held in sorted(by_fold.items())]
 
 
+def chosen(by_fold: dict[int, np.ndarray], columns: list[int]) -> dict[int, np.ndarray]:
+    """The sums of some of the features only, given by their places from 0, as if no other had been summed."""
+    kept = [0, *(c + 1 for c in columns), -1]
+    return {fold: sums[np.ix_(kept, kept)] for fold, sums in by_fold.items()}
+
+
+def linear(weights: np.ndarray, features: list[str]) -> Column:
+    """The prediction of a linear model, given as by ``solve``, for a row."""
+    intercept, *coefficients = weights.tolist()
+    return sum((F.lit(w) * F.col(c) for c, w in zip(features, coefficients, strict=True)), F.lit(intercept))
+
+
+def held_out_prediction(by_fold: dict[int, np.ndarray], features: list[str], penalty: float, fold: str = "fold") -> Column:
+    """Each row's prediction by the model fitted on the folds that do not hold it."""
+    expected = F.lit(None).cast("double")
+    for held in by_fold:
+        model = linear(solve(sum(s for f, s in by_fold.items() if f != held), penalty), features)
+        expected = F.when(F.col(fold) == held, model).otherwise(expected)
+    return expected
+
+
+def linear_model(weights: np.ndarray, features_col: str, prediction_col: str, uid: str = "ridge") -> LinearRegressionModel:
+    """Weights, given as by ``solve``, as a Spark ML model."""
+    intercept, *coefficients = weights.tolist()
+    model = LinearRegressionModel(JavaWrapper._new_java_obj(
+        "org.apache.spark.ml.regression.LinearRegressionModel", uid, Vectors.dense(coefficients), intercept))
+    return model.setFeaturesCol(features_col).setPredictionCol(prediction_col)
+
+
 class RidgeRegression(Estimator, HasFeaturesCol, HasLabelCol, HasPredictionCol, DefaultParamsReadable, DefaultParamsWritable):
     """Least squares with a penalty on the squared coefficients, none by default, in one pass over the rows."""
 
@@ -112,7 +143,5 @@ class RidgeRegression(Estimator, HasFeaturesCol, HasLabelCol, HasPredictionCol,
         sums = product_sums(dataset, features, self.getLabelCol()).get(0)
         if sums is None:
             raise ValueError("no rows to fit a regression on")
-        intercept, *coefficients = solve(sums, self.getOrDefault(self.penalty)).tolist()
-        model = LinearRegressionModel(JavaWrapper._new_java_obj(
-            "org.apache.spark.ml.regression.LinearRegressionModel", self.uid, Vectors.dense(coefficients), intercept))
-        return model.setFeaturesCol(self.getFeaturesCol()).setPredictionCol(self.getPredictionCol())
+        weights = solve(sums, self.getOrDefault(self.penalty))
+        return linear_model(weights, self.getFeaturesCol(), self.getPredictionCol(), self.uid)

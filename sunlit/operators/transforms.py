@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from sunlit.columns import CATEGORIES, CLIPPED_COLUMNS, DROPPED_FEATURES, SCALED_COLUMNS
 from sunlit.functions.features import derived_feature_columns
-from sunlit.functions.quantiles import quantiles
+from sunlit.functions.quantiles import exact_order_statistics, interpolate, quantiles
 from sunlit.operators.cleaning import (clamp, clamp_ranges, drop_duplicate_readings,
                                        empty_category_fill, fill_constants, fit_category_modes,
                                        fit_median_fill, fit_negative_fill, fit_valid_medians,
@@ -24,6 +24,9 @@ from sunlit.operators.cleaning import (clamp, clamp_ranges, drop_duplicate_readi
 from sunlit.session import new_work_dir
 
 OUTLIER_METHODS = ("percentile", "iqr", None)
+#: The quantiles that each outlier method takes its bounds from.
+BOUND_QUANTILES = {"percentile": [0.01, 0.99], "iqr": [0.25, 0.75]}
+QUARTILES = [0.25, 0.5, 0.75]
 
 
 def derive_features(df: DataFrame) -> DataFrame:
@@ -31,25 +34,23 @@ def derive_features(df: DataFrame) -> DataFrame:
     return df.withColumns(derived_feature_columns())
 
 
+def outlier_bounds(quantile: dict[float, float | None], method: str) -> tuple[float | None, float | None]:
+    """Clip bounds from a column's quantiles: [p1, p99] or the interquartile fences."""
+    lower, upper = (quantile[p] for p in BOUND_QUANTILES[method])
+    if method == "percentile" or lower is None:
+        return lower, upper
+    return lower - 1.5 * (upper - lower), upper + 1.5 * (upper - lower)
+
+
 def fit_clip_bounds(df: DataFrame, columns: list[str] = CLIPPED_COLUMNS,
                     method: str = "percentile",
                     quantile_method: str = "exact") -> dict[str, tuple[float, float]]:
     """Per-column clip bounds: [p1, p99] or the interquartile fences."""
-    if method == "percentile":
-        q = quantiles(df, columns, [0.01, 0.99], method=quantile_method)
-        return {c: (q[c][0], q[c][1]) for c in columns}
-    if method == "iqr":
-        q = quantiles(df, columns, [0.25, 0.75], method=quantile_method)
-        out = {}
-        for c in columns:
-            q1, q3 = q[c]
-            if q1 is None:
-                out[c] = (None, None)
-            else:
-                iqr = q3 - q1
-                out[c] = (q1 - 1.5 * iqr, q3 + 1.5 * iqr)
-        return out
-    raise ValueError(f"unknown outlier method {method!r}; use 'percentile' or 'iqr'")
+    if method not in BOUND_QUANTILES:
+        raise ValueError(f"unknown outlier method {method!r}; use 'percentile' or 'iqr'")
+    probs = BOUND_QUANTILES[method]
+    found = quantiles(df, columns, probs, method=quantile_method)
+    return {c: outlier_bounds(dict(zip(probs, found[c], strict=True)), method) for c in columns}
 
 
 def clip_columns(df: DataFrame, bounds: dict[str, tuple]) -> DataFrame:
@@ -123,19 +124,46 @@ def indicator_columns(levels) -> dict[str, Column]:
             for col, (c, level, _name, _kept) in zip(indicator_column_names(levels), kept)}
 
 
+def scaling(q1: float | None, median: float | None, q3: float | None) -> tuple[float, float, float]:
+    """(median, iqr, scale) from a column's quartiles; scale is the IQR, or 1 when the IQR is 0."""
+    if median is None:
+        return 0.0, 0.0, 1.0
+    return median, q3 - q1, (q3 - q1) or 1.0
+
+
 def fit_scale_stats(df: DataFrame, columns: list[str] = SCALED_COLUMNS,
                     quantile_method: str = "exact") -> dict[str, tuple[float, float, float]]:
-    """(median, iqr, scale) per column; scale is the IQR, or 1 when the IQR is 0."""
-    q = quantiles(df, columns, [0.25, 0.5, 0.75], method=quantile_method)
-    out = {}
-    for c in columns:
-        q1, med, q3 = q[c]
-        if med is None:
-            out[c] = (0.0, 0.0, 1.0)
-            continue
-        iqr = q3 - q1
-        out[c] = (med, iqr, iqr if iqr != 0 else 1.0)
-    return out
+    """(median, iqr, scale) per column."""
+    found = quantiles(df, columns, QUARTILES, method=quantile_method)
+    return {c: scaling(*found[c]) for c in columns}
+
+
+def fit_clip_and_scale(derived: DataFrame, methods: list[str | None]) -> dict[str | None, tuple[dict, dict]]:
+    """Per outlier method, the clip bounds and the scaling of the clipped columns.
+
+    Clipping keeps the order of values, so the quartiles of a clipped column lie
+    between the clipped neighbours of the unclipped ones, and one search for
+    order statistics serves bounds and scaling of every method.
+    """
+    probs = sorted({*QUARTILES, *(p for m in methods if m for p in BOUND_QUANTILES[m])})
+    found = exact_order_statistics(derived, CLIPPED_COLUMNS, probs)
+    between = {c: dict(zip(probs, values, strict=True)) for c, values in found.items()}
+    fitted = {}
+    for method in methods:
+        bounds = {c: outlier_bounds({p: v and interpolate(*v) for p, v in between[c].items()}, method)
+                  for c in CLIPPED_COLUMNS} if method else {}
+
+        def clipped_quantile(column: str, p: float) -> float | None:
+            if between[column][p] is None:
+                return None
+            low, high, share = between[column][p]
+            if method:
+                lower, upper = bounds[column]
+                low, high = (min(max(v, lower), upper) for v in (low, high))
+            return interpolate(low, high, share)
+
+        fitted[method] = bounds, {c: scaling(*(clipped_quantile(c, p) for p in QUARTILES)) for c in SCALED_COLUMNS}
+    return fitted
 
 
 def scale_columns(df: DataFrame, stats: dict[str, tuple]) -> DataFrame:
@@ -346,6 +374,8 @@ def fit_deduplicated(dedup: DataFrame, outlier_method: str | None = "percentile"
     corrected = replace_negatives(clamp_ranges(dedup), state.negative_fill)
 
     def clip_and_scale():
+        if quantile_method == "exact":
+            return fit_clip_and_scale(derive_features(cleaned), [outlier_method])[outlier_method]
         derived = derive_features(cleaned)
         bounds = {}
         clipped = derived

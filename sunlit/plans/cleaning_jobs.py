@@ -313,8 +313,8 @@ def _scale_frame(spark, stats) -> DataFrame:
 
 def robust_scale_stats(spark: SparkSession, folder: str) -> DataFrame:
     """Median, IQR and scale of each clipped training feature."""
-    clipped = _clipped(spark, folder, "percentile")
-    return _scale_frame(spark, transforms.fit_scale_stats(clipped))
+    _state, _cleaned, derived = _derived_training(spark, folder)
+    return _scale_frame(spark, transforms.fit_clip_and_scale(derived, ["percentile"])["percentile"][1])
 
 
 def approx_robust_scale_stats(spark: SparkSession, folder: str) -> DataFrame:
@@ -329,9 +329,9 @@ def approx_robust_scale_stats(spark: SparkSession, folder: str) -> DataFrame:
 
 def robust_scale(spark: SparkSession, folder: str) -> DataFrame:
     """Clipped training features centred by the median and divided by the IQR."""
-    clipped = _clipped(spark, folder, "percentile")
-    stats = transforms.fit_scale_stats(clipped)
-    return transforms.scale_columns(clipped, stats).select(*KEYS, *SCALED_COLUMNS)
+    _state, _cleaned, derived = _derived_training(spark, folder)
+    bounds, stats = transforms.fit_clip_and_scale(derived, ["percentile"])["percentile"]
+    return transforms.scale_columns(transforms.clip_columns(derived, bounds), stats).select(*KEYS, *SCALED_COLUMNS)
 
 
 # -- folds -------------------------------------------------------------------

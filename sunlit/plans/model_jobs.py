@@ -116,10 +116,11 @@ def train_preset(spark: SparkSession, folder: str, preset: M.GbtPreset,
     ts = prepare_training_set(spark, folder, numbered=False)
     model = M.fit_model(preset, ts.table, ts.features)
     reg = ModelRegistry(spark, registry or new_work_dir(spark, "models"))
-    reg.save(PublishedModel(preset.name, ts.state, model, None, preset.parameters()))
+    reg.save(PublishedModel(preset.name, ts.state, model, None, preset.parameters(), not_applied=preset.not_applied))
     metrics = M.regression_metrics(M.predict(model, ts.table))
+    trees = model.stages[-1]
     return spark.createDataFrame(
-        [(preset.name, preset.n_trees, preset.max_depth, metrics["rmse"], _rmse_mean(ts))],
+        [(preset.name, trees.getNumTrees, trees.getMaxDepth(), metrics["rmse"], _rmse_mean(ts))],
         "model_name string, n_trees int, max_depth int, train_rmse double, rmse_mean double")
 
 
@@ -135,6 +136,12 @@ def train_gbt_shallow(spark: SparkSession, folder: str,
     return train_preset(spark, folder, M.GBT_SHALLOW, registry)
 
 
+def train_gbt_given_parameters(spark: SparkSession, folder: str, preset: M.GbtPreset = M.GBT_GIVEN,
+                               registry: str | None = None) -> DataFrame:
+    """Fit boosted trees with a caller's own parameters and save them, naming those that could not be applied."""
+    return train_preset(spark, folder, preset, registry)
+
+
 # -- all candidates ----------------------------------------------------------
 
 def train_candidates(spark: SparkSession, features: DataFrame, feature_cols: list[str],

@@ -168,11 +168,7 @@ def panel_efficiency_gap(spark: SparkSession, folder: str) -> DataFrame:
     ts = prepare_training_set(spark, folder, carried=("panel_id",))
     by_fold = ridge.product_sums(ts.table, ts.features, LABEL, "fold")
     penalty = PENALTIES[try_penalties(by_fold, PENALTIES)[1]]
-    expected = F.lit(None).cast("double")
-    for fold in by_fold:
-        intercept, *weights = ridge.solve(sum(s for f, s in by_fold.items() if f != fold), penalty).tolist()
-        model = sum((F.lit(w) * F.col(c) for c, w in zip(ts.features, weights, strict=True)), F.lit(intercept))
-        expected = F.when(F.col("fold") == fold, model).otherwise(expected)
+    expected = ridge.held_out_prediction(by_fold, ts.features, penalty)
     panels = (ts.table.select("panel_id", LABEL, expected.alias("expected")).groupBy("panel_id")
               .agg(F.count(F.lit(1)).alias("readings"), F.avg(LABEL).alias("mean_efficiency"),
                    F.avg("expected").alias("mean_expected"))

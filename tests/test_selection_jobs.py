@@ -17,12 +17,7 @@ from sunlit.plans.cleaning_jobs import parsed_readings
 from sunlit.plans.model_jobs import leaderboard_rows, prepare_training_set
 from sunlit.streaming import records
 
-
-def plain_ridge(x, y, penalty):
-    """Ridge as ordinary least squares with one added row per coefficient."""
-    centred = np.vstack([x - x.mean(axis=0), math.sqrt(penalty * len(x)) * np.eye(x.shape[1])])
-    found = np.linalg.lstsq(centred, np.append(y - y.mean(), np.zeros(x.shape[1])), rcond=1e-10)[0]
-    return np.append(y.mean() - x.mean(axis=0) @ found, found)
+from compare import plain_ridge
 
 
 @pytest.mark.parametrize("penalty", [0.0, 1e-8, 0.001, 10.0])
