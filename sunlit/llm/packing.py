@@ -26,8 +26,6 @@ from sunlit.llm.token_ids import default_tokenizer, encoder
 RUN_IDS = 3_000_000
 #: Padding tokens that a cut is worth: between sentences, and inside one.
 SENTENCE_CUT, INNER_CUT = 4.0, 256.0
-#: Sentence ends closer than this to the one before are no candidates.
-CUT_GAP = 24
 
 PIECES = ("doc_id long, start long, length long, ids_crc32 long, doc_tokens long, "
           "sequence_id long, offset long")
@@ -76,8 +74,6 @@ def allowed_cuts(ids: np.ndarray, doc_ends: np.ndarray, ends_sentence: np.ndarra
                  size: int) -> tuple[np.ndarray, np.ndarray]:
     """Positions where sequences may end, and the penalty of each."""
     sentence = np.flatnonzero(ends_sentence[np.minimum(ids, len(ends_sentence) - 1)]) + 1
-    if len(sentence):
-        sentence = sentence[np.diff(sentence // CUT_GAP, prepend=-1) > 0]
     kind = np.full(len(ids) + 1, np.inf)
     kind[sentence] = SENTENCE_CUT
     kind[0] = kind[doc_ends] = 0.0
