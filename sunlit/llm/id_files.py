@@ -1,6 +1,6 @@
 """Token-id files: frequency-ranked ids in byte-aligned variable-length code.
 
-A file holds the documents of one contiguous range of doc_id.  Ids are ranked
+A file holds the documents of one contiguous range of doc_id, as many as make up ``FILE_IDS`` ids.  Ids are ranked
 by how often the file uses them, so that the common ones take one byte; a
 separate area of control bytes gives the number of bytes of four ranks each,
 which a table of 256 entries decodes without a loop over ids.
@@ -28,6 +28,10 @@ from sunlit.llm.token_ids import default_tokenizer, encoder
 from sunlit.session import new_work_dir
 
 MAGIC = b"TIDS0001"
+#: A file is closed at the first document that brings it to this many ids, so tasks hold no more at a time.
+FILE_IDS = 8_000_000
+#: Texts encoded at a time.
+TEXTS = 200
 #: For each control byte, the bytes taken by each of its four ids.
 WIDTHS = (np.arange(256)[:, None] >> np.array([0, 2, 4, 6]) & 3) + 1
 
@@ -62,45 +66,61 @@ def decode_ids(by_rank: np.ndarray, control: np.ndarray, data: np.ndarray, n: in
     return by_rank[ranks]
 
 
+def write_id_file(path: str, names: list[int], ids: list[np.ndarray]) -> int:
+    """Write the token ids of some documents, and return their number."""
+    by_rank, control, data = encode_ids(np.concatenate(ids))
+    lengths = np.array([len(x) for x in ids], "<i8")
+    with open_write(path) as out:
+        out.write(MAGIC)
+        out.write(np.array([len(names), lengths.sum(), len(by_rank), len(data)], "<i8").tobytes())
+        for part in (by_rank, np.array(names, "<i8"), lengths):
+            out.write(part.tobytes())
+        out.write(control)
+        out.write(data)
+    return int(lengths.sum())
+
+
 def write_id_files(docs: DataFrame, folder: str, tokenizer: str, end_id: int,
-                   id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+                   id_col: str = "doc_id", text_col: str = "text", file_ids: int = FILE_IDS) -> DataFrame:
     """Write every document's token ids, then ``end_id``, in ascending order of ``id_col``.
 
     Returns a small table of the files in order: path, and the number of ids
     in all files before it.  A null text has only the end id; a null id comes
     first and is stored as the smallest int64; repeated ids stay separate
     documents.  An empty table gives no files.  Other columns are ignored.
-    A repeated task writes a new file, and only the files of finished tasks
+    A repeated task writes new files, and only the files of finished tasks
     are listed.
     """
     spark = docs.sparkSession
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        names, ids = [], []
+        part, number = TaskContext.get().partitionId(), 0
+        names, ids, held = [], [], 0
+
+        def close_file() -> pa.RecordBatch:
+            path = f"{folder}/{uuid.uuid4().hex}.tids"
+            return pa.RecordBatch.from_pydict(
+                {"part": [part], "number": [number], "path": [path], "n_ids": [write_id_file(path, names, ids)]})
+
         for batch in batches:
-            names += batch.column(0).to_pylist()
-            ids += [np.append(x, np.uint32(end_id)) for x in encoder(tokenizer).encode(batch.column(1).to_pylist())]
-        if not names:
-            return
-        by_rank, control, data = encode_ids(np.concatenate(ids))
-        lengths = np.array([len(x) for x in ids], "<i8")
-        path = f"{folder}/{uuid.uuid4().hex}.tids"
-        with open_write(path) as out:
-            out.write(MAGIC)
-            out.write(np.array([len(names), lengths.sum(), len(by_rank), len(data)], "<i8").tobytes())
-            for part in (by_rank, np.array(names, "<i8"), lengths):
-                out.write(part.tobytes())
-            out.write(control)
-            out.write(data)
-        yield pa.RecordBatch.from_pydict(
-            {"part": [TaskContext.get().partitionId()], "path": [path], "n_ids": [int(lengths.sum())]})
+            for at in range(0, batch.num_rows, TEXTS):
+                some = batch.slice(at, TEXTS)
+                for name, x in zip(some.column(0).to_pylist(), encoder(tokenizer).encode(some.column(1).to_pylist()), strict=True):
+                    names.append(name)
+                    ids.append(np.append(x, np.uint32(end_id)))
+                    held += len(ids[-1])
+                    if held >= file_ids:
+                        yield close_file()
+                        names, ids, held, number = [], [], 0, number + 1
+        if names:
+            yield close_file()
 
     keyed = docs.select(F.coalesce(F.col(id_col).cast("long"), F.lit(-2**63)).alias("id"),
                         F.col(text_col).alias("text"))
     files = (keyed.repartitionByRange("id").sortWithinPartitions("id")
-             .mapInArrow(write, "part long, path string, n_ids long"))
+             .mapInArrow(write, "part long, number long, path string, n_ids long"))
     written, before, rows = sorted(files.collect()), 0, []
-    for _, path, n_ids in written:
+    for *_, path, n_ids in written:
         rows.append((path, before))
         before += n_ids
     return spark.createDataFrame(rows, "path string, start long")

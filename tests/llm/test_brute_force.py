@@ -2,6 +2,7 @@
 
 import itertools
 import random
+import zlib
 
 import numpy as np
 from pyspark.sql import functions as F
@@ -9,8 +10,9 @@ from tokenizers import Tokenizer
 
 from sunlit.llm import id_files, neighbours, passages, simhash
 from sunlit.llm.blocks import sent_rows, unpack
-from sunlit.llm.packing import choose_cuts
+from sunlit.llm.packing import choose_cuts, pack_documents
 from sunlit.llm.token_ids import default_tokenizer, encoder
+from sunlit.session import new_work_dir
 
 
 def test_words_encode_like_whole_texts():
@@ -27,6 +29,41 @@ def test_coded_ids_return():
     assert (found == ids).all()
 
 
+def _ids_of_documents(texts, end_id):
+    plain = Tokenizer.from_file(default_tokenizer())
+    return [np.array([*plain.encode(t or "", add_special_tokens=False).ids, end_id], "<u4") for t in texts]
+
+
+def test_files_of_any_size_return_all_ids(spark):
+    texts = ["One two three. " * n for n in range(12)] + [None, "", "é 中文 " * 300, "last"]
+    docs = spark.createDataFrame([(100 - i, t, "x") for i, t in enumerate(texts)], "doc_id long, text string, path string")
+    wanted, start = [], 0
+    for name, ids in sorted(zip(range(100, 0, -1), _ids_of_documents(texts, 1), strict=False), key=lambda pair: pair[0]):
+        wanted.append((name, start, len(ids), zlib.crc32(ids.tobytes())))
+        start += len(ids)
+    for file_ids, least in ((id_files.FILE_IDS, 1), (50, 5), (1, len(texts))):
+        files = id_files.write_id_files(docs, new_work_dir(spark, "ids"), default_tokenizer(), 1, file_ids=file_ids)
+        assert files.count() >= least
+        assert sorted(tuple(r) for r in id_files.read_documents(files).collect()) == wanted
+
+
+def test_pieces_hold_every_id_once(spark):
+    texts = ["A sentence. And one more! " * n for n in (0, 1, 3, 40, 7)] + [None, "no end " * 100]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").coalesce(1)
+    ids, pieces = _ids_of_documents(texts, 2), pack_documents(docs, default_tokenizer(), 2, size=64).collect()
+    for r in pieces:
+        assert r["ids_crc32"] == zlib.crc32(ids[r["doc_id"]][r["start"]:r["start"] + r["length"]].tobytes())
+        assert r["doc_tokens"] == len(ids[r["doc_id"]]) and r["offset"] + r["length"] <= 64
+    for key in ("doc_id", "sequence_id"):
+        at = "start" if key == "doc_id" else "offset"
+        for _, group in itertools.groupby(sorted(pieces, key=lambda r: (r[key], r[at])), key=lambda r: r[key]):
+            end = 0
+            for r in group:
+                assert r[at] == end
+                end += r["length"]
+    assert sum(r["length"] for r in pieces) == sum(map(len, ids))
+
+
 def test_cuts_cost_least():
     positions, penalties = np.array([0, 3, 5, 8, 9, 14, 17]), np.array([0, 4.0, 0, 4, 0, 4, 0])
     size = 9
