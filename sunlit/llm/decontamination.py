@@ -1,11 +1,10 @@
 """Benchmark decontamination: short test items found inside long documents.
 
 Items and documents are compared by their shingles of five words.  Items are
-partitioned by size, and each partition keeps the smallest hashes: a share
-that leaves about ``SKETCH`` of every item's shingles.  The share of an item's
-kept hashes that a document holds estimates how much of the item it contains,
-however long the document is.  Pairs with a sufficient estimate are verified
-by exact shingle containment.
+partitioned by size, and each partition keeps as many of an item's smallest
+hashes as its largest item needs: a document that contains enough of an item
+must hold at least ``HITS`` of those, however long it is, so the sketches miss
+nothing.  Pairs with enough hits are verified by exact shingle containment.
 
 Everything runs as built-in column expressions.
 """
@@ -18,18 +17,20 @@ from pyspark.sql import functions as F
 from sunlit.session import checkpoint_root
 
 SHINGLE = 5
-#: Hashes kept of an item, and the share of the threshold that an estimate must reach.
-#: An item that a document contains is missed with a probability below one in a million.
-SKETCH, SLACK = 32, 0.4
+#: Kept hashes that a document must hold at least, unless the item has fewer shingles.
+HITS = 4
 #: Counted rows up to which a side of a join is sent to every task instead of shuffled.
 BROADCAST_ROWS = 20_000
-#: Hash values are spread over this many steps to keep the smallest.
-STEPS = 1 << 20
+#: Scripts that put no spaces between words; each of their characters counts as a word.
+UNSPACED = r"[\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}\p{IsLao}\p{IsKhmer}\p{IsMyanmar}]"
+#: Keeps a product that is a whole number from being rounded past it.
+ROUNDING = 1e-9
 
 
 def words(text: Column) -> Column:
-    """Runs of letters and digits, in lower case."""
-    return F.array_remove(F.split(F.lower(F.coalesce(text, F.lit(""))), r"[^\p{L}\p{N}]+"), "")
+    """Runs of letters and digits, in lower case; single characters of scripts without spaces."""
+    spaced = F.when(text.rlike(UNSPACED), F.regexp_replace(text, UNSPACED, " $0 ")).otherwise(text)
+    return F.array_remove(F.split(F.lower(F.coalesce(spaced, F.lit(""))), r"[^\p{L}\p{N}]+"), "")
 
 
 def sent_if_small(side: DataFrame, n_rows: int) -> DataFrame:
@@ -52,19 +53,15 @@ def shingle_hashes(docs: DataFrame) -> DataFrame:
             .select("doc_id", F.xxhash64(*(f"w{k}" for k in range(SHINGLE))).alias("hash")))
 
 
-def step(shingle_hash: Column) -> Column:
-    return F.pmod(shingle_hash, F.lit(STEPS))
-
-
-def sketch_items(items: DataFrame) -> DataFrame:
-    """The kept shingle hashes of each item, with their number and its partition's share of steps."""
-    hashed = items.select("item_id", F.array_distinct(_over_shingles("words", F.xxhash64)).alias("hashes"))
+def sketch_items(items: DataFrame, threshold: float) -> DataFrame:
+    """The smallest shingle hashes of each item, and how many of them a document that contains it must hold."""
+    hashed = items.select("item_id", F.array_sort(F.array_distinct(_over_shingles("words", F.xxhash64))).alias("hashes"))
     hashed = hashed.checkpoint().where("size(hashes) > 0")
-    size_class = F.floor(F.log2(F.size("hashes").cast("double")))
-    share = F.least(F.lit(1.0), SKETCH / F.pow(F.lit(2.0), size_class))
-    kept = F.filter("hashes", lambda h: step(h) < F.col("share") * STEPS)
-    return (hashed.withColumn("share", share).withColumn("kept", kept)
-            .select("item_id", "share", F.size("kept").alias("n_kept"), F.explode("kept").alias("hash")))
+    size = F.size("hashes")
+    largest = F.pow(F.lit(2.0), F.length(F.bin(size))) - 1  # a partition holds the sizes of equal binary length
+    kept = F.least(size, (F.floor((1 - threshold) * largest + ROUNDING) + HITS).cast("int"))
+    may_lack = size - F.ceil(threshold * size - ROUNDING)
+    return hashed.select("item_id", (kept - may_lack).alias("needed"), F.explode(F.slice("hashes", F.lit(1), kept)).alias("hash"))
 
 
 def find_contained(docs: DataFrame, items: DataFrame, threshold: float = 0.8, doc_id: str = "doc_id",
@@ -73,21 +70,20 @@ def find_contained(docs: DataFrame, items: DataFrame, threshold: float = 0.8, do
 
     ``containment`` is the share of the item's distinct shingles that occur in
     the document.  Items of fewer than five words, null texts among them, have
-    no shingles and are never found.  Rows that repeat an id count as versions
+    no shingles and are never found: such short phrases occur in any text.  Rows that repeat an id count as versions
     of one document or item, and the best pair of versions counts; null ids are
     treated like any id.  Other columns are ignored.
     """
     checkpoint_root(docs.sparkSession)
     docs = docs.select(F.col(doc_id).alias("doc_id"), F.col(text_col).alias("text"))
     items = items.select(F.col(item_id).alias("item_id"), words(F.col(item_text)).alias("words")).distinct().checkpoint()
-    sketches = sketch_items(items).checkpoint()
-    n_rows, largest = sketches.agg(F.count(F.lit(1)), F.max("share")).first()
-    limit = int((largest or 0.0) * STEPS)
-
-    estimates = (shingle_hashes(docs).where(step(F.col("hash")) < limit)
-                 .join(sent_if_small(sketches, n_rows), "hash").groupBy("doc_id", "item_id")
-                 .agg(F.count_distinct("hash").alias("found"), F.min("n_kept").alias("n_kept")))
-    candidates = (estimates.where(F.col("found") >= F.col("n_kept") * threshold * SLACK)
+    sketches = sketch_items(items, threshold).checkpoint()
+    n_rows, largest = sketches.agg(F.count(F.lit(1)), F.max("hash")).first()
+
+    hits = (shingle_hashes(docs).where(F.col("hash") <= F.lit(largest))
+            .join(sent_if_small(sketches, n_rows), "hash").groupBy("doc_id", "item_id")
+            .agg(F.count_distinct("hash").alias("found"), F.min("needed").alias("needed")))
+    candidates = (hits.where("found >= needed")
                   .select(F.col("doc_id").alias("candidate"), F.col("item_id").alias("item")).checkpoint())
 
     text = lambda *w: F.concat_ws(" ", *w)

@@ -8,7 +8,7 @@ import numpy as np
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from sunlit.llm import id_files, neighbours, passages, simhash
+from sunlit.llm import decontamination, id_files, neighbours, passages, simhash
 from sunlit.llm.blocks import sent_rows, unpack
 from sunlit.llm.packing import choose_cuts, pack_documents
 from sunlit.llm.token_ids import default_tokenizer, encoder
@@ -166,3 +166,29 @@ def test_most_neighbours_are_found_in_many_blocks(spark):
     cosine[np.arange(180), np.arange(0, 9000, 50)] = -2
     wanted = {(q * 50, v) for q, near in enumerate(np.argsort(-cosine, axis=1)[:, :5].tolist()) for v in near}
     assert len(found) == 900 and len(found & wanted) >= 0.9 * 900
+
+
+def test_contained_items_are_those_of_all_pairs(spark):
+    draw = random.Random(8)
+    words = lambda n: [draw.choice("abcdefghij") + str(draw.randint(0, 99)) for _ in range(n)]
+    items = [words(n) for n in (4, 5, 6, 9, 15, 16, 24, 31, 32, 40, 64, 150, 400)]
+    texts = []
+    for item in items * 12:
+        gap = draw.randint(0, max(1, len(item) // 6))  # leaves out a stretch, or changes a word
+        at = draw.randint(0, len(item) - 1)
+        part = item[:at] + item[at + gap:] if draw.random() < 0.5 else [*item[:at], "new", *item[at + 1:]]
+        texts.append(words(draw.randint(0, 900)) + draw.choice([item, part]) + words(draw.randint(0, 90)))
+    items.append(list("这是一个问题"))
+    texts.append([*"看这是一个问题吗"])
+    space = lambda text: ("" if text[0] > "　" else ", ").join(text).upper()
+    table = lambda rows, name: spark.createDataFrame([(i, space(t)) for i, t in enumerate(rows)], f"{name} long, text string")
+    shingles = lambda text: {tuple(text[i:i + 5]) for i in range(len(text) - 4)}
+    wanted = {}
+    for (d, text), (i, item) in itertools.product(enumerate(map(shingles, texts)), enumerate(map(shingles, items))):
+        if item and len(item & text) / len(item) >= 0.8:
+            wanted[d, i] = len(item & text) / len(item)
+    found = decontamination.find_contained(table(texts, "doc_id"), table(items, "item_id")).collect()
+    assert {(r["doc_id"], r["item_id"]): r["containment"] for r in found} == wanted
+    assert any(share < 1 for share in wanted.values()) and len(found) == len(wanted)
+    sketched = decontamination.sketch_items(table(items, "item_id").withColumn("words", decontamination.words(F.col("text"))), 0.8)
+    assert sketched.where("needed < 1").count() == 0 and sketched.count() < sum(map(len, map(shingles, items))) / 2
