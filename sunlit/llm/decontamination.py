@@ -29,7 +29,8 @@ ROUNDING = 1e-9
 
 def words(text: Column) -> Column:
     """Runs of letters and digits, in lower case; single characters of scripts without spaces."""
-    spaced = F.when(text.rlike(UNSPACED), F.regexp_replace(text, UNSPACED, " $0 ")).otherwise(text)
+    # Looking up scripts is slow, so texts without any character from the first of them on are left out.
+    spaced = F.when(text.rlike(r"[\x{E00}-\x{10FFFF}]"), F.regexp_replace(text, UNSPACED, " $0 ")).otherwise(text)
     return F.array_remove(F.split(F.lower(F.coalesce(spaced, F.lit(""))), r"[^\p{L}\p{N}]+"), "")
 
 
