@@ -2,8 +2,8 @@
 
 Some operators must know, for every word or passage of a text, how often the
 corpus has it.  Shuffling each occurrence would cost many times the input.
-Here the texts are written once as blocks, one file each.  A block sends the
-distinct keys that it holds, packed and sorted, to the task for their range of
+Here the texts are written once as blocks of limited size, the row groups of
+Parquet files.  A block sends the distinct keys that it holds, packed and sorted, to the task for their range of
 keys; that task adds up all blocks' values and replies to each block in the
 order of its keys.  A later pass over the same block picks the replies up.  A
 hot key is sent once by each block.
@@ -23,6 +23,12 @@ from pyspark.sql import functions as F
 from sunlit.llm.storage import open_read
 
 SENT = "block string, bucket long, keys binary, numbers binary"
+#: Bytes of a block at most, but for the last few rows: a block's task needs many times its size in memory.
+BLOCK_BYTES = 64 << 20
+#: Rows written at most before the size of the block is looked at again.
+ROWS_UNCHECKED = 100
+#: Tasks that look for the blocks in the files.
+FILES_AT_ONCE = 64
 #: Rows read from a block at a time.
 ROWS = 2000
 #: Keys that are sent at a time, but for those of one bucket.
@@ -40,16 +46,43 @@ def unpack(raw: bytes, size: int = 8) -> np.ndarray:
 
 
 def write_blocks(docs: DataFrame, folder: str) -> tuple[DataFrame, int]:
-    """Write a table as block files; returns the table of their paths, one task each, and their number."""
-    docs.write.option("compression", "zstd").parquet(folder)
-    paths = docs.sparkSession.read.schema(docs.schema).parquet(folder).inputFiles()
-    blocks = docs.sparkSession.createDataFrame([(p,) for p in paths], "block string")
-    return blocks.repartitionByRange(max(1, len(paths)), "block"), len(paths)
+    """Write a table as blocks; returns the table of their names, one task each, and their number.
 
-
-def read_block(path: str, columns: list[str] | None = None, rows: int = ROWS) -> Iterator[pa.RecordBatch]:
+    However large the parts are in which the table is read, no block is larger than ``BLOCK_BYTES``.
+    """
+    # Finished pages and dictionaries count with their compressed size, so a block is one page of plain values.
+    plain = {"parquet.block.size": BLOCK_BYTES, "parquet.page.size": 2 * BLOCK_BYTES, "parquet.page.row.count.limit": 2**31 - 1,
+             "parquet.page.size.row.check.max": ROWS_UNCHECKED, "parquet.enable.dictionary": "false"}
+    docs.write.options(compression="zstd", **plain).parquet(folder)
+    spark = docs.sparkSession
+    paths = spark.read.schema(docs.schema).parquet(folder).inputFiles()
+    files = spark.createDataFrame([(p,) for p in paths], "path string").repartition(max(1, min(len(paths), FILES_AT_ONCE)))
+    names = [r["block"] for r in files.mapInArrow(name_blocks, "block string").collect()]
+    blocks = spark.createDataFrame([(n,) for n in sorted(names)], "block string")
+    return blocks.repartitionByRange(max(1, len(names)), "block"), len(names)
+
+
+def name_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The blocks in each file: its path and the number of the row group."""
+    for batch in batches:
+        for path in batch["path"].to_pylist():
+            with open_read(path) as source:
+                names = [f"{path}#{group}" for group in range(pq.ParquetFile(source).num_row_groups)]
+            yield pa.RecordBatch.from_arrays([pa.array(names, pa.string())], ["block"])
+
+
+def read_file(path: str, columns: list[str] | None = None, rows: int = ROWS, groups: list[int] | None = None,
+              ) -> Iterator[pa.RecordBatch]:
+    """The rows of a Parquet file, or of some of its row groups, a few at a time."""
     with open_read(path) as source:
-        yield from pq.ParquetFile(source).iter_batches(rows, columns=columns, use_threads=False)
+        file = pq.ParquetFile(source)
+        groups = range(file.num_row_groups) if groups is None else groups
+        yield from file.iter_batches(rows, row_groups=list(groups), columns=columns, use_threads=False)
+
+
+def read_block(block: str, columns: list[str] | None = None, rows: int = ROWS) -> Iterator[pa.RecordBatch]:
+    path, _, group = block.rpartition("#")
+    yield from read_file(path, columns, rows, [int(group)])
 
 
 def even_edges(n_buckets: int) -> np.ndarray:

@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from sunlit.llm.blocks import read_block
+from sunlit.llm.blocks import read_file
 from sunlit.session import new_work_dir
 
 #: Bytes of text in a segment, if no single text is longer.
@@ -225,7 +225,7 @@ def search_documents(docs: DataFrame, items: DataFrame, k: int = 20, id_col: str
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for row in (row for batch in batches for row in batch.to_pylist()):
             segment = Segment(row, n_docs, n_terms)
-            for rows in (rows for path in paths for rows in read_block(path, rows=ITEMS)):
+            for rows in (rows for path in paths for rows in read_file(path, rows=ITEMS)):
                 found = [(item, *segment.search(list(zip(asked, weights, strict=True)), k))
                          for item, asked, weights in zip(*(c.to_pylist() for c in rows.columns), strict=True)]
                 ids, scores = (np.concatenate([f[i] for f in found] or [segment.ids[:0]]) for i in (1, 2))

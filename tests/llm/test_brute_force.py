@@ -8,6 +8,7 @@ import numpy as np
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from sunlit.llm import blocks as B
 from sunlit.llm import decontamination, id_files, neighbours, passages, simhash
 from sunlit.llm.blocks import sent_rows, unpack
 from sunlit.llm.packing import choose_cuts, pack_documents
@@ -192,3 +193,14 @@ def test_contained_items_are_those_of_all_pairs(spark):
     assert any(share < 1 for share in wanted.values()) and len(found) == len(wanted)
     sketched = decontamination.sketch_items(table(items, "item_id").withColumn("words", decontamination.words(F.col("text"))), 0.8)
     assert sketched.where("needed < 1").count() == 0 and sketched.count() < sum(map(len, map(shingles, items))) / 2
+
+
+def test_blocks_are_small_however_the_table_is_read(spark, monkeypatch):
+    monkeypatch.setattr(B, "BLOCK_BYTES", 1 << 20)
+    texts = ["the same text " * 100] * 3000 + ["a longer text " * 2000] * 150
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").coalesce(1)
+    names, n = B.write_blocks(docs, new_work_dir(spark, "blocks") + "/written")
+    found = [[row for rows in B.read_block(r["block"]) for row in rows.to_pylist()] for r in names.collect()]
+    assert n == len(found) == names.rdd.getNumPartitions() and n >= 5
+    assert max(sum(len(row["text"]) for row in rows) for rows in found) < (1 << 20) + 100 * len(texts[-1])
+    assert sorted((row["doc_id"], row["text"]) for rows in found for row in rows) == list(enumerate(texts))
