@@ -42,6 +42,8 @@ CROWDED = np.uint64(1)
 PER_STRETCH = 1 << 24
 #: Documents taken from a block at a time: few, so that their arrays stay in the processor's cache.
 ROWS = 100
+#: Stretches that a block sends at a time, but for those of one bucket.
+SENT_AT_ONCE = 1 << 14
 #: Documents without an id come last.
 NO_ID = 2**63 - 1
 
@@ -216,6 +218,8 @@ def remove_repeats(docs: DataFrame, finish: Callable[[pa.RecordBatch, list[bytes
      .applyInPandas(choose_shared, "block string, bucket long, shared binary").write.parquet(f"{folder}/keys"))
     keys = with_replies(blocks, n_blocks, spark.read.parquet(f"{folder}/keys"), "shared")
 
+    columns = ["block", "bucket", "firsts", "sizes", "text", "n"]
+
     def send_stretches(block: str, shared) -> Iterator[pd.DataFrame]:
         known, shared = Pieces(), unpack_replies(shared)
         for _, text, ends, ids in text_parts(block, id_col, text_col, [id_col, text_col]):
@@ -223,10 +227,15 @@ def remove_repeats(docs: DataFrame, finish: Callable[[pa.RecordBatch, list[bytes
         order, names = known.order(), list(known.numbers)
         pieces, keys, firsts = [names[i] for i in order], known.keys()[order], known.firsts()[order]
         sizes = np.fromiter(map(len, pieces), np.int64, len(pieces)) - WINDOW + 1
+        rows, n = [], 0
         for bucket, part in bucket_slices(keys, 4 * n_blocks):
-            yield pd.DataFrame({"block": [block], "bucket": [bucket], "firsts": [firsts[part].tobytes()],
-                                "sizes": [sizes[part].astype(np.uint8).tobytes()], "text": [b"".join(pieces[part])],
-                                "n": [part.stop - part.start]})
+            rows.append((block, bucket, firsts[part].tobytes(), sizes[part].astype(np.uint8).tobytes(), b"".join(pieces[part]),
+                         part.stop - part.start))
+            n += part.stop - part.start
+            if n >= SENT_AT_ONCE:
+                yield pd.DataFrame(rows, columns=columns)
+                rows, n = [], 0
+        yield pd.DataFrame(rows, columns=columns)
 
     (by_bucket(each_block(keys, send_stretches, STRETCHES), 4 * n_blocks)
      .applyInPandas(judge_stretches, "block string, bucket long, bits binary").write.parquet(f"{folder}/bits"))
