@@ -440,7 +440,9 @@ def resent_reading_versions(spark: SparkSession, folder: str) -> DataFrame:
     dedup = cleaning.drop_duplicate_readings(parsed_readings(spark, folder))
 
     def changed(c: str) -> F.Column:
-        return F.count_distinct(F.coalesce(F.col(c).cast("string"), F.lit("<null>"))) > 1
+        # Two values differ if the smallest and the largest do, or if only some are null: no set of values is kept.
+        some_null = F.count(c).between(1, F.count(F.lit(1)) - 1)
+        return some_null | F.coalesce(F.min(c) != F.max(c), F.lit(False))
 
     return (
         dedup.groupBy("id")

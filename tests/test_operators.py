@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from sunlit.operators import cleaning, transforms
 from sunlit.plans import cleaning_jobs
 from sunlit.session import new_work_dir
+from sunlit.sources.readings import READINGS_SCHEMA
 
 
 def test_clamp_then_fill(spark):
@@ -110,3 +111,16 @@ def test_schema_is_enforced(spark):
     bad = spark.createDataFrame([(1, "x")], "id long, panel_id string")
     with pytest.raises(ValueError):
         enforce_schema(bad, READINGS_SCHEMA)
+
+
+def test_versions_are_compared_without_keeping_their_values(spark, tmp_path):
+    at = dt.datetime(2025, 1, 1)
+    plain = {f.name: None for f in READINGS_SCHEMA} | {"received_at": at, "read_at": at, "voltage": 1.0, "efficiency": 0.5}
+    changes = [(1, {}), (1, {"voltage": 2.0}), (2, {}), (2, {"voltage": None}), (3, {}), (3, {"efficiency": None}),
+               (4, {}), (4, {"string_id": "A1"}), (5, {}), (5, {}), (6, {}), (6, {"humidity": "7"})]
+    rows = [tuple((plain | {"id": i} | change)[f.name] for f in READINGS_SCHEMA) for i, change in changes]
+    spark.createDataFrame(rows, READINGS_SCHEMA).write.parquet(f"{tmp_path}/readings.parquet")
+    report = cleaning_jobs.resent_reading_versions(spark, str(tmp_path))
+    found = {r["id"]: (r["versions"], r["label_changed"], r["measurement_changed"]) for r in report.collect()}
+    assert found == {1: (2, False, True), 2: (2, False, True), 3: (2, True, False), 4: (2, False, False), 6: (2, False, True)}
+    assert "Expand" not in report._jdf.queryExecution().toString()
