@@ -5,19 +5,18 @@ in a single buffer, which does not survive a table of billions of distinct
 doubles.  ``exact_quantiles`` instead finds the order statistics it needs by
 repeated histogram refinement:
 
-1. one aggregate pass counts the values, the infinities and the finite range
-   of every column, and builds a mergeable quantile sketch of each;
-2. each wanted rank starts with a bracket of sketch quantiles a few rank
-   errors around it (or the finite range); a first pass checks these
-   brackets by counting the values below, inside and above them; a pass
-   splits every open bracket into equal-width buckets and counts values,
-   minimum and maximum per bucket (a plain grouped aggregate with map-side
-   combine, so hot values cost nothing extra);
+1. one pass counts the values, the infinities and the finite range of every
+   column, and takes an even sample of each;
+2. each wanted rank starts with a bracket of sample quantiles around it (or
+   the finite range); a first pass checks these brackets by counting the
+   values below, inside and above them; a pass splits every open bracket into
+   equal-width buckets and counts values, minimum and maximum per bucket;
 3. the bucket holding the rank becomes the new bracket, tightened to the
    bucket's own minimum and maximum, until the bracket holds one distinct
    value or few enough values to collect and sort.
 
-Only bucket counts (bounded by buckets x ranks) and the final small brackets
+Each task sorts the columns of its rows in chunks, so that a bracket is a slice,
+and sends one row per bucket, however many values it has read.  Only bucket counts (bounded by buckets x ranks) and the final small brackets
 reach the driver.  The result interpolates linearly between order
 statistics: quantile p sits at position p*(n-1) of the ascending non-null
 values, with -infinity below and +infinity above every number.
@@ -29,8 +28,11 @@ a rank error bounded by ``relative_error``.
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass
 
+import numpy as np
+import pyarrow as pa
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -38,9 +40,9 @@ from pyspark.sql import functions as F
 BUCKETS = 1024
 COLLECT_BUDGET = 2_000_000   # values gathered on the driver per collect pass, all targets together
 MAX_PASSES = 200
-SKETCH_ACCURACY = 10_000      # relative rank error 1e-4 of the seeding sketch
-SKETCH_MARGIN = 3.0 / SKETCH_ACCURACY
-CACHE_VALUES = 200_000_000   # cache the (column, value) pairs between passes up to this many
+SAMPLE = 2000                 # values that each task samples from a column at most
+SKETCH_MARGIN = 0.02          # rank error that brackets from the sample allow for
+CHUNK = 100_000               # rows sorted at a time
 
 _INF = float("inf")
 
@@ -63,85 +65,114 @@ def _probs_by_column(columns, probs):
     return {c: list(probs) for c in columns}
 
 
-def _long_values(df: DataFrame, columns: list[str]) -> DataFrame:
-    """(column index, value) for every non-null cell of the wanted columns."""
-    return (
-        df.select(F.explode(F.array(*[
-            F.struct(F.lit(i).alias("ci"), F.col(c).cast("double").alias("v"))
-            for i, c in enumerate(columns)
-        ])).alias("e"))
-        .select("e.ci", "e.v")
-        .where(F.col("v").isNotNull())
-    )
-
-
-def _column_stats(data: DataFrame, n_columns: int,
-                  sketch_probs: list[float]) -> tuple[dict[int, tuple], dict[int, list]]:
-    """Counts, infinities, finite range and sketch quantiles per column, in one aggregate."""
-    v = F.col("v")
-    finite = F.when(~v.isin(_INF, -_INF), v)
-    aggs = [F.count(F.lit(1)).alias("n"),
-            F.sum(F.when(v == -_INF, 1).otherwise(0)).alias("n_neg"),
-            F.sum(F.when(v == _INF, 1).otherwise(0)).alias("n_pos"),
-            F.min(finite).alias("lo"), F.max(finite).alias("hi")]
-    if sketch_probs:
-        aggs.append(F.percentile_approx(finite, sketch_probs, SKETCH_ACCURACY).alias("q"))
-    rows = data.groupBy("ci").agg(*aggs).collect()
-    out = {i: (0, 0, 0, None, None) for i in range(n_columns)}
-    sketches: dict[int, list] = {}
-    for r in rows:
-        out[r["ci"]] = (r["n"], r["n_neg"], r["n_pos"], r["lo"], r["hi"])
-        if sketch_probs and r["q"] is not None:
-            sketches[r["ci"]] = list(r["q"])
-    return out, sketches
-
-
-def _targets_frame(spark, targets: list[_Target]) -> DataFrame:
-    rows = [(i, t.column, float(t.lo), float(t.hi), float(t.hi * 0.5 - t.lo * 0.5))
-            for i, t in enumerate(targets)]
-    return spark.createDataFrame(rows, "t int, ci int, lo double, hi double, half double")
-
-
-def _in_brackets(data: DataFrame, targets: list[_Target]) -> DataFrame:
-    """Values joined to every bracket that holds them (a tiny broadcast table)."""
-    tf = F.broadcast(_targets_frame(data.sparkSession, targets)).alias("tg")
-    d = data.alias("d")
-    return d.join(tf, (F.col("d.ci") == F.col("tg.ci"))
-                  & (F.col("d.v") >= F.col("tg.lo")) & (F.col("d.v") <= F.col("tg.hi")))
+def _sorted_columns(batches: Iterator[pa.RecordBatch]) -> Iterator[list[np.ndarray]]:
+    """The non-null values of each column in ascending order, for some rows at a time."""
+    def ordered(held: list[pa.RecordBatch]) -> list[np.ndarray]:
+        table = pa.Table.from_batches(held)
+        values = [c.drop_null().to_numpy() + 0.0 for c in table.columns]  # no negative zeros
+        return [np.sort(v[~np.isnan(v)]) for v in values]
+
+    held, n = [], 0
+    for batch in batches:
+        held.append(batch)
+        n += batch.num_rows
+        if n >= CHUNK:
+            yield ordered(held)
+            held, n = [], 0
+    if held:
+        yield ordered(held)
+
+
+def _finite(values: np.ndarray) -> np.ndarray:
+    return values[np.searchsorted(values, -_INF, "right"):np.searchsorted(values, _INF)]
+
+
+def _column_stats(data: DataFrame, sketch_probs: list[float]) -> tuple[dict[int, tuple], dict[int, list]]:
+    """Counts, infinities, finite range and sample quantiles per column, in one pass."""
+
+    def look(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        found: dict[int, list] = {}
+        for columns in _sorted_columns(batches):
+            for i, values in enumerate(columns):
+                finite = _finite(values)
+                n, n_neg, n_pos, lo, hi, step, sample = found.get(i, (0, 0, 0, _INF, -_INF, 1, np.zeros(0)))
+                if len(finite):
+                    lo, hi = min(lo, finite[0]), max(hi, finite[-1])
+                sample = np.append(sample, finite[step // 2::step])
+                while len(sample) > SAMPLE:  # each sampled value stands for ``step`` values
+                    sample, step = np.sort(sample)[1::2], step * 2
+                found[i] = (n + len(values), n_neg + int(np.searchsorted(values, -_INF, "right")),
+                            n_pos + len(values) - int(np.searchsorted(values, _INF)), lo, hi, step, sample)
+        rows = [dict(zip(("ci", "n", "n_neg", "n_pos", "lo", "hi", "step", "sample"), (i, *f), strict=True)) for i, f in found.items()]
+        if rows:
+            yield pa.RecordBatch.from_pylist(rows, schema=pa.schema(
+                [("ci", pa.int32()), *((c, pa.int64()) for c in ("n", "n_neg", "n_pos")), ("lo", pa.float64()), ("hi", pa.float64()),
+                 ("step", pa.int64()), ("sample", pa.list_(pa.float64()))]))
+
+    parts: dict[int, list] = {i: [] for i in range(len(data.columns))}
+    for r in data.mapInArrow(look, "ci int, n long, n_neg long, n_pos long, lo double, hi double, step long, sample array<double>").collect():
+        parts[r["ci"]].append(r)
+    stats, sketches = {}, {}
+    for i, rows in parts.items():
+        stats[i] = (*(sum(r[c] for r in rows) for c in ("n", "n_neg", "n_pos")),
+                    min((r["lo"] for r in rows), default=None), max((r["hi"] for r in rows), default=None))
+        sample = np.array([v for r in rows for v in r["sample"]])
+        if len(sample):
+            order = np.argsort(sample)
+            shares = np.cumsum(np.repeat([float(r["step"]) for r in rows], [len(r["sample"]) for r in rows])[order])
+            at = np.searchsorted(shares, np.array(sketch_probs) * shares[-1])
+            sketches[i] = sample[order][np.minimum(at, len(sample) - 1)].tolist()
+    return stats, sketches
+
+
+def _buckets(values: np.ndarray, lo: float, hi: float) -> np.ndarray:
+    """The bucket of each value between two bounds; it never falls as the values rise."""
+    half = hi * 0.5 - lo * 0.5
+    if half <= 0:
+        return np.where(values > lo, BUCKETS - 1, 0)
+    return np.minimum((values * 0.5 - lo * 0.5) / half * BUCKETS, BUCKETS - 1).astype(np.int64)
 
 
 def _refine(data: DataFrame, targets: list[_Target], seeded: bool = False) -> None:
     """One histogram pass over every open bracket.
 
-    A seeded pass checks brackets taken from the sketch: it reads every
-    finite value of the column and also counts the values below the bracket
-    (bucket -1) and above it (bucket BUCKETS), so the rank is always found.
+    A seeded pass checks brackets taken from the sample: it also counts the
+    finite values below the bracket (bucket 0) and above it (the last bucket),
+    so the rank is always found.
     """
-    v, lo, hi, half = F.col("d.v"), F.col("tg.lo"), F.col("tg.hi"), F.col("tg.half")
-    bucket = (
-        F.when(half > 0, F.least(F.floor((v * 0.5 - lo * 0.5) / half * F.lit(float(BUCKETS))),
-                                 F.lit(BUCKETS - 1)))
-        .when(v > lo, F.lit(BUCKETS - 1)).otherwise(F.lit(0))
-    )
-    if seeded:
-        tf = F.broadcast(_targets_frame(data.sparkSession, targets)).alias("tg")
-        joined = data.alias("d").join(
-            tf, (F.col("d.ci") == F.col("tg.ci")) & ~F.col("d.v").isin(_INF, -_INF))
-        bucket = (F.when(v < lo, F.lit(-1)).when(v > hi, F.lit(BUCKETS)).otherwise(bucket))
-    else:
-        joined = _in_brackets(data, targets)
-    rows = (
-        joined
-        .groupBy(F.col("tg.t").alias("t"), bucket.cast("int").alias("b"))
-        .agg(F.count(F.lit(1)).alias("n"), F.min(v).alias("lo"), F.max(v).alias("hi"))
-        .collect()
-    )
-    by_target: dict[int, list] = {}
-    for r in rows:
-        by_target.setdefault(r["t"], []).append(r)
-    for i, t in enumerate(targets):
-        acc = t.below
-        for r in sorted(by_target.get(i, []), key=lambda r: r["b"]):
+    brackets = sorted({(t.column, t.lo, t.hi) for t in targets})
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        shape = len(brackets), BUCKETS + 2
+        n, low, high = np.zeros(shape, np.int64), np.full(shape, _INF), np.full(shape, -_INF)
+        for columns in _sorted_columns(batches):
+            for i, (column, lo, hi) in enumerate(brackets):
+                values = _finite(columns[column])
+                a, b = int(np.searchsorted(values, lo)), int(np.searchsorted(values, hi, "right"))
+                bucket = _buckets(values[a:b], lo, hi) + 1
+                if seeded:
+                    bucket = np.concatenate([np.zeros(a, np.int64), bucket, np.full(len(values) - b, BUCKETS + 1)])
+                else:
+                    values = values[a:b]
+                if not len(values):
+                    continue
+                ends = np.append(np.flatnonzero(np.diff(bucket)), len(values) - 1)
+                starts, at = np.append(0, ends[:-1] + 1), bucket[ends]
+                n[i, at] += ends - starts + 1
+                low[i, at] = np.minimum(low[i, at], values[starts])
+                high[i, at] = np.maximum(high[i, at], values[ends])
+        t, b = np.nonzero(n)
+        yield pa.RecordBatch.from_arrays([pa.array(t), pa.array(b), pa.array(n[t, b]), pa.array(low[t, b]), pa.array(high[t, b])],
+                                         ["t", "b", "n", "lo", "hi"])
+
+    rows = (data.mapInArrow(count, "t long, b long, n long, lo double, hi double")
+            .groupBy("t", "b").agg(F.sum("n").alias("n"), F.min("lo").alias("lo"), F.max("hi").alias("hi")).collect())
+    by_bracket: dict[tuple, list] = {}
+    for r in sorted(rows, key=lambda r: r["b"]):
+        by_bracket.setdefault(brackets[r["t"]], []).append(r)
+    for t in targets:
+        acc = 0 if seeded else t.below
+        for r in by_bracket.get((t.column, t.lo, t.hi), []):
             if t.rank < acc + r["n"]:
                 t.lo, t.hi, t.below, t.count = r["lo"], r["hi"], acc, r["n"]
                 t.seeded = False
@@ -153,29 +184,29 @@ def _refine(data: DataFrame, targets: list[_Target], seeded: bool = False) -> No
 
 def _collect(data: DataFrame, targets: list[_Target]) -> None:
     """Gather the few values of each small bracket and pick the rank."""
-    rows = (
-        _in_brackets(data, targets)
-        .groupBy(F.col("tg.t").alias("t"))
-        .agg(F.sort_array(F.collect_list(F.col("d.v"))).alias("vs"))
-        .collect()
-    )
-    for r in rows:
-        t = targets[r["t"]]
-        t.value = r["vs"][t.rank - t.below]
+    brackets = sorted({(t.column, t.lo, t.hi) for t in targets})
 
+    def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for columns in _sorted_columns(batches):
+            found = [columns[c][np.searchsorted(columns[c], lo):np.searchsorted(columns[c], hi, "right")] for c, lo, hi in brackets]
+            yield pa.RecordBatch.from_arrays([pa.array(np.repeat(np.arange(len(found)), [len(f) for f in found])),
+                                              pa.array(np.concatenate(found))], ["t", "v"])
 
-def _seed(t: _Target, sketch_probs: list[float], sketch: list | None) -> None:
-    """Narrow a target's bracket to sketch quantiles around its rank, to be checked by counting.
+    found = data.mapInArrow(gather, "t long, v double").toArrow()
+    bracket, values = found["t"].to_numpy(), found["v"].to_numpy()
+    order = np.lexsort((values, bracket))
+    first = dict(zip(brackets, np.searchsorted(bracket[order], np.arange(len(brackets))).tolist(), strict=True))
+    for t in targets:
+        t.value = float(values[order[first[t.column, t.lo, t.hi] + t.rank - t.below]])
 
-    The sketch places each value within a rank error of 1e-4 of its
-    probability, so the values at probabilities a few errors below and above
-    the rank's own fraction bracket it; the seeded pass verifies this.
-    """
+
+def _seed(t: _Target, sketch_probs: list[float], sketch: list | None) -> None:
+    """Narrow a target's bracket to sample quantiles around its rank, to be checked by counting."""
     if not sketch or t.count < 2:
         return
     n_f = t.count
     q = t.rank / n_f
-    margin = 2.0 / SKETCH_ACCURACY
+    margin = SKETCH_MARGIN * 0.9
     below = [v for p, v in zip(sketch_probs, sketch) if p <= q - margin and v is not None]
     above = [v for p, v in zip(sketch_probs, sketch) if p >= q + margin and v is not None]
     lo = max(below) if below else t.lo
@@ -194,31 +225,25 @@ def interpolate(a: float, b: float, frac: float) -> float:
 
 
 def exact_order_statistics(df: DataFrame, columns: list[str], probs,
-                           persist: bool | None = None) -> dict[str, list[tuple[float, float, float] | None]]:
+                           persist: bool = False) -> dict[str, list[tuple[float, float, float] | None]]:
     """The two neighbouring values behind each quantile, and how far it lies from the first to the second.
 
     ``probs`` is one list of probabilities for every column, or a dict from
     column to its own list.  A column without non-null values gets ``None``.
     Nulls are ignored; NaN must already be null.
 
-    Each pass explodes the wanted columns into (column, value) pairs inside
-    the scan's stage and aggregates them map-side, so no raw value is
-    shuffled.  After the first pass counts the values, the pairs are cached
-    for the remaining passes only if there are at most ``CACHE_VALUES`` of
-    them (``persist=None``); beyond that every pass re-reads ``df``, which
-    should then be a written table plus cheap projections.
+    Each pass evaluates the wanted columns of ``df`` again, which should be a
+    written table plus cheap projections; others can be kept between the
+    passes with ``persist``.
     """
     wanted = _probs_by_column(columns, probs)
-    data = _long_values(df, columns)
+    data = df.select(*(F.col(c).cast("double").alias(f"c{i}") for i, c in enumerate(columns)))
     sketch_probs = sorted({min(1.0, max(0.0, p + d)) for c in columns for p in wanted[c]
                            for d in (-SKETCH_MARGIN, SKETCH_MARGIN)})
-    cached = False
+    if persist:
+        data = data.persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        stats, sketches = _column_stats(data, len(columns), sketch_probs)
-        total = sum(st[0] for st in stats.values())
-        if persist or (persist is None and total <= CACHE_VALUES):
-            data = data.persist(StorageLevel.MEMORY_AND_DISK)
-            cached = True
+        stats, sketches = _column_stats(data, sketch_probs)
         plan: dict[str, list] = {}
         targets: dict[tuple[int, int], _Target] = {}
         fixed: dict[tuple[int, int], float] = {}
@@ -278,12 +303,12 @@ def exact_order_statistics(df: DataFrame, columns: list[str], probs,
             out[c] = vals
         return out
     finally:
-        if cached:
+        if persist:
             data.unpersist()
 
 
 def exact_quantiles(df: DataFrame, columns: list[str], probs,
-                    persist: bool | None = None) -> dict[str, list[float | None]]:
+                    persist: bool = False) -> dict[str, list[float | None]]:
     """Exact linearly interpolated quantiles of double columns; see ``exact_order_statistics``."""
     found = exact_order_statistics(df, columns, probs, persist)
     return {c: [v and interpolate(*v) for v in values] for c, values in found.items()}

@@ -145,3 +145,13 @@ def test_wrong_seed_brackets_are_corrected(spark, monkeypatch):
     got = Q.exact_quantiles(df, ["x"], probs)["x"]
     for p, g in zip(probs, got):
         assert g == pytest.approx(_numpy_quantile(values, p), rel=1e-12)
+
+
+def test_quantiles_of_many_chunks_in_any_order(spark, monkeypatch):
+    monkeypatch.setattr(Q, "CHUNK", 100)
+    monkeypatch.setattr(Q, "SAMPLE", 16)
+    rng = np.random.default_rng(7)
+    a, b = np.sort(rng.lognormal(0, 2, 5000)).tolist(), [None, -0.0, 0.0, -3.5, 1e300] * 1000
+    df = spark.createDataFrame(list(zip(a, b)), "a double, b double").coalesce(3)
+    got = Q.exact_quantiles(df, ["a", "b"], [0.01, 0.5, 0.99])
+    assert got == {c: [pytest.approx(_numpy_quantile(v, p), rel=1e-12) for p in (0.01, 0.5, 0.99)] for c, v in (("a", a), ("b", b))}
