@@ -1,7 +1,9 @@
 -- Typed readings from every valid posted JSON record.
 WITH rec AS (
   SELECT event_id, arrived_at, gateway, payload,
-    CASE WHEN json_valid(payload) THEN json_type(payload) = 'OBJECT' ELSE false END AS valid
+    -- NaN and Infinity outside texts are no JSON, though DuckDB reads them.
+    CASE WHEN json_valid(payload) AND NOT regexp_matches(regexp_replace(payload, '"(\\.|[^"\\])*"', '', 'g'), '(?i)nan|inf')
+      THEN json_type(payload) = 'OBJECT' ELSE false END AS valid
   FROM record_events
 )
 SELECT event_id, arrived_at, TRY_CAST(json_extract(payload, '$.reading_id') AS BIGINT) AS reading_id,
