@@ -3,14 +3,16 @@
 Some operators must know, for every word or passage of a text, how often the
 corpus has it.  Shuffling each occurrence would cost many times the input.
 Here the texts are written once as blocks of limited size, the row groups of
-Parquet files.  A block sends the distinct keys that it holds, packed and sorted, to the task for their range of
-keys; that task adds up all blocks' values and replies to each block in the
-order of its keys.  A later pass over the same block picks the replies up.  A
-hot key is sent once by each block.
+Parquet files or pieces of them.  A block sends the distinct keys that it
+holds, packed and sorted, to the task for their range of keys; that task adds
+up all blocks' values and replies to each block in the order of its keys.  A
+later pass over the same block picks the replies up.  A hot key is sent once
+by each block.
 """
 
 from __future__ import annotations
 
+import itertools
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -50,27 +52,43 @@ def write_blocks(docs: DataFrame, folder: str) -> tuple[DataFrame, int]:
 
     However large the parts are in which the table is read, no block is larger than ``BLOCK_BYTES``.
     """
-    # Finished pages and dictionaries count with their compressed size, so a block is one page of plain values.
-    plain = {"parquet.block.size": BLOCK_BYTES, "parquet.page.size": 2 * BLOCK_BYTES, "parquet.page.row.count.limit": 2**31 - 1,
-             "parquet.page.size.row.check.max": ROWS_UNCHECKED, "parquet.enable.dictionary": "false"}
-    docs.write.options(compression="zstd", **plain).parquet(folder)
+    # Pages stay small, so that writing takes little memory.  A row group is limited by its compressed size, so
+    # one that compresses very well makes several blocks.  Dictionaries would hide the size of repeated texts.
+    limits = {"parquet.block.size": BLOCK_BYTES // 4, "parquet.page.size.row.check.max": ROWS_UNCHECKED,
+              "parquet.enable.dictionary": "false"}
+    docs.write.options(compression="zstd", **limits).parquet(folder)
     spark = docs.sparkSession
     paths = spark.read.schema(docs.schema).parquet(folder).inputFiles()
     files = spark.createDataFrame([(p,) for p in paths], "path string").repartition(max(1, min(len(paths), FILES_AT_ONCE)))
-    names = [r["block"] for r in files.mapInArrow(name_blocks, "block string").collect()]
+    limit = BLOCK_BYTES
+    names = [r["block"] for r in files.mapInArrow(lambda paths: name_blocks(paths, limit), "block string").collect()]
     blocks = spark.createDataFrame([(n,) for n in sorted(names)], "block string")
     return blocks.repartitionByRange(max(1, len(names)), "block"), len(names)
 
 
-def name_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The blocks in each file: its path and the number of the row group."""
+def name_blocks(batches: Iterator[pa.RecordBatch], limit: int) -> Iterator[pa.RecordBatch]:
+    """The blocks in each file: its path, the number of the row group, the block's first row there and the row after it."""
     for batch in batches:
         for path in batch["path"].to_pylist():
             with open_read(path) as source:
-                names = [f"{path}#{group}" for group in range(pq.ParquetFile(source).num_row_groups)]
+                footer = pq.ParquetFile(source).metadata
+                groups = [footer.row_group(i) for i in range(footer.num_row_groups)]
+            names = [f"{path}#{i}#{first}#{end}" for i, group in enumerate(groups)
+                     for first, end in itertools.pairwise(cut_rows(path, i, group, limit))]
             yield pa.RecordBatch.from_arrays([pa.array(names, pa.string())], ["block"])
 
 
+def cut_rows(path: str, number: int, group: pq.RowGroupMetaData, limit: int) -> list[int]:
+    """Where to cut a row group, first and last row included, so that its pieces are of about equal size below the limit."""
+    cuts, n_pieces, held, at = [0], -(-group.total_byte_size // limit), 0, 0
+    for rows in read_file(path, rows=ROWS_UNCHECKED, groups=[number]) if n_pieces > 1 else ():
+        if at and held + rows.nbytes > group.total_byte_size / n_pieces:
+            cuts.append(at)
+            held = 0
+        held, at = held + rows.nbytes, at + len(rows)
+    return [*cuts, group.num_rows]
+
+
 def read_file(path: str, columns: list[str] | None = None, rows: int = ROWS, groups: list[int] | None = None,
               ) -> Iterator[pa.RecordBatch]:
     """The rows of a Parquet file, or of some of its row groups, a few at a time."""
@@ -81,8 +99,15 @@ def read_file(path: str, columns: list[str] | None = None, rows: int = ROWS, gro
 
 
 def read_block(block: str, columns: list[str] | None = None, rows: int = ROWS) -> Iterator[pa.RecordBatch]:
-    path, _, group = block.rpartition("#")
-    yield from read_file(path, columns, rows, [int(group)])
+    path, group, first, end = block.rsplit("#", 3)
+    at, first, end = 0, int(first), int(end)
+    for batch in read_file(path, columns, rows, [int(group)]):
+        part = batch[max(0, first - at):max(0, end - at)]
+        at += len(batch)
+        if len(part):
+            yield part
+        if at >= end:
+            return
 
 
 def even_edges(n_buckets: int) -> np.ndarray:

@@ -5,6 +5,7 @@ import random
 import zlib
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
@@ -204,3 +205,15 @@ def test_blocks_are_small_however_the_table_is_read(spark, monkeypatch):
     assert n == len(found) == names.rdd.getNumPartitions() and n >= 5
     assert max(sum(len(row["text"]) for row in rows) for rows in found) < (1 << 20) + 100 * len(texts[-1])
     assert sorted((row["doc_id"], row["text"]) for rows in found for row in rows) == list(enumerate(texts))
+
+
+def test_blocks_are_written_in_small_pages(spark):
+    """A page is in memory as a whole, both while it is written and while it is read."""
+    docs = spark.createDataFrame([(i, f"{i} text " * 1000) for i in range(4000)], "doc_id long, text string").coalesce(1)
+    names, n = B.write_blocks(docs, new_work_dir(spark, "blocks") + "/written")
+    assert n == 1
+    before = pa.total_allocated_bytes()
+    rows = B.read_block(names.first()["block"], rows=10)
+    assert len(next(rows)) == 10
+    assert pa.total_allocated_bytes() - before < 8 << 20
+    assert 10 + sum(map(len, rows)) == 4000
