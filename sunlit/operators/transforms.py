@@ -21,7 +21,7 @@ from sunlit.operators.cleaning import (clamp, clamp_ranges, drop_duplicate_readi
                                        empty_category_fill, fill_constants, fit_category_modes,
                                        fit_median_fill, fit_negative_fill, fit_valid_medians,
                                        replace_negatives, training_rows, zero_numeric_fill)
-from sunlit.session import new_work_dir
+from sunlit.session import compile_in_parts, new_work_dir
 
 OUTLIER_METHODS = ("percentile", "iqr", None)
 #: The quantiles that each outlier method takes its bounds from.
@@ -220,6 +220,7 @@ class PreprocessingState:
     def featurize(self, cleaned: DataFrame) -> DataFrame:
         """Derive, clip, encode and scale cleaned readings into model features."""
         self.require_fitted()
+        compile_in_parts(cleaned.sparkSession)
         out = derive_features(cleaned)
         if self.outlier_method is not None:
             out = clip_columns(out, self.clip_bounds)

@@ -16,6 +16,9 @@ import uuid
 from pyspark.sql import SparkSession
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
+METHOD_LIMIT_CONF = "spark.sql.codegen.hugeMethodLimit"
+#: The JVM only interprets methods of more bytes than this, however often they run.
+METHOD_LIMIT = 8000
 
 
 def build_session(master: str | None = None, app_name: str = "sunlit",
@@ -48,6 +51,16 @@ def build_session(master: str | None = None, app_name: str = "sunlit",
     return spark
 
 
+def compile_in_parts(spark: SparkSession) -> None:
+    """Have Spark compile long projections in several methods, which the JVM can then optimise.
+
+    By default a whole stage is one method of up to 64 KB; rows pass through
+    one of over 8000 bytes several times more slowly.  A lower limit stays.
+    """
+    if int(spark.conf.get(METHOD_LIMIT_CONF)) > METHOD_LIMIT:
+        spark.conf.set(METHOD_LIMIT_CONF, METHOD_LIMIT)
+
+
 def _is_local(spark: SparkSession) -> bool:
     return spark.sparkContext.master.startswith("local")
 

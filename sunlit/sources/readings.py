@@ -9,6 +9,7 @@ from pyspark.sql.types import (DoubleType, LongType, StringType, StructField, St
 
 from sunlit.columns import CATEGORIES, LABEL, MEASUREMENTS, TEXT_MEASUREMENTS
 from sunlit.functions.parsing import null_nan, to_measurement
+from sunlit.session import compile_in_parts
 
 
 def _declared_fields(with_label: bool) -> list[StructField]:
@@ -62,6 +63,7 @@ def read_readings(spark: SparkSession, folder: str, name: str = "readings") -> D
 
 def parse_measurements(df: DataFrame) -> DataFrame:
     """Coerce the 12 measurements into doubles, keeping every other column and every row."""
+    compile_in_parts(df.sparkSession)
     types = {f.name: f.dataType for f in df.schema.fields}
     replacements = {m: to_measurement(F.col(m), types[m]) for m in MEASUREMENTS if m in types}
     return df.withColumns(replacements)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from sunlit.operators import cleaning, transforms
 from sunlit.plans import cleaning_jobs
-from sunlit.session import new_work_dir
+from sunlit.session import METHOD_LIMIT, METHOD_LIMIT_CONF, compile_in_parts, new_work_dir
 from sunlit.sources.readings import READINGS_SCHEMA
 
 
@@ -124,3 +124,18 @@ def test_versions_are_compared_without_keeping_their_values(spark, tmp_path):
     found = {r["id"]: (r["versions"], r["label_changed"], r["measurement_changed"]) for r in report.collect()}
     assert found == {1: (2, False, True), 2: (2, False, True), 3: (2, True, False), 4: (2, False, False), 6: (2, False, True)}
     assert "Expand" not in report._jdf.queryExecution().toString()
+
+
+def test_feature_projection_is_left_to_optimised_methods(spark, small_folder):
+    before = spark.conf.get(METHOD_LIMIT_CONF)
+    try:
+        readings = cleaning_jobs.parsed_readings(spark, small_folder)
+        state = transforms.fit_preprocessing(readings).state
+        spark.conf.set(METHOD_LIMIT_CONF, 65535)
+        state.apply(readings)
+        assert int(spark.conf.get(METHOD_LIMIT_CONF)) == METHOD_LIMIT
+        spark.conf.set(METHOD_LIMIT_CONF, 4000)
+        compile_in_parts(spark)
+        assert int(spark.conf.get(METHOD_LIMIT_CONF)) == 4000
+    finally:
+        spark.conf.set(METHOD_LIMIT_CONF, before)
