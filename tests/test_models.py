@@ -32,6 +32,24 @@ def test_cv_formulas():
     assert M.cv_rmse_mean(errors) == pytest.approx(2.0)
 
 
+def test_feature_vectors_are_assembled_once(spark):
+    reads = spark.sparkContext.accumulator(0)
+
+    def counted(value: float) -> float:
+        reads.add(1)
+        return value
+
+    rows = spark.range(100).select(
+        F.udf(counted, "double")(F.col("id").cast("double")).alias("light"),
+        (F.col("id") * 2.0).alias("efficiency"), (F.col("id") % 5).cast("int").alias("fold"))
+    M.fit_model(M.TREE, rows, ["light"])
+    assert reads.value == 100
+    errors = M.fold_errors_many(M.CANDIDATES, rows, ["light"])
+    assert reads.value == 200
+    assert [[n for _fold, _mse, n in e] for e in errors] == [[20] * 5] * 2
+    assert M.cv_rmse_pooled(errors[0]) == pytest.approx(0, abs=1e-6)
+
+
 def test_histogram_examples(spark):
     df = spark.createDataFrame([(0.0,), (1.0,), (2.0,), (3.0,)], "r double")
     got = [r.n for r in model_jobs.histogram(df, "r", bins=3).orderBy("bin").collect()]
