@@ -10,6 +10,7 @@ sequence is cut inside.
 
 from __future__ import annotations
 
+import itertools
 import zlib
 from collections import deque
 from collections.abc import Iterator
@@ -40,30 +41,38 @@ def choose_cuts(positions: np.ndarray, penalties: np.ndarray, size: int) -> np.n
     """
     where = np.full(int(positions[-1]) + 1, -1, np.int64)
     where[positions] = np.arange(len(positions))
-    unpadded: dict[int, list[int]] = {}
+    pairs = []  # cuts that end a sequence without padding, and those that start it
     for power in (1 << k for k in range(size.bit_length())):
         if power < size:
             later = np.flatnonzero(positions >= power)
             earlier = where[positions[later] - power]
-            for j, i in zip(later[earlier >= 0].tolist(), earlier[earlier >= 0].tolist(), strict=True):
-                unpadded.setdefault(j, []).append(i)
-    at, penalty = positions.tolist(), penalties.tolist()
+            pairs.append((later[earlier >= 0], earlier[earlier >= 0]))
+    later, earlier = np.concatenate([np.zeros((2, 0), np.int64), *map(np.stack, pairs)], axis=1)
+    order = np.argsort(later, kind="stable")
+    unpadded, used = earlier[order].tolist(), 0
+    stops = np.searchsorted(later[order], np.arange(len(positions)), side="right").tolist()
+    at = positions.tolist()
     cost, back = [0.0] * len(at), [0] * len(at)
-    queue = deque([(0.0, 0)])  # cost plus position of cuts in reach, ascending
-    for j in range(1, len(at)):
-        p = at[j]
-        while at[queue[0][1]] < p - size:
+    queue = deque([(0.0, 0, 0)])  # cost plus position of cuts in reach, ascending; their numbers and positions
+    for j, (p, penalty, stop) in enumerate(zip(at, penalties.tolist(), stops, strict=True)):
+        if not j:
+            continue
+        value, i, start = queue[0]
+        while start < p - size:
             queue.popleft()
-        value, i = queue[0]
+            value, i, start = queue[0]
         best = value + size - p
-        for other in unpadded.get(j, ()):
+        while used < stop:
+            other = unpadded[used]
+            used += 1
             if cost[other] < best:
                 best, i = cost[other], other
-        cost[j], back[j] = best + penalty[j], i
-        value = cost[j] + p
+        best += penalty
+        cost[j], back[j] = best, i
+        value = best + p
         while queue and queue[-1][0] >= value:
             queue.pop()
-        queue.append((value, j))
+        queue.append((value, j, p))
     cuts = [len(at) - 1]
     while cuts[-1]:
         cuts.append(back[cuts[-1]])
@@ -123,11 +132,10 @@ def pack_documents(docs: DataFrame, tokenizer: str, end_id: int, size: int = 409
         model, sequence = encoder(tokenizer), TaskContext.get().partitionId() << 33
         names, waiting, held = [], [], 0
         for batch in batches:
-            keys = batch.column(0).to_pylist()
+            keys, encoded = batch.column(0).to_pylist(), model.encode_each(batch.column(1))
             for at in range(0, len(keys), 500):
                 names += keys[at:at + 500]
-                new = [np.append(x, np.uint32(end_id))
-                       for x in model.encode(batch.column(1)[at:at + 500].to_pylist())]
+                new = [np.append(x, np.uint32(end_id)) for x in itertools.islice(encoded, 500)]
                 waiting += new
                 held += sum(map(len, new))
                 if held >= RUN_IDS:

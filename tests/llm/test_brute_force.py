@@ -13,7 +13,7 @@ from sunlit.llm import blocks as B
 from sunlit.llm import decontamination, id_files, neighbours, passages, simhash
 from sunlit.llm.blocks import sent_rows, unpack
 from sunlit.llm.packing import choose_cuts, pack_documents
-from sunlit.llm.token_ids import default_tokenizer, encoder
+from sunlit.llm.token_ids import TextEncoder, default_tokenizer, encoder
 from sunlit.session import new_work_dir
 
 
@@ -24,6 +24,14 @@ def test_words_encode_like_whole_texts():
     assert [f.tolist() for f in found] == [plain.encode(t, add_special_tokens=False).ids for t in texts]
 
 
+def test_words_are_learnt_apart_from_their_marks():
+    plain, own = Tokenizer.from_file(default_tokenizer()), TextEncoder(default_tokenizer())
+    texts = ["stone stone, stone. stone!? été; été$$", None, "", "(stone) stone-été ×, «x», 2.5 …,"]
+    found = [ids.tolist() for ids in own.encode_each(pa.array(texts))]
+    assert found == [plain.encode(t or "", add_special_tokens=False).ids for t in texts]
+    assert "stone" in own.words and not any(w.startswith("stone") and w != "stone" for w in own.words)
+
+
 def test_coded_ids_return():
     ids = np.array([7, 7, 300, 49407, 0, *range(70_000), 7], np.uint32)
     by_rank, control, data = id_files.encode_ids(ids)
