@@ -30,8 +30,6 @@ from sunlit.session import new_work_dir
 MAGIC = b"TIDS0001"
 #: A file is closed at the first document that brings it to this many ids, so tasks hold no more at a time.
 FILE_IDS = 8_000_000
-#: Texts encoded at a time.
-TEXTS = 200
 #: For each control byte, the bytes taken by each of its four ids.
 WIDTHS = (np.arange(256)[:, None] >> np.array([0, 2, 4, 6]) & 3) + 1
 
@@ -103,15 +101,13 @@ def write_id_files(docs: DataFrame, folder: str, tokenizer: str, end_id: int,
                 {"part": [part], "number": [number], "path": [path], "n_ids": [write_id_file(path, names, ids)]})
 
         for batch in batches:
-            for at in range(0, batch.num_rows, TEXTS):
-                some = batch.slice(at, TEXTS)
-                for name, x in zip(some.column(0).to_pylist(), encoder(tokenizer).encode(some.column(1).to_pylist()), strict=True):
-                    names.append(name)
-                    ids.append(np.append(x, np.uint32(end_id)))
-                    held += len(ids[-1])
-                    if held >= file_ids:
-                        yield close_file()
-                        names, ids, held, number = [], [], 0, number + 1
+            for name, x in zip(batch.column(0).to_pylist(), encoder(tokenizer).encode_each(batch.column(1)), strict=True):
+                names.append(name)
+                ids.append(np.append(x, np.uint32(end_id)))
+                held += len(ids[-1])
+                if held >= file_ids:
+                    yield close_file()
+                    names, ids, held, number = [], [], 0, number + 1
         if names:
             yield close_file()
 
