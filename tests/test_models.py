@@ -196,6 +196,6 @@ def test_train_and_select_steps_run_alone(spark, small_folder):
     assert best.model.stages[-1].getNumTrees == 3
 
 
-@pytest.mark.parametrize("preset", [M.GBT_DEEP], ids=lambda p: p.name)
+@pytest.mark.parametrize("preset", [M.GBT_DEEP, M.GBT_GIVEN], ids=lambda p: p.name)
 def test_boosted_trees_keep_no_node_numbers_of_rows(spark, preset):
     assert not preset.estimator().getCacheNodeIds()
