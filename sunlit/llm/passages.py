@@ -148,12 +148,20 @@ def repeated_windows(text: np.ndarray, starts: np.ndarray, firsts: np.ndarray) -
     for digit in range(0, WINDOW, 8):
         source = eight if digit + 8 <= WINDOW else two
         value = source[starts[alive] + digit].astype(np.uint64)
-        order = np.lexsort((value, group)) if digit else np.argsort(value, kind="stable")
-        alive, value, group = alive[order], value[order], group[order]
-        new = np.append(True, (value[1:] != value[:-1]) | (group[1:] != group[:-1]))[:len(alive)]
-        group = np.cumsum(new)
-        together = np.bincount(group)[group] > 1
-        alive, group = alive[together], group[together]
+        if digit:  # most groups agree on all that follows: only the others are put in order
+            uneven = np.zeros(int(group[-1]) + 1, bool)
+            uneven[group[1:][(value[1:] != value[:-1]) & (group[1:] == group[:-1])]] = True
+            mixed = np.flatnonzero(uneven[group])
+            order = mixed[np.lexsort((value[mixed], group[mixed]))]
+            alive[mixed], value[mixed] = alive[order], value[order]
+        else:
+            order = np.argsort(value)
+            alive, value = alive[order], value[order]
+        same = (value[1:] == value[:-1]) & (group[1:] == group[:-1])
+        together = np.append(same, False)[:len(alive)]
+        together[1:] |= same
+        group = np.cumsum(np.append(True, ~same)[:len(alive)])[together]
+        alive = alive[together]
         if not len(alive):
             return repeated
     first = np.flatnonzero(np.append(True, group[1:] != group[:-1]))

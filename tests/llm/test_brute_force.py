@@ -32,6 +32,19 @@ def test_words_are_learnt_apart_from_their_marks():
     assert "stone" in own.words and not any(w.startswith("stone") and w != "stone" for w in own.words)
 
 
+def test_windows_that_differ_late_are_told_apart():
+    rng = np.random.default_rng(3)
+    stem = rng.integers(97, 123, 46).astype(np.uint8)
+    text = np.concatenate([np.append(stem, rng.integers(97, 99, 30)) for _ in range(60)]).astype(np.uint8)
+    starts, firsts = rng.permutation(len(text) - passages.WINDOW), rng.integers(0, 9, len(text) - passages.WINDOW)
+    windows = [text[s:s + passages.WINDOW].tobytes() for s in starts]
+    least = {}
+    for window, first in zip(windows, firsts.tolist(), strict=True):
+        least[window] = min(first, least.get(window, first))
+    wanted = [first > least[window] for window, first in zip(windows, firsts.tolist(), strict=True)]
+    assert any(wanted) and passages.repeated_windows(text, starts, firsts).tolist() == wanted
+
+
 def test_coded_ids_return():
     ids = np.array([7, 7, 300, 49407, 0, *range(70_000), 7], np.uint32)
     by_rank, control, data = id_files.encode_ids(ids)
